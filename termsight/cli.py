@@ -3,36 +3,21 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+import pkgutil
+from collections.abc import Sequence
+from importlib import import_module
 
-from pyspark.sql import DataFrame
-
-from termsight.plans import (
-    diagnostics,
-    features,
-    landing,
-    linking,
-    models,
-    new_term,
-    outcomes,
-    records,
-    streams,
-    training,
-)
+from termsight import plans
+from termsight.plans.registry import JOBS, Job
 from termsight.session import build_session
 from termsight.sources.store import TableStore
 
-_JOB_MODULES = [landing, features, linking, records, outcomes, training, new_term, models, diagnostics, streams]
-
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules, by name."""
-    return {
-        name: member
-        for module in _JOB_MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
+def jobs() -> dict[str, Job]:
+    """All jobs by name. Each registers itself when its module is imported."""
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        import_module(module.name)
+    return JOBS
 
 
 def _value(text: str) -> object:

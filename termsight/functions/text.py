@@ -33,4 +33,10 @@ def plain_number(text: Column, signs: str = "-") -> Column:
 
 def lenient_number(text: Column) -> Column:
     """The first number in the text, ignoring thousands separators: ``1,250`` is 1250 and ``8 pts`` is 8."""
-    return F.regexp_substr(F.replace(text, F.lit(","), F.lit("")), F.lit(f"-?{_DECIMAL}")).try_cast("double")
+    numbers = F.regexp_extract_all(F.replace(text, F.lit(","), F.lit("")), F.lit(f"-?{_DECIMAL}"), 0)
+    return F.get(numbers, 0).try_cast("double")
+
+
+def computed_once(value: Column) -> Column:
+    """The value as the output of a generator, which Catalyst does not copy into every filter that uses it."""
+    return F.explode(F.array(value))

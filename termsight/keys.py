@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ENROLLMENT = ["yrq", "user_id", "course_id"]
+# The same key for windows and joins. Spark sorts fastest when the first column tells most rows apart.
+ENROLLMENT_BY_ACCOUNT = ["user_id", "course_id", "yrq"]
 ENROLLMENT_WEEK = [*ENROLLMENT, "week"]
 ACCOUNT_TERM = ["user_id", "yrq"]
 COURSE_TERM = ["course_id", "yrq"]

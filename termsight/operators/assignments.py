@@ -7,12 +7,12 @@ that and span only the distinct weeks of one enrollment.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsight.functions.numbers import final_score, finite_sql, ratio, score_ratio, total
+from termsight.functions.numbers import final_score, finite_sql, ratio, score_ratio_sql, total
 from termsight.functions.weeks import TERM_WEEKS, weeks_through
-from termsight.keys import ENROLLMENT, ENROLLMENT_WEEK, has_key
+from termsight.keys import ENROLLMENT, ENROLLMENT_BY_ACCOUNT, ENROLLMENT_WEEK, has_key
 from termsight.operators.joins import broadcast_if_small
 from termsight.runtime import stage
 from termsight.sources.schemas import ASSIGNMENT_MEASURES
@@ -27,6 +27,14 @@ RUNNING_TOTALS = {
     "csum_assgn": "n_assgn",
 }
 
+# An account's week across its courses, as aggregates in which {rows} stands for an optional FILTER clause.
+ACCOUNT_LOAD = {
+    "all_late": "coalesce(sum(statuslate) {rows}, 0D)",
+    "all_miss": "coalesce(sum(statusmissing) {rows}, 0D)",
+    "all_mean_curr_score": "nanvl(avg(" + score_ratio_sql("score", "pts_possible") + ") {rows}, null)",
+    "all_assignments": "coalesce(sum(n_assgn) {rows}, 0D)",
+}
+
 # Each end-of-term rate and the status whose share of the assignments it is.
 STATUS_RATES = {"fin_miss": "statusmissing", "fin_ontime": "statuson_time", "fin_late": "statuslate"}
 
@@ -108,27 +116,22 @@ def running_totals(panel: DataFrame, skip_nulls: bool = False) -> DataFrame:
 
     A total is unknown from its first null input on, unless ``skip_nulls`` counts nulls as 0.
     """
-    so_far = Window.partitionBy(ENROLLMENT).orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = f"PARTITION BY {', '.join(ENROLLMENT_BY_ACCOUNT)} ORDER BY week ROWS UNBOUNDED PRECEDING"
     # A sum skips null but carries NaN forward.
-    stand_in = F.lit(0.0 if skip_nulls else float("nan"))
+    stand_in = "0D" if skip_nulls else "double('nan')"
     sums = [
-        F.nanvl(F.sum(F.coalesce(measure, stand_in)).over(so_far), F.lit(None)).alias(name)
+        f"nanvl(sum(coalesce({measure}, {stand_in})) OVER ({so_far}), null) AS {name}"
         for name, measure in RUNNING_TOTALS.items()
     ]
-    weekly_score = score_ratio("score", "pts_possible").alias("curr_pct_score")
-    totals = panel.select(*ENROLLMENT_WEEK, *sums, weekly_score)
-    return totals.withColumn("csum_pct_score", score_ratio("csum_score", "csum_pts"))
+    totals = panel.selectExpr(*ENROLLMENT_WEEK, *sums, f"{score_ratio_sql('score', 'pts_possible')} AS curr_pct_score")
+    return totals.selectExpr("*", f"{score_ratio_sql('csum_score', 'csum_pts')} AS csum_pct_score")
 
 
 def student_week_load(panel: DataFrame) -> DataFrame:
     """An account's week across all its courses."""
-    return panel.groupBy("yrq", "user_id", "week").agg(
-        F.count("*").alias("n_courses"),
-        total("statuslate").alias("all_late"),
-        total("statusmissing").alias("all_miss"),
-        total("n_assgn").alias("all_assignments"),
-        F.nanvl(F.avg(score_ratio("score", "pts_possible")), F.lit(None)).alias("all_mean_curr_score"),
-    )
+    names = ["all_late", "all_miss", "all_assignments", "all_mean_curr_score"]
+    load = [F.expr(ACCOUNT_LOAD[name].format(rows="")).alias(name) for name in names]
+    return panel.groupBy("yrq", "user_id", "week").agg(F.count("*").alias("n_courses"), *load)
 
 
 def course_summary(panel: DataFrame) -> DataFrame:
@@ -160,8 +163,7 @@ def week_grid(assignments: DataFrame, weeks: Iterable[int] = weeks_through(TERM_
     found = F.try_element_at("by_week", F.col("week"))
     return (
         latest_pulls(on_grid)
-        .repartition(*ENROLLMENT)
-        .groupBy(ENROLLMENT)
+        .groupBy(ENROLLMENT_BY_ACCOUNT)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("by_week"))
         .withColumn("week", F.explode(F.lit(grid)))
         .select(*ENROLLMENT_WEEK, found.alias("found"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.terms import quarter_of_season, term_code
-from termsight.functions.text import course_name
+from termsight.functions.text import computed_once, course_name
 from termsight.keys import ENROLLMENT, has_key
 from termsight.operators.joins import lookup_join
 from termsight.operators.scope import Feeds
@@ -22,22 +22,28 @@ _REQUIRED = ["course_id", "user_id", "section_id", "course_code", "section_code"
 _PARSED = ["course_id", "user_id", "yrq", "term_id", "course", "dept_abbrev", "course_no", "section_1", "section2"]
 
 
-def _tokens(code: str) -> list[Column]:
-    """The five parts of a code. Those that a short code lacks are empty."""
+def _split_code(code: str) -> Column:
     hyphenated = reduce(lambda text, old: F.replace(text, F.lit(old), F.lit("-")), OLD_SEPARATORS, F.col(code))
-    return [F.split_part(hyphenated, F.lit("-"), F.lit(position)) for position in range(1, 6)]
+    return F.split(hyphenated, "-")
+
+
+def _five_tokens(parts: Column | str) -> list[Column]:
+    """Tokens that a short code lacks are empty."""
+    return [F.coalesce(F.get(parts, position), F.lit("")) for position in range(5)]
 
 
 def _read_codes(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:
-    year, season, department, number, section = _tokens("section_code")
+    year, season, department, number, section = _five_tokens("parts")
     known_courses = feeds.courses().withColumn("course_in_scope", F.lit(True))
-    return lookup_join(lms_enrollments, known_courses, ["course_id"], "left").withColumns({
-        "yrq": F.when(year.rlike(r"^[0-9]{4}\z"), term_code(year.try_cast("int"), quarter_of_season(season))),
+    marked = lookup_join(lms_enrollments, known_courses, ["course_id"], "left")
+    yrq = F.when(year.rlike(r"^[0-9]{4}\z"), term_code(year.try_cast("int"), quarter_of_season(season)))
+    split = marked.withColumn("parts", computed_once(_split_code("section_code")))
+    return split.withColumn("yrq", computed_once(yrq)).withColumns({
         "term_id": F.concat(year, F.lit("-"), season),
         "course": course_name(department, number),
         "dept_abbrev": department,
         "course_no": number,
-        "section_1": _tokens("course_code")[-1],
+        "section_1": _five_tokens(_split_code("course_code"))[-1],
         "section2": section,
     })
 

@@ -1,115 +1,135 @@
 """Wide weekly features: one row per enrollment and one column per measure and week.
 
-Each feed is first reduced to a ``FeatureBlock`` of one row per enrollment. Running totals are then
-sums across columns. Averages over a course site or over an account's courses are aggregated and
-joined back, so neither a campus-wide course nor a very busy account is ever held by one task.
+Each feed is first reduced to a ``FeatureBlock`` of one row per enrollment. Figures over a course site
+or over an account's courses are aggregated and joined back, so neither a campus-wide course nor a
+very busy account is ever held by one task, as it would be by a window.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.numbers import final_score_sql, finite_sql, score_ratio_sql
 from termsight.functions.weeks import TERM_WEEKS, count_column, feature_column, split_feature_column, weeks_through
-from termsight.keys import ACCOUNT_TERM, COURSE_TERM, ENROLLMENT, has_key
-from termsight.operators.assignments import latest_pulls
+from termsight.keys import ACCOUNT_TERM, COURSE_TERM, ENROLLMENT, ENROLLMENT_BY_ACCOUNT, has_key
+from termsight.operators.assignments import ACCOUNT_LOAD, latest_pulls
 from termsight.operators.joins import full_join, lookup_join
 from termsight.sources.schemas import URL_CATEGORIES
 
 
 @dataclass(frozen=True)
-class Measure:
-    """A weekly feature, as SQL over its block's columns in which ``{w}`` stands for the week.
+class Figures:
+    """The feature columns of some weekly measures, at one row per ``keys``."""
 
-    With ``peers``, the SQL is an aggregate over all enrollments that share those keys.
-    """
+    keys: list[str]
+    rows: DataFrame
+    measures: list[str]
 
-    name: str
-    sql: str
-    peers: list[str] | None = None
+    def only(self, names: Sequence[str]) -> "Figures":
+        return replace(self, measures=[measure for measure in self.measures if measure in names])
 
 
 @dataclass(frozen=True)
 class FeatureBlock:
-    """One feed at one row per enrollment. A week's measures are null wherever ``present`` does not hold."""
+    """One feed's features: each enrollment's ``own`` figures, and those that it shares with its ``peers``.
+
+    It shares in them only in the weeks where its own ``marker`` measure is not null.
+    """
 
-    rows: DataFrame
     weeks: range
-    measures: Sequence[Measure]
-    present: str = "true"
+    own: Figures
+    peers: Sequence[Figures] = ()
+    marker: str | None = None
     whole_term: Sequence[str] = ()
 
     def only(self, *names: str) -> "FeatureBlock":
-        """The same enrollments with just the named measures, which spares the joins that the others need."""
-        return replace(
-            self,
-            measures=[measure for measure in self.measures if measure.name in names],
-            whole_term=[name for name in self.whole_term if name in names],
-        )
-
-
-# In the assignment block a cell is null if the week has no row, and NaN if the row lacks that value.
-# Running totals thereby pass over absent weeks but stay unknown from a missing value on.
-ASSIGNMENT_FEATURES = [
-    Measure("curr_pct_score", score_ratio_sql("score_{w}", "pts_possible_{w}")),
-    Measure("csum_pct_score", score_ratio_sql("score_to_{w}", "pts_possible_to_{w}")),
-    Measure("late", "nanvl(statuslate_{w}, null)"),
-    Measure("missing", "nanvl(statusmissing_{w}, null)"),
-    Measure("csum_late", "nanvl(statuslate_to_{w}, null)"),
-    Measure("csum_miss", "nanvl(statusmissing_to_{w}, null)"),
-    Measure("all_late", "sum(nanvl(statuslate_{w}, 0D))", ACCOUNT_TERM),
-    Measure("all_miss", "sum(nanvl(statusmissing_{w}, 0D))", ACCOUNT_TERM),
-    Measure(
-        "all_mean_curr_score",
-        "nanvl(avg(if(score_{w} IS NULL, null, " + score_ratio_sql("score_{w}", "pts_possible_{w}") + ")), null)",
-        ACCOUNT_TERM,
-    ),
-    Measure("all_assignments", "sum(nanvl(n_assgn_{w}, 0D))", ACCOUNT_TERM),
-]
-
-PAGE_VIEW_FEATURES = [
-    Measure("views", "views_{w}"),
-    Measure("csum_pgvw", "views_to_{w}"),
-    Measure("crs_avg_pgvw", "avg(views_{w})", COURSE_TERM),
-    Measure("usr_avg_pgvw", "avg(views_{w})", ACCOUNT_TERM),
-]
-
-_ACCUMULATED = ["pts_possible", "score", "statuslate", "statusmissing"]
+        """The same enrollments with just the named weekly measures, which spares the joins that the others need."""
+        peers = [kept for figures in self.peers if (kept := figures.only(names)).measures]
+        return replace(self, own=self.own.only(names), peers=peers, whole_term=())
+
+    def columns(self) -> dict[str, str]:
+        """The SQL of each feature column, over the joined figures."""
+        own = [feature_column(measure, week) for measure, week in product(self.own.measures, self.weeks)]
+        columns = dict(zip(own, own))
+        for measure, week in product([name for figures in self.peers for name in figures.measures], self.weeks):
+            name = feature_column(measure, week)
+            columns[name] = f"if({feature_column(self.marker, week)} IS NULL, null, {name})"
+        return columns | {name: name for name in self.whole_term}
 
 
 def assignment_block(pulls: DataFrame, last_week: int = TERM_WEEKS, with_final_score: bool = True) -> FeatureBlock:
-    """Assignment features from ``graded_pulls``. Work due before week 1 counts towards the running totals."""
+    """Assignment features from ``graded_pulls``."""
     weeks = weeks_through(last_week)
     if not with_final_score:
         # Later weeks only prove that the enrollment exists, so they shrink to one row before the shuffle.
         pulls = pulls.withColumn("week", F.least("week", F.lit(last_week + 1)))
-    cells = [
-        f"sum(if(greatest(week, 0) = {week}, coalesce({name}, double('nan')), null)) AS {name}_{week}"
-        for name in [*_ACCUMULATED, "n_assgn"]
-        for week in [0, *weeks]
+    # Both sets of figures read this one shuffle of narrow rows, in which an enrollment's weeks lie together.
+    panel = latest_pulls(pulls).repartition(*ENROLLMENT_BY_ACCOUNT)
+    load = [
+        F.expr(f"{sql.format(rows=f'FILTER (WHERE week = {week})')} AS {feature_column(measure, week)}")
+        for (measure, sql), week in product(ACCOUNT_LOAD.items(), weeks)
     ]
-    final = final_score_sql("coalesce(sum(score), 0D)", "coalesce(sum(pts_possible), 0D)")
-    # The panel has one row per week, so shuffling it as it is beats shuffling mostly empty wide rows.
-    by_enrollment = latest_pulls(pulls).repartition(*ENROLLMENT).groupBy(ENROLLMENT)
-    wide = by_enrollment.agg(*map(F.expr, [*cells, f"{final} AS fin_pct"]))
     return FeatureBlock(
-        wide.selectExpr("*", *_running_totals(_ACCUMULATED, weeks, first_week=0)),
         weeks,
-        ASSIGNMENT_FEATURES,
-        present="n_assgn_{w} IS NOT NULL",
+        own=_own_assignment_figures(panel, weeks),
+        peers=[Figures(ACCOUNT_TERM, panel.groupBy(ACCOUNT_TERM).agg(*load), list(ACCOUNT_LOAD))],
+        marker="n_assgn",
         whole_term=["fin_pct"] if with_final_score else [],
     )
 
 
+def _own_assignment_figures(panel: DataFrame, weeks: range) -> Figures:
+    """Spread the weeks over columns, where running totals need no sort.
+
+    A cell is 0 for an absent week and NaN for a missing value, so a plain sum passes over the first
+    and stays unknown from the second on. Cell 0 holds the work that was due before week 1.
+    """
+
+    def cell(name: str, week: int) -> str:
+        return f"sum(coalesce({name}, double('nan'))) FILTER (WHERE week {'=' if week else '<='} {week})"
+
+    def so_far(name: str, week: int) -> str:
+        return f"({' + '.join(f'{name}_{past}' for past in range(week + 1))})"
+
+    measures = {
+        "curr_pct_score": lambda week: score_ratio_sql(f"score_{week}", f"pts_possible_{week}"),
+        "csum_pct_score": lambda week: score_ratio_sql(so_far("score", week), so_far("pts_possible", week)),
+        "late": lambda week: f"nanvl(statuslate_{week}, null)",
+        "missing": lambda week: f"nanvl(statusmissing_{week}, null)",
+        "csum_late": lambda week: f"nanvl({so_far('statuslate', week)}, null)",
+        "csum_miss": lambda week: f"nanvl({so_far('statusmissing', week)}, null)",
+    }
+    summed = product(["pts_possible", "score", "statuslate", "statusmissing"], [0, *weeks])
+    cells = [
+        *(f"coalesce({cell(name, week)}, 0D) AS {name}_{week}" for name, week in summed),
+        *(f"{cell('n_assgn', week)} AS {feature_column('n_assgn', week)}" for week in weeks),
+        f"{final_score_sql('coalesce(sum(score), 0D)', 'coalesce(sum(pts_possible), 0D)')} AS fin_pct",
+    ]
+    features = [
+        f"if({feature_column('n_assgn', week)} IS NULL, null, {sql(week)}) AS {feature_column(measure, week)}"
+        for (measure, sql), week in product(measures.items(), weeks)
+    ]
+    rows = panel.groupBy(ENROLLMENT_BY_ACCOUNT).agg(*map(F.expr, cells)).selectExpr("*", *features)
+    return Figures(ENROLLMENT, rows, list(measures))
+
+
 def page_view_block(page_views: DataFrame, last_week: int = TERM_WEEKS) -> FeatureBlock:
     """Page-view features. A week without a count had no views, and lowers the averages accordingly."""
     weeks = weeks_through(last_week)
-    filled = [f"coalesce({count_column('views', week)}, 0D) AS views_{week}" for week in weeks]
-    rows = merged_counts(page_views, ["views"], weeks).selectExpr(*ENROLLMENT, *filled)
-    rows = rows.selectExpr("*", *_running_totals(["views"], weeks, first_week=1))
-    return FeatureBlock(rows, weeks, PAGE_VIEW_FEATURES, present="views_{w} IS NOT NULL")
+    views = [feature_column("views", week) for week in weeks]
+    filled = [f"coalesce({count_column('views', week)}, 0D) AS {name}" for week, name in zip(weeks, views)]
+    running = [f"{' + '.join(views[:week])} AS {feature_column('csum_pgvw', week)}" for week in weeks]
+    rows = merged_counts(page_views, ["views"], weeks).selectExpr(*ENROLLMENT, *filled).selectExpr("*", *running)
+
+    def mean_views(measure: str, keys: list[str]) -> Figures:
+        means = [F.expr(f"avg({name}) AS {feature_column(measure, week)}") for week, name in zip(weeks, views)]
+        return Figures(keys, rows.groupBy(keys).agg(*means), [measure])
+
+    peers = [mean_views("crs_avg_pgvw", COURSE_TERM), mean_views("usr_avg_pgvw", ACCOUNT_TERM)]
+    return FeatureBlock(weeks, Figures(ENROLLMENT, rows, ["views", "csum_pgvw"]), peers, marker="views")
 
 
 def url_block(
@@ -117,26 +137,26 @@ def url_block(
 ) -> FeatureBlock:
     """Visits per URL category. A week without a count stays null."""
     weeks = weeks_through(last_week)
-    measures = [Measure(category, category + "_week_{w}") for category in categories]
-    return FeatureBlock(merged_counts(url_counts, categories, weeks), weeks, measures)
+    names = {count_column(category, week): feature_column(category, week) for category in categories for week in weeks}
+    rows = merged_counts(url_counts, categories, weeks).withColumnsRenamed(names)
+    return FeatureBlock(weeks, Figures(ENROLLMENT, rows, list(categories)))
 
 
 def merged_counts(feed: DataFrame, categories: Iterable[str], weeks: range) -> DataFrame:
     """A wide feed at one row per enrollment. Repeats are partial counts of the same weeks, so the greatest wins."""
     names = [count_column(category, week) for category in categories for week in weeks]
     greatest = [F.expr(f"max({finite_sql(name)}) AS {name}") for name in names]
-    return feed.where(has_key(ENROLLMENT)).groupBy(ENROLLMENT).agg(*greatest)
+    return feed.where(has_key(ENROLLMENT)).groupBy(ENROLLMENT_BY_ACCOUNT).agg(*greatest)
 
 
 def feature_table(*blocks: FeatureBlock, fill: float | None = None) -> DataFrame:
     """The blocks' features side by side, for every enrollment in any of them. Gaps are null unless ``fill`` is set."""
     # Each full join but the last has its result shuffled again, so the first and widest block goes last.
-    rows = full_join([block.rows for block in reversed(blocks)], ENROLLMENT)
-    for peers in (COURSE_TERM, ACCOUNT_TERM):
-        totals = [_peer_totals(block, peers) for block in blocks if any(m.peers == peers for m in block.measures)]
-        if totals:
-            rows = lookup_join(rows, full_join(totals, peers), peers, "left")
-    columns = {name: sql for block in blocks for name, sql in _output_columns(block).items()}
+    rows = full_join([block.own.rows for block in reversed(blocks)], ENROLLMENT_BY_ACCOUNT)
+    for keys in (COURSE_TERM, ACCOUNT_TERM):
+        if figures := [peers.rows for block in blocks for peers in block.peers if peers.keys == keys]:
+            rows = lookup_join(rows, full_join(figures, keys), keys, "left")
+    columns = {name: sql for block in blocks for name, sql in block.columns().items()}
     if fill is not None:
         columns = {name: f"coalesce({sql}, double({fill}))" for name, sql in columns.items()}
     return rows.selectExpr(*ENROLLMENT, *[f"{sql} AS {name}" for name, sql in columns.items()])
@@ -152,30 +172,3 @@ def long_form(features: DataFrame) -> DataFrame:
         for week in weeks
     )
     return features.selectExpr(*[name for name, part in parts.items() if not part], f"inline(array({rows}))")
-
-
-def _running_totals(names: list[str], weeks: range, first_week: int) -> list[str]:
-    return [
-        " + ".join(f"coalesce({name}_{past}, 0D)" for past in range(first_week, week + 1)) + f" AS {name}_to_{week}"
-        for name in names
-        for week in weeks
-    ]
-
-
-def _peer_totals(block: FeatureBlock, peers: list[str]) -> DataFrame:
-    totals = [
-        F.expr(f"{measure.sql.format(w=week)} AS {feature_column(measure.name, week)}")
-        for measure in block.measures
-        if measure.peers == peers
-        for week in block.weeks
-    ]
-    return block.rows.groupBy(peers).agg(*totals)
-
-
-def _output_columns(block: FeatureBlock) -> dict[str, str]:
-    columns = {}
-    for measure in block.measures:
-        for week in block.weeks:
-            name = feature_column(measure.name, week)
-            columns[name] = f"if({block.present}, {name if measure.peers else measure.sql}, null)".format(w=week)
-    return columns | {name: name for name in block.whole_term}

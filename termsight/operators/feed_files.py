@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.csv_lines import column_names, field_named, split_fields
-from termsight.functions.text import lenient_number, plain_number, whole_number
+from termsight.functions.text import computed_once, lenient_number, plain_number, whole_number
 from termsight.functions.weeks import COUNT_COLUMN
 from termsight.keys import ENROLLMENT, ENROLLMENT_WEEK, has_key
 from termsight.operators.assignments import latest_pulls
@@ -46,7 +46,7 @@ def read_lines(found: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
     fields, header = F.col("fields"), F.col("header")
     is_assignment = F.col("feed") == "assignments"
     key_types = SCHEMAS["weekly_assignments"]
-    keys = {name: whole_number(field_named(fields, header, name), key_types[name]) for name in ENROLLMENT_WEEK}
+    key = [whole_number(field_named(fields, header, name), key_types[name]).alias(name) for name in ENROLLMENT_WEEK]
     reason = (
         F.when(fields.isNull(), "bad_quoting")
         .when(F.size(fields) != F.size(header), "wrong_field_count")
@@ -59,7 +59,8 @@ def read_lines(found: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
     counts = F.transform_values("count_positions", lambda _, position: plain_number(F.trim(F.get(fields, position))))
     return (
         _split_lines(found.where("feed IS NOT NULL"), lines_per_block)
-        .withColumns(keys)
+        .withColumn("key", computed_once(F.struct(*key)))
+        .select("*", "key.*")
         .withColumn("reason", reason)
         .select(
             *_ORIGIN,
@@ -94,8 +95,7 @@ def _split_lines(files: DataFrame, lines_per_block: int) -> DataFrame:
         .select("*", F.posexplode("block").alias("position", "text"))
         .where("text <> ''")
         .withColumn("line_no", F.expr("before + position + 1"))
-        # Coming out of a generator, the split is not copied into every later filter and expression.
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
+        .withColumn("fields", computed_once(split_fields(F.col("text"))))
     )
 
 

@@ -7,51 +7,61 @@ from termsight.operators import engagement, feed_checks, score_reports
 from termsight.operators.features import assignment_block, feature_table, page_view_block
 from termsight.plans import features
 from termsight.plans.campus import FEED_TABLES, Campus
+from termsight.plans.registry import job
 from termsight.sources.tables import read_table
 
 
+@job
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term, how many enrollments each combination of the three feeds covers."""
     return feed_checks.feed_coverage(Campus.open(spark, data_dir, *FEED_TABLES).feeds)
 
 
+@job
 def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and term, the missing keys, exact repeats and conflicting versions of a key."""
     return feed_checks.feed_quality(Campus.open(spark, data_dir, *FEED_TABLES).feeds)
 
 
+@job
 def late_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term week, how long assignment data takes to arrive and how often it is restated."""
     campus = Campus.open(spark, data_dir, "weekly_assignments", "calendar_days")
     return feed_checks.late_pulls(campus["weekly_assignments"], campus["calendar_days"])
 
 
+@job
 def early_scores_as_known(spark: SparkSession, data_dir: str, week: int = EARLY_WEEKS) -> DataFrame:
     """Compare each early running score as it was known a week later with its final value, to expose hindsight."""
     campus = Campus.open(spark, data_dir, "weekly_assignments", "calendar_days")
     return feed_checks.early_scores_as_known(campus.graded_pulls, campus["calendar_days"], week)
 
 
+@job
 def score_status_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the final score goes with the rates of missing, on-time and late work."""
     return score_reports.score_status_correlations(features.course_summary(spark, data_dir))
 
 
+@job
 def term_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of the final score and the status rates per term."""
     return score_reports.term_score_quantiles(features.course_summary(spark, data_dir))
 
 
+@job
 def approx_term_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the final score and the status rates, per term and overall, without a sort."""
     return score_reports.approx_term_score_quantiles(features.course_summary(spark, data_dir))
 
 
+@job
 def term_score_histogram(spark: SparkSession, data_dir: str, bins: int = 16) -> DataFrame:
     """The final score and the status rates per term as binned shares, ready for a violin plot."""
     return score_reports.term_score_histogram(features.course_summary(spark, data_dir), bins)
 
 
+@job
 def course_peer_ranks(spark: SparkSession, data_dir: str, week: int = EARLY_WEEKS) -> DataFrame:
     """Where each enrollment stands among its classmates in early page views and running score."""
     campus = Campus.open(spark, data_dir, "weekly_assignments", "weekly_page_views")
@@ -63,16 +73,19 @@ def course_peer_ranks(spark: SparkSession, data_dir: str, week: int = EARLY_WEEK
     return engagement.course_peer_ranks(ranked, week)
 
 
+@job
 def engagement_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the weeks in which an enrollment's page views collapse against both its own past and its class."""
     return engagement.engagement_drops(read_table(spark, data_dir, "weekly_page_views"))
 
 
+@job
 def inactivity_streaks(spark: SparkSession, data_dir: str, min_weeks: int = 2) -> DataFrame:
     """Runs of consecutive weeks without page views, and whether the account came back."""
     return engagement.inactivity_streaks(read_table(spark, data_dir, "weekly_page_views"), min_weeks)
 
 
+@job
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of distinct active accounts and course sites per week, per term and overall."""
     campus = Campus.open(spark, data_dir, "weekly_page_views", "weekly_url_counts")

@@ -6,6 +6,7 @@ from termsight.functions.weeks import TERM_WEEKS, weeks_through
 from termsight.operators import assignments
 from termsight.operators.features import assignment_block, feature_table, long_form, page_view_block, url_block
 from termsight.plans.campus import FEED_TABLES, Campus
+from termsight.plans.registry import job
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
 
@@ -14,6 +15,7 @@ def _graded_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.latest_pulls(assignments.graded_pulls(read_table(spark, data_dir, "weekly_assignments")))
 
 
+@job
 def assignment_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the current version of each enrollment's week, and quarantine the rows without a full key."""
     feed = read_table(spark, data_dir, "weekly_assignments")
@@ -24,52 +26,62 @@ def assignment_panel(spark: SparkSession, data_dir: str, output_dir: str | None
     return written["assignment_panel"]
 
 
+@job
 def zero_point_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the course sites that the assignment features leave out because they award no points."""
     return assignments.zero_point_courses(read_table(spark, data_dir, "weekly_assignments"))
 
 
+@job
 def assignment_running_totals(spark: SparkSession, data_dir: str, skip_nulls: bool = False) -> DataFrame:
     """Running points, scores and status counts of each enrollment, week by week."""
     return assignments.running_totals(_graded_panel(spark, data_dir), skip_nulls)
 
 
+@job
 def student_week_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's workload, late and missing work and mean score per week, across its courses."""
     return assignments.student_week_load(_graded_panel(spark, data_dir))
 
 
+@job
 def course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-of-term totals, final score and missing, on-time and late rates of each enrollment."""
     return assignments.course_summary(_graded_panel(spark, data_dir))
 
 
+@job
 def week_grid(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> DataFrame:
     """Every enrollment of the assignment feed in every week of the term, with 0 for the absent weeks."""
     return assignments.week_grid(read_table(spark, data_dir, "weekly_assignments"), weeks_through(weeks))
 
 
+@job
 def assignment_features(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> DataFrame:
     """Ten assignment measures per week and the final score, in one row per enrollment."""
     pulls = assignments.graded_pulls(read_table(spark, data_dir, "weekly_assignments"))
     return feature_table(assignment_block(pulls, weeks))
 
 
+@job
 def page_view_features(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> DataFrame:
     """Weekly and running page views, with the course's and the account's averages, in one row per enrollment."""
     return feature_table(page_view_block(read_table(spark, data_dir, "weekly_page_views"), weeks))
 
 
+@job
 def page_view_weeks(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> DataFrame:
     """The page-view features in long form, one row per enrollment and week, for plots and time-series models."""
     return long_form(page_view_features(spark, data_dir, weeks))
 
 
+@job
 def url_features(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> DataFrame:
     """Weekly visits per URL category, in one row per enrollment."""
     return feature_table(url_block(read_table(spark, data_dir, "weekly_url_counts"), weeks))
 
 
+@job
 def weekly_features(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> DataFrame:
     """The features of all three feeds side by side, for every enrollment in any of them. Gaps stay null."""
     return feature_table(*Campus.open(spark, data_dir, *FEED_TABLES).feature_blocks(weeks, with_final_score=True))

@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from termsight.operators import enrollments, identity_audit, scope
 from termsight.operators.identity import EARLIEST_LINKED_YEAR
 from termsight.plans.campus import FEED_TABLES, IDENTITY_TABLES, Campus
+from termsight.plans.registry import job
 from termsight.runtime import stage
 from termsight.sources.store import TableStore
 
 
+@job
 def activity_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, course sites and range of terms that the feeds cover."""
     return scope.activity_scope(Campus.open(spark, data_dir, *FEED_TABLES).feeds)
 
 
+@job
 def resolve_identities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, enrolled_since: int = EARLIEST_LINKED_YEAR
 ) -> DataFrame:
@@ -22,12 +25,14 @@ def resolve_identities(
     return TableStore(spark, output_dir).publish("cohort", campus.identities)
 
 
+@job
 def parse_enrollments(spark: SparkSession, data_dir: str, role: str | None = None) -> DataFrame:
     """Read term, department, course number and section out of the enrollment export's codes."""
     campus = Campus.open(spark, data_dir, *FEED_TABLES, "lms_enrollments")
     return enrollments.parse_enrollments(campus["lms_enrollments"], campus.feeds, role)
 
 
+@job
 def enrollment_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the rows of the enrollment export that cannot be used, each with its reason."""
     campus = Campus.open(spark, data_dir, *FEED_TABLES, "lms_enrollments")
@@ -35,17 +40,20 @@ def enrollment_rejects(spark: SparkSession, data_dir: str, output_dir: str | Non
     return TableStore(spark, output_dir).publish("enrollment_rejects", rejects)
 
 
+@job
 def enrollment_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each platform enrollment to its student and transcript course."""
     return Campus.open(spark, data_dir, *IDENTITY_TABLES, "lms_enrollments").crosswalk
 
 
+@job
 def student_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course site's number of students and sections, and the share of students with any activity."""
     campus = Campus.open(spark, data_dir, *FEED_TABLES, "lms_enrollments")
     return enrollments.student_rosters(campus["lms_enrollments"], campus.feeds)
 
 
+@job
 def unlinked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every active account that is linked to no student, and count the enrollments lost with it."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES)
@@ -54,17 +62,20 @@ def unlinked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts linked to several students, where one person's activity would get another's grades."""
     return identity_audit.identity_conflicts(stage(Campus.open(spark, data_dir, *IDENTITY_TABLES).identities))
 
 
+@job
 def near_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose accounts for the students whom exact matching missed, allowing other case and one typo."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES)
     return identity_audit.near_name_matches(campus.eligible_students, campus.eligible_accounts, campus.identities)
 
 
+@job
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the students and accounts that shared logins or names tangle together, for clean-up."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES)

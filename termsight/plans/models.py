@@ -11,17 +11,20 @@ from termsight.models.quality import risk_quality
 from termsight.operators.features import feature_table, page_view_block
 from termsight.operators.training import enrollment_outcomes, with_features
 from termsight.plans.campus import FEED_TABLES, LABEL_TABLES, TRAINING_TABLES, Campus
+from termsight.plans.registry import job
 from termsight.runtime import side_by_side, stage
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
 
 
+@job
 def risk_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a small, readable logistic model of adverse outcomes on week-3 features and report its odds ratios."""
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES)
     return risk.risk_coefficients(stage(campus.training_set(*risk.READABLE_INPUTS)))
 
 
+@job
 def adverse_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the risk of an adverse outcome from earlier terms, and test the model on the latest one."""
     cases = stage(Campus.open(spark, data_dir, *TRAINING_TABLES).training_cases())
@@ -36,6 +39,7 @@ def adverse_risk_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     return scored
 
 
+@job
 def risk_horizon_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay past terms to learn how early a warning can be trusted: after one, two or three weeks."""
     cases = stage(Campus.open(spark, data_dir, *TRAINING_TABLES).training_cases().where("y IS NOT NULL"))
@@ -45,6 +49,7 @@ def risk_horizon_backtest(spark: SparkSession, data_dir: str, output_dir: str |
     return scored
 
 
+@job
 def new_term_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on past terms, score the new term's enrollments, and rank each student's courses for advisers.
 
@@ -56,11 +61,13 @@ def new_term_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     return scores
 
 
+@job
 def risk_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 3) -> DataFrame:
     """Name the early features that raise each new enrollment's risk most, so that advisers know what to discuss."""
     return risk.explain_risks(*_model_and_new_term(spark, data_dir, TableStore(spark, output_dir)), top)
 
 
+@job
 def similar_past_enrollments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each new enrollment, the past enrollments that started most alike, and how they ended."""
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES, "feed_files")
@@ -76,6 +83,7 @@ def similar_past_enrollments(spark: SparkSession, data_dir: str, k: int = 10) ->
     return risk.similar_past_enrollments(*side_by_side(spark, new, past), k)
 
 
+@job
 def final_score_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the end-of-term assignment score from the early weeks, and test it on the latest finished term."""
     campus = Campus.open(spark, data_dir, *FEED_TABLES)
@@ -87,6 +95,7 @@ def final_score_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
     return forecast.forecast_scores(model, features.where(F.col("yrq") == test_term))
 
 
+@job
 def engagement_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group enrollments into four patterns by how their page views spread over the term."""
     views = feature_table(page_view_block(read_table(spark, data_dir, "weekly_page_views")).only("views"))
@@ -95,6 +104,7 @@ def engagement_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
     return assigned
 
 
+@job
 def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each course's grade level after allowing for the strength of the students who take it."""
     return difficulty.course_difficulty(Campus.open(spark, data_dir, *LABEL_TABLES).grades)

@@ -11,6 +11,7 @@ from termsight.keys import ENROLLMENT
 from termsight.operators import assignments, extracts, feed_files, record_reports
 from termsight.operators.ordering import sorted_with_position
 from termsight.plans.campus import IDENTITY_TABLES, Campus
+from termsight.plans.registry import job
 from termsight.runtime import stage
 from termsight.sources.object_store import read_files
 from termsight.sources.store import TableStore
@@ -27,11 +28,13 @@ def _read_lines(spark: SparkSession, data_dir: str, landing_dir: str | None) ->
     return feed_files.read_lines(_find_files(spark, data_dir, landing_dir))
 
 
+@job
 def feed_manifest(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """List the new term's files and assign each to its feed by path."""
     return feed_files.feed_manifest(_find_files(spark, data_dir, landing_dir))
 
 
+@job
 def ingest_term_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -49,16 +52,19 @@ def ingest_term_feeds(
     return feed_files.load_report(found, lines)
 
 
+@job
 def ingest_assignment_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The new term's assignment files as typed rows, with later pulls replacing earlier ones."""
     return feed_files.current_assignments(_read_lines(spark, data_dir, landing_dir))
 
 
+@job
 def ingest_count_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The new term's page-view and URL files, which gain columns every week, as one long table of counts."""
     return feed_files.current_counts(_read_lines(spark, data_dir, landing_dir))
 
 
+@job
 def enrollment_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +80,7 @@ def enrollment_keys(
     return written["enrollment_keys"]
 
 
+@job
 def assignment_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -91,6 +98,7 @@ def assignment_upsert(
     return store.replace_partitions(history, feed_files.merge_assignments(stored, incoming), "yrq")
 
 
+@job
 def new_term_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -104,6 +112,7 @@ def new_term_features(
     return written["new_term_features"]
 
 
+@job
 def registered_without_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outreach list: the courses that students are registered for this term but have no page views in."""
     tables = [*IDENTITY_TABLES, "feed_files", "lms_enrollments", "term_records", "calendar_days"]

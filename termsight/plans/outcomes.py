@@ -5,18 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from termsight.functions.grades import ADVERSE_CODES, GRADE_CUTOFF, GradingPolicy
 from termsight.operators import outcome_reports, outcomes
 from termsight.plans.campus import LABEL_TABLES, Campus
+from termsight.plans.registry import job
 
 
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.attempts(Campus.open(spark, data_dir, *LABEL_TABLES).labels)
 
 
+@job
 def normalize_grades(spark: SparkSession, data_dir: str, trim_letters: bool = False) -> DataFrame:
     """The cohort's transcript courses with grades on the 0-4 scale, numeric flags and trimmed text."""
     transcript = Campus.open(spark, data_dir, *LABEL_TABLES).transcript
     return outcomes.normalize_grades(transcript, GradingPolicy(trim_letters=trim_letters))
 
 
+@job
 def outcome_labels(
     spark: SparkSession, data_dir: str, cutoff: float = GRADE_CUTOFF, adverse_codes: tuple[str, ...] = ADVERSE_CODES
 ) -> DataFrame:
@@ -24,41 +27,49 @@ def outcome_labels(
     return Campus.open(spark, data_dir, *LABEL_TABLES, policy=GradingPolicy(cutoff, adverse_codes)).labels
 
 
+@job
 def grade_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every spelling of a grade is read and labelled, and which ones leave the outcome unknown."""
     return outcome_reports.grade_code_audit(Campus.open(spark, data_dir, *LABEL_TABLES).transcript)
 
 
+@job
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find courses listed more than once in a student's term, which multiply training rows."""
     return outcome_reports.label_conflicts(outcome_labels(spark, data_dir))
 
 
+@job
 def prior_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's earlier courses, adverse outcomes and GPA as they stood when a term began."""
     return outcome_reports.prior_outcomes(Campus.open(spark, data_dir, *LABEL_TABLES).grades)
 
 
+@job
 def adverse_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverse-outcome rates by course, department and term, with subtotals and a grand total."""
     return outcome_reports.adverse_rate_rollup(Campus.open(spark, data_dir, *LABEL_TABLES).grades)
 
 
+@job
 def high_risk_courses(spark: SparkSession, data_dir: str, top: int = 10, min_attempts: int = 10) -> DataFrame:
     """The courses of each term with the highest adverse-outcome rate."""
     return outcome_reports.high_risk_courses(_attempts(spark, data_dir), top, min_attempts)
 
 
+@job
 def term_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of students who return in the next regular term, by their number of adverse outcomes."""
     return outcome_reports.term_retention(outcome_labels(spark, data_dir))
 
 
+@job
 def course_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course, how often an adverse outcome is followed by a retake, how soon, and with what result."""
     return outcome_reports.course_retakes(_attempts(spark, data_dir))
 
 
+@job
 def course_pair_risk(spark: SparkSession, data_dir: str, min_pairs: int = 10) -> DataFrame:
     """Pairs of courses taken in the same term, and how often one or both end adversely."""
     return outcome_reports.course_pair_risk(_attempts(spark, data_dir), min_pairs)

@@ -9,6 +9,7 @@ from termsight.operators import extracts, record_reports
 from termsight.operators.extracts import CENSUS_DAY
 from termsight.operators.joins import union_all
 from termsight.plans.campus import IDENTITY_TABLES, LABEL_TABLES, Campus
+from termsight.plans.registry import job
 from termsight.sources.store import TableStore
 from termsight.sources.tables import describe_inputs
 
@@ -17,53 +18,62 @@ _REGISTRATION_TABLES = (*IDENTITY_TABLES, "term_records", "calendar_days")
 _EXTRACT_TABLES = (*_FACT_TABLES, "transcript_courses", "term_records", "program_codes")
 
 
+@job
 def term_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct weeks of the terms that have page views."""
     campus = Campus.open(spark, data_dir, "calendar_days", "weekly_page_views")
     return extracts.term_calendar(campus["calendar_days"], campus["weekly_page_views"])
 
 
+@job
 def census_snapshot(spark: SparkSession, data_dir: str, snapshot: int = CENSUS_DAY) -> DataFrame:
     """The cohort on the first day (1), census day (2) or later (3), with program, STEM flag and unmet requests."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES, "term_records", "program_codes")
     return _census(campus, campus.cohort, snapshot)
 
 
+@job
 def student_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission test scores and entry attributes of the recently enrolled cohort members."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES)
     return extracts.student_profile(campus["students"], campus.cohort, campus.feeds)
 
 
+@job
 def current_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's class standing and credits in the current term."""
     campus = Campus.open(spark, data_dir, *_REGISTRATION_TABLES)
     return extracts.current_registration(campus["term_records"], campus["calendar_days"], campus.cohort)
 
 
+@job
 def current_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's course registrations in the current term, whatever their status."""
     campus = Campus.open(spark, data_dir, *_REGISTRATION_TABLES)
     return extracts.current_courses(campus["term_records"], campus["calendar_days"], campus.cohort)
 
 
+@job
 def term_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's transcript totals per term, with first and second major and the number of majors."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES, "term_records")
     return extracts.term_transcript(campus["term_records"], campus.cohort)
 
 
+@job
 def course_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course on the cohort's transcripts, unchanged."""
     return Campus.open(spark, data_dir, *LABEL_TABLES).transcript
 
 
+@job
 def program_enrollment(spark: SparkSession, data_dir: str, census_day_only: bool = False) -> DataFrame:
     """The warehouse's cumulative GPA and credit facts for the cohort, with student and calendar attributes."""
     campus = Campus.open(spark, data_dir, *_FACT_TABLES)
     return extracts.program_enrollment(_facts(campus, campus.cohort, census_day_only))
 
 
+@job
 def cohort_extract_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot: int = CENSUS_DAY
 ) -> DataFrame:
@@ -86,12 +96,14 @@ def cohort_extract_run(
     return store.publish("cohort_extract_run", counts, tag=run)
 
 
+@job
 def census_day_majors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census-day headcount, full-time count, credits and mean GPA of the cohort per term and major."""
     campus = Campus.open(spark, data_dir, *_FACT_TABLES)
     return record_reports.census_day_majors(_facts(campus, campus.cohort, census_day_only=True))
 
 
+@job
 def gpa_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the warehouse's cumulative GPA against the term transcripts."""
     campus = Campus.open(spark, data_dir, *_FACT_TABLES, "term_records")
@@ -99,18 +111,21 @@ def gpa_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_reports.gpa_reconciliation(facts, campus["term_records"])
 
 
+@job
 def census_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students who left, joined, or changed credits or major between the first day of term and census day."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES, "term_records")
     return record_reports.census_changes(campus["term_records"], campus.cohort, campus.feeds)
 
 
+@job
 def major_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows between first majors from term to term, and how many follow an adverse outcome."""
     campus = Campus.open(spark, data_dir, *LABEL_TABLES, "term_records")
     return record_reports.major_transitions(campus["term_records"], campus.cohort, campus.all_labels)
 
 
+@job
 def outcomes_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverse-outcome rates by class level, STEM program, unmet course requests and conditional admission."""
     campus = Campus.open(spark, data_dir, *LABEL_TABLES, "term_records", "program_codes")

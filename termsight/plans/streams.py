@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from termsight.plans.campus import IDENTITY_TABLES, Campus
+from termsight.plans.registry import job
 from termsight.runtime import stage
 from termsight.sources.store import TableStore
 from termsight.sources.tables import stream_table
 from termsight.streaming import activity, assignments, feed_files
 
 
+@job
 def stream_course_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -23,6 +25,7 @@ def stream_course_totals(
     return assignments.COURSE_TOTALS.follow(TableStore(spark, output_dir), pulls, every)
 
 
+@job
 def stream_missing_work_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -36,6 +39,7 @@ def stream_missing_work_alerts(
     return assignments.missing_work_alerts(identities, threshold).follow(TableStore(spark, output_dir), pulls, every)
 
 
+@job
 def stream_pull_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -44,6 +48,7 @@ def stream_pull_volume(
     return assignments.PULL_VOLUME.follow(TableStore(spark, output_dir), sightings, every).drop("pull_quarter")
 
 
+@job
 def stream_course_week_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -52,6 +57,7 @@ def stream_course_week_views(
     return activity.COURSE_WEEK_VIEWS.follow(TableStore(spark, output_dir), page_views, every)
 
 
+@job
 def stream_activity_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -60,6 +66,7 @@ def stream_activity_merge(
     return activity.ACTIVITY_MERGE.follow(TableStore(spark, output_dir), activity.early_activity(*sides), every)
 
 
+@job
 def stream_feed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

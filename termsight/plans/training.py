@@ -9,10 +9,12 @@ from termsight.functions.weeks import EARLY_WEEKS, TERM_WEEKS
 from termsight.operators import training
 from termsight.operators.features import feature_table
 from termsight.plans.campus import TRAINING_TABLES, Campus
+from termsight.plans.registry import job
 from termsight.sources.export import export_csv
 from termsight.sources.store import TableStore
 
 
+@job
 def training_set(
     spark: SparkSession,
     data_dir: str,
@@ -26,12 +28,14 @@ def training_set(
     return TableStore(spark, output_dir).publish("training_set", campus.training_set(last_week=early_weeks))
 
 
+@job
 def training_set_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the training set as verified CSV, with lists of its categorical and numeric columns."""
     rows = Campus.open(spark, data_dir, *TRAINING_TABLES).training_set()
     return export_csv(TableStore(spark, output_dir), "training_set_csv", rows)
 
 
+@job
 def training_set_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term, how many enrollments survive each step from activity features to a labelled training row."""
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES)
@@ -39,11 +43,13 @@ def training_set_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.training_set_attrition(featured, campus.parsed_enrollments, campus.crosswalk, campus.all_labels)
 
 
+@job
 def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each early feature separates adverse outcomes from the rest."""
     return training.feature_label_correlations(Campus.open(spark, data_dir, *TRAINING_TABLES).training_set())
 
 
+@job
 def outcome_week_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-by-week activity of enrollments with and without an adverse outcome, to see when the two part."""
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES)

@@ -1,22 +1,39 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
+"""The Spark settings that suit these jobs. They affect only speed; results do not depend on any of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording a Python call site for every column expression dominates the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+RUNTIME_DEFAULTS = {
     # Split the partition of a campus-wide course even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A hash join spares sorting the wide feature rows whenever the other side's partitions are small.
+    # A hash join spares sorting the wide feature rows whenever the other side's partitions measure small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a Python call site for every column expression dominates the time to build wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These tables shrink about eightfold in Parquet. Taken at file size, millions of rows would be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # The JVM never compiles a longer method, so a wide stage runs faster when it is not fused into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def build_session(app_name: str = "termsight", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; ``settings`` add to and override the defaults."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Get or create a session; ``settings`` add to and override the library's."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_runtime_defaults(spark)
+    return spark
+
+
+def apply_runtime_defaults(spark: SparkSession) -> None:
+    """Set each of ``RUNTIME_DEFAULTS`` for which the session has no value of its own."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
