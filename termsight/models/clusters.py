@@ -38,13 +38,14 @@ def cluster_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     means, _ = _cluster_means(profiles, cluster, cluster)
     for n_passes in range(MAX_PASSES if means else 0):
         centres = _with_empty_clusters_reseeded(profiles, means)
-        moved = _nearest(centres)
+        moved = _nearest(centres).cluster_no
         moved_means, moved_share = _cluster_means(profiles, moved, cluster)
         if n_passes > 0 and len(centres) == len(means) and moved_share <= SETTLED_SHARE:
             break
         cluster, means = moved, moved_means
     assigned = profiles.withColumn("cluster_no", cluster)
-    distance = F.sqrt(F.get(_squared_distances(means), F.col("cluster_no")))
+    to_own_mean = [f"if(cluster_no = {number}, {_squared_distance_sql(mean)}, 0D)" for number, mean in means.items()]
+    distance = F.sqrt(F.expr(" + ".join(["0D", *to_own_mean])))
     sizes = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("n_enrollments"), *[F.expr(f"avg({share}) AS {share}") for share in _SHARES]
     )
@@ -57,19 +58,17 @@ def _busiest_block() -> Column:
     return F.expr(f"int(array_position(array({blocks}), greatest({blocks})) - 1)")
 
 
-def _squared_distances(centres: dict[int, Profile]) -> Column:
-    """An array with the squared distance to each cluster's centre, infinite for a cluster without one."""
-
-    def to_centre(centre: Profile) -> str:
-        return " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(_SHARES, centre))
-
-    distances = [to_centre(centres[number]) if number in centres else "double('inf')" for number in range(N_CLUSTERS)]
-    return F.expr(f"array({', '.join(distances)})")
+def _squared_distance_sql(centre: Profile) -> str:
+    return " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(_SHARES, centre))
 
 
 def _nearest(centres: dict[int, Profile]) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    """A struct of the ``squared_distance`` to the nearest centre and that centre's ``cluster_no``."""
+    options = [
+        f"struct({_squared_distance_sql(centre)} AS squared_distance, {number} AS cluster_no)"
+        for number, centre in centres.items()
+    ]
+    return F.expr(f"array_min(array({', '.join(options)}))")
 
 
 def _cluster_means(profiles: DataFrame, cluster: Column, previous: Column) -> tuple[dict[int, Profile], float]:
@@ -92,7 +91,7 @@ def _with_empty_clusters_reseeded(profiles: DataFrame, means: dict[int, Profile]
     """Give each empty cluster the profile farthest from all centres, unless every profile already sits on one."""
     centres = dict(means)
     for number in sorted(set(range(N_CLUSTERS)) - set(means)):
-        gap = F.array_min(_squared_distances(centres))
+        gap = _nearest(centres).squared_distance
         profile, widest_gap = profiles.agg(F.max_by(F.array(*_SHARES), gap), F.max(gap)).first()
         # The mean of equal profiles can differ from them in the last digits.
         if widest_gap > 1e-24:

@@ -13,7 +13,7 @@ PENALTY = 0.001
 
 
 def fit_forecast(examples: DataFrame) -> LinearModel:
-    """A ridge regression of ``fin_pct`` on all weekly features of the staged examples, solved in one pass."""
+    """A ridge regression of ``fin_pct`` on all weekly features of the examples, by the normal equations."""
     estimator = LinearRegression(solver="normal", regParam=PENALTY)
     return fit(estimator, examples, "fin_pct", encode(feature_columns(examples.columns)))
 

@@ -9,15 +9,20 @@ import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsight.runtime import stage
 from termsight.sources.schemas import conform
 from termsight.sources.store import TableStore
 
+EXAMPLES_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Term:
@@ -55,7 +60,7 @@ class LinearModel:
         """The prediction for ``rows``. Fails at once if they lack an input or hold it in another type."""
         conform(rows, dict.fromkeys(self.inputs, "double"), "rows to score")
         score = " + ".join([f"{self.baseline!r}D", *(term.contribution_sql() for term in self.terms)])
-        return F.expr(f"1 / (1 + exp(-({score})))" if self.logistic else score)
+        return F.expr(probability_sql(score) if self.logistic else score)
 
     def save(self, store: TableStore, name: str) -> None:
         with store.new_folder(name) as folder:
@@ -67,31 +72,43 @@ class LinearModel:
         return cls(**{**saved, "terms": [Term(**term) for term in saved["terms"]]})
 
 
+def probability_sql(log_odds: str) -> str:
+    return f"1 / (1 + exp(-({log_odds})))"
+
+
+def input_array(encodings: Mapping[str, str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({sql})' for sql in encodings.values())})")
+
+
+def in_full_tasks(staged: DataFrame, n_rows: int) -> DataFrame:
+    """Merge small partitions. An optimiser starts a job per iteration, and tiny tasks would be all overhead."""
+    return staged.coalesce(n_rows // EXAMPLES_PER_TASK + 1)
+
+
 def fit(
     estimator: LogisticRegression | LinearRegression, examples: DataFrame, label: str, encodings: Mapping[str, str]
 ) -> LinearModel:
-    """Fit ``label`` on the encoded inputs of the labelled ``examples``, which should be staged.
+    """Fit ``label`` on the encoded inputs of the labelled ``examples``.
 
     Where the label does not vary there is nothing to learn, and the model predicts a constant.
     """
     logistic = isinstance(estimator, LogisticRegression)
-    encoded = examples.where(F.isnotnull(label)).selectExpr(
-        f"double({label}) AS label", *[f"double({sql}) AS {name}" for name, sql in encodings.items()]
+    vectors = stage(
+        examples.where(F.isnotnull(label)).select(
+            F.col(label).cast("double").alias("label"), array_to_vector(input_array(encodings)).alias("features")
+        )
     )
-    n_rows, label_total, label_varies, *means = encoded.selectExpr(
-        "count(*)",
-        "coalesce(sum(label), 0D)",
-        "coalesce(min(label) < max(label), false)",
-        *[f"coalesce(avg({name}), 0D)" for name in encodings],
+    n_rows, label_total, label_varies = vectors.selectExpr(
+        "count(*)", "coalesce(sum(label), 0D)", "coalesce(min(label) < max(label), false)"
     ).first()
     if label_varies:
-        vectors = array_to_vector(F.expr(f"array({', '.join(encodings)})")).alias("features")
-        fitted = estimator.fit(encoded.select("label", vectors))
-        weights = fitted.coefficients.toArray().tolist()
-        baseline = fitted.intercept + sum(weight * mean for weight, mean in zip(weights, means))
+        fitted = estimator.fit(in_full_tasks(vectors, n_rows))
+        means = vectors.select(Summarizer.mean(F.col("features"))).first()[0].toArray()
+        weights = fitted.coefficients.toArray()
+        baseline = float(fitted.intercept + weights @ means)
     else:
-        weights = [0.0] * len(encodings)
+        means = weights = np.zeros(len(encodings))
         smoothed = (label_total + 0.5) / (n_rows + 1)
         baseline = math.log(smoothed / (1 - smoothed)) if logistic else label_total / max(n_rows, 1)
-    terms = [Term(*parts) for parts in zip(encodings, encodings.values(), means, weights)]
+    terms = [Term(*parts) for parts in zip(encodings, encodings.values(), means.tolist(), weights.tolist())]
     return LinearModel(logistic, baseline, terms, n_rows, label_varies)

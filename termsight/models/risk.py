@@ -1,23 +1,27 @@
 """Predicting adverse outcomes from the early weeks. Models are always tested on later terms than they learn from."""
 
 import math
+from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsight.functions.weeks import EARLY_WEEKS, feature_column, feature_columns, weeks_through
+from termsight.functions.weeks import EARLY_WEEKS, feature_column, feature_columns, split_feature_column, weeks_through
 from termsight.keys import CASE, ENROLLMENT, STUDENT_TERM
 from termsight.models.encoding import encode, log_count, unit_score
-from termsight.models.linear import LinearModel, fit
-from termsight.operators.joins import union_all
+from termsight.models.linear import LinearModel, fit, in_full_tasks, input_array, probability_sql
 from termsight.operators.neighbors import nearest_neighbors
 from termsight.operators.ordering import with_weight_before
-from termsight.runtime import in_parallel, small_table
+from termsight.runtime import in_parallel, small_table, stage
 
 # Weekly and running values of one measure are nearly collinear, so the weights need an L2 penalty.
 PENALTY = 0.01
 
+# Each iteration is a pass over the examples. The ranking of risks settles long before the last digits do.
+MAX_ITERATIONS = 15
+
 # Course attributes that are known when a term starts and have a meaningful order.
 KNOWN_ATTRIBUTES = ["course_credits", "honor_course", "repeat_course", "writing"]
 
@@ -34,10 +38,13 @@ READABLE_INPUTS = {
 SIMILARITY_INPUTS = {"views": log_count, "curr_pct_score": unit_score}
 
 
+def _estimator() -> LogisticRegression:
+    return LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4, maxIter=MAX_ITERATIONS)
+
+
 def fit_risk(examples: DataFrame, inputs: list[str]) -> LinearModel:
-    """A logistic model of ``y`` on the given columns of staged training rows."""
-    estimator = LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-5)
-    return fit(estimator, examples, "y", encode(inputs))
+    """A logistic model of ``y`` on the given columns of the training rows."""
+    return fit(_estimator(), examples, "y", encode(inputs))
 
 
 def risk_coefficients(examples: DataFrame, week: int = EARLY_WEEKS) -> DataFrame:
@@ -51,18 +58,26 @@ def risk_coefficients(examples: DataFrame, week: int = EARLY_WEEKS) -> DataFrame
 
 
 def backtest(cases: DataFrame, last_week: int = EARLY_WEEKS) -> DataFrame:
-    """Score each term of the staged, labelled ``cases`` as it could have been scored after each early week."""
-    terms = sorted(row.yrq for row in cases.select("yrq").distinct().collect())
+    """Score each term's labelled ``cases`` as they could have been scored after each early week."""
+    # With the inputs in week order, those known at a horizon are the start of one array, encoded once.
+    inputs = sorted(feature_columns(cases.columns, last_week), key=lambda name: split_feature_column(name)[1])
+    cases = stage(cases.where("y IS NOT NULL").select(*CASE, "y", input_array(encode(inputs)).alias("inputs")))
+    term_sizes = dict(cases.groupBy("yrq").count().collect())
 
-    def replay(trial: tuple[int, int]) -> DataFrame:
+    def fit_as_of(trial: tuple[int, int]) -> tuple:
         term, week = trial
-        model = fit_risk(cases.where(F.col("yrq") < term), feature_columns(cases.columns, through_week=week))
-        risk = model.prediction(cases).alias("risk")
-        return cases.where(F.col("yrq") == term).select(*CASE, F.lit(week).alias("horizon_week"), "y", risk)
-
-    trials = [(term, week) for term in terms[1:] for week in weeks_through(last_week)]
-    nothing = cases.limit(0).selectExpr(*CASE, "0 AS horizon_week", "y", "0D AS risk")
-    return union_all([nothing, *in_parallel(cases.sparkSession, replay, trials)])
+        n_known = len(feature_columns(inputs, through_week=week))
+        known = array_to_vector(F.slice("inputs", 1, n_known)).alias("features")
+        examples = cases.where(F.col("yrq") < term).select(F.col("y").alias("label"), known)
+        fitted = _estimator().fit(in_full_tasks(examples, sum(n for yrq, n in term_sizes.items() if yrq < term)))
+        return term, week, fitted.intercept, fitted.coefficients.toArray().tolist() + [0.0] * (len(inputs) - n_known)
+
+    spark = cases.sparkSession
+    models = in_parallel(spark, fit_as_of, product(sorted(term_sizes)[1:], weeks_through(last_week)))
+    models = small_table(spark, models, "yrq int, horizon_week int, intercept double, weights array<double>")
+    score = " + ".join(["intercept", *(f"weights[{i}] * inputs[{i}]" for i in range(len(inputs)))])
+    scored = cases.join(F.broadcast(models), "yrq")
+    return scored.selectExpr(*CASE, "horizon_week", "y", f"{probability_sql(score)} AS risk")
 
 
 def ranked_risks(model: LinearModel, features: DataFrame) -> DataFrame:

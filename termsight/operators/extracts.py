@@ -8,33 +8,18 @@ from termsight.keys import STUDENT_QUARTER
 from termsight.operators.identity import in_cohort
 from termsight.operators.joins import lookup_join
 from termsight.operators.scope import Feeds
-from termsight.sources.schemas import SCHEMAS, TEST_SCORES
+from termsight.sources.schemas import PROGRAM_COLUMNS, RECORD_TYPES, SCHEMAS, TEST_SCORES
 
 # The snapshots that the records office freezes in each term.
 FIRST_DAY, CENSUS_DAY, LATE_SNAPSHOT = 1, 2, 3
 
-CENSUS_COLUMNS = [
-    "yr", "qtr", "student_no", "student_key", "honors_program", "resident", "class_level", "current_credits",
-    "special_program",
-]
-PROGRAM_COLUMNS = ["branch", "college", "major_abbr", "pathway", "deg_level", "deg_type", "cip_code"]
-REGISTRATION_COLUMNS = [*STUDENT_QUARTER, "class_level", "tenth_day_credits", "current_credits"]
-REGISTERED_COURSE_COLUMNS = [
-    *STUDENT_QUARTER, "index1", "sln", "credits", "grading_system", "course_branch", "honor_course", "dup_enroll",
-    "repeat_ind", "writing_ind", "crs_curric_abbr", "crs_number", "crs_section_id", "request_status", "crs_fee_amt",
-]
-TERM_TOTAL_COLUMNS = [
-    *STUDENT_QUARTER, "resident", "class_level", "special_program", "honors_program", "tenth_day_credits",
-    "num_courses", "enroll_status", "add_to_cum", "qtr_grade_points", "qtr_graded_attmp", "qtr_nongrd_earned",
-    "qtr_deductible", "over_qtr_grade_pt", "over_qtr_grade_at", "over_qtr_nongrd", "over_qtr_deduct",
-]
 DAY_COLUMNS = ["qtr_key", "fiscal_yr", "qtr", "census_day_ind", "begin_ind", "last_instruction_ind"]
 FACT_COLUMNS = [name for name in SCHEMAS["program_facts"] if name not in ("warehouse_key", "date_key")]
 
 
 def records_of(term_records: DataFrame, record_type: str) -> DataFrame:
     """One of the per-term tables that are landed together in ``term_records``."""
-    return term_records.where(F.col("record_type") == record_type)
+    return term_records.where(F.col("record_type") == record_type).selectExpr(*RECORD_TYPES[record_type])
 
 
 def term_calendar(calendar_days: DataFrame, page_views: DataFrame) -> DataFrame:
@@ -49,10 +34,9 @@ def census_with_programs(term_records: DataFrame, cohort: DataFrame, feeds: Feed
     if not set(snapshots) <= {FIRST_DAY, CENSUS_DAY, LATE_SNAPSHOT}:
         raise ValueError(f"a snapshot is {FIRST_DAY}, {CENSUS_DAY} or {LATE_SNAPSHOT}, got {snapshots}")
     frozen = term_records.where(F.col("proc_ind").isin(*snapshots) & (F.col("yr") >= feeds.first_year()))
-    snapshot_key = ["student_no", "yr", "qtr", "proc_ind"]
-    census = in_cohort(records_of(frozen, "census"), cohort).select("proc_ind", *CENSUS_COLUMNS)
-    programs = records_of(frozen, "census_program").where("index1 <= 1").select(*snapshot_key, *PROGRAM_COLUMNS)
-    return census.join(programs, snapshot_key, "left")
+    census = in_cohort(records_of(frozen, "census"), cohort)
+    programs = records_of(frozen, "census_program").where("index1 <= 1")
+    return census.join(programs, ["student_no", "yr", "qtr", "proc_ind"], "left")
 
 
 def census_snapshot(
@@ -64,7 +48,7 @@ def census_snapshot(
     census = census_with_programs(term_records, cohort, feeds, snapshot)
     census = lookup_join(census, stem_flags, ["cip_code"], "left")
     census = lookup_join(census, unmet, STUDENT_QUARTER, "left")
-    return census.select(*CENSUS_COLUMNS, *PROGRAM_COLUMNS, "stem_flag", "n_unmet")
+    return census.select(*RECORD_TYPES["census"], *PROGRAM_COLUMNS, "stem_flag", "n_unmet").drop("proc_ind")
 
 
 def student_profile(students: DataFrame, cohort: DataFrame, feeds: Feeds) -> DataFrame:
@@ -81,13 +65,13 @@ def _in_current_term(records: DataFrame, calendar_days: DataFrame) -> DataFrame:
 def current_registration(term_records: DataFrame, calendar_days: DataFrame, cohort: DataFrame) -> DataFrame:
     """The cohort's class standing and credits in the term that the calendar marks as current."""
     registrations = _in_current_term(records_of(term_records, "registration"), calendar_days)
-    return in_cohort(registrations, cohort).select(REGISTRATION_COLUMNS)
+    return in_cohort(registrations, cohort)
 
 
 def current_courses(term_records: DataFrame, calendar_days: DataFrame, cohort: DataFrame) -> DataFrame:
     """The cohort's course registrations in the current term, dropped ones included."""
     registrations = _in_current_term(records_of(term_records, "registration_course"), calendar_days)
-    return in_cohort(registrations, cohort).select(REGISTERED_COURSE_COLUMNS)
+    return in_cohort(registrations, cohort)
 
 
 def term_transcript(term_records: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -95,14 +79,13 @@ def term_transcript(term_records: DataFrame, cohort: DataFrame) -> DataFrame:
 
     This is a faithful extract: a major that is recorded twice multiplies the rows of its term.
     """
-    majors = records_of(term_records, "major").select(*STUDENT_QUARTER, "index1", "major_abbr")
+    majors = records_of(term_records, "major")
     first = majors.where("index1 = 1").select(*STUDENT_QUARTER, "major_abbr")
     second = majors.where("index1 = 2").selectExpr(*STUDENT_QUARTER, "major_abbr AS major_abbr2")
     highest = majors.groupBy(STUDENT_QUARTER).agg(F.max("index1").alias("index1"))
     last = majors.join(highest, [*STUDENT_QUARTER, "index1"], "left_semi")
     return (
         in_cohort(records_of(term_records, "transcript"), cohort)
-        .select(TERM_TOTAL_COLUMNS)
         .join(first, STUDENT_QUARTER, "left")
         .join(second, STUDENT_QUARTER, "left")
         .join(last.selectExpr(*STUDENT_QUARTER, "index1 AS n_majors"), STUDENT_QUARTER, "left")

@@ -90,7 +90,7 @@ def _split_lines(files: DataFrame, lines_per_block: int) -> DataFrame:
         })
         .withColumn("header", column_names(F.try_element_at("lines", F.col("header_no"))))
         .select("file_path", "feed", "modified_at", "header", F.inline(F.expr(blocks)))
-        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", "before")
+        .repartition("file_path", "before")
         .withColumn("count_positions", F.map_from_arrays(count_names, count_positions))
         .select("*", F.posexplode("block").alias("position", "text"))
         .where("text <> ''")

@@ -85,8 +85,12 @@ def identity_clusters(students: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def near_name_matches(students: DataFrame, accounts: DataFrame, identities: DataFrame) -> DataFrame:
     """For each unlinked student, the closest unlinked account whose name is at most one edit away, case aside."""
-    seekers = stage(_unlinked_names(students, identities, "student_key"))
-    offers = stage(_interchangeable_accounts(_unlinked_names(accounts, identities, "user_id").distinct()))
+    seekers = _unlinked_names(students, identities, "student_key")
+    offers = _interchangeable_accounts(_unlinked_names(accounts, identities, "user_id").distinct())
+    # Staged as one table, the two sides share the work of linking.
+    unlinked = stage(union_all([seekers, offers]))
+    seekers = unlinked.where("student_key IS NOT NULL").select(seekers.columns)
+    offers = unlinked.where("user_id IS NOT NULL").select(offers.columns)
     pairs = _names_within_one_edit(seekers.select("name").distinct(), offers.select("name").distinct())
     best = (
         pairs.join(offers.withColumnRenamed("name", "other_name"), "other_name")

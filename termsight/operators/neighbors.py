@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termsight.operators import kdtree
 from termsight.runtime import ship_with_tasks, stage
+from termsight.sources.schemas import ddl
 
 MAX_ITEMS_PER_CELL = 200_000
 MIN_ITEMS_PER_CELL = 1_000
@@ -41,7 +42,7 @@ def nearest_neighbors(
     tree = _cut_into_cells(items, min_items_per_cell)
 
     def routed(rows: DataFrame, router) -> DataFrame:
-        return stage(rows.mapInArrow(partial(router, tree=tree), _schema(rows, "cell bigint")))
+        return stage(rows.mapInArrow(partial(router, tree=tree), ddl(dict(rows.dtypes, cell="bigint"))))
 
     items = routed(items, kdtree.to_home_cells)
     unbounded = queries.selectExpr("query", "point", "double('inf') AS radius")
@@ -72,12 +73,7 @@ def _search(queries: DataFrame, items: DataFrame, k: int, queries_per_task: int)
     shards = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count("*") / queries_per_task).alias("n_shards")))
     dealt = queries.join(shards, "cell").selectExpr(*queries.columns, "pmod(xxhash64(query), n_shards) AS shard")
     copied = items.join(shards, "cell").selectExpr(*items.columns, "explode(sequence(0L, n_shards - 1)) AS shard")
-    matches = f"matches array<struct<distance: double, item: {dict(items.dtypes)['item']}>>"
+    matches = f"array<struct<distance: double, item: {dict(items.dtypes)['item']}>>"
+    schema = ddl(dict(queries.select("query", "point").dtypes, matches=matches))
     together = dealt.groupBy("cell", "shard").cogroup(copied.groupBy("cell", "shard"))
-    return together.applyInArrow(
-        lambda asking, held: kdtree.search_cell(asking, held, k), _schema(queries.select("query", "point"), matches)
-    )
-
-
-def _schema(rows: DataFrame, extra_column: str) -> str:
-    return ", ".join([*(f"{name} {data_type}" for name, data_type in rows.dtypes), extra_column])
+    return together.applyInArrow(lambda asking, held: kdtree.search_cell(asking, held, k), schema)

@@ -41,7 +41,7 @@ def gpa_reconciliation(census_facts: DataFrame, term_records: DataFrame) -> Data
     Facts and transcripts share one timeline per student, which avoids joining each fact to all earlier terms.
     """
     facts = census_facts.select(*STUDENT_TERM, finite("cum_gpa").alias("gpa"), F.lit(True).alias("in_warehouse"))
-    transcripts = records_of(term_records, "transcript").where("add_to_cum").distinct().select(
+    transcripts = records_of(term_records.distinct(), "transcript").where("add_to_cum").select(
         "student_key",
         term_code("yr", "qtr").alias("yrq"),
         finite("qtr_grade_points").alias("points"),

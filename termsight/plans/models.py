@@ -21,7 +21,7 @@ from termsight.sources.tables import read_table
 def risk_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a small, readable logistic model of adverse outcomes on week-3 features and report its odds ratios."""
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES)
-    return risk.risk_coefficients(stage(campus.training_set(*risk.READABLE_INPUTS)))
+    return risk.risk_coefficients(campus.training_set(*risk.READABLE_INPUTS))
 
 
 @job
@@ -42,7 +42,7 @@ def adverse_risk_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 @job
 def risk_horizon_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay past terms to learn how early a warning can be trusted: after one, two or three weeks."""
-    cases = stage(Campus.open(spark, data_dir, *TRAINING_TABLES).training_cases().where("y IS NOT NULL"))
+    cases = Campus.open(spark, data_dir, *TRAINING_TABLES).training_cases()
     store = TableStore(spark, output_dir)
     scored = store.publish("risk_horizon_backtest", risk.backtest(cases))
     store.publish("risk_horizon_quality", risk_quality(scored, ["yrq", "horizon_week"]))
@@ -115,7 +115,7 @@ def _model_and_new_term(spark: SparkSession, data_dir: str, store: TableStore) -
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES, "feed_files")
 
     def train() -> LinearModel:
-        examples = stage(campus.training_set())
+        examples = campus.training_set()
         risk.fit_risk(examples, feature_columns(examples.columns)).save(store, "risk_model")
         return LinearModel.load(store, "risk_model")
 

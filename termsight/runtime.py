@@ -7,9 +7,11 @@ from functools import cache
 from types import ModuleType
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 8
@@ -42,9 +44,10 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A handful of rows as literals in the plan, which unlike ``createDataFrame`` starts no Python workers."""
-    records = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    """A handful of rows as a table. Passed as Arrow they become part of the plan and need no Python workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)))
 
 
 def ship_with_tasks(module: ModuleType) -> None:

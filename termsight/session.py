@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # Settings that can only be chosen when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let Spark remove a staged result once no plan needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job compiles more classes than the default cache of 100 holds.
@@ -20,6 +22,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables shrink about eightfold in Parquet. Taken at file size, millions of rows would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # For the same reason, a small file or shuffle holds enough rows to be worth spreading over the cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a longer method, so a wide stage runs faster when it is not fused into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

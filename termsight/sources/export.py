@@ -1,11 +1,17 @@
 """Handing a table to modellers: CSV files, with lists of the categorical and the numeric columns beside them."""
 
+from itertools import repeat
+
 from pyspark.sql import DataFrame
 
-from termsight.runtime import stage
+from termsight.functions.numbers import INFINITY
+from termsight.runtime import small_table, stage
 from termsight.sources.csv_files import read_back_csv, write_csv
 from termsight.sources.store import TableStore, VerificationError
 
+# Aggregates that do not depend on the order of rows, and change if a row is lost, doubled or altered.
+_FINGERPRINT = ["count(*)", "sum(cast(xxhash64(*) AS decimal(28, 0)))"]
+
 
 def variable_types(rows: DataFrame) -> dict[str, str]:
     """Text columns are categorical. All others are numeric, ids and the label included."""
@@ -24,24 +30,20 @@ def export_csv(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
         for kind in ("categorical", "numeric"):
             listing = "".join(f"{column}\n" for column in types if types[column] == kind)
             store.files.create_text(f"{folder}/{kind}.txt", listing)
-        found = stage(_fingerprint(read_back_csv(store.spark, f"{folder}/data", rows.schema)))
-        if found.first() != _fingerprint(rows).first():
+        written = read_back_csv(store.spark, f"{folder}/data", rows.schema)
+        n_rows, checksum, nulls, infinities = written.selectExpr(*_FINGERPRINT, *_gap_counts(rows)).first()
+        if (n_rows, checksum) != rows.selectExpr(*_FINGERPRINT).first():
             raise VerificationError(f"the export in {folder} differs from its source")
-    cells = ", ".join(
-        f"'{column}', '{kind}', n_rows, nulls[{i}], infinities[{i}]" for i, (column, kind) in enumerate(types.items())
-    )
-    return found.selectExpr(f"stack({len(types)}, {cells}) AS (column_name, var_type, n_rows, n_null, n_infinite)")
-
-
-def _fingerprint(rows: DataFrame) -> DataFrame:
-    """One row that is independent of the order of ``rows``, and changes if one is lost, doubled or altered."""
-    nulls = ", ".join(f"count(*) - count({name})" for name in rows.columns)
-    infinities = ", ".join(
-        f"count_if(abs({name}) = double('inf'))" if data_type == "double" else "0L" for name, data_type in rows.dtypes
-    )
-    return rows.selectExpr(
-        "count(*) AS n_rows",
-        "sum(cast(xxhash64(*) AS decimal(28, 0))) AS checksum",
-        f"array({nulls}) AS nulls",
-        f"array({infinities}) AS infinities",
-    )
+    report = list(zip(types, types.values(), repeat(n_rows), nulls, infinities))
+    schema = "column_name string, var_type string, n_rows bigint, n_null bigint, n_infinite bigint"
+    return small_table(store.spark, report, schema)
+
+
+def _gap_counts(rows: DataFrame) -> list[str]:
+    """Two aggregates, each an array by column: the nulls and the infinite values."""
+    nulls = [f"count(*) - count({name})" for name in rows.columns]
+    infinities = [
+        f"count(*) FILTER (WHERE abs({name}) = {INFINITY})" if data_type == "double" else "0L"
+        for name, data_type in rows.dtypes
+    ]
+    return [f"array({', '.join(counts)})" for counts in (nulls, infinities)]

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from termsight.functions.weeks import TERM_WEEKS, count_column, weeks_through
+from termsight.keys import STUDENT_QUARTER
 
 Schema = Mapping[str, str]
 
@@ -39,6 +40,11 @@ def _weekly_counts(*categories: str) -> dict[str, str]:
 
 _ENROLLMENT = _columns("yrq int, user_id bigint, course_id bigint")
 
+ENTRY_FIELDS = _columns("""
+    first_yr_regis int, first_qtr_regis int, conditional boolean, provisional boolean,
+    hs_for_lang_yrs int, hs_math_level int
+""")
+
 SCHEMAS: dict[str, Schema] = {
     "weekly_assignments": {
         **_ENROLLMENT,
@@ -61,8 +67,7 @@ SCHEMAS: dict[str, Schema] = {
             login string, student_name string, last_yr_enrolled int
         """),
         **dict.fromkeys(TEST_SCORES, "int"),
-        "entry": "struct<first_yr_regis:int,first_qtr_regis:int,conditional:boolean,provisional:boolean,"
-        "hs_for_lang_yrs:int,hs_math_level:int>",
+        "entry": f"struct<{','.join(f'{name}:{data_type}' for name, data_type in ENTRY_FIELDS.items())}>",
     },
     "transcript_courses": _columns("""
         student_key bigint, tran_yr int, tran_qtr int, index1 int, dept_abbrev string, course_number int,
@@ -97,6 +102,44 @@ SCHEMAS: dict[str, Schema] = {
     "program_codes": _columns("cip_code bigint, academic_year int, stem_flag string"),
 }
 
+PROGRAM_COLUMNS = ["branch", "college", "major_abbr", "pathway", "deg_level", "deg_type", "cip_code"]
+
+# The per-term tables that term_records gathers, and the columns that each of them fills.
+RECORD_TYPES = {
+    "census": [
+        "proc_ind", "yr", "qtr", "student_no", "student_key", "honors_program", "resident", "class_level",
+        "current_credits", "special_program",
+    ],
+    "census_program": ["proc_ind", "yr", "qtr", "student_no", "index1", *PROGRAM_COLUMNS],
+    "unmet_request": STUDENT_QUARTER,
+    "registration": [*STUDENT_QUARTER, "class_level", "tenth_day_credits", "current_credits"],
+    "registration_course": [
+        *STUDENT_QUARTER, "index1", "sln", "credits", "grading_system", "course_branch", "honor_course", "dup_enroll",
+        "repeat_ind", "writing_ind", "crs_curric_abbr", "crs_number", "crs_section_id", "request_status", "crs_fee_amt",
+    ],
+    "transcript": [
+        *STUDENT_QUARTER, "resident", "class_level", "special_program", "honors_program", "tenth_day_credits",
+        "num_courses", "enroll_status", "add_to_cum", "qtr_grade_points", "qtr_graded_attmp", "qtr_nongrd_earned",
+        "qtr_deductible", "over_qtr_grade_pt", "over_qtr_grade_at", "over_qtr_nongrd", "over_qtr_deduct",
+    ],
+    "major": [*STUDENT_QUARTER, "index1", "major_abbr"],
+}
+
+# The tables of the records database, before any are combined.
+DATABASE_SCHEMAS: dict[str, Schema] = {
+    "student_master": {
+        name: data_type for name, data_type in SCHEMAS["students"].items() if name not in ("warehouse_key", "entry")
+    },
+    "student_entry": {"student_key": "bigint", **ENTRY_FIELDS},
+    "warehouse_students": _columns("student_key bigint, warehouse_key bigint"),
+    **{table: {name: SCHEMAS["term_records"][name] for name in names} for table, names in RECORD_TYPES.items()},
+    **{table: SCHEMAS[table] for table in ("transcript_courses", "program_facts", "calendar_days", "program_codes")},
+}
+
+
+def ddl(schema: Schema) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
+
 
 def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
     """Select the declared columns by name, widening narrow numbers. Reports all problems at once, before any work."""

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from termsight.sources.filesystem import FileSystem
-from termsight.sources.schemas import SCHEMAS, conform
+from termsight.sources.schemas import SCHEMAS, conform, ddl
 from termsight.sources.store import TableStore
 
 FILES_PER_BATCH_SETTING = "spark.termsight.stream.maxFilesPerBatch"
@@ -25,8 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Open a table as a stream of its files, after checking those already there as ``read_table`` does."""
-    stored = spark.read.parquet(table_path(data_dir, table))
-    reader = spark.readStream.schema(conform(stored, SCHEMAS[table], table).schema)
+    schema = ddl(SCHEMAS[table])
+    if FileSystem(spark, data_dir).names(table_path(data_dir, table)):
+        read_table(spark, data_dir, table)
+    reader = spark.readStream.schema(schema)
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.

@@ -60,11 +60,12 @@ class RunningTable:
         store: TableStore,
         stream: DataFrame,
         every: str | None = None,
-        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        prepare: Transform = lambda batch: batch,
     ) -> DataFrame:
         """Absorb what has arrived since the last run and return the summary.
 
         With ``every``, such as ``"5 minutes"``, keep polling until the query is stopped.
+        ``prepare`` is applied to each batch first, for work that a streaming plan cannot hold.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         query = (
@@ -77,4 +78,6 @@ class RunningTable:
             query.awaitTermination()
         finally:
             query.stop()
+        if store.current(self.name) is None:
+            self.absorb(store, prepare(store.spark.createDataFrame([], stream.schema)), batch_id=-1)
         return store.read(self.name)

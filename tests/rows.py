@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from termsight.operators.scope import Feeds
-from termsight.sources.schemas import SCHEMAS
+from termsight.sources.schemas import SCHEMAS, ddl
 
 TERM = 20241
 PULLED = datetime(2024, 1, 15, tzinfo=UTC)
@@ -16,7 +16,7 @@ def table(spark: SparkSession, name: str, columns: str, rows: list[tuple], **con
     schema = SCHEMAS[name]
     records = [{"yrq": TERM, "pulled_at": PULLED, **constants, **dict(zip(columns.split(), row))} for row in rows]
     values = [[_typed(record.get(column), data_type) for column, data_type in schema.items()] for record in records]
-    return spark.createDataFrame(values, ", ".join(f"{column} {data_type}" for column, data_type in schema.items()))
+    return spark.createDataFrame(values, ddl(schema))
 
 
 def feeds_of(spark: SparkSession, enrollments: list[tuple]) -> Feeds:

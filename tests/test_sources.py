@@ -1,5 +1,6 @@
 """Input checks, and exact copies through CSV, the object store and the database. Names and dirt are made up."""
 
+from collections import Counter
 from math import inf
 from pathlib import Path
 from uuid import uuid4
@@ -10,10 +11,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from termsight.operators.extracts import records_of
 from termsight.plans import features, landing, new_term
+from termsight.plans.campus import Campus
 from termsight.sources.csv_files import read_back_csv, read_csv, write_csv
 from termsight.sources.export import export_csv
-from termsight.sources.schemas import SchemaError, conform
+from termsight.sources.schemas import RECORD_TYPES, SchemaError, conform
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
 from tests.compare import assert_same_rows, stated
@@ -111,6 +114,22 @@ def test_the_landed_copy_equals_the_database_table(spark, small_dir, output_dir,
     assert_same_rows(read_table(spark, output_dir, "transcript_courses"), rows)
 
 
+def test_separate_database_tables_land_as_the_combined_inputs(spark, small_dir, output_dir, database_url):
+    inputs = Campus.open(spark, small_dir, "students", "term_records", "program_facts", "calendar_days", "program_codes")
+    sources = inputs.tables | {
+        "student_master": inputs["students"].drop("entry"),
+        "student_entry": inputs["students"].where("entry IS NOT NULL").select("student_key", "entry.*"),
+        "dim_student": inputs["students"].select("student_key", "warehouse_key"),
+        **{name: records_of(inputs["term_records"], name) for name in RECORD_TYPES},
+    }
+    for name in sources.keys() - {"students", "term_records"}:
+        sources[name].write.jdbc(database_url, name)
+    landing.land_records(spark, database_url, output_dir, source_tables={"warehouse_students": "dim_student"})
+    for name, rows in inputs.tables.items():
+        landed = read_table(spark, output_dir, name)
+        assert Counter(landed.collect()) == Counter(rows.collect())
+
+
 def test_a_database_table_without_a_column_is_refused(spark, small_dir, database_url):
     read_table(spark, small_dir, "transcript_courses").drop("student_key").write.jdbc(database_url, "transcript_courses")
     with pytest.raises(SchemaError, match="student_key is missing"):

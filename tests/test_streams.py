@@ -44,6 +44,14 @@ def test_a_second_run_absorbs_what_arrived_since_the_first(spark, messy_dir, tmp
         assert TableStore(spark, output_dir).read(QUARANTINE).count() == n_rejected
 
 
+def test_a_stream_can_start_before_its_first_file(spark, small_dir, tmp_path, output_dir):
+    (tmp_path / "weekly_page_views.parquet").mkdir()
+    assert streams.stream_course_week_views(spark, str(tmp_path), output_dir).isEmpty()
+    deliver(small_dir, tmp_path, "weekly_page_views", 0, of=1)
+    result = streams.stream_course_week_views(spark, str(tmp_path), output_dir)
+    assert_same_rows(result, stated("stream_course_week_views", small_dir))
+
+
 def test_a_stop_between_state_and_summary_counts_no_row_twice(
     spark, messy_dir, tmp_path, output_dir, configure, monkeypatch
 ):
