@@ -32,12 +32,10 @@ def _five_tokens(parts: Column | str) -> list[Column]:
     return [F.coalesce(F.get(parts, position), F.lit("")) for position in range(5)]
 
 
-def _read_codes(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:
+def _read_codes(lms_enrollments: DataFrame) -> DataFrame:
     year, season, department, number, section = _five_tokens("parts")
-    known_courses = feeds.courses().withColumn("course_in_scope", F.lit(True))
-    marked = lookup_join(lms_enrollments, known_courses, ["course_id"], "left")
     yrq = F.when(year.rlike(r"^[0-9]{4}\z"), term_code(year.try_cast("int"), quarter_of_season(season)))
-    split = marked.withColumn("parts", computed_once(_split_code("section_code")))
+    split = lms_enrollments.withColumn("parts", computed_once(_split_code("section_code")))
     return split.withColumn("yrq", computed_once(yrq)).withColumns({
         "term_id": F.concat(year, F.lit("-"), season),
         "course": course_name(department, number),
@@ -48,54 +46,64 @@ def _read_codes(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:
     })
 
 
-def _checks(feeds: Feeds) -> dict[str, Column]:
-    """What a usable row must satisfy, under the reason given if it does not, in order of precedence."""
-    return {
-        "missing_value": has_key(_REQUIRED),
-        "course_not_in_scope": F.isnotnull("course_in_scope"),
-        "placeholder_code": ~F.col("section_code").startswith(PLACEHOLDER_PREFIX),
-        "unreadable_term": F.isnotnull("yrq"),
-        "term_not_in_scope": feeds.covers_term(F.col("yrq")),
-    }
+def _is_placeholder() -> Column:
+    return F.col("section_code").startswith(PLACEHOLDER_PREFIX)
 
 
-def _usable(lms_enrollments: DataFrame, feeds: Feeds, role: str | None) -> DataFrame:
+def _readable(lms_enrollments: DataFrame, feeds: Feeds, role: str | None = None) -> DataFrame:
+    """The complete rows whose section code names a term in scope."""
     if role is not None:
         lms_enrollments = lms_enrollments.where(F.col("role") == role)
-    return _read_codes(lms_enrollments, feeds).where(reduce(and_, _checks(feeds).values()))
+    complete = lms_enrollments.where(has_key(_REQUIRED) & ~_is_placeholder())
+    return _read_codes(complete).where(feeds.covers_term(F.col("yrq")))
+
+
+def _on_active_sites(rows: DataFrame, feeds: Feeds) -> DataFrame:
+    return lookup_join(rows, feeds.courses(), ["course_id"], "left_semi")
 
 
 def parse_enrollments(lms_enrollments: DataFrame, feeds: Feeds, role: str | None = None) -> DataFrame:
     """Term, course and section of each usable row in scope, for one ``role`` or by default for all."""
-    return _usable(lms_enrollments, feeds, role).select(_PARSED)
+    return _on_active_sites(_readable(lms_enrollments, feeds, role), feeds).select(_PARSED)
+
+
+def enrolled_courses(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:
+    """``parse_enrollments`` without sections and repeats, which collapse before any join."""
+    courses = _readable(lms_enrollments, feeds).select(*ENROLLMENT, "course", "dept_abbrev", "course_no")
+    return _on_active_sites(courses.distinct(), feeds)
 
 
 def enrollment_rejects(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:
-    """The rows that ``parse_enrollments`` drops, unchanged, each with the first check that it fails."""
-    failures = [F.when(~passes.eqNullSafe(True), reason) for reason, passes in _checks(feeds).items()]
-    judged = _read_codes(lms_enrollments, feeds).select(*lms_enrollments.columns, F.coalesce(*failures).alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    """The rows that ``parse_enrollments`` drops, unchanged, each with the first reason that applies."""
+    reason = (
+        F.when(~has_key(_REQUIRED), "missing_value")
+        .when(F.isnull("active_site"), "course_not_in_scope")
+        .when(_is_placeholder(), "placeholder_code")
+        .when(F.isnull("yrq"), "unreadable_term")
+        .when(feeds.covers_term(F.col("yrq")), None)
+        .otherwise("term_not_in_scope")
+    )
+    marked = lookup_join(lms_enrollments, feeds.courses().withColumn("active_site", F.lit(True)), ["course_id"], "left")
+    return _read_codes(marked).select(*lms_enrollments.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
-def enrollment_crosswalk(parsed: DataFrame, identities: DataFrame) -> DataFrame:
-    """Each enrollment's student and transcript course. Sections and repeats collapse before the join."""
-    courses = parsed.select(*ENROLLMENT, "course", "dept_abbrev", "course_no").distinct()
-    return courses.join(identities, "user_id").select(
+def enrollment_crosswalk(enrolled: DataFrame, identities: DataFrame) -> DataFrame:
+    """Each of the ``enrolled_courses`` with every student who is linked to its account."""
+    return enrolled.join(identities, "user_id").select(
         "course_id", "user_id", "student_key", "login", "yrq", "course", "dept_abbrev", "course_no"
     )
 
 
 def student_rosters(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:
     """Per course site, how many students are enrolled and how many of them appear in any feed."""
-    seats = _usable(lms_enrollments, feeds, "student").select(*ENROLLMENT, "course", "section_id")
+    site = ["yrq", "course_id", "course"]
+    seats = _readable(lms_enrollments, feeds, "student").select(*site, "user_id", "section_id").distinct()
     active = feeds.enrollments().withColumn("active", F.lit(True))
-    return (
-        lookup_join(seats, active, ENROLLMENT, "left")
-        .groupBy("yrq", "course_id", "course")
-        .agg(
-            F.count_distinct("user_id").alias("n_students"),
-            F.count_distinct("section_id").alias("n_sections"),
-            F.expr("count(DISTINCT user_id) FILTER (WHERE active) AS n_active"),
-        )
-        .withColumn("active_share", F.col("n_active") / F.col("n_students"))
+    rosters = lookup_join(seats, active, ENROLLMENT, "left").groupBy(site).agg(
+        F.count_distinct("user_id").alias("n_students"),
+        F.count_distinct("section_id").alias("n_sections"),
+        F.expr("count(DISTINCT user_id) FILTER (WHERE active) AS n_active"),
+    )
+    return _on_active_sites(rosters, feeds).selectExpr(
+        *site, "n_students", "n_sections", "n_active", "n_active / n_students AS active_share"
     )

@@ -7,7 +7,7 @@ from termsight.functions.numbers import score_ratio_sql
 from termsight.functions.terms import utc_date
 from termsight.functions.weeks import EARLY_WEEKS
 from termsight.keys import ENROLLMENT, ENROLLMENT_WEEK, has_key
-from termsight.operators.joins import lookup_join, union_all
+from termsight.operators.joins import union_all
 from termsight.operators.scope import Feeds
 
 # A week's data is late if it is first pulled more than this many days after the week's end.
@@ -63,6 +63,7 @@ def _key_quality(feed: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _week_ends(calendar_days: DataFrame) -> DataFrame:
+    """The last day of each term week. At some fifty rows a year, this is always small enough to broadcast."""
     dated = calendar_days.where(has_key(["yrq", "week", "calendar_date"]))
     return dated.groupBy("yrq", "week").agg(F.max("calendar_date").alias("week_end"))
 
@@ -73,7 +74,7 @@ def late_pulls(assignments: DataFrame, calendar_days: DataFrame, grace_days: int
         F.min("pulled_at").alias("first_pull"), F.max("pulled_at").alias("last_pull")
     )
     return (
-        lookup_join(arrivals, _week_ends(calendar_days), ["yrq", "week"])
+        arrivals.join(F.broadcast(_week_ends(calendar_days)), ["yrq", "week"])
         .withColumn("delay", F.datediff(utc_date("first_pull"), "week_end"))
         .groupBy("yrq", "week")
         .agg(
@@ -93,7 +94,7 @@ def early_scores_as_known(pulls: DataFrame, calendar_days: DataFrame, week: int
     """
     cutoffs = _week_ends(calendar_days).where(F.col("week") == week + 1).drop("week")
     # NaN stands for a missing value, so that it makes the sum unknown rather than being skipped.
-    timed = lookup_join(pulls.where(F.col("week") <= week), cutoffs, ["yrq"]).select(
+    timed = pulls.where(F.col("week") <= week).join(F.broadcast(cutoffs), "yrq").select(
         *ENROLLMENT_WEEK,
         F.expr("coalesce(score, double('nan')) AS earned"),
         F.expr("coalesce(pts_possible, double('nan')) AS points"),

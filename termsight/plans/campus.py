@@ -1,7 +1,7 @@
 """The steps that many jobs share, wired to one set of input tables::
 
     feeds --+--> feature blocks ---------------------------------------+
-            +--> parsed enrollments --+--> crosswalk --+               +--> training set
+            +--> enrolled courses ----+--> crosswalk --+               +--> training set
             +--> identities ----------+                +--> outcomes --+
             +--> cohort --> transcript --> labels -----+
 """
@@ -74,12 +74,12 @@ class Campus:
         return identity.linked_students(self.eligible_students, self.eligible_accounts)
 
     @cached_property
-    def parsed_enrollments(self) -> DataFrame:
-        return enrollments.parse_enrollments(self["lms_enrollments"], self.feeds)
+    def enrolled_courses(self) -> DataFrame:
+        return enrollments.enrolled_courses(self["lms_enrollments"], self.feeds)
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return enrollments.enrollment_crosswalk(self.parsed_enrollments, self.identities)
+        return enrollments.enrollment_crosswalk(self.enrolled_courses, self.identities)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -40,7 +40,7 @@ def training_set_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term, how many enrollments survive each step from activity features to a labelled training row."""
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES)
     featured = replace(campus.feeds, assignments=campus.graded_pulls).enrollments()
-    return training.training_set_attrition(featured, campus.parsed_enrollments, campus.crosswalk, campus.all_labels)
+    return training.training_set_attrition(featured, campus.enrolled_courses, campus.crosswalk, campus.all_labels)
 
 
 @job
