@@ -1,5 +1,7 @@
 """Signs of disengagement in the page views, and how an enrollment compares with its class."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,10 @@ def engagement_drops(page_views: DataFrame, min_prior_views: float = 10, drop_to
         weeks,
         lambda w: (w.prior_mean >= min_prior_views) & (w.week_views < F.least(w.prior_mean, w.course_mean) * drop_to),
     )
-    return features.select(*ENROLLMENT, F.posexplode(drops).alias("position", "found")).selectExpr(
-        *ENROLLMENT, "found.week", "position + 1 AS drop_no", "found.week_views", "found.prior_mean", "found.course_mean"
+    return (
+        features.select(*ENROLLMENT, F.posexplode(drops).alias("position", "found"))
+        .select("*", "found.*")
+        .selectExpr(*ENROLLMENT, "week", "position + 1 AS drop_no", "week_views", "prior_mean", "course_mean")
     )
 
 
@@ -86,7 +90,7 @@ def approx_active_users(page_views: DataFrame, url_counts: DataFrame) -> DataFra
     )
 
 
-def _active_weeks(feed: DataFrame, categories: list[str] | tuple[str, ...]) -> DataFrame:
+def _active_weeks(feed: DataFrame, categories: Sequence[str]) -> DataFrame:
     def active(week: int) -> str:
         return " OR ".join(f"{finite_sql(count_column(category, week))} > 0" for category in categories)
 

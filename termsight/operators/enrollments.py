@@ -1,7 +1,6 @@
 """The platform's enrollment export: reading its section codes and mapping enrollments to transcript courses."""
 
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -58,7 +58,7 @@ def identity_clusters(students: DataFrame, accounts: DataFrame) -> DataFrame:
     one tie per person where pairing would take one per pair. Only people tied to two different hubs
     join hubs together, so clean links never enter the search for components.
     """
-    holders = union_all([handles(students).select(*HANDLE, "student_key"), handles(accounts).select(*HANDLE, "user_id")])
+    holders = handles(union_all([students, accounts])).select(*HANDLE, "student_key", "user_id")
     hubs = (
         holders.groupBy(HANDLE)
         .agg(F.min("student_key").alias("hub"), F.count("user_id").alias("n_accounts"))
@@ -109,8 +109,10 @@ def _unlinked_names(people: DataFrame, identities: DataFrame, key: str) -> DataF
 
 
 def _interchangeable_accounts(named: DataFrame) -> DataFrame:
-    """Fold namesakes into their lowest ``user_id`` and a count. An account with several names stays on its own,
-    so that it is counted once however many of them match."""
+    """Fold namesakes into their lowest ``user_id`` and a count.
+
+    An account with several names stays on its own, so that it is counted once however many of them match.
+    """
     return (
         with_group_totals(named, ["user_id"], F.count("*").alias("n_names"))
         .groupBy("name", F.expr("if(n_names > 1, user_id, null) AS kept_apart"))

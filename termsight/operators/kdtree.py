@@ -65,7 +65,8 @@ def search_cell(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     query_rows, slots = np.nonzero(nearest >= 0)
     item_rows = nearest[query_rows, slots]
     distances = np.linalg.norm(targets[query_rows] - points[item_rows], axis=1)
-    found = pa.StructArray.from_arrays([distances, items["item"].take(item_rows).combine_chunks()], ["distance", "item"])
+    matched = items["item"].take(item_rows).combine_chunks()
+    found = pa.StructArray.from_arrays([distances, matched], ["distance", "item"])
     offsets = np.searchsorted(query_rows, np.arange(len(targets) + 1)).astype(np.int32)
     return queries.select(["query", "point"]).append_column("matches", pa.ListArray.from_arrays(offsets, found))
 

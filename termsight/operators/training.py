@@ -29,7 +29,9 @@ def enrollment_outcomes(linked: DataFrame) -> DataFrame:
     return linked.where("y IS NOT NULL").groupBy(ENROLLMENT).agg(F.max("y").alias("y"))
 
 
-def training_set_attrition(featured: DataFrame, parsed: DataFrame, crosswalk: DataFrame, labels: DataFrame) -> DataFrame:
+def training_set_attrition(
+    featured: DataFrame, parsed: DataFrame, crosswalk: DataFrame, labels: DataFrame
+) -> DataFrame:
     """Per term, how many of the ``featured`` enrollments survive each step towards a labelled training row."""
     listed = labels.groupBy(ATTEMPT).agg(F.count("*").alias("n_rows"), F.max("y").alias("y"))
     evidence = union_all([

@@ -95,7 +95,8 @@ def assignment_upsert(
         store.publish(history, panel.withColumn("merge_action", F.lit("kept")), partition_by=["yrq"])
     terms = [row.yrq for row in incoming.select("yrq").distinct().collect()]
     stored = store.read(history).where(F.col("yrq").isin(terms))
-    return store.replace_partitions(history, feed_files.merge_assignments(stored, incoming), "yrq")
+    store.replace_partitions(history, feed_files.merge_assignments(stored, incoming), "yrq")
+    return store.read(history)
 
 
 @job

@@ -1,6 +1,8 @@
 -- Each week from its latest file, with numbers read leniently.
 WITH latest AS (
-    SELECT *, [try_cast(regexp_extract(replace(f, ',', ''), '-?(\d+\.?\d*|\.\d+)') AS double) FOR f IN fields] AS numbers
+    SELECT *,
+           [try_cast(regexp_extract(replace(f, ',', ''), '-?(\d+\.?\d*|\.\d+)') AS double)
+            FOR f IN fields] AS numbers
     FROM feed_lines
     WHERE loaded AND feed = 'assignments'
     QUALIFY modified_at = max(modified_at) OVER (PARTITION BY yrq, user_id, course_id, week)

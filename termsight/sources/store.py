@@ -12,10 +12,10 @@ A table has one writer at a time.
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
 
@@ -42,6 +42,18 @@ class Manifest:
     parts: list[str] = field(default_factory=list)
     schema: dict | None = None
 
+    def folders(self) -> set[str]:
+        return {self.folder, *map(_folder_name, self.parts)}
+
+    def pieces(self) -> Counter[int]:
+        """How many writes each partition is spread over."""
+        return Counter(map(_partition_value, self.parts))
+
+    def on_top_of(self, previous: "Manifest | None", replaced: Container[int]) -> "Manifest":
+        """This version with the partitions of the previous one that it does not replace."""
+        kept = [part for part in previous.parts if _partition_value(part) not in replaced] if previous else []
+        return replace(self, parts=self.parts + kept)
+
 
 class TableStore:
     """The tables under one output folder.
@@ -76,7 +88,7 @@ class TableStore:
     @contextmanager
     def new_folder(self, table: str) -> Iterator[str]:
         """A folder for files of any format, which becomes the current one if the block ends without an error."""
-        manifest = self._draft(self.current(table), tag=None)
+        manifest = self._draft(self.current(table))
         yield f"{self.root}/{table}/{manifest.folder}"
         self._commit(table, manifest)
 
@@ -88,7 +100,7 @@ class TableStore:
         tag: str | None = None,
         expected_rows: int | None = None,
     ) -> DataFrame:
-        """Replace the whole table, provided that it has any ``expected_rows``, and return it as read back."""
+        """Replace the whole table and return it as read back. With ``expected_rows``, count it before switching."""
         manifest = self._write(table, rows, self._draft(self.current(table), tag), partition_by)
         written = self._read(table, manifest)
         if expected_rows is not None and (found := written.count()) != expected_rows:
@@ -101,26 +113,24 @@ class TableStore:
         written = in_parallel(self.spark, lambda table: self.publish(table, tables[table], tag=tag), tables)
         return dict(zip(tables, written))
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, emptied: Iterable[int] = (), tag: str | None = None
-    ) -> DataFrame:
-        """Replace the partitions that ``rows`` fall in, leave the others untouched, and return the whole table.
-
-        Partitions listed in ``emptied`` are replaced even if ``rows`` has nothing for them.
-        """
+    def append(
+        self, table: str, rows: DataFrame, column: str, replacing: Iterable[int] = (), tag: str | None = None
+    ) -> None:
+        """Add rows to a table partitioned by an integer column, in place of the partitions listed in ``replacing``."""
         previous = self.current(table)
         manifest = self._write(table, rows, self._draft(previous, tag), [column])
-        replaced = {*map(_partition_name, manifest.parts), *(f"{column}={value}" for value in emptied)}
-        if previous:
-            manifest.parts += [part for part in previous.parts if _partition_name(part) not in replaced]
-        self._commit(table, manifest)
-        return self._read(table, manifest)
+        self._commit(table, manifest.on_top_of(previous, set(replacing)))
+
+    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the others untouched."""
+        previous = self.current(table)
+        manifest = self._write(table, rows, self._draft(previous), [column])
+        self._commit(table, manifest.on_top_of(previous, manifest.pieces()))
 
     def superseded(self, table: str) -> list[str]:
-        """Folders that the current version does not use. Removing them is left to the site's retention rules."""
-        used = {_folder_name(part) for part in self._require(table).parts}
-        names = self.files.names(f"{self.root}/{table}")
-        return [f"{self.root}/{table}/{name}" for name in names if name not in {*used, "_manifests"}]
+        """Folders that the current version does not use. Retention rules may remove them while no job is writing."""
+        unused = set(self.files.names(f"{self.root}/{table}")) - self._require(table).folders() - {"_manifests"}
+        return [f"{self.root}/{table}/{name}" for name in sorted(unused)]
 
     def discard_own_superseded(self, table: str, keep: int = 2) -> None:
         """Remove what this very object wrote and its last ``keep`` versions no longer use.
@@ -128,9 +138,9 @@ class TableStore:
         This bounds the space that a long-running stream takes. Files of other runs are never touched.
         """
         written = self._written[table]
-        used = {part for manifest in written[-keep:] for part in manifest.parts}
+        used = {folder for manifest in written[-keep:] for folder in manifest.folders()}
         for manifest in written[:-keep]:
-            if not any(_folder_name(part) == manifest.folder for part in used):
+            if manifest.folder not in used:
                 self.files.remove(self._manifest_path(table, manifest))
                 self.files.remove(f"{self.root}/{table}/{manifest.folder}")
                 written.remove(manifest)
@@ -160,7 +170,7 @@ class TableStore:
         return manifest
 
     @staticmethod
-    def _draft(previous: Manifest | None, tag: str | None) -> Manifest:
+    def _draft(previous: Manifest | None, tag: str | None = None) -> Manifest:
         number = previous.number + 1 if previous else 1
         folder = f"v{number}-{uuid4().hex[:8]}"
         return Manifest(number, folder, tag, parts=[folder])
@@ -177,5 +187,5 @@ def _folder_name(part: str) -> str:
     return part.partition("/")[0]
 
 
-def _partition_name(part: str) -> str:
-    return part.partition("/")[2]
+def _partition_value(part: str) -> int:
+    return int(part.rpartition("=")[2])

@@ -9,18 +9,19 @@ from termsight.keys import ENROLLMENT
 from termsight.operators.feed_files import find_feed_files, read_lines, rejected_lines
 from termsight.runtime import stage
 from termsight.sources.store import TableStore
-from termsight.streaming.running_table import RunningTable
+from termsight.streaming.running_table import RunningTable, append_batch
 
 QUARANTINE = "stream_rejected_lines"
 
 
-def load_batch(store: TableStore, files: DataFrame) -> DataFrame:
+def load_batch(store: TableStore, files: DataFrame, batch_id: int) -> DataFrame:
     """Quarantine a batch's rejected lines and return its cells, the input of ``FEED_ACTIVITY``.
 
     A cell is one week of assignments or one count column of an enrollment.
     """
     lines = stage(read_lines(find_feed_files(files)))
-    _quarantine(store, rejected_lines(lines))
+    month = F.date_format(utc_date("modified_at"), "yyyyMM").cast("int")
+    append_batch(store, QUARANTINE, rejected_lines(lines).withColumn("month", month), batch_id, partition="month")
     return lines.where("reason IS NULL").selectExpr(
         *ENROLLMENT,
         "feed",
@@ -32,17 +33,6 @@ def load_batch(store: TableStore, files: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine(store: TableStore, rejected: DataFrame) -> None:
-    """Add lines to the quarantine, which is split by the month of their file. A line is never kept twice."""
-    rejected = rejected.withColumn("month", F.date_format(utc_date("modified_at"), "yyyyMM").cast("int"))
-    if store.current(QUARANTINE):
-        months = [row.month for row in rejected.select("month").distinct().collect()]
-        known = store.read(QUARANTINE).where(F.col("month").isin(months))
-        rejected = rejected.unionByName(known).distinct()
-    store.replace_partitions(QUARANTINE, rejected, "month")
-    store.discard_own_superseded(QUARANTINE)
-
-
 def _current_cells(cells: DataFrame) -> DataFrame:
     # Structs compare field by field with null lowest, which picks the greatest value of the latest file.
     restated = [F.expr(f"max(struct(modified_at, {name})).{name} AS {name}") for name in ("score", "statusmissing")]

@@ -1,8 +1,8 @@
 """A stored summary that is brought up to date with every micro-batch.
 
 A regrade can arrive weeks late and must still count, so no watermark could ever release a key from
-a state store. The state is therefore a Parquet table beside the summary. Both are partitioned,
-usually by term, and a batch rewrites only the partitions that it touches.
+a state store. The state is therefore a Parquet table beside the summary, and both are partitioned,
+usually by term. A batch appends to the state and recomputes only the groups that it mentions.
 """
 
 from collections.abc import Callable
@@ -17,6 +17,23 @@ from termsight.sources.store import TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A partition is folded into one piece again once this many batches have appended to it.
+MAX_PIECES = 8
+
+
+def append_batch(
+    store: TableStore, table: str, rows: DataFrame, batch_id: int, partition: str, fold: Transform = lambda rows: rows
+) -> None:
+    """Add a batch's rows to a table exactly once, even if Spark delivers the batch again after a stop."""
+    stored, tag = store.current(table), f"batch-{batch_id}"
+    if stored and stored.tag == tag:
+        return
+    crowded = [value for value, n_pieces in stored.pieces().items() if n_pieces >= MAX_PIECES] if stored else []
+    if crowded:
+        rows = fold(rows.unionByName(store.read(table).where(F.col(partition).isin(crowded))))
+    store.append(table, rows, partition, replacing=crowded, tag=tag)
+    store.discard_own_superseded(table)
+
 
 @dataclass(frozen=True)
 class RunningTable:
@@ -34,25 +51,24 @@ class RunningTable:
     partition: str = "yrq"
 
     def absorb(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. Applying it again, as Spark does after a stop, changes nothing."""
-        state_table, tag = f"{self.name}_state", f"batch-{batch_id}"
+        """Apply a batch. Applying it again changes nothing."""
+        state_table = f"{self.name}_state"
         if store.current(self.name) is None:
-            state = store.publish(state_table, self.fold(batch), [self.partition], tag)
-            store.publish(self.name, self.summarize(state), [self.partition], tag)
+            append_batch(store, state_table, self.fold(batch), batch_id, self.partition)
+            store.publish(self.name, self.summarize(store.read(state_table)), [self.partition])
             return
 
         changes = stage(self.fold(batch))
+        append_batch(store, state_table, changes, batch_id, self.partition, self.fold)
         partitions = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        touched = F.col(self.partition).isin(partitions)
-        if store.tag(state_table) != tag:
-            merged = self.fold(changes.unionByName(store.read(state_table).where(touched)))
-            store.replace_partitions(state_table, merged, self.partition, tag=tag)
-
-        changed = changes.select(self.group).distinct()
-        fresh = self.summarize(lookup_join(store.read(state_table).where(touched), changed, self.group, "left_semi"))
-        unchanged = lookup_join(store.read(self.name).where(touched), changed, self.group, "left_anti")
-        store.replace_partitions(self.name, fresh.unionByName(unchanged), self.partition, emptied=partitions, tag=tag)
-        store.discard_own_superseded(state_table)
+        changed_groups = changes.select(self.group).distinct()
+
+        def touched(table: str, how: str) -> DataFrame:
+            rows = store.read(table).where(F.col(self.partition).isin(partitions))
+            return lookup_join(rows, changed_groups, self.group, how)
+
+        fresh = self.summarize(self.fold(touched(state_table, "left_semi")))
+        store.append(self.name, fresh.unionByName(touched(self.name, "left_anti")), self.partition, partitions)
         store.discard_own_superseded(self.name)
 
     def follow(
@@ -60,24 +76,25 @@ class RunningTable:
         store: TableStore,
         stream: DataFrame,
         every: str | None = None,
-        prepare: Transform = lambda batch: batch,
+        prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
     ) -> DataFrame:
         """Absorb what has arrived since the last run and return the summary.
 
         With ``every``, such as ``"5 minutes"``, keep polling until the query is stopped.
         ``prepare`` is applied to each batch first, for work that a streaming plan cannot hold.
         """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.absorb(store, prepare(batch, batch_id), batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        query = (
-            stream.writeStream.foreachBatch(lambda batch, batch_id: self.absorb(store, prepare(batch), batch_id))
-            .option("checkpointLocation", f"{store.root}/{self.name}_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{self.name}_checkpoint")
+        query = writer.foreachBatch(process).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if store.current(self.name) is None:
-            self.absorb(store, prepare(store.spark.createDataFrame([], stream.schema)), batch_id=-1)
+            # No file has arrived yet. An empty batch gives readers the table's columns.
+            process(store.spark.createDataFrame([], stream.schema), batch_id=-1)
         return store.read(self.name)

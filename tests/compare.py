@@ -29,7 +29,8 @@ def stated(name: str, data_dir: str | Path) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ in their last digits."""
     actual, expected = _canonical(actual), _canonical(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.schema.names:
         found, wanted = actual[name], expected[name]

@@ -50,15 +50,15 @@ ODD_FILES = {
 20252,9223372036854775808,2,1,10,5
 20252,1.0,2,1,10,5
 20252,\t1,2,1,10,5
- 
+\x20
 20252,1,2,6,10,5\r""",
     "assignments-blank-start.csv": f"\n\r\n{_ASSIGNMENT_HEADER}\r\n\r\n20252,3,2,1,10,5\r\n",
     "assignments-long.csv": f'{_ASSIGNMENT_HEADER}\n20252,4,2,1,10,"{'""x' * 50_000}7"\n{'"a",' * 50_000}\n',
     "assignments-broken-header.csv": f'"{_ASSIGNMENT_HEADER}\n20252,5,2,1,10,5\n',
     "assignments-only-breaks.csv": "\n\n\r\n",
     "assignments-only-header.csv": _ASSIGNMENT_HEADER,
-    "page-views-names.csv": 'views_week_1, yrq ,user_id,course_id,views_week_1,views_week_02,views_week_13,"a""b_week_12"'
-    ',user_id\n3,20252,1,2,99,99,99,"4",x\n"1,250",20252,6,2,,,,3D,x\n-1.,20252,7,2,,,,+1,x',
+    "page-views-names.csv": 'views_week_1, yrq ,user_id,course_id,views_week_1,views_week_02,views_week_13,'
+    '"a""b_week_12",user_id\n3,20252,1,2,99,99,99,"4",x\n"1,250",20252,6,2,,,,3D,x\n-1.,20252,7,2,,,,+1,x',
     "page-views-no-counts.csv": "yrq,user_id,course_id\n20253,8,2\n20253,9,2\r",
     "partic-urls-with-week.csv": "yrq,user_id,course_id,week,score,files_week_2\n20252,1,2,7,5,8\n20252,10,2,x,5,NA\n",
 }
@@ -97,8 +97,8 @@ def _odd_pulls(rows: list[dict], chance: random.Random) -> list[dict]:
     sites = [(1, 1, 0, 5.0), (1, 2, 0, -5.0), (2, 1, 0, 5.0), (2, 1, 1, None), (3, 1, 0, 0.0), (3, 1, 1, 5.0)]
     base = next(row for row in rows if None not in row.values())
     return early + [
-        base | {"course_id": site, "week": week, "pulled_at": base["pulled_at"] + timedelta(pull), "pts_possible": points}
-        for site, week, pull, points in sites
+        base | {"course_id": site, "week": week, "pulled_at": base["pulled_at"] + timedelta(pull), "pts_possible": pts}
+        for site, week, pull, pts in sites
     ]
 
 

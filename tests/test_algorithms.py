@@ -44,7 +44,8 @@ def test_quantiles_interpolate_exactly(spark):
 def test_correlation_is_null_without_variation(spark):
     rows = [("constant", 0.1, float(y)) for y in range(30)] + [("single", 1.0, 2.0)]
     rows += [("falling", float(x), -0.3 * x) for x in range(30)]
-    found = spark.createDataFrame(rows, "g string, x double, y double").groupBy("g").agg(correlation("x", "y").alias("r"))
+    pairs = spark.createDataFrame(rows, "g string, x double, y double")
+    found = pairs.groupBy("g").agg(correlation("x", "y").alias("r"))
     assert by_key(found, "g", "r") == {"constant": None, "single": None, "falling": pytest.approx(-1)}
 
 
@@ -72,7 +73,8 @@ def test_neighbours_are_exact_across_cells_ties_and_hot_spots(spark, n_items):
         return spark.createDataFrame(rows, f"{name} int, point struct<a: double, b: double, c: double>")
 
     queries, items, k = np.vstack([points(300), [50, -50, 50]]), points(n_items), 5
-    found = nearest_neighbors(frame("query", queries), frame("item", items), k, min_items_per_cell=50, queries_per_task=40)
+    tables = frame("query", queries), frame("item", items)
+    found = nearest_neighbors(*tables, k, min_items_per_cell=50, queries_per_task=40)
     found = found.orderBy("query", "neighbor_rank").toPandas()
     distances = np.linalg.norm(queries[:, None] - items[None], axis=2)
     np.testing.assert_allclose(found["distance"], np.sort(distances, axis=1)[:, :k].ravel(), atol=1e-7)

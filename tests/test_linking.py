@@ -24,7 +24,8 @@ SECTION_CODES = [
 @pytest.fixture(scope="module")
 def export(spark):
     rows = [(user, code, "ta" if user else "student") for user, code in enumerate(SECTION_CODES)]
-    rows = table(spark, "lms_enrollments", "user_id section_code role", rows, course_id=1, section_id=1, course_code="x")
+    site = {"course_id": 1, "section_id": 1, "course_code": "x"}
+    rows = table(spark, "lms_enrollments", "user_id section_code role", rows, **site)
     return rows, feeds_of(spark, [(20194, 0, 1), (20201, 0, 1)])
 
 

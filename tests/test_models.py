@@ -84,7 +84,8 @@ def test_odds_ratios_are_those_of_the_exact_minimum(spark, messy_dir):
         p = 1 / (1 + np.exp(-inputs @ weights))
         gradient = inputs.T @ (p - rows.y.to_numpy()) / len(rows) + penalty @ weights
         weights -= np.linalg.solve((inputs.T * p * (1 - p)) @ inputs / len(rows) + penalty, gradient)
-    expected = {name: (pytest.approx(np.exp(w), rel=1e-5), len(rows)) for name, w in zip([*names, "intercept"], weights)}
+    ratios = zip([*names, "intercept"], np.exp(weights))
+    expected = {name: (pytest.approx(ratio, rel=1e-5), len(rows)) for name, ratio in ratios}
     assert by_key(models.risk_coefficients(spark, messy_dir), "feature", "odds_ratio n_rows") == expected
 
 
@@ -177,7 +178,8 @@ def test_distinct_profiles_fill_the_clusters_even_within_one_block(spark, n_prof
     feed = table(spark, "weekly_page_views", "user_id course_id views_week_1 views_week_2", rows)
     assigned, _ = clusters.cluster_profiles(clusters.view_profiles(feature_table(page_view_block(feed).only("views"))))
     found = by_key(assigned, "user_id", "cluster_no")
-    assert len(set(found.values())) == len({(user % n_profiles, number) for user, number in found.items()}) == n_profiles
+    assert len(set(found.values())) == n_profiles
+    assert all(number == found[user % n_profiles] for user, number in found.items())
 
 
 def test_sketched_quantiles_are_within_a_hundredth_in_rank(spark, medium_dir):

@@ -30,7 +30,8 @@ def test_all_schema_problems_are_reported_at_once(spark):
 
 
 def test_columns_are_bound_by_name_and_widened(spark):
-    rows = conform(spark.createDataFrame([(1, "x", 2)], "b int, extra string, a int"), {"a": "bigint", "b": "double"}, "t")
+    stored = spark.createDataFrame([(1, "x", 2)], "b int, extra string, a int")
+    rows = conform(stored, {"a": "bigint", "b": "double"}, "t")
     assert (rows.dtypes, tuple(rows.first())) == ([("a", "bigint"), ("b", "double")], (2, 1.0))
 
 
@@ -75,7 +76,7 @@ def test_history_loaded_from_csv_feeds_the_feature_jobs(spark, messy_dir, tmp_pa
 
 
 def test_export_keeps_every_value_and_lists_the_column_types(spark, output_dir):
-    values = [(2**63 - 1, ' A,"B"\n_1 ', inf), (1, "", 0.1 + 0.2), (1, "", 0.1 + 0.2), (None, None, -inf), (2, "é", None)]
+    values = [(2**63 - 1, ' A,"B"\n_1 ', inf), *[(1, "", 0.1 + 0.2)] * 2, (None, None, -inf), (2, "é", None)]
     rows, store = spark.createDataFrame(values, "id bigint, course string, score double"), TableStore(spark, output_dir)
     assert by_key(export_csv(store, "export", rows), "column_name", "var_type n_rows n_null n_infinite") == {
         "id": ("numeric", 5, 1, 0),
@@ -115,7 +116,8 @@ def test_the_landed_copy_equals_the_database_table(spark, small_dir, output_dir,
 
 
 def test_separate_database_tables_land_as_the_combined_inputs(spark, small_dir, output_dir, database_url):
-    inputs = Campus.open(spark, small_dir, "students", "term_records", "program_facts", "calendar_days", "program_codes")
+    names = ["students", "term_records", "program_facts", "calendar_days", "program_codes"]
+    inputs = Campus.open(spark, small_dir, *names)
     sources = inputs.tables | {
         "student_master": inputs["students"].drop("entry"),
         "student_entry": inputs["students"].where("entry IS NOT NULL").select("student_key", "entry.*"),
@@ -131,6 +133,7 @@ def test_separate_database_tables_land_as_the_combined_inputs(spark, small_dir,
 
 
 def test_a_database_table_without_a_column_is_refused(spark, small_dir, database_url):
-    read_table(spark, small_dir, "transcript_courses").drop("student_key").write.jdbc(database_url, "transcript_courses")
+    keyless = read_table(spark, small_dir, "transcript_courses").drop("student_key")
+    keyless.write.jdbc(database_url, "transcript_courses")
     with pytest.raises(SchemaError, match="student_key is missing"):
         landing.land_transcripts(spark, database_url)

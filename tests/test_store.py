@@ -38,10 +38,11 @@ def test_a_failed_write_leaves_the_earlier_copy(spark, store):
     assert len(store.superseded("t")) == 3 and store.folder("t") not in store.superseded("t")
 
 
-def test_partitions_are_replaced_emptied_or_kept(spark, store):
+def test_partitions_are_replaced_extended_emptied_or_kept(spark, store):
     store.publish("t", terms(spark, (1, "kept"), (2, "old"), (3, "old")), ["yrq"])
-    store.replace_partitions("t", terms(spark, (2, "new"), (4, "new")), "yrq", emptied=[3])
-    assert content(store.read("t")) == [(1, "kept"), (2, "new"), (4, "new")]
+    store.replace_partitions("t", terms(spark, (2, "new"), (4, "new")), "yrq")
+    store.append("t", terms(spark, (1, "more")), "yrq", replacing=[3])
+    assert content(store.read("t")) == [(1, "kept"), (1, "more"), (2, "new"), (4, "new")]
 
 
 def test_a_run_discards_only_what_it_wrote_itself(spark, store, output_dir):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from termsight.plans import streams
 from termsight.sources.store import TableStore
 from termsight.sources.tables import FILES_PER_BATCH_SETTING
-from termsight.streaming import assignments
+from termsight.streaming import assignments, running_table
 from termsight.streaming.feed_files import QUARANTINE
 from tests.compare import assert_same_rows, stated
 from tests.rows import PULLED, by_key, table
@@ -56,20 +56,22 @@ def test_a_stop_between_state_and_summary_counts_no_row_twice(
     spark, messy_dir, tmp_path, output_dir, configure, monkeypatch
 ):
     configure({FILES_PER_BATCH_SETTING: 1})
-    for part in range(3):
-        deliver(messy_dir, tmp_path, "weekly_assignments", part, of=3)
-    replace_partitions = TableStore.replace_partitions
+    monkeypatch.setattr(running_table, "MAX_PIECES", 2)
+    for part in range(4):
+        deliver(messy_dir, tmp_path, "weekly_assignments", part, of=4)
+    append = TableStore.append
 
     def stop_before_the_summary(store, name, *args, **kwargs):
         if name == "stream_pull_volume":
             raise OSError("stopped for the test")
-        return replace_partitions(store, name, *args, **kwargs)
+        return append(store, name, *args, **kwargs)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(TableStore, "replace_partitions", stop_before_the_summary)
+        patch.setattr(TableStore, "append", stop_before_the_summary)
         streams.stream_pull_volume(spark, str(tmp_path), output_dir)
     resumed = streams.stream_pull_volume(spark, str(tmp_path), output_dir)
     assert_same_rows(resumed, stated("stream_pull_volume", messy_dir))
+    assert max(TableStore(spark, output_dir).current("stream_pull_volume_state").pieces().values()) <= 2
 
 
 def test_alerts_are_raised_changed_and_withdrawn(spark, output_dir):
@@ -82,7 +84,7 @@ def test_alerts_are_raised_changed_and_withdrawn(spark, output_dir):
         ([(1, 1, 0), (1, 2, None)], {}),
     ]
     for batch_id, (rows, expected) in enumerate(steps):
-        pulled_at = PULLED + timedelta(days=batch_id)
-        batch = table(spark, "weekly_assignments", "user_id week statusmissing", rows, course_id=10, pulled_at=pulled_at)
+        pulled = PULLED + timedelta(days=batch_id)
+        batch = table(spark, "weekly_assignments", "user_id week statusmissing", rows, course_id=10, pulled_at=pulled)
         alerts.absorb(store, assignments.early_missing_pulls(batch), batch_id)
         assert by_key(store.read(alerts.name), "student_key", "alert_week n_missing") == expected
