@@ -76,6 +76,7 @@ def backtest(cases: DataFrame, last_week: int = EARLY_WEEKS) -> DataFrame:
     models = in_parallel(spark, fit_as_of, product(sorted(term_sizes)[1:], weeks_through(last_week)))
     models = small_table(spark, models, "yrq int, horizon_week int, intercept double, weights array<double>")
     score = " + ".join(["intercept", *(f"weights[{i}] * inputs[{i}]" for i in range(len(inputs)))])
+    # One row per term and horizon, however many cases there are.
     scored = cases.join(F.broadcast(models), "yrq")
     return scored.selectExpr(*CASE, "horizon_week", "y", f"{probability_sql(score)} AS risk")
 

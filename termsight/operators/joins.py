@@ -28,7 +28,7 @@ def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> Data
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a few numeric columns if their counted rows are few enough; otherwise they are shuffled."""
+    """Broadcast a narrow table if it has been counted at ``n_rows`` or fewer and that is small; else shuffle it."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
