@@ -6,6 +6,9 @@ from termsight.functions.weeks import feature_column, split_feature_column
 
 SCORE_MEASURES = {"curr_pct_score", "csum_pct_score", "all_mean_curr_score"}
 
+# About the share of a week's points that an average student loses.
+TYPICAL_LOSS = 0.2
+
 
 def unit_score(column: str) -> str:
     """A score limited to the range 0 to 1."""
@@ -20,14 +23,15 @@ def log_count(column: str) -> str:
 def encode(columns: Iterable[str]) -> dict[str, str]:
     """SQL for each column: counts on a log scale, and scores as the share of points lost.
 
-    The training set fills a week without assignments with a score of 0. That is not a failure, so
-    no points count as lost in such a week.
+    The training set fills a week without assignments with a score of 0. That is neither a failure
+    nor a success, so such a week is encoded as an ordinary one.
     """
     encodings = {}
     for column in columns:
         measure, week = split_feature_column(column) or (column, None)
         if measure in SCORE_MEASURES:
-            encodings[column] = f"if({feature_column('all_assignments', week)} > 0, 1 - {unit_score(column)}, 0D)"
+            had_work = f"{feature_column('all_assignments', week)} > 0"
+            encodings[column] = f"if({had_work}, 1 - {unit_score(column)}, {TYPICAL_LOSS}D)"
         else:
             encodings[column] = log_count(column)
     return encodings

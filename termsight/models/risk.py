@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.weeks import EARLY_WEEKS, feature_column, feature_columns, split_feature_column, weeks_through
-from termsight.keys import CASE, ENROLLMENT, STUDENT_TERM
+from termsight.keys import CASE, STUDENT_TERM
 from termsight.models.encoding import encode, log_count, unit_score
 from termsight.models.linear import LinearModel, fit, in_full_tasks, input_array, probability_sql
-from termsight.operators.neighbors import nearest_neighbors
 from termsight.operators.ordering import with_weight_before
 from termsight.runtime import in_parallel, small_table, stage
 
@@ -34,9 +33,6 @@ READABLE_INPUTS = {
     "crs_avg_pgvw": log_count,
 }
 
-# The measures whose early weeks place an enrollment among similar ones.
-SIMILARITY_INPUTS = {"views": log_count, "curr_pct_score": unit_score}
-
 
 def _estimator() -> LogisticRegression:
     return LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4, maxIter=MAX_ITERATIONS)
@@ -86,43 +82,3 @@ def ranked_risks(model: LinearModel, features: DataFrame) -> DataFrame:
     scores = features.select(*CASE, model.prediction(features).alias("risk"))
     ranked = with_weight_before(scores, STUDENT_TERM, [F.desc("risk"), "course_id", "course", "user_id"], F.lit(1))
     return ranked.selectExpr(*CASE, "risk", "int(weight_before + 1) AS risk_rank")
-
-
-def explain_risks(model: LinearModel, features: DataFrame, top: int = 3) -> DataFrame:
-    """The inputs that raise each case's odds most, compared with the average training row.
-
-    ``odds_factor`` is how many times higher the odds are than they would be with that one input at
-    its training mean. A case that no input raises keeps one row without a feature.
-    """
-    effects = ", ".join(
-        f"struct({term.contribution_sql()} AS effect, '{term.column}' AS feature, double({term.column}) AS value)"
-        for term in model.terms
-    )
-    strongest = f"slice(sort_array(array({effects}), false), 1, {top}) AS strongest"
-    return (
-        features.select(*CASE, model.prediction(features).alias("risk"), F.expr(strongest))
-        .selectExpr(*CASE, "risk", "posexplode(strongest) AS (position, reason)")
-        .where("position = 0 OR reason.effect > 0")
-        .withColumn("reason", F.expr("if(reason.effect > 0, reason, null)"))
-        .selectExpr(
-            *CASE,
-            "risk",
-            "position + 1 AS reason_rank",
-            "reason.feature",
-            "reason.value AS feature_value",
-            "exp(reason.effect) AS odds_factor",
-        )
-    )
-
-
-def similar_past_enrollments(new: DataFrame, past: DataFrame, k: int = 10, last_week: int = EARLY_WEEKS) -> DataFrame:
-    """For each new enrollment, the ``k`` past ones with the most similar early views and scores, and their ``y``."""
-    coordinates = [
-        f"{encoder(feature_column(measure, week))} AS {feature_column(measure, week)}"
-        for measure, encoder in SIMILARITY_INPUTS.items()
-        for week in weeks_through(last_week)
-    ]
-    point = F.expr(f"struct({', '.join(coordinates)}) AS point")
-    item = F.struct(*[F.col(name).alias(f"past_{name}") for name in [*ENROLLMENT, "y"]])
-    queries, items = new.select(F.struct(*ENROLLMENT).alias("query"), point), past.select(item.alias("item"), point)
-    return nearest_neighbors(queries, items, k).select("query.*", "neighbor_rank", "item.*", "distance")

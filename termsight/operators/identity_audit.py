@@ -122,10 +122,11 @@ def _interchangeable_accounts(named: DataFrame) -> DataFrame:
 
 
 def _names_within_one_edit(names: DataFrame, other_names: DataFrame) -> DataFrame:
+    # Spark's size estimate ignores that a name becomes dozens of keys, so a broadcast is ruled out by hint.
     others = _with_gap_keys(other_names).withColumnRenamed("name", "other_name")
     return (
         _with_gap_keys(names)
-        .join(others, "gap_key")
+        .join(others.hint("merge"), "gap_key")
         .select("name", "other_name", F.levenshtein("name", "other_name", 1).alias("distance"))
         .where("distance >= 0")
         .distinct()

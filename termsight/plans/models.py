@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from termsight.functions.weeks import EARLY_WEEKS, feature_columns
 from termsight.keys import CASE, ENROLLMENT
-from termsight.models import clusters, difficulty, forecast, risk
+from termsight.models import clusters, difficulty, forecast, risk, similarity
+from termsight.models.explanations import explain_risks
 from termsight.models.linear import LinearModel
 from termsight.models.quality import risk_quality
+from termsight.models.similarity import SIMILARITY_INPUTS
 from termsight.operators.features import feature_table, page_view_block
 from termsight.operators.training import enrollment_outcomes, with_features
 from termsight.plans.campus import FEED_TABLES, LABEL_TABLES, TRAINING_TABLES, Campus
@@ -64,7 +66,7 @@ def new_term_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | N
 @job
 def risk_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 3) -> DataFrame:
     """Name the early features that raise each new enrollment's risk most, so that advisers know what to discuss."""
-    return risk.explain_risks(*_model_and_new_term(spark, data_dir, TableStore(spark, output_dir)), top)
+    return explain_risks(*_model_and_new_term(spark, data_dir, TableStore(spark, output_dir)), top)
 
 
 @job
@@ -74,13 +76,13 @@ def similar_past_enrollments(spark: SparkSession, data_dir: str, k: int = 10) ->
 
     def new() -> DataFrame:
         term = campus.new_term()
-        return stage(term.early_features(*risk.SIMILARITY_INPUTS).join(term.crosswalk, ENROLLMENT, "left_semi"))
+        return stage(term.early_features(*SIMILARITY_INPUTS).join(term.crosswalk, ENROLLMENT, "left_semi"))
 
     def past() -> DataFrame:
         outcomes = enrollment_outcomes(campus.linked_outcomes)
-        return stage(with_features(campus.early_features(*risk.SIMILARITY_INPUTS), outcomes))
+        return stage(with_features(campus.early_features(*SIMILARITY_INPUTS), outcomes))
 
-    return risk.similar_past_enrollments(*side_by_side(spark, new, past), k)
+    return similarity.similar_past_enrollments(*side_by_side(spark, new, past), k)
 
 
 @job
@@ -110,7 +112,7 @@ def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return difficulty.course_difficulty(Campus.open(spark, data_dir, *LABEL_TABLES).grades)
 
 
-def _model_and_new_term(spark: SparkSession, data_dir: str, store: TableStore) -> list:
+def _model_and_new_term(spark: SparkSession, data_dir: str, store: TableStore) -> tuple[LinearModel, DataFrame]:
     """The risk model of all past terms, as saved and loaded again, and the new term's rows to score."""
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES, "feed_files")
 

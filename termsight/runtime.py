@@ -62,6 +62,6 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
         return [task.result() for task in running]
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent branches of a job concurrently and return their results in order."""
-    return in_parallel(spark, lambda action: action(), actions)
+    return tuple(in_parallel(spark, lambda action: action(), actions))

@@ -18,8 +18,6 @@ STARTUP_SETTINGS = {
 RUNTIME_DEFAULTS = {
     # Split the partition of a campus-wide course even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A hash join spares sorting the wide feature rows whenever the other side's partitions measure small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables shrink about eightfold in Parquet. Taken at file size, millions of rows would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "8",
     # For the same reason, a small file or shuffle holds enough rows to be worth spreading over the cores.

@@ -9,6 +9,7 @@ import pytest
 
 from termsight.keys import CASE, ENROLLMENT
 from termsight.models import clusters, risk
+from termsight.models.explanations import explain_risks
 from termsight.models.linear import LinearModel
 from termsight.operators.features import feature_table, page_view_block
 from termsight.operators.score_reports import QUANTILES
@@ -106,9 +107,12 @@ def test_new_term_scores_are_calibrated_ranked_and_replace_only_their_term(
     assert [row.yrq for row in store.read("risk_scores").where("course = 'OLD_1'").collect()] == [20101]
 
 
-def test_every_new_enrollment_is_explained(spark, medium_dir, new_term):
+def test_every_new_enrollment_above_average_risk_has_a_reason(spark, medium_dir, new_term):
     reasons = models.risk_explanations(spark, medium_dir).toPandas().sort_values("reason_rank").merge(new_term, on=CASE)
     assert (reasons.reason_rank == 1).sum() == len(new_term)
+    assert reasons.risk[reasons.topic.isna()].max() < reasons.risk[reasons.reason_rank == 1].mean()
+    reasons = reasons.dropna(subset="topic")
+    assert not reasons.duplicated([*CASE, "topic"]).any()
     assert (reasons.odds_factor > 1).all() and reasons.groupby(CASE).odds_factor.is_monotonic_decreasing.all()
     np.testing.assert_allclose(reasons.feature_value, [row[row.feature] for _, row in reasons.iterrows()], rtol=1e-12)
 
@@ -118,7 +122,7 @@ def test_odds_factors_multiply_to_the_change_in_odds(spark):
     rows = [(1, i, 1, 1, "C_1", float(i % 4), float(i % 5), int(i % 4 + i % 5 > 3)) for i in range(20)]
     examples = spark.createDataFrame(rows, schema)
     model = risk.fit_risk(examples, ["a", "b"])
-    reasons = risk.explain_risks(model, examples).toPandas()
+    reasons = explain_risks(model, examples).toPandas()
     worst, best = reasons[reasons.user_id == 19], reasons[reasons.user_id == 0]
     assert np.exp(model.baseline) * worst.odds_factor.prod() == pytest.approx((worst.risk / (1 - worst.risk)).max())
     assert best.feature.tolist() == [None]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from termsight.plans import features, new_term, records
-from termsight.runtime import shared_dir
+from termsight.runtime import shared_dir, stage
 from termsight.sources.store import TableStore, VerificationError
 from tests.compare import assert_same_rows, stated
 
@@ -66,6 +66,17 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert shared_dir(session) == "hdfs:///shared"
 
 
+def test_a_staged_result_lies_in_the_shared_folder_and_needs_neither_its_source_nor_a_cache(spark, tmp_path):
+    source = tmp_path / "source.txt"
+    source.write_text("first")
+    before = set(Path(shared_dir(spark)).rglob("part-*"))
+    staged = stage(spark.read.text(str(source)))
+    source.write_text("later")
+    spark.catalog.clearCache()
+    assert set(Path(shared_dir(spark)).rglob("part-*")) - before
+    assert content(staged) == [("first",)]
+
+
 def test_panel_and_quarantine_split_the_feed_by_key(spark, messy_dir, store):
     features.assignment_panel(spark, messy_dir, store.root)
     rejects = store.read("assignment_rejects").collect()
