@@ -3,6 +3,8 @@
 They read the ``feed_files`` table, or with ``landing_dir`` the files themselves in an object store.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from termsight.operators import assignments, extracts, feed_files, record_report
 from termsight.operators.ordering import sorted_with_position
 from termsight.plans.campus import IDENTITY_TABLES, Campus
 from termsight.plans.registry import job
-from termsight.runtime import stage
+from termsight.runtime import side_by_side, stage
 from termsight.sources.object_store import read_files
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
@@ -89,13 +91,18 @@ def assignment_upsert(
     The history starts as the assignment panel. Until a merge is complete, readers see the table as it was.
     """
     store, history = TableStore(spark, output_dir), "assignment_history"
-    incoming = stage(ingest_assignment_files(spark, data_dir, landing_dir))
-    if store.current(history) is None:
+    incoming = ingest_assignment_files(spark, data_dir, landing_dir)
+
+    def open_history() -> DataFrame:
+        if store.current(history):
+            return store.read(history)
         panel = assignments.assignment_panel(read_table(spark, data_dir, "weekly_assignments"))
-        store.publish(history, panel.withColumn("merge_action", F.lit("kept")), partition_by=["yrq"])
+        return store.publish(history, panel.withColumn("merge_action", F.lit("kept")), partition_by=["yrq"])
+
+    stored, incoming = side_by_side(spark, open_history, partial(stage, incoming))
     terms = [row.yrq for row in incoming.select("yrq").distinct().collect()]
-    stored = store.read(history).where(F.col("yrq").isin(terms))
-    store.replace_partitions(history, feed_files.merge_assignments(stored, incoming), "yrq")
+    merged = feed_files.merge_assignments(stored.where(F.col("yrq").isin(terms)), incoming)
+    store.replace_partitions(history, merged, "yrq")
     return store.read(history)
 
 

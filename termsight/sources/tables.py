@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termsight.sources.filesystem import FileSystem
@@ -24,11 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open a table as a stream of its files, after checking those already there as ``read_table`` does."""
-    schema = ddl(SCHEMAS[table])
-    if FileSystem(spark, data_dir).names(table_path(data_dir, table)):
-        read_table(spark, data_dir, table)
-    reader = spark.readStream.schema(schema)
+    """Open a table as a stream of its files, after checking the columns of any that are already there."""
+    try:
+        conform(spark.read.parquet(table_path(data_dir, table)), SCHEMAS[table], table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from termsight.plans import streams
 from termsight.sources.store import TableStore
@@ -52,6 +52,11 @@ def test_a_stream_can_start_before_its_first_file(spark, small_dir, tmp_path, ou
     assert_same_rows(result, stated("stream_course_week_views", small_dir))
 
 
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_course_week_views(spark, str(tmp_path))
+
+
 def test_a_stop_between_state_and_summary_counts_no_row_twice(
     spark, messy_dir, tmp_path, output_dir, configure, monkeypatch
 ):
