@@ -151,17 +151,23 @@ def merged_counts(feed: DataFrame, categories: Iterable[str], weeks: range) -> D
 
 def feature_table(*blocks: FeatureBlock, fill: float | None = None) -> DataFrame:
     """The blocks' features side by side, for every enrollment in any of them. Gaps are null unless ``fill`` is set."""
-    # Each full join but the last has its result shuffled again, so the first and widest block goes last.
-    rows = full_join([block.own.rows for block in reversed(blocks)], ENROLLMENT_BY_ACCOUNT)
-    for keys in (COURSE_TERM, ACCOUNT_TERM):
-        if figures := [peers.rows for block in blocks for peers in block.peers if peers.keys == keys]:
-            rows = lookup_join(rows, full_join(figures, keys), keys, "left")
+    # Whatever is joined early is shuffled again, so the first and widest block goes last.
+    rows = None
+    for block in reversed(blocks):
+        rows = block.own.rows if rows is None else rows.join(block.own.rows, ENROLLMENT_BY_ACCOUNT, "full")
+        rows = _with_peer_figures(rows, [block], COURSE_TERM)
+    rows = _with_peer_figures(rows, blocks, ACCOUNT_TERM)
     columns = {name: sql for block in blocks for name, sql in block.columns().items()}
     if fill is not None:
         columns = {name: f"coalesce({sql}, double({fill}))" for name, sql in columns.items()}
     return rows.selectExpr(*ENROLLMENT, *[f"{sql} AS {name}" for name, sql in columns.items()])
 
 
+def _with_peer_figures(rows: DataFrame, blocks: Sequence[FeatureBlock], keys: list[str]) -> DataFrame:
+    figures = [peers.rows for block in blocks for peers in block.peers if peers.keys == keys]
+    return lookup_join(rows, full_join(figures, keys), keys, "left") if figures else rows
+
+
 def long_form(features: DataFrame) -> DataFrame:
     """A feature table with one row per ``week`` and one column per measure. Null cells and other columns stay."""
     parts = {name: split_feature_column(name) for name in features.columns}
