@@ -6,16 +6,20 @@ documents, and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsight.llm import bpe
+from termsight.llm.jaccard_join import similarity_classes
+from termsight.llm.labelled import in_fold
 from termsight.llm.mixing import plan_mix
 from termsight.llm.neighbors import nearest_neighbors
 from termsight.llm.pieces import tokenizer_file
+from termsight.llm.quality_ranker import fit_quality_model, score_quality
 from termsight.llm.quality_rules import apply_rules, fit_log_ratios
 from termsight.llm.sharding import assign_shards
 from termsight.llm.token_files import write_token_files
+from termsight.llm.toxicity import fit_toxicity_model, score_toxicity
 from termsight.operators.joins import broadcast_if_small
 from termsight.runtime import shared_dir
 from termsight.sources.tables import table_path
@@ -40,6 +44,27 @@ def embedding_neighbors(spark: SparkSession, data_dir: str, k: int = 20, every:
     return nearest_neighbors(embeddings.where(F.col("vec_id") % every == 0), embeddings, k)
 
 
+def near_duplicate_components(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Each document's number of shingles, its group of near duplicates and its number of links."""
+    return similarity_classes(read(spark, data_dir, "documents"), shingle_words, threshold)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. The labels of the quarter that is ``held_out`` are left for judging the model."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(4, 2)
+    model = fit_quality_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. The labels of the fifth that is ``held_out`` are left for judging the model."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(5, 0)
+    model = fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def shard_layout(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
     """Each document's shard and slot, with a checksum of the text that arrived there.
 
@@ -102,4 +127,5 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     trusted = docs.join(broadcast_if_small(good, good.count()), "doc_id", "left_semi")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return apply_rules(docs, fit_log_ratios(trusted, docs)).select("doc_id", *measures, "base_failed", "kept", "log_ratio")
+    judged = apply_rules(docs, fit_log_ratios(trusted, docs))
+    return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")

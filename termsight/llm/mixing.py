@@ -88,13 +88,31 @@ def plan_mix(
     )
 
 
-def deal_mix(planned: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix that ``plan_mix`` planned: a row per copy, with ``copy`` (from 0) and ``shard`` in place of ``shards``.
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_repeats: int = 3,
+    n_shards: int | None = None,
+    seed: int = 0,
+    shard_column: str | None = None,
+) -> DataFrame:
+    """The mix that ``plan_mix`` describes: one row per copy, with the columns of ``docs`` unchanged.
 
-    Each shard lies in one partition, in random order, and so it is written.
+    Each shard lies in one partition, in random order, and is written so. ``shard_column`` adds its number.
     """
-    copies = planned.drop("copy", "shard").select("*", F.posexplode("shards").alias("copy", "shard")).drop("shards")
-    return copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "doc_id", "text"))
+    others = docs.drop("doc_id", "source", "text").columns
+    packed = docs.select("doc_id", "source", "text", F.struct(*(docs[f"`{name}`"] for name in others)).alias("others"))
+    planned = plan_mix(packed, weights, share, max_repeats, n_shards, seed)
+    shuffled = (
+        planned.select(*packed.columns, F.posexplode("shards").alias("copy", "shard"))
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "doc_id", "text"))
+    )
+    columns = {name: F.col("others")[name] if name in others else F.col(name) for name in docs.columns}
+    if shard_column:
+        columns[shard_column] = F.col("shard")
+    return shuffled.select([column.alias(name) for name, column in columns.items()])
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:

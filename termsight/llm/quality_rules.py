@@ -17,9 +17,9 @@ from termsight.llm.tasks import map_slices, slices, struct_of
 from termsight.llm.words import Words
 from termsight.runtime import side_by_side
 
-N_BUCKETS = 1 << 20
+N_BUCKETS = 1 << 18
 NGRAM_WIDTHS = (1, 2)
-PSEUDO_COUNT = 2.0
+PSEUDO_COUNT = 16.0
 MIN_LOG_RATIO = -0.1
 
 MIN_WORDS = 50
