@@ -1,4 +1,4 @@
-"""Measures of a text's characters and of how its words repeat, which mean the same in any language."""
+"""Measures of a text's characters and of how its words repeat, which need no knowledge of its language."""
 
 import unicodedata
 
@@ -12,7 +12,7 @@ from termsight.llm.words import Words
 CHARACTER_KINDS = ["letters", "capitals", "digits", "spaces", "line_breaks", "punctuation", "exclamations", "symbols"]
 FEATURES = [
     *CHARACTER_KINDS,
-    "log_words",
+    "brevity",
     "log_word_length",
     "one_letter_words",
     "short_words",
@@ -26,11 +26,13 @@ FEATURES = [
 # Added to the denominators, so that a few odd characters or words say little about a very short text.
 _PRIOR_CHARS = 100
 _PRIOR_WORDS = 20
+# Repeats are counted within stretches of this many words, since any text repeats itself if it is long enough.
+_STRETCH_WORDS = 256
 _PUNCTUATION = ".,;:'\"…·、。，；："
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` per text. All but the two logarithms are shares, and an empty text has zeros."""
+    """One row of ``FEATURES`` per text. All but the word length are shares, which do not grow with the text."""
     words = Words(texts)
     lengths = words.lengths()
     stutters = (words.ids == np.roll(words.ids, -1)) & (words.remaining > 1)
@@ -41,7 +43,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     chars = _characters_by_kind(texts)
     return np.column_stack([
         chars / (chars.sum(axis=1, keepdims=True) + _PRIOR_CHARS),
-        np.log1p(words.counts),
+        _PRIOR_WORDS / (words.counts + _PRIOR_WORDS),
         np.log1p(words.per_text(lengths) / np.maximum(words.counts, 1)),
         np.column_stack(word_counts) / (words.counts[:, None] + _PRIOR_WORDS),
     ])
@@ -69,9 +71,10 @@ def _kind(character: str) -> str:
 
 
 def _repeated_windows(words: Words, width: int) -> np.ndarray:
-    """Per text, the windows that equal an earlier one. With the text's number in the top bits, one sort finds them."""
-    owner_bits = len(words.counts).bit_length()
-    keys = words.owners.astype(np.uint64) << 64 - owner_bits | words.window_hashes(width) >> owner_bits
-    keys = np.sort(keys[words.remaining >= width])
+    """Per text, the windows that equal an earlier one of their stretch."""
+    opens_stretch = (words.counts[words.owners] - words.remaining) % _STRETCH_WORDS == 0
+    # With the stretch's number in the top bits, one sort brings all repeats together.
+    stretches = (np.cumsum(opens_stretch) - 1).astype(np.uint64)
+    keys = np.sort((stretches << 40 | words.window_hashes(width) >> 24)[words.remaining >= width])
     repeats = keys[1:][keys[1:] == keys[:-1]]
-    return np.bincount((repeats >> 64 - owner_bits).astype(np.int64), minlength=len(words.counts))
+    return np.bincount(words.owners[opens_stretch][repeats >> 40], minlength=len(words.counts))
