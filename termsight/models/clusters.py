@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termsight.functions.weeks import TERM_WEEKS, feature_column, weeks_through
 from termsight.keys import ENROLLMENT
+from termsight.models.newton import ConvergenceError
 from termsight.runtime import stage
 
 N_CLUSTERS = 4
@@ -42,6 +43,8 @@ def cluster_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
         moved_means, moved_share = _cluster_means(profiles, moved, cluster)
         if n_passes > 0 and len(centres) == len(means) and moved_share <= SETTLED_SHARE:
             break
+        if n_passes + 1 == MAX_PASSES:
+            raise ConvergenceError(f"the clusters did not settle in {MAX_PASSES} passes")
         cluster, means = moved, moved_means
     assigned = profiles.withColumn("cluster_no", cluster)
     to_own_mean = [f"if(cluster_no = {number}, {_squared_distance_sql(mean)}, 0D)" for number, mean in means.items()]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from termsight.functions.weeks import split_feature_column
 from termsight.keys import CASE
-from termsight.models.linear import LinearModel, Term
+from termsight.models.linear import LinearModel
 
-# Measures of one topic move together, so a model splits their joint effect among them almost at will.
-# Only the sum is stable enough to explain a score by.
+# Measures of one topic move together, so a model splits their joint effect among them. Their sum tells an
+# adviser whether a single feature stands for a wider problem.
 TOPICS = {
     "scores in this course": ["curr_pct_score", "csum_pct_score"],
     "missing work in this course": ["missing", "csum_miss"],
@@ -22,29 +22,38 @@ TOPICS = {
 
 
 def explain_risks(model: LinearModel, features: DataFrame, top: int = 3) -> DataFrame:
-    """The topics that raise each case's odds most, each with the ``feature`` that contributes most to it.
+    """The ``top`` features that raise each case's odds most, each with its value and topic.
 
-    ``odds_factor`` is how many times higher the odds are than they would be with that topic's features
-    at their training means. A case that no topic raises keeps one row without a reason.
+    ``odds_factor`` is how many times higher the odds are than they would be with the feature at its training mean,
+    and ``topic_odds_factor`` the same for all features of its topic together. A case that no feature raises keeps
+    one row without a reason.
     """
-    terms = defaultdict(list)
-    for term in model.terms:
-        terms[_topic(term.column)].append(term)
-    reasons = ", ".join(_reason_sql(topic, members) for topic, members in terms.items())
-    strongest = F.posexplode(F.slice(F.sort_array(F.expr(f"array({reasons})"), asc=False), 1, top))
+    members = defaultdict(list)
+    for number, term in enumerate(model.terms):
+        members[_topic(term.column)].append(f"effects[{number}]")
+    names = F.lit(model.inputs)
+    topics = F.lit([_topic(column) for column in model.inputs])
+    totals = F.create_map(*(part for topic, some in members.items() for part in (F.lit(topic), F.expr("+".join(some)))))
+    numbered = F.arrays_zip("effects", F.sequence(F.lit(0), F.lit(len(model.terms) - 1)).alias("number"))
+    number = F.when(F.col("reason.effects") > 0, F.col("reason.number"))
     return (
-        features.withColumn("risk", model.prediction(features))
-        .select(*CASE, "risk", strongest.alias("position", "reason"))
-        .where("position = 0 OR reason.effect > 0")
-        .withColumn("reason", F.expr("if(reason.effect > 0, reason, null)"))
-        .selectExpr(
+        features.select(
+            *CASE,
+            model.prediction(features).alias("risk"),
+            F.array(*model.inputs).alias("inputs"),
+            F.array(*(F.expr(term.contribution_sql()) for term in model.terms)).alias("effects"),
+        )
+        .select("*", F.posexplode(F.slice(F.sort_array(numbered, asc=False), 1, top)).alias("position", "reason"))
+        .where("position = 0 OR reason.effects > 0")
+        .select(
             *CASE,
             "risk",
-            "position + 1 AS reason_rank",
-            "reason.topic",
-            "exp(reason.effect) AS odds_factor",
-            "reason.lead.feature",
-            "reason.lead.feature_value",
+            (F.col("position") + 1).alias("reason_rank"),
+            F.get(names, number).alias("feature"),
+            F.get("inputs", number).alias("feature_value"),
+            F.exp(F.get("effects", number)).alias("odds_factor"),
+            F.get(topics, number).alias("topic"),
+            F.exp(F.try_element_at(totals, F.get(topics, number))).alias("topic_odds_factor"),
         )
     )
 
@@ -52,12 +61,3 @@ def explain_risks(model: LinearModel, features: DataFrame, top: int = 3) -> Data
 def _topic(column: str) -> str:
     measure, _ = split_feature_column(column) or (column, None)
     return next((topic for topic, measures in TOPICS.items() if measure in measures), measure)
-
-
-def _reason_sql(topic: str, terms: list[Term]) -> str:
-    effect = " + ".join(term.contribution_sql() for term in terms)
-    candidates = ", ".join(
-        f"struct({term.contribution_sql()} AS effect, '{term.column}' AS feature, {term.column} AS feature_value)"
-        for term in terms
-    )
-    return f"struct({effect} AS effect, '{topic}' AS topic, array_max(array({candidates})) AS lead)"

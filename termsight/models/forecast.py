@@ -1,21 +1,19 @@
 """Forecasting the end-of-term assignment score, which needs no link to the student records."""
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from termsight.functions.numbers import clamp
 from termsight.functions.weeks import feature_columns
 from termsight.keys import ENROLLMENT
 from termsight.models.encoding import encode
-from termsight.models.linear import LinearModel, fit
+from termsight.models.linear import LinearModel, fit_ridge
 
 PENALTY = 0.001
 
 
 def fit_forecast(examples: DataFrame) -> LinearModel:
     """A ridge regression of ``fin_pct`` on all weekly features of the examples, by the normal equations."""
-    estimator = LinearRegression(solver="normal", regParam=PENALTY)
-    return fit(estimator, examples, "fin_pct", encode(feature_columns(examples.columns)))
+    return fit_ridge(examples, "fin_pct", encode(feature_columns(examples.columns)), PENALTY)
 
 
 def forecast_scores(model: LinearModel, features: DataFrame) -> DataFrame:

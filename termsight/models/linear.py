@@ -1,22 +1,21 @@
-"""Linear and logistic models, fitted with MLlib and kept as plain weights.
+"""Linear and logistic models, kept as plain weights.
 
 As weights a model is a small JSON file, scores rows as a column expression, and splits each score
 exactly into one contribution per input.
 """
 
 import json
-import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsight.models.newton import Trial, fit_logistic
 from termsight.runtime import stage
 from termsight.sources.schemas import conform
 from termsight.sources.store import TableStore
@@ -81,34 +80,39 @@ def input_array(encodings: Mapping[str, str]) -> Column:
 
 
 def in_full_tasks(staged: DataFrame, n_rows: int) -> DataFrame:
-    """Merge small partitions. An optimiser starts a job per iteration, and tiny tasks would be all overhead."""
+    """Merge small partitions. A fit starts a job per pass, and tiny tasks would be all overhead."""
     return staged.coalesce(n_rows // EXAMPLES_PER_TASK + 1)
 
 
-def fit(
-    estimator: LogisticRegression | LinearRegression, examples: DataFrame, label: str, encodings: Mapping[str, str]
+def fit_log_odds(
+    examples: DataFrame, label: str, encodings: Mapping[str, str], penalty: float, standardize: bool = True
 ) -> LinearModel:
-    """Fit ``label`` on the encoded inputs of the labelled ``examples``.
-
-    Where the label does not vary there is nothing to learn, and the model predicts a constant.
-    """
-    logistic = isinstance(estimator, LogisticRegression)
-    vectors = stage(
-        examples.where(F.isnotnull(label)).select(
-            F.col(label).cast("double").alias("label"), array_to_vector(input_array(encodings)).alias("features")
-        )
-    )
-    n_rows, label_total, label_varies = vectors.selectExpr(
-        "count(*)", "coalesce(sum(label), 0D)", "coalesce(min(label) < max(label), false)"
+    """A logistic model of ``label`` on the encoded inputs of the labelled ``examples``, fitted to its minimum."""
+    encoded = _encoded(examples, label, encodings)
+    rows = in_full_tasks(encoded, encoded.count()).withColumn("period", F.lit(0))
+    [fit] = fit_logistic(rows, [Trial(len(encodings))], penalty, standardize)
+    baseline = float(fit.weights[0] + fit.weights[1:] @ fit.means)
+    return LinearModel(True, baseline, _terms(encodings, fit.means, fit.weights[1:]), fit.n_rows, fit.label_varies)
+
+
+def fit_ridge(examples: DataFrame, label: str, encodings: Mapping[str, str], penalty: float) -> LinearModel:
+    """A ridge regression of ``label``, by the normal equations. Where the label does not vary it is a constant."""
+    vectors = _encoded(examples, label, encodings).select("label", array_to_vector("inputs").alias("features"))
+    n_rows, baseline, label_varies = vectors.selectExpr(
+        "count(*)", "coalesce(avg(label), 0D)", "coalesce(min(label) < max(label), false)"
     ).first()
+    means = weights = np.zeros(len(encodings))
     if label_varies:
-        fitted = estimator.fit(in_full_tasks(vectors, n_rows))
+        fitted = LinearRegression(solver="normal", regParam=penalty).fit(in_full_tasks(vectors, n_rows))
         means = vectors.select(Summarizer.mean(F.col("features"))).first()[0].toArray()
         weights = fitted.coefficients.toArray()
-        baseline = float(fitted.intercept + weights @ means)
-    else:
-        means = weights = np.zeros(len(encodings))
-        smoothed = (label_total + 0.5) / (n_rows + 1)
-        baseline = math.log(smoothed / (1 - smoothed)) if logistic else label_total / max(n_rows, 1)
-    terms = [Term(*parts) for parts in zip(encodings, encodings.values(), means.tolist(), weights.tolist())]
-    return LinearModel(logistic, baseline, terms, n_rows, label_varies)
+    return LinearModel(False, baseline, _terms(encodings, means, weights), n_rows, label_varies)
+
+
+def _encoded(examples: DataFrame, label: str, encodings: Mapping[str, str]) -> DataFrame:
+    labelled = examples.where(F.isnotnull(label))
+    return stage(labelled.select(F.col(label).cast("double").alias("label"), input_array(encodings).alias("inputs")))
+
+
+def _terms(encodings: Mapping[str, str], means: np.ndarray, weights: np.ndarray) -> list[Term]:
+    return [Term(*parts) for parts in zip(encodings, encodings.values(), means.tolist(), weights.tolist())]

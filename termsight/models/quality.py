@@ -1,32 +1,24 @@
 """How well predicted risks match the outcomes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RISK_BINS = 10_000
+from termsight.operators.ordering import with_weight_before
 
 
 def risk_quality(scored: DataFrame, group: list[str]) -> DataFrame:
-    """Per group of labelled rows: adverse rate, mean risk, Brier score and area under the ROC curve.
-
-    For the area, risks in the same bin count as tied. The only thing sorted is thus a group's bins.
-    """
-    bins = (
+    """Per group of labelled rows: adverse cases and rate, mean risk, Brier score and exact area under the ROC curve."""
+    by_risk = (
         scored.where("y IS NOT NULL")
-        .groupBy(*group, F.floor(F.col("risk") * RISK_BINS).alias("bin"))
-        .agg(
-            F.sum("y").alias("adverse"),
-            F.expr("sum(1 - y) AS other"),
-            F.sum("risk").alias("risk"),
-            F.expr("sum(pow(risk - y, 2)) AS squared_error"),
-        )
+        .groupBy(*group, "risk")
+        .agg(F.sum("y").alias("adverse"), F.expr("sum(1 - y) AS other"))
     )
-    outranked = F.sum("other").over(Window.partitionBy(group).orderBy("bin")) - F.col("other") / 2
-    n_cases = F.sum(F.col("adverse") + F.col("other"))
-    return bins.withColumn("outranked", outranked).groupBy(group).agg(
+    n_cases = F.expr("sum(adverse + other)")
+    return with_weight_before(by_risk, group, ["risk"], F.col("other")).groupBy(group).agg(
         n_cases.alias("n_cases"),
+        F.sum("adverse").alias("n_adverse"),
         (F.sum("adverse") / n_cases).alias("adverse_rate"),
-        (F.sum("risk") / n_cases).alias("mean_risk"),
-        (F.sum("squared_error") / n_cases).alias("brier_score"),
-        F.expr("try_divide(sum(adverse * outranked), double(sum(adverse)) * sum(other)) AS roc_auc"),
+        (F.expr("sum(risk * (adverse + other))") / n_cases).alias("mean_risk"),
+        (F.expr("sum(adverse * pow(1 - risk, 2) + other * pow(risk, 2))") / n_cases).alias("brier_score"),
+        F.expr("try_divide(sum(adverse * (weight_before + other / 2)), double(sum(adverse)) * sum(other)) AS roc_auc"),
     )

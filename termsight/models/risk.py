@@ -3,24 +3,20 @@
 import math
 from itertools import product
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.weeks import EARLY_WEEKS, feature_column, feature_columns, split_feature_column, weeks_through
 from termsight.keys import CASE, STUDENT_TERM
 from termsight.models.encoding import encode, log_count, unit_score
-from termsight.models.linear import LinearModel, fit, in_full_tasks, input_array, probability_sql
+from termsight.models.linear import LinearModel, fit_log_odds, in_full_tasks, input_array, probability_sql
+from termsight.models.newton import Trial, fit_logistic
 from termsight.operators.ordering import with_weight_before
-from termsight.runtime import in_parallel, small_table, stage
+from termsight.runtime import small_table, stage
 
 # Weekly and running values of one measure are nearly collinear, so the weights need an L2 penalty.
 PENALTY = 0.01
 
-# Each iteration is a pass over the examples. The ranking of risks settles long before the last digits do.
-MAX_ITERATIONS = 15
-
 # Course attributes that are known when a term starts and have a meaningful order.
 KNOWN_ATTRIBUTES = ["course_credits", "honor_course", "repeat_course", "writing"]
 
@@ -34,20 +30,16 @@ READABLE_INPUTS = {
 }
 
 
-def _estimator() -> LogisticRegression:
-    return LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4, maxIter=MAX_ITERATIONS)
-
-
 def fit_risk(examples: DataFrame, inputs: list[str]) -> LinearModel:
     """A logistic model of ``y`` on the given columns of the training rows."""
-    return fit(_estimator(), examples, "y", encode(inputs))
+    return fit_log_odds(examples, "y", encode(inputs), PENALTY)
 
 
 def risk_coefficients(examples: DataFrame, week: int = EARLY_WEEKS) -> DataFrame:
     """Odds ratios of ``READABLE_INPUTS``, left on their own scales; null unless both outcomes occur."""
     columns = {feature_column(measure, week): encoder for measure, encoder in READABLE_INPUTS.items()}
-    estimator = LogisticRegression(family="binomial", regParam=PENALTY, standardization=False, tol=1e-12, maxIter=500)
-    model = fit(estimator, examples, "y", {column: encoder(column) for column, encoder in columns.items()})
+    encodings = {column: encoder(column) for column, encoder in columns.items()}
+    model = fit_log_odds(examples, "y", encodings, PENALTY, standardize=False)
     weights = {term.column: term.weight for term in model.terms} | {"intercept": model.intercept}
     rows = [(name, math.exp(weight) if model.label_varies else None, model.n_rows) for name, weight in weights.items()]
     return small_table(examples.sparkSession, rows, "feature string, odds_ratio double, n_rows bigint")
@@ -60,17 +52,15 @@ def backtest(cases: DataFrame, last_week: int = EARLY_WEEKS) -> DataFrame:
     cases = stage(cases.where("y IS NOT NULL").select(*CASE, "y", input_array(encode(inputs)).alias("inputs")))
     term_sizes = dict(cases.groupBy("yrq").count().collect())
 
-    def fit_as_of(trial: tuple[int, int]) -> tuple:
-        term, week = trial
-        n_known = len(feature_columns(inputs, through_week=week))
-        known = array_to_vector(F.slice("inputs", 1, n_known)).alias("features")
-        examples = cases.where(F.col("yrq") < term).select(F.col("y").alias("label"), known)
-        fitted = _estimator().fit(in_full_tasks(examples, sum(n for yrq, n in term_sizes.items() if yrq < term)))
-        return term, week, fitted.intercept, fitted.coefficients.toArray().tolist() + [0.0] * (len(inputs) - n_known)
-
-    spark = cases.sparkSession
-    models = in_parallel(spark, fit_as_of, product(sorted(term_sizes)[1:], weeks_through(last_week)))
-    models = small_table(spark, models, "yrq int, horizon_week int, intercept double, weights array<double>")
+    horizons = list(product(sorted(term_sizes)[1:], weeks_through(last_week)))
+    trials = [Trial(len(feature_columns(inputs, through_week=week)), before=term) for term, week in horizons]
+    examples = in_full_tasks(cases, sum(term_sizes.values())).selectExpr("yrq AS period", "y AS label", "inputs")
+    models = [
+        (*horizon, fit.weights.item(0), fit.weights[1:].tolist() + [0.0] * (len(inputs) - trial.n_inputs))
+        for horizon, trial, fit in zip(horizons, trials, fit_logistic(examples, trials, PENALTY))
+    ]
+    schema = "yrq int, horizon_week int, intercept double, weights array<double>"
+    models = small_table(cases.sparkSession, models, schema)
     score = " + ".join(["intercept", *(f"weights[{i}] * inputs[{i}]" for i in range(len(inputs)))])
     # One row per term and horizon, however many cases there are.
     scored = cases.join(F.broadcast(models), "yrq")

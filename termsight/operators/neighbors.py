@@ -2,8 +2,8 @@
 
 A small sample of the items cuts space into cells of similar population. Each query first searches
 its own cell. The distance to its k-th match there bounds the true one, so a second search visits
-only the cells within that distance. Neither table is broadcast, and a cell that attracts many
-queries is searched by several tasks.
+only the cells within that distance. Neither table is broadcast, and a cell that holds many
+queries or items is searched by several tasks.
 """
 
 from functools import partial
@@ -18,6 +18,7 @@ from termsight.sources.schemas import ddl
 MAX_ITEMS_PER_CELL = 200_000
 MIN_ITEMS_PER_CELL = 1_000
 QUERIES_PER_TASK = 50_000
+ITEMS_PER_TASK = 2 * MAX_ITEMS_PER_CELL
 
 _SAMPLE_PER_CELL = 64
 _MAX_CELLS = 16_384
@@ -29,6 +30,7 @@ def nearest_neighbors(
     k: int,
     min_items_per_cell: int = MIN_ITEMS_PER_CELL,
     queries_per_task: int = QUERIES_PER_TASK,
+    items_per_task: int = ITEMS_PER_TASK,
 ) -> DataFrame:
     """``query``, ``neighbor_rank``, ``item`` and Euclidean ``distance`` of each query's ``k`` nearest items.
 
@@ -45,11 +47,12 @@ def nearest_neighbors(
         return stage(rows.mapInArrow(partial(router, tree=tree), ddl(dict(rows.dtypes, cell="bigint"))))
 
     items = routed(items, kdtree.to_home_cells)
+    search = partial(_search, items=items, k=k, queries_per_task=queries_per_task, items_per_task=items_per_task)
     unbounded = queries.selectExpr("query", "point", "double('inf') AS radius")
-    at_home = stage(_search(routed(unbounded, kdtree.to_home_cells), items, k, queries_per_task))
-    radius = f"if(size(matches) = {k}, array_max(matches.distance), double('inf')) AS radius"
-    bounded = at_home.selectExpr("query", "point", radius)
-    elsewhere = _search(routed(bounded, kdtree.to_bordering_cells), items, k, queries_per_task)
+    at_home = stage(search(routed(unbounded, kdtree.to_home_cells)))
+    radius = F.expr(f"min(if(size(matches) = {k}, array_max(matches.distance), double('inf'))) AS radius")
+    bounded = at_home.groupBy("query", "point").agg(radius)
+    elsewhere = search(routed(bounded, kdtree.to_bordering_cells))
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "item"))
     return (
         at_home.union(elsewhere)
@@ -68,12 +71,21 @@ def _cut_into_cells(items: DataFrame, min_items_per_cell: int) -> kdtree.Split |
     return kdtree.build(kdtree.coordinates(sample), leaf_size=len(sample) * 3 // (2 * n_cells) + 1)[0]
 
 
-def _search(queries: DataFrame, items: DataFrame, k: int, queries_per_task: int) -> DataFrame:
+def _search(queries: DataFrame, items: DataFrame, k: int, queries_per_task: int, items_per_task: int) -> DataFrame:
+    """Each query's matches in its cell. A crowded cell gives it several rows, one per part of the cell's items."""
+
+    def n_pieces(rows: DataFrame, per_task: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias(name))
+
     # One row per cell, and the sample limits the number of cells.
-    shards = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count("*") / queries_per_task).alias("n_shards")))
-    dealt = queries.join(shards, "cell").selectExpr(*queries.columns, "pmod(xxhash64(query), n_shards) AS shard")
-    copied = items.join(shards, "cell").selectExpr(*items.columns, "explode(sequence(0L, n_shards - 1)) AS shard")
+    grid = n_pieces(queries, queries_per_task, "n_shards").join(n_pieces(items, items_per_task, "n_parts"), "cell")
+    dealt = queries.join(F.broadcast(grid), "cell").selectExpr(
+        *queries.columns, "pmod(xxhash64(query), n_shards) AS shard", "explode(sequence(0L, n_parts - 1)) AS part"
+    )
+    copied = items.join(F.broadcast(grid), "cell").selectExpr(
+        *items.columns, "explode(sequence(0L, n_shards - 1)) AS shard", "pmod(xxhash64(item), n_parts) AS part"
+    )
     matches = f"array<struct<distance: double, item: {dict(items.dtypes)['item']}>>"
     schema = ddl(dict(queries.select("query", "point").dtypes, matches=matches))
-    together = dealt.groupBy("cell", "shard").cogroup(copied.groupBy("cell", "shard"))
+    together = dealt.groupBy("cell", "shard", "part").cogroup(copied.groupBy("cell", "shard", "part"))
     return together.applyInArrow(lambda asking, held: kdtree.search_cell(asking, held, k), schema)

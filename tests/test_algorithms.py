@@ -59,8 +59,8 @@ def test_components_are_found_when_no_task_sees_more_than_a_few_edges(spark):
     assert sorted(members.values(), key=len) == [set(ring), set(chain), set(star)]
 
 
-@pytest.mark.parametrize("n_items", [0, 3, 4000])
-def test_neighbours_are_exact_across_cells_ties_and_hot_spots(spark, n_items):
+@pytest.mark.parametrize(("n_items", "items_per_task"), [(0, 4000), (3, 4000), (4000, 4000), (4000, 60), (30, 2)])
+def test_neighbours_are_exact_across_cells_ties_and_hot_spots(spark, n_items, items_per_task):
     generator = np.random.default_rng(3)
 
     def points(n: int) -> np.ndarray:
@@ -74,7 +74,7 @@ def test_neighbours_are_exact_across_cells_ties_and_hot_spots(spark, n_items):
 
     queries, items, k = np.vstack([points(300), [50, -50, 50]]), points(n_items), 5
     tables = frame("query", queries), frame("item", items)
-    found = nearest_neighbors(*tables, k, min_items_per_cell=50, queries_per_task=40)
+    found = nearest_neighbors(*tables, k, min_items_per_cell=50, queries_per_task=40, items_per_task=items_per_task)
     found = found.orderBy("query", "neighbor_rank").toPandas()
     distances = np.linalg.norm(queries[:, None] - items[None], axis=2)
     np.testing.assert_allclose(found["distance"], np.sort(distances, axis=1)[:, :k].ravel(), atol=1e-7)

@@ -6,9 +6,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from termsight.functions.weeks import feature_columns
 from termsight.keys import CASE, ENROLLMENT
-from termsight.models import clusters, risk
+from termsight.models import clusters, newton, risk
 from termsight.models.explanations import explain_risks
 from termsight.models.linear import LinearModel
 from termsight.operators.features import feature_table, page_view_block
@@ -40,6 +42,26 @@ def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels == 1].sum() - n_adverse * (n_adverse + 1) / 2) / (n_adverse * n_other)
 
 
+def encoded(rows: pd.DataFrame, names: list[str]) -> pd.DataFrame:
+    def encode(name: str) -> pd.Series:
+        if "score" in name:
+            return (1 - rows[name].clip(0, 1)).where(rows[f"all_assignments_{name[-4:]}"] > 0, 0.2)
+        return np.log1p(rows[name].clip(lower=0))
+
+    return pd.DataFrame({name: encode(name) for name in names})
+
+
+def minimise_log_loss(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weights under a penalty of 0.01, followed by the intercept."""
+    penalty, weights = np.diag([0.01] * inputs.shape[1] + [0]), np.zeros(inputs.shape[1] + 1)
+    inputs = np.column_stack([inputs, np.ones(len(inputs))])
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-inputs @ weights))
+        gradient = inputs.T @ (p - labels) / len(inputs) + penalty @ weights
+        weights -= np.linalg.solve((inputs.T * p * (1 - p)) @ inputs / len(inputs) + penalty, gradient)
+    return weights
+
+
 def test_risk_model_beats_the_simple_rules_on_the_latest_term(spark, medium_dir, output_dir, cases):
     scored = models.adverse_risk_model(spark, medium_dir, output_dir).toPandas()
     latest = cases.yrq == cases.yrq.max()
@@ -51,41 +73,86 @@ def test_risk_model_beats_the_simple_rules_on_the_latest_term(spark, medium_dir,
     store = TableStore(spark, output_dir)
     assert not set(LinearModel.load(store, "tested_risk_model").inputs) & {*CASE, "y"}
     quality = store.read("tested_risk_model_quality").first()
-    assert (quality.n_cases, quality.roc_auc) == (len(tested), pytest.approx(roc_auc(tested.y, tested.risk), abs=1e-3))
+    assert (quality.n_cases, quality.roc_auc) == (len(tested), pytest.approx(roc_auc(tested.y, tested.risk), abs=1e-12))
+
+
+def test_the_risk_model_is_at_the_exact_minimum(spark, training):
+    rows, inputs = training.dropna(subset="y"), feature_columns(list(training.columns))
+    model = risk.fit_risk(spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)), inputs)
+    values = encoded(rows, inputs).to_numpy()
+    expected = minimise_log_loss(values / values.std(axis=0), rows.y.to_numpy())
+    np.testing.assert_allclose([term.weight for term in model.terms] * values.std(axis=0), expected[:-1], atol=1e-7)
+    assert model.intercept == pytest.approx(expected[-1], abs=1e-6)
 
 
-def test_labels_of_the_tested_term_do_not_influence_its_risks(spark, small_dir, tmp_path):
+def test_fits_that_run_out_of_passes_raise(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    with pytest.raises(newton.ConvergenceError, match="logistic"):
+        risk.fit_risk(spark.range(20).selectExpr("double(id) AS a", "int(id > 6) AS y"), ["a"])
+    with pytest.raises(newton.ConvergenceError, match="clusters"):
+        models.engagement_clusters(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def other_ending_dir(small_dir, tmp_path_factory) -> str:
+    """The sample tables with a made-up end of the last finished term: no points after week 3, and everyone fails."""
+    folder = tmp_path_factory.mktemp("ending")
     for name in SCHEMAS:
         rows = pq.read_table(f"{small_dir}/{name}.parquet")
         if name == "transcript_courses":
             failed = pc.if_else(pc.equal(rows["tran_yr"], 2025), pa.scalar("E"), rows["grade"])
             rows = rows.set_column(rows.schema.get_field_index("grade"), "grade", failed)
-        pq.write_table(rows, tmp_path / f"{name}.parquet")
-    original, altered = (models.adverse_risk_model(spark, folder) for folder in (small_dir, str(tmp_path)))
-    assert altered.where("y = 0").isEmpty()
-    assert_same_rows(altered.drop("y"), original.drop("y"))
+        if name == "weekly_assignments":
+            late = pc.and_(pc.equal(rows["yrq"], 20251), pc.greater(rows["week"], 3)).fill_null(False)
+            rows = rows.set_column(rows.schema.get_field_index("score"), "score", pc.if_else(late, 0.0, rows["score"]))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "outcome", "prediction"),
+    [
+        (models.adverse_risk_model, "y", "risk"),
+        (models.risk_horizon_backtest, "y", "risk"),
+        (models.final_score_forecast, "fin_pct", "forecast"),
+    ],
+)
+def test_the_end_of_the_tested_term_does_not_influence_its_predictions(
+    spark, small_dir, other_ending_dir, job, outcome, prediction
+):
+    original, altered = (job(spark, folder).where("yrq = 20251").toPandas() for folder in (small_dir, other_ending_dir))
+    both = original.merge(altered, on=[name for name in original if name not in (outcome, prediction)])
+    assert len(both) >= 0.95 * len(original) and (both[f"{outcome}_x"] != both[f"{outcome}_y"]).mean() > 0.5
+    np.testing.assert_allclose(both[f"{prediction}_x"], both[f"{prediction}_y"], rtol=1e-9)
+
 
+def test_later_weeks_do_not_influence_earlier_horizons(spark, cases):
+    known = spark.createDataFrame(pa.Table.from_pandas(cases)).withColumn("y", F.col("y").cast("int"))
+    doubled = known.withColumns({name: F.col(name) * 2 for name in cases.filter(regex="_wk03").columns})
+    original, altered = risk.backtest(known), risk.backtest(doubled)
+    assert_same_rows(altered.where("horizon_week < 3"), original.where("horizon_week < 3"))
+    assert not altered.exceptAll(original).where("horizon_week = 3").isEmpty()
 
-def test_warnings_improve_with_every_week(spark, medium_dir, cases):
-    scored = models.risk_horizon_backtest(spark, medium_dir).toPandas().merge(cases, on=[*CASE, "y"])
+
+def test_warnings_improve_with_every_week(spark, medium_dir, output_dir, cases):
+    scored = models.risk_horizon_backtest(spark, medium_dir, output_dir).toPandas().merge(cases, on=[*CASE, "y"])
     assert len(scored) == 3 * (cases.y.notna() & (cases.yrq > cases.yrq.min())).sum()
     areas = {}
     for week, rows in scored.groupby("horizon_week"):
         areas[week] = roc_auc(rows.y, rows.risk)
         assert areas[week] > roc_auc(rows.y, -rows[f"csum_pgvw_wk0{week}"])
     assert areas[1] < areas[2] < areas[3]
+    written = by_key(TableStore(spark, output_dir).read("risk_horizon_quality"), "yrq horizon_week", "n_cases roc_auc")
+    by_horizon = scored.groupby(["yrq", "horizon_week"])
+    assert written == {key: (len(rows), pytest.approx(roc_auc(rows.y, rows.risk))) for key, rows in by_horizon}
 
 
 def test_odds_ratios_are_those_of_the_exact_minimum(spark, messy_dir):
     rows = stated("training_set", messy_dir).to_pandas().dropna(subset="y")
     names = [f"{measure}_wk03" for measure in risk.READABLE_INPUTS]
-    inputs = np.column_stack([rows[names[0]].clip(0, 1), np.log1p(rows[names[1:]].clip(lower=0)), np.ones(len(rows))])
-    penalty, weights = np.diag([0.01] * 5 + [0]), np.zeros(6)
-    for _ in range(20):
-        p = 1 / (1 + np.exp(-inputs @ weights))
-        gradient = inputs.T @ (p - rows.y.to_numpy()) / len(rows) + penalty @ weights
-        weights -= np.linalg.solve((inputs.T * p * (1 - p)) @ inputs / len(rows) + penalty, gradient)
-    ratios = zip([*names, "intercept"], np.exp(weights))
+    inputs = np.column_stack([rows[names[0]].clip(0, 1), np.log1p(rows[names[1:]].clip(lower=0))])
+    ratios = zip([*names, "intercept"], np.exp(minimise_log_loss(inputs, rows.y.to_numpy())))
     expected = {name: (pytest.approx(ratio, rel=1e-5), len(rows)) for name, ratio in ratios}
     assert by_key(models.risk_coefficients(spark, messy_dir), "feature", "odds_ratio n_rows") == expected
 
@@ -107,14 +174,26 @@ def test_new_term_scores_are_calibrated_ranked_and_replace_only_their_term(
     assert [row.yrq for row in store.read("risk_scores").where("course = 'OLD_1'").collect()] == [20101]
 
 
-def test_every_new_enrollment_above_average_risk_has_a_reason(spark, medium_dir, new_term):
-    reasons = models.risk_explanations(spark, medium_dir).toPandas().sort_values("reason_rank").merge(new_term, on=CASE)
-    assert (reasons.reason_rank == 1).sum() == len(new_term)
-    assert reasons.risk[reasons.topic.isna()].max() < reasons.risk[reasons.reason_rank == 1].mean()
-    reasons = reasons.dropna(subset="topic")
-    assert not reasons.duplicated([*CASE, "topic"]).any()
-    assert (reasons.odds_factor > 1).all() and reasons.groupby(CASE).odds_factor.is_monotonic_decreasing.all()
-    np.testing.assert_allclose(reasons.feature_value, [row[row.feature] for _, row in reasons.iterrows()], rtol=1e-12)
+def test_explanations_name_the_top_features_of_the_model_that_gave_the_scores(spark, medium_dir, output_dir, new_term):
+    store = TableStore(spark, output_dir)
+    scores = models.new_term_risk_scores(spark, medium_dir, output_dir).toPandas()
+    saved = store.folder("risk_model")
+    reasons = models.risk_explanations(spark, medium_dir, output_dir).toPandas().sort_values([*CASE, "reason_rank"])
+    assert store.folder("risk_model") == saved
+    assert reasons.risk[reasons.reason_rank == 1].tolist() == scores.sort_values(CASE).risk.tolist()
+
+    model, rows = LinearModel.load(store, "risk_model"), new_term.set_index(CASE).sort_index()
+    weights, means = np.array([(term.weight, term.mean) for term in model.terms]).T
+    effects = (encoded(rows, model.inputs) - means) * weights
+    largest = -np.sort(-effects.to_numpy())[:, :3]
+    named = reasons.dropna(subset="feature")
+    cells = pd.MultiIndex.from_frame(named[[*CASE, "feature"]])
+    np.testing.assert_allclose(effects.stack()[cells], largest[largest > 0], atol=1e-9)
+    np.testing.assert_allclose(np.log(named.odds_factor), largest[largest > 0], atol=1e-9)
+    np.testing.assert_allclose(named.feature_value, rows.stack()[cells], rtol=1e-12)
+    on_views = named[named.topic == "page views"].set_index(CASE)
+    of_views = effects.filter(regex="views|pgvw").sum(axis=1)
+    np.testing.assert_allclose(np.log(on_views.topic_odds_factor), of_views[on_views.index], atol=1e-9)
 
 
 def test_odds_factors_multiply_to_the_change_in_odds(spark):
@@ -151,8 +230,10 @@ def test_similar_enrollments_are_the_nearest(spark, medium_dir, training, new_te
     assert (outcomes[list(zip(found.past_yrq, found.past_user_id, found.past_course_id))].values == found.past_y).all()
 
 
-def test_forecast_beats_the_training_mean(spark, medium_dir):
-    found = models.final_score_forecast(spark, medium_dir).toPandas()
+def test_forecast_beats_the_training_mean(spark, medium_dir, output_dir):
+    found = models.final_score_forecast(spark, medium_dir, output_dir).toPandas()
+    inputs = LinearModel.load(TableStore(spark, output_dir), "final_score_model").inputs
+    assert len(inputs) == 48 and inputs == feature_columns(inputs, through_week=3)
     finals = stated("course_summary", medium_dir).to_pandas().query("0 <= fin_pct <= 1")
     test_term = run_sql("SELECT max(yrq) FROM weekly_page_views", medium_dir)[0][0].as_py()
     assert len(found) == (finals.yrq == test_term).sum() and found.forecast.between(0, 1).all()
