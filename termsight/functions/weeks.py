@@ -1,6 +1,7 @@
 """The weeks of a term and the names of per-week columns."""
 
 import re
+from collections.abc import Iterable
 
 TERM_WEEKS = 12
 EARLY_WEEKS = 3
@@ -20,6 +21,11 @@ def count_column(category: str, week: int) -> str:
     return f"{category}_week_{week}"
 
 
+def count_categories(names: Iterable[str]) -> list[str]:
+    """The categories that have a count column among ``names``, in alphabetical order."""
+    return sorted({parts[1] for name in names if (parts := re.fullmatch(COUNT_COLUMN, name, re.DOTALL))})
+
+
 def feature_column(measure: str, week: int) -> str:
     """The name of a measure's week in the feature tables. Two digits keep the names in week order."""
     return f"{measure}_wk{week:02d}"

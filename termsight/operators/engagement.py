@@ -1,18 +1,15 @@
 """Signs of disengagement in the page views, and how an enrollment compares with its class."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.numbers import finite_sql
-from termsight.functions.weeks import EARLY_WEEKS, TERM_WEEKS, count_column, feature_column, weeks_through
+from termsight.functions.weeks import EARLY_WEEKS, TERM_WEEKS, count_categories, count_column, feature_column, weeks_through
 from termsight.keys import COURSE_TERM, ENROLLMENT, has_key
 from termsight.operators.features import feature_table, merged_counts, page_view_block
 from termsight.operators.joins import lookup_join, union_all, with_group_totals
 from termsight.operators.statistics import value_ranks
 from termsight.runtime import stage
-from termsight.sources.schemas import URL_CATEGORIES
 
 # The feature behind each standing among classmates.
 RANKED_MEASURES = {"views": "csum_pgvw", "score": "csum_pct_score"}
@@ -79,7 +76,7 @@ def course_peer_ranks(features: DataFrame, week: int = EARLY_WEEKS) -> DataFrame
 def approx_active_users(page_views: DataFrame, url_counts: DataFrame) -> DataFrame:
     """Distinct active accounts and sites per week, term and overall. Weekly sketches are merged for the totals."""
     counted = {"n_users": "user_id", "n_courses": "course_id"}
-    activity = union_all([_active_weeks(page_views, ["views"]), _active_weeks(url_counts, URL_CATEGORIES)])
+    activity = union_all(map(_active_weeks, [page_views, url_counts]))
     grain = "CASE WHEN week IS NOT NULL THEN 'week' WHEN yrq IS NOT NULL THEN 'term' ELSE 'all' END AS grain"
     return (
         activity.groupBy("yrq", "week")
@@ -90,7 +87,9 @@ def approx_active_users(page_views: DataFrame, url_counts: DataFrame) -> DataFra
     )
 
 
-def _active_weeks(feed: DataFrame, categories: Sequence[str]) -> DataFrame:
+def _active_weeks(feed: DataFrame) -> DataFrame:
+    categories = count_categories(feed.columns)
+
     def active(week: int) -> str:
         return " OR ".join(f"{finite_sql(count_column(category, week))} > 0" for category in categories)
 

@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.numbers import final_score_sql, finite_sql, score_ratio_sql
-from termsight.functions.weeks import TERM_WEEKS, count_column, feature_column, split_feature_column, weeks_through
+from termsight.functions.weeks import (
+    TERM_WEEKS,
+    count_categories,
+    count_column,
+    feature_column,
+    split_feature_column,
+    weeks_through,
+)
 from termsight.keys import ACCOUNT_TERM, COURSE_TERM, ENROLLMENT, ENROLLMENT_BY_ACCOUNT, has_key
 from termsight.operators.assignments import ACCOUNT_LOAD, latest_pulls
 from termsight.operators.joins import full_join, lookup_join
-from termsight.sources.schemas import URL_CATEGORIES
 
 
 @dataclass(frozen=True)
@@ -132,14 +138,18 @@ def page_view_block(page_views: DataFrame, last_week: int = TERM_WEEKS) -> Featu
     return FeatureBlock(weeks, Figures(ENROLLMENT, rows, ["views", "csum_pgvw"]), peers, marker="views")
 
 
-def url_block(
-    url_counts: DataFrame, last_week: int = TERM_WEEKS, categories: Sequence[str] = URL_CATEGORIES
-) -> FeatureBlock:
-    """Visits per URL category. A week without a count stays null."""
+def url_block(url_counts: DataFrame, last_week: int = TERM_WEEKS, beside: Sequence[FeatureBlock] = ()) -> FeatureBlock:
+    """Visits in each URL category that the feed has. A week without a count stays null.
+
+    A category that is named like a measure of the blocks ``beside`` it gets the prefix ``url_``.
+    """
     weeks = weeks_through(last_week)
-    names = {count_column(category, week): feature_column(category, week) for category in categories for week in weeks}
-    rows = merged_counts(url_counts, categories, weeks).withColumnsRenamed(names)
-    return FeatureBlock(weeks, Figures(ENROLLMENT, rows, list(categories)))
+    taken = {name for block in beside for figures in (block.own, *block.peers) for name in figures.measures}
+    taken |= {block.marker for block in beside}
+    measures = {name: f"url_{name}" if name.lower() in taken else name for name in count_categories(url_counts.columns)}
+    names = {count_column(name, week): feature_column(measures[name], week) for name, week in product(measures, weeks)}
+    rows = merged_counts(url_counts, measures, weeks).withColumnsRenamed(names)
+    return FeatureBlock(weeks, Figures(ENROLLMENT, rows, list(measures.values())))
 
 
 def merged_counts(feed: DataFrame, categories: Iterable[str], weeks: range) -> DataFrame:

@@ -4,16 +4,19 @@ Files arrive as rows of ``file_path``, ``modified_at`` and ``file_text``. Each h
 and any of them may be empty, cut off or not CSV at all. Such content is rejected line by line.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsight.functions.csv_lines import column_names, field_named, split_fields
+from termsight.functions.csv_lines import column_names, position_in, split_fields
 from termsight.functions.text import computed_once, lenient_number, plain_number, whole_number
-from termsight.functions.weeks import COUNT_COLUMN
+from termsight.functions.weeks import COUNT_COLUMN, TERM_WEEKS, count_categories, count_column, weeks_through
 from termsight.keys import ENROLLMENT, ENROLLMENT_WEEK, has_key
 from termsight.operators.assignments import latest_pulls
 from termsight.operators.scope import Feeds
-from termsight.sources.schemas import ASSIGNMENT_MEASURES, SCHEMAS
+from termsight.sources.schemas import ASSIGNMENT_MEASURES, SCHEMAS, URL_CATEGORIES, plain_names
 
 # The paths of a new term's files in the object store.
 NEW_TERM_PATH = r"(?s)data-new-preds.*csv"
@@ -33,8 +36,9 @@ def find_feed_files(files: DataFrame, path_pattern: str = NEW_TERM_PATH) -> Data
     return files.where(path.rlike(path_pattern)).withColumn("feed", feed)
 
 
-def feed_manifest(found: DataFrame) -> DataFrame:
-    return found.selectExpr("file_path", "feed", "modified_at", "bigint(octet_length(file_text)) AS n_bytes")
+def feed_manifest(listing: DataFrame) -> DataFrame:
+    """The new term's files in a listing of ``file_path``, ``modified_at`` and ``n_bytes``, each with its feed."""
+    return find_feed_files(listing).select("file_path", "feed", "modified_at", "n_bytes")
 
 
 def read_lines(found: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -46,16 +50,13 @@ def read_lines(found: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
     fields, header = F.col("fields"), F.col("header")
     is_assignment = F.col("feed") == "assignments"
     key_types = SCHEMAS["weekly_assignments"]
-    key = [whole_number(field_named(fields, header, name), key_types[name]).alias(name) for name in ENROLLMENT_WEEK]
+    key = [whole_number(_field(name), key_types[name]).alias(name) for name in ENROLLMENT_WEEK]
     reason = (
         F.when(fields.isNull(), "bad_quoting")
         .when(F.size(fields) != F.size(header), "wrong_field_count")
         .when(~has_key(ENROLLMENT) | (is_assignment & F.isnull("week")), "bad_key")
     )
-    measures = [
-        F.when(is_assignment, lenient_number(field_named(fields, header, name))).alias(name)
-        for name in ASSIGNMENT_MEASURES
-    ]
+    measures = [F.when(is_assignment, lenient_number(_field(name))).alias(name) for name in ASSIGNMENT_MEASURES]
     counts = F.transform_values("count_positions", lambda _, position: plain_number(F.trim(F.get(fields, position))))
     return (
         _split_lines(found.where("feed IS NOT NULL"), lines_per_block)
@@ -73,6 +74,11 @@ def read_lines(found: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Data
     )
 
 
+def _field(name: str) -> Column:
+    """The trimmed field under the first column of that name; null if the header has no such column."""
+    return F.trim(F.get("fields", f"{name}_position"))
+
+
 def _split_lines(files: DataFrame, lines_per_block: int) -> DataFrame:
     """Each non-empty line after the header, split into ``fields``.
 
@@ -80,7 +86,7 @@ def _split_lines(files: DataFrame, lines_per_block: int) -> DataFrame:
     """
     header = F.col("header")
     count_names = F.filter(F.array_distinct(header), lambda name: name.rlike(rf"(?s)^{COUNT_COLUMN}\z"))
-    count_positions = F.transform(count_names, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    count_positions = F.transform(count_names, lambda name: position_in(header, name))
     blocks = f"""transform(sequence(header_no, size(lines), {lines_per_block}),
                            before -> struct(before AS before, slice(lines, before + 1, {lines_per_block}) AS block))"""
     return (
@@ -91,6 +97,7 @@ def _split_lines(files: DataFrame, lines_per_block: int) -> DataFrame:
         .withColumn("header", column_names(F.try_element_at("lines", F.col("header_no"))))
         .select("file_path", "feed", "modified_at", "header", F.inline(F.expr(blocks)))
         .repartition("file_path", "before")
+        .withColumns({f"{name}_position": position_in(header, name) for name in ENROLLMENT_WEEK + ASSIGNMENT_MEASURES})
         .withColumn("count_positions", F.map_from_arrays(count_names, count_positions))
         .select("*", F.posexplode("block").alias("position", "text"))
         .where("text <> ''")
@@ -149,17 +156,23 @@ def current_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def as_feeds(lines: DataFrame) -> Feeds:
-    """The loaded lines in the shape of the historical feeds, so that the same operators build their features."""
+def as_feeds(lines: DataFrame, url_categories: Iterable[str] = URL_CATEGORIES) -> Feeds:
+    """Staged lines in the shape of the historical feeds, so that the same operators build their features.
+
+    The URL feed has the ``url_categories`` and any others that the files name.
+    """
 
-    def wide(feed: str, table: str) -> DataFrame:
-        cells = [f"try_element_at(counts, '{name}') AS {name}" for name in SCHEMAS[table] if name not in ENROLLMENT]
-        return loaded_lines(lines, feed).where("size(counts) > 0").selectExpr(*ENROLLMENT, *cells)
+    def wide(feed: str, categories: list[str]) -> DataFrame:
+        names = plain_names(count_column(*cell) for cell in product(categories, weeks_through(TERM_WEEKS)))
+        cells = [F.try_element_at("counts", F.lit(name)).alias(plain) for name, plain in names.items()]
+        return loaded_lines(lines, feed).where("size(counts) > 0").select(*ENROLLMENT, *cells)
 
+    headings = loaded_lines(lines, "partic_urls").select(F.explode(F.map_keys("counts"))).distinct().collect()
+    named = plain_names(count_categories(row[0] for row in headings))
     return Feeds(
         assignments=assignment_pulls(lines),
-        page_views=wide("page_views", "weekly_page_views"),
-        url_counts=wide("partic_urls", "weekly_url_counts"),
+        page_views=wide("page_views", ["views"]),
+        url_counts=wide("partic_urls", [*named, *(name for name in url_categories if name not in named.values())]),
     )
 
 

@@ -12,13 +12,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from termsight.functions.grades import DEFAULT_POLICY, GradingPolicy
-from termsight.functions.weeks import EARLY_WEEKS
+from termsight.functions.weeks import EARLY_WEEKS, count_categories
 from termsight.keys import CASE
 from termsight.operators import enrollments, extracts, feed_files, identity, outcomes, training
 from termsight.operators.assignments import graded_pulls
 from termsight.operators.features import FeatureBlock, assignment_block, feature_table, page_view_block, url_block
 from termsight.operators.scope import Feeds
-from termsight.runtime import in_parallel, stage
+from termsight.plans.term_files import TermFiles
+from termsight.runtime import in_parallel
+from termsight.sources.schemas import URL_CATEGORIES
 from termsight.sources.tables import read_table
 
 FEED_TABLES = ("weekly_assignments", "weekly_page_views", "weekly_url_counts")
@@ -48,10 +50,11 @@ class Campus:
         """The same records with other activity, which then also sets the scope of linking."""
         return replace(self, tables=self.tables | dict(zip(FEED_TABLES, feeds.by_name().values())))
 
-    def new_term(self) -> "Campus":
-        """The campus as the new term's ``feed_files`` show it."""
-        lines = stage(feed_files.read_lines(feed_files.find_feed_files(self["feed_files"])))
-        return self.with_feeds(feed_files.as_feeds(lines))
+    def new_term(self, files: TermFiles) -> "Campus":
+        """The campus as a new term's files show it, with at least the URL categories of its past terms."""
+        past = self.tables.get("weekly_url_counts")
+        categories = URL_CATEGORIES if past is None else count_categories(past.columns)
+        return self.with_feeds(feed_files.as_feeds(files.staged_lines, categories))
 
     @cached_property
     def feeds(self) -> Feeds:
@@ -112,11 +115,11 @@ class Campus:
         return graded_pulls(self["weekly_assignments"])
 
     def feature_blocks(self, last_week: int, with_final_score: bool = False) -> list[FeatureBlock]:
-        return [
+        blocks = [
             assignment_block(self.graded_pulls, last_week, with_final_score),
             page_view_block(self["weekly_page_views"], last_week),
-            url_block(self["weekly_url_counts"], last_week),
         ]
+        return [*blocks, url_block(self["weekly_url_counts"], last_week, beside=blocks)]
 
     def early_features(self, *measures: str, last_week: int = EARLY_WEEKS) -> DataFrame:
         """What is known of each enrollment after the early weeks, with 0 for gaps: the named measures, or all."""

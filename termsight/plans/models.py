@@ -14,6 +14,7 @@ from termsight.operators.features import feature_table, page_view_block
 from termsight.operators.training import enrollment_outcomes, with_features
 from termsight.plans.campus import FEED_TABLES, LABEL_TABLES, TRAINING_TABLES, Campus
 from termsight.plans.registry import job
+from termsight.plans.term_files import TermFiles
 from termsight.runtime import side_by_side, stage
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
@@ -52,30 +53,40 @@ def risk_horizon_backtest(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def new_term_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def new_term_risk_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Train on past terms, score the new term's enrollments, and rank each student's courses for advisers.
 
     The ``risk_scores`` table keeps other terms' scores; a run replaces only those of the terms that it scores.
     """
     store = TableStore(spark, output_dir)
-    scores = stage(risk.ranked_risks(*_model_and_new_term(spark, data_dir, store)))
+    scores = stage(risk.ranked_risks(*_model_and_new_term(spark, data_dir, landing_dir, store)))
     store.replace_partitions("risk_scores", scores, "yrq")
     return scores
 
 
 @job
-def risk_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 3) -> DataFrame:
-    """Name the early features that raise each new enrollment's risk most, so that advisers know what to discuss."""
-    return explain_risks(*_model_and_new_term(spark, data_dir, TableStore(spark, output_dir)), top)
+def risk_explanations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 3, landing_dir: str | None = None
+) -> DataFrame:
+    """Name the early features that raise each new enrollment's risk most, so that advisers know what to discuss.
+
+    It explains the saved model, which gave the scores that advisers see, and fits one only if there is none yet.
+    """
+    store = TableStore(spark, output_dir)
+    return explain_risks(*_model_and_new_term(spark, data_dir, landing_dir, store, refit=False), top)
 
 
 @job
-def similar_past_enrollments(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def similar_past_enrollments(
+    spark: SparkSession, data_dir: str, k: int = 10, landing_dir: str | None = None
+) -> DataFrame:
     """For each new enrollment, the past enrollments that started most alike, and how they ended."""
-    campus = Campus.open(spark, data_dir, *TRAINING_TABLES, "feed_files")
+    campus, files = Campus.open(spark, data_dir, *TRAINING_TABLES), TermFiles(spark, data_dir, landing_dir)
 
     def new() -> DataFrame:
-        term = campus.new_term()
+        term = campus.new_term(files)
         return stage(term.early_features(*SIMILARITY_INPUTS).join(term.crosswalk, ENROLLMENT, "left_semi"))
 
     def past() -> DataFrame:
@@ -112,13 +123,16 @@ def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return difficulty.course_difficulty(Campus.open(spark, data_dir, *LABEL_TABLES).grades)
 
 
-def _model_and_new_term(spark: SparkSession, data_dir: str, store: TableStore) -> tuple[LinearModel, DataFrame]:
+def _model_and_new_term(
+    spark: SparkSession, data_dir: str, landing_dir: str | None, store: TableStore, refit: bool = True
+) -> tuple[LinearModel, DataFrame]:
     """The risk model of all past terms, as saved and loaded again, and the new term's rows to score."""
-    campus = Campus.open(spark, data_dir, *TRAINING_TABLES, "feed_files")
+    campus, files = Campus.open(spark, data_dir, *TRAINING_TABLES), TermFiles(spark, data_dir, landing_dir)
 
     def train() -> LinearModel:
-        examples = campus.training_set()
-        risk.fit_risk(examples, feature_columns(examples.columns)).save(store, "risk_model")
+        if refit or store.current("risk_model") is None:
+            examples = campus.training_set()
+            risk.fit_risk(examples, feature_columns(examples.columns)).save(store, "risk_model")
         return LinearModel.load(store, "risk_model")
 
-    return side_by_side(spark, train, lambda: stage(campus.new_term().scoring_set()))
+    return side_by_side(spark, train, lambda: stage(campus.new_term(files).scoring_set()))

@@ -14,26 +14,16 @@ from termsight.operators import assignments, extracts, feed_files, record_report
 from termsight.operators.ordering import sorted_with_position
 from termsight.plans.campus import IDENTITY_TABLES, Campus
 from termsight.plans.registry import job
+from termsight.plans.term_files import TermFiles
 from termsight.runtime import side_by_side, stage
-from termsight.sources.object_store import read_files
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
 
 
-def _find_files(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
-    if landing_dir:
-        return feed_files.find_feed_files(read_files(spark, landing_dir, feed_files.NEW_TERM_PATH))
-    return feed_files.find_feed_files(read_table(spark, data_dir, "feed_files"))
-
-
-def _read_lines(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
-    return feed_files.read_lines(_find_files(spark, data_dir, landing_dir))
-
-
 @job
 def feed_manifest(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """List the new term's files and assign each to its feed by path."""
-    return feed_files.feed_manifest(_find_files(spark, data_dir, landing_dir))
+    return TermFiles(spark, data_dir, landing_dir).manifest()
 
 
 @job
@@ -44,12 +34,12 @@ def ingest_term_feeds(
 
     Each run replaces the tables whole, so no file is loaded twice, wherever an earlier run stopped.
     """
-    found = _find_files(spark, data_dir, landing_dir)
-    lines = stage(feed_files.read_lines(found))
+    files = TermFiles(spark, data_dir, landing_dir)
+    found, lines = files.manifest(), files.staged_lines
     TableStore(spark, output_dir).publish_all({
         **{f"new_term_{feed}": feed_files.loaded_lines(lines, feed) for feed in feed_files.FEED_MARKERS},
         "rejected_lines": feed_files.rejected_lines(lines),
-        "files_without_feed": feed_files.feed_manifest(found).where("feed IS NULL"),
+        "files_without_feed": found.where("feed IS NULL"),
     })
     return feed_files.load_report(found, lines)
 
@@ -57,13 +47,13 @@ def ingest_term_feeds(
 @job
 def ingest_assignment_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The new term's assignment files as typed rows, with later pulls replacing earlier ones."""
-    return feed_files.current_assignments(_read_lines(spark, data_dir, landing_dir))
+    return feed_files.current_assignments(TermFiles(spark, data_dir, landing_dir).lines())
 
 
 @job
 def ingest_count_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The new term's page-view and URL files, which gain columns every week, as one long table of counts."""
-    return feed_files.current_counts(_read_lines(spark, data_dir, landing_dir))
+    return feed_files.current_counts(TermFiles(spark, data_dir, landing_dir).lines())
 
 
 @job
@@ -71,7 +61,7 @@ def enrollment_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Write the sorted table of all enrollments in the new term's files, and its account, course and term sets."""
-    loaded = _read_lines(spark, data_dir, landing_dir).where("reason IS NULL")
+    loaded = TermFiles(spark, data_dir, landing_dir).lines().where("reason IS NULL")
     keys = stage(loaded.groupBy(ENROLLMENT).agg(F.expr("bool_or(feed = 'page_views') AS has_views")))
     written = TableStore(spark, output_dir).publish_all({
         "enrollment_keys": sorted_with_position(keys.select(ENROLLMENT), ENROLLMENT, "sort_position"),
@@ -112,19 +102,22 @@ def new_term_features(
 ) -> DataFrame:
     """From the new term's files to linked, unlabelled rows with the training set's features."""
     campus = Campus.open(spark, data_dir, "lms_users", "lms_enrollments", "students")
-    lines = stage(_read_lines(spark, data_dir, landing_dir))
+    files = TermFiles(spark, data_dir, landing_dir)
     written = TableStore(spark, output_dir).publish_all({
-        "new_term_features": campus.with_feeds(feed_files.as_feeds(lines)).scoring_set(),
-        "rejected_lines": feed_files.rejected_lines(lines),
+        "new_term_features": campus.new_term(files).scoring_set(),
+        "rejected_lines": feed_files.rejected_lines(files.staged_lines),
     })
     return written["new_term_features"]
 
 
 @job
-def registered_without_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def registered_without_activity(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Outreach list: the courses that students are registered for this term but have no page views in."""
-    tables = [*IDENTITY_TABLES, "feed_files", "lms_enrollments", "term_records", "calendar_days"]
-    campus = Campus.open(spark, data_dir, *tables)
+    campus = Campus.open(spark, data_dir, *IDENTITY_TABLES, "lms_enrollments", "term_records", "calendar_days")
+    return silent_registrations(campus, campus.new_term(TermFiles(spark, data_dir, landing_dir)))
+
+
+def silent_registrations(campus: Campus, term: Campus) -> DataFrame:
     registered = extracts.current_courses(campus["term_records"], campus["calendar_days"], campus.cohort)
-    activity = campus.new_term().scoring_set("csum_pgvw")
+    activity = term.scoring_set("csum_pgvw")
     return record_reports.registered_without_activity(registered, activity, feature_column("csum_pgvw", EARLY_WEEKS))

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from types import ModuleType
 from typing import Any, TypeVar
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -43,6 +44,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_as_parquet(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``stage``, for rows of which each reader needs only some columns or partitions. The files are kept."""
+    folder = f"{shared_dir(rows.sparkSession)}/staged-{uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A handful of rows as a table. Passed as Arrow they become part of the plan and need no Python workers."""
     columns = StructType.fromDDL(schema)

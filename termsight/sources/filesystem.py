@@ -1,15 +1,25 @@
 """Small files and folder listings on any storage that Spark can reach: HDFS, an object store or local disk."""
 
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    path: str
+    n_bytes: int
+    modified_at: datetime
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``. PySpark has no public wrapper for it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._fs = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,9 +32,27 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entries[i].getPath().getName() for i in range(len(entries)))
 
+    def walk(self, folder: str) -> Iterator[File]:
+        """Every file in and below a folder, whatever its name or size."""
+        entries = self._fs.listStatus(self._path(str(folder)))
+        for entry in (entries[i] for i in range(len(entries))):
+            path = entry.getPath().toString()
+            if entry.isDirectory():
+                yield from self.walk(path)
+            else:
+                yield File(path, entry.getLen(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC))
+
+    def n_bytes(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def copy(self, path: str, target: str) -> None:
+        """Copy a file to a new one, which may be on another file system."""
+        copy, settings = self._path(target), self._fs.getConf()
+        self._tools.copy(self._fs, self._path(path), copy.getFileSystem(settings), copy, False, False, settings)
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, as Spark's file sources report it."""
-        return self._fs.makeQualified(self._path(path)).toString()
+        return self._fs.makeQualified(self._path(str(path))).toString()
 
     def signature(self, path: str) -> str:
         content = self._fs.getContentSummary(self._path(path))

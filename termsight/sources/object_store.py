@@ -1,25 +1,61 @@
-"""Files in an object store or any other Hadoop file system, as rows in the shape of the ``feed_files`` table."""
+"""Files in an object store or any other Hadoop file system, in the shape of the ``feed_files`` table.
+
+Spark's file sources pass over empty files and over names that start with ``_`` or ``.``. So the listing comes from
+the file system itself, and only the content is left to them.
+"""
+
+import re
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsight.operators.joins import broadcast_if_small
+from termsight.runtime import in_parallel, shared_dir, small_table
 from termsight.sources.filesystem import FileSystem
 
+_HIDDEN_FROM_SPARK = re.compile(r"/[_.][^/]*\Z|\._COPYING_\Z")
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
-def read_files(spark: SparkSession, root: str, path_pattern: str) -> DataFrame:
-    """The non-empty files under ``root`` whose path matches the pattern, with paths relative to ``root``.
 
-    The pattern is applied to the listing, so the other files are never fetched.
+class Folder:
+    """The files under ``root`` whose whole path matches a pattern, as they were when this object was made.
+
+    A ``file_path`` is relative to ``root``, but starts further up if the match does, so that it still matches.
     """
-    prefix = FileSystem(spark, root).qualified(root).rstrip("/") + "/"
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .where(F.col("_metadata.file_path").rlike(path_pattern))
-        .select(
-            F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
-    )
+
+    def __init__(self, spark: SparkSession, root: str, path_pattern: str):
+        self._spark, self._system = spark, FileSystem(spark, root)
+        below_root = len(self._system.qualified(root).rstrip("/")) + 1
+        self._files = {
+            file.path[min(below_root, file.path.rfind("/", 0, match.start()) + 1) :]: file
+            for file in self._system.walk(root)
+            if (match := re.search(path_pattern, file.path))
+        }
+
+    def listing(self) -> DataFrame:
+        """``file_path``, ``modified_at`` and ``n_bytes`` of every file. None of them is opened."""
+        rows = [(name, file.modified_at, file.n_bytes) for name, file in self._files.items()]
+        return small_table(self._spark, rows, "file_path string, modified_at timestamp, n_bytes bigint")
+
+    def contents(self) -> DataFrame:
+        """``file_path``, ``modified_at`` and ``file_text`` of the files that have any."""
+        filled = {name: file for name, file in self._files.items() if file.n_bytes}
+        copies = self._visible_copies([file.path for file in filled.values() if _HIDDEN_FROM_SPARK.search(file.path)])
+        rows = [(name, file.modified_at, copies.get(file.path, file.path)) for name, file in filled.items()]
+        named = small_table(self._spark, rows, "file_path string, modified_at timestamp, path string")
+        if not rows:
+            return named.withColumnRenamed("path", "file_text")
+        fetched = self._spark.read.load([_GLOB_CHARACTERS.sub(r"\\\g<0>", row[2]) for row in rows], "binaryFile")
+        text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
+        return fetched.join(broadcast_if_small(named, len(rows)), "path").select("file_path", "modified_at", text)
+
+    def _visible_copies(self, paths: list[str]) -> dict[str, str]:
+        """Copy files whose names Spark will not read into the shared folder, under names that it will."""
+        if not paths:
+            return {}
+        folder = f"{shared_dir(self._spark)}/visible-{uuid4().hex}"
+        folder = FileSystem(self._spark, folder).qualified(folder)
+        copies = {path: f"{folder}/{number}" for number, path in enumerate(paths)}
+        in_parallel(self._spark, lambda path: self._system.copy(path, copies[path]), paths)
+        return copies

@@ -1,10 +1,12 @@
 """The columns that each input table must have, and the check that binds them by name."""
 
-from collections.abc import Mapping
+import re
+from collections import Counter
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from termsight.functions.weeks import TERM_WEEKS, count_column, weeks_through
+from termsight.functions.weeks import TERM_WEEKS, count_categories, count_column, weeks_through
 from termsight.keys import STUDENT_QUARTER
 
 Schema = Mapping[str, str]
@@ -12,6 +14,7 @@ Schema = Mapping[str, str]
 ASSIGNMENT_MEASURES = [
     "pts_possible", "score", "n_assgn", "statusfloating", "statuslate", "statusmissing", "statuson_time",
 ]
+# The categories to expect of a URL feed that names none of its own.
 URL_CATEGORIES = ("files", "quiz")
 TEST_SCORES = [
     "s1_high_satv", "s1_high_satm", "s1_high_satrw", "s1_high_satmth",
@@ -137,8 +140,30 @@ DATABASE_SCHEMAS: dict[str, Schema] = {
 }
 
 
+def schema_for(table: str, columns: Iterable[str]) -> Schema:
+    """A table's schema. That of the URL feed has all weeks of whatever categories occur in ``columns``."""
+    categories = count_categories(columns) if table == "weekly_url_counts" else []
+    return {**_ENROLLMENT, **_weekly_counts(*categories)} if categories else SCHEMAS[table]
+
+
+def plain_names(names: Iterable[str]) -> dict[str, str]:
+    """Each name as one that needs no quoting: ``_`` for ASCII punctuation, and ``u`` and the code for the rest."""
+
+    def spelled(odd: re.Match) -> str:
+        return "_" if odd[0].isascii() else f"u{ord(odd[0]):04x}"
+
+    plain = {name: re.sub(r"\W", spelled, name, flags=re.ASCII) for name in names}
+    if alike := [name for name, n in Counter(map(str.lower, plain.values())).items() if n > 1]:
+        raise SchemaError(f"several columns would be named {', '.join(alike)}")
+    return plain
+
+
+def quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(schema: Schema) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
 def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
@@ -151,6 +176,7 @@ def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"{source}: {'; '.join(problems)}")
-    if rows.dtypes == list(schema.items()):
+    plain = plain_names(schema)
+    if rows.dtypes == list(zip(plain.values(), schema.values())):
         return rows
-    return rows.selectExpr(*[f"cast({name} AS {wanted}) AS {name}" for name, wanted in schema.items()])
+    return rows.selectExpr(*[f"cast({quoted(name)} AS {wanted}) AS {plain[name]}" for name, wanted in schema.items()])

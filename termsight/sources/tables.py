@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termsight.sources.filesystem import FileSystem
-from termsight.sources.schemas import SCHEMAS, conform, ddl
+from termsight.sources.schemas import SCHEMAS, conform, ddl, schema_for
 from termsight.sources.store import TableStore
 
 FILES_PER_BATCH_SETTING = "spark.termsight.stream.maxFilesPerBatch"
@@ -21,21 +21,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     landed = TableStore(spark, data_dir)
     path = table_path(data_dir, table)
     rows = spark.read.parquet(path) if landed.files.exists(path) else landed.read(table)
-    return conform(rows, SCHEMAS[table], table)
+    return conform(rows, schema_for(table, rows.columns), table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Open a table as a stream of its files, after checking the columns of any that are already there."""
+    schema = SCHEMAS[table]
     try:
-        conform(spark.read.parquet(table_path(data_dir, table)), SCHEMAS[table], table)
+        arrived = spark.read.parquet(table_path(data_dir, table))
+        schema = schema_for(table, arrived.columns)
+        conform(arrived, schema, table)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
+    reader = spark.readStream.schema(ddl(schema))
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+    return conform(reader.parquet(table_path(data_dir, f"{{{table}}}")), schema, table)
 
 
 def describe_inputs(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.numbers import finite_sql
-from termsight.functions.weeks import EARLY_WEEKS, TERM_WEEKS, count_column, weeks_through
+from termsight.functions.weeks import EARLY_WEEKS, TERM_WEEKS, count_categories, count_column, weeks_through
 from termsight.keys import COURSE_TERM, ENROLLMENT, has_key
 from termsight.operators.features import merged_counts
 from termsight.operators.joins import union_all
-from termsight.sources.schemas import URL_CATEGORIES
 from termsight.streaming.running_table import RunningTable
 
 _ALL_WEEKS = weeks_through(TERM_WEEKS)
 _EARLY_WEEKS = weeks_through(EARLY_WEEKS)
 
-# The flag that marks each stream's rows, and the categories that it counts.
-_SIDES = {"in_page_views": ["views"], "in_url_counts": URL_CATEGORIES}
+# The flag that marks each stream's rows.
+_SIDES = ["in_page_views", "in_url_counts"]
 
 
 def _course_week_views(enrollments: DataFrame) -> DataFrame:
@@ -45,12 +44,15 @@ COURSE_WEEK_VIEWS = RunningTable(
 def early_activity(page_views: DataFrame, url_counts: DataFrame) -> DataFrame:
     """The input of ``ACTIVITY_MERGE``. As a union, the two sides meet however far apart they arrive."""
 
-    def side(stream: DataFrame, flag: str) -> DataFrame:
-        names = [count_column(category, week) for category in _SIDES[flag] for week in _EARLY_WEEKS]
-        cells = [f"{finite_sql(name)} AS {name}" for name in names]
+    def side(stream: DataFrame, flag: str, **renamed: str) -> DataFrame:
+        cells = [
+            f"{finite_sql(count_column(category, week))} AS {count_column(renamed.get(category, category), week)}"
+            for category in count_categories(stream.columns)
+            for week in _EARLY_WEEKS
+        ]
         return stream.where(has_key(ENROLLMENT)).selectExpr(*ENROLLMENT, f"true AS {flag}", *cells)
 
-    return union_all([side(page_views, "in_page_views"), side(url_counts, "in_url_counts")])
+    return union_all([side(page_views, "in_page_views"), side(url_counts, "in_url_counts", views="url_views")])
 
 
 def _greatest_cells(rows: DataFrame) -> DataFrame:
@@ -64,9 +66,8 @@ def _early_totals(enrollments: DataFrame) -> DataFrame:
 
     flags = [f"{flag} IS NOT NULL AS {flag}" for flag in _SIDES]
     totals = [
-        f"if({flag}, {early_total(category)}, null) AS early_{category}"
-        for flag, categories in _SIDES.items()
-        for category in categories
+        f"if({_SIDES[category != 'views']}, {early_total(category)}, null) AS early_{category}"
+        for category in count_categories(enrollments.columns)
     ]
     return enrollments.selectExpr(*ENROLLMENT, *flags, *totals)
 

@@ -9,6 +9,7 @@ from termsight.keys import ENROLLMENT
 from termsight.operators import feed_files
 from termsight.plans import new_term
 from termsight.plans.campus import TRAINING_TABLES, Campus
+from termsight.plans.term_files import TermFiles
 from termsight.sources.store import TableStore
 from tests.compare import stated
 from tests.rows import PULLED, by_key, table
@@ -88,6 +89,6 @@ def test_key_table_is_stored_in_order_beside_its_sets(spark, messy_dir, output_d
 
 
 def test_new_term_features_have_the_training_sets_names_and_types(spark, small_dir):
-    campus = Campus.open(spark, small_dir, *TRAINING_TABLES, "feed_files")
-    scoring = campus.new_term().scoring_set().dtypes
+    campus = Campus.open(spark, small_dir, *TRAINING_TABLES)
+    scoring = campus.new_term(TermFiles(spark, small_dir)).scoring_set().dtypes
     assert scoring == campus.training_set().dtypes[: len(scoring)]

@@ -1,20 +1,21 @@
 """Input checks, and exact copies through CSV, the object store and the database. Names and dirt are made up."""
 
+import os
 from collections import Counter
 from math import inf
 from pathlib import Path
 from uuid import uuid4
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from termsight.keys import CASE
 from termsight.operators.extracts import records_of
-from termsight.plans import features, landing, new_term
+from termsight.plans import features, landing, models, new_term, training
 from termsight.plans.campus import Campus
-from termsight.sources.csv_files import read_back_csv, read_csv, write_csv
+from termsight.sources.csv_files import CsvExport, read_back_csv, write_csv
 from termsight.sources.export import export_csv
 from termsight.sources.schemas import RECORD_TYPES, SchemaError, conform
 from termsight.sources.store import TableStore
@@ -23,6 +24,16 @@ from tests.compare import assert_same_rows, stated
 from tests.rows import PULLED, by_key
 
 
+def write_bucket(data_dir: str, bucket: Path, change=lambda text: text) -> Path:
+    """Lay the rows of ``feed_files`` out as files."""
+    for file in pq.read_table(f"{data_dir}/feed_files.parquet").to_pylist():
+        path = bucket / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(change(file["file_text"]).encode())
+        os.utime(path, (0, file["modified_at"].timestamp()))
+    return bucket
+
+
 def test_all_schema_problems_are_reported_at_once(spark):
     rows = spark.createDataFrame([], "a string, c bigint")
     with pytest.raises(SchemaError, match="t: a is string, expected int; b is missing; c is bigint, expected int"):
@@ -42,23 +53,78 @@ def test_a_missing_table_fails_before_any_work(spark, tmp_path):
 
 def test_csv_fields_are_bound_by_header_trimmed_and_typed(spark, tmp_path):
     (tmp_path / "part.csv").write_text(
-        'points,skipped, name ,id\n"1,250",x,"Lée, ""A""\nnn",9007199254740993\n8 pts,x,\t NA ,2\r\n 1e3 ,x,  ,x\n'
+        'points,skipped, name ,id\n"1,250",x,"Lée, ""A""\nnn",9007199254740993\n8 pts,x,\t NA ,2\r\n 1e3 ,x,  , NA\n'
     )
-    rows = read_csv(spark, str(tmp_path), {"id": "bigint", "name": "string", "points": "double"})
+    export = CsvExport(spark, str(tmp_path))
+    rows, _ = export.read({"id": "bigint", "name": "string", "points": "double"})
     assert by_key(rows, "id", "name points") == {
         9007199254740993: ('Lée, "A"\nnn', 1250),
         2: (None, 8),
         None: (None, 1000),
     }
     with pytest.raises(SchemaError, match="week missing"):
-        read_csv(spark, str(tmp_path), {"id": "bigint", "week": "int"})
+        export.read({"id": "bigint", "week": "int"})
+
+
+def test_a_line_break_in_a_skipped_column_stays_in_its_record(spark, tmp_path):
+    (tmp_path / "part.csv").write_text('id,note\n1,"two\nlines"\n2,one\n')
+    rows, rejects = CsvExport(spark, str(tmp_path)).read({"id": "bigint"})
+    assert sorted(rows.collect()) == [(1,), (2,)] and rejects.collect() == []
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_keys_are_read_exactly_and_broken_records_are_quarantined(spark, tmp_path, single_line):
+    sound = ["1e+05,2.0,5,a", "9.223372036854775807e+18,3,NA,b", "1234567890123456789.0, 4 ,unknown,"]
+    broken = {
+        "7,1": "wrong_field_count",
+        "7,1,2": "wrong_field_count",
+        "7,1,2,x,more": "wrong_field_count",
+        "7,2.5,2,x": "unreadable_week",
+        "9223372036854775808,1,2,x": "unreadable_id",
+        "seven,1,2,x": "unreadable_id",
+        "7,NA,2,x": "missing_week",
+    }
+    (tmp_path / "part.csv").write_text("\n".join(["id,week,score,note", *sound, *broken]))
+    schema = {"id": "bigint", "week": "int", "score": "double"}
+    rows, rejects = CsvExport(spark, str(tmp_path), single_line).read(schema, required=["week"])
+    assert by_key(rows, "id", "week score") == {100_000: (2, 5), 2**63 - 1: (3, None), 1234567890123456789: (4, None)}
+    assert by_key(rejects, "text", "reason") == broken
+
+
+def test_a_file_of_single_line_records_is_shared_between_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    (tmp_path / "all.csv").write_text("id,code\n" + "".join(f'{n},"2024,autumn"\n' for n in range(5_000)))
+    rows, _ = CsvExport(spark, str(tmp_path), single_line=True).read({"id": "bigint", "code": "string"})
+    tasks = by_key(rows.withColumn("task", F.spark_partition_id()), "id", "task")
+    assert len(tasks) == 5_000 and len(set(tasks.values())) > 5
 
 
 def test_csv_files_with_different_headers_are_not_misread(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
+        CsvExport(spark, str(tmp_path)).read({"a": "int", "b": "int"})[0].collect()
+
+
+def test_further_url_categories_reach_the_training_and_scoring_sets(spark, small_dir, tmp_path, output_dir):
+    more = {f"{name}_week_{n}": F.col(f"files_week_{n}") + 1 for name in ("vidéo-clips", "views") for n in range(1, 13)}
+    for name in landing.HISTORY_TABLES:
+        rows = read_table(spark, small_dir, name)
+        write_csv(rows.withColumns(more) if name == "weekly_url_counts" else rows, str(tmp_path / name))
+    landing.load_csv_history(spark, str(tmp_path), output_dir, pulled_at=PULLED, single_line=("lms_enrollments",))
+    for name in ("students", "transcript_courses"):
+        TableStore(spark, output_dir).publish(name, read_table(spark, small_dir, name))
+
+    urls = features.url_features(spark, output_dir).toPandas()
+    assert len(urls.columns) == 3 + 4 * 12 and urls.vidu00e9o_clips_wk12.equals(urls.files_wk12 + 1)
+    examples = training.training_set(spark, output_dir).toPandas().query("files_wk02 > 0")
+    assert len(examples.columns) == 53 + 4 * 3 and examples.url_views_wk02.equals(examples.files_wk02 + 1)
+
+    bucket = write_bucket(small_dir, tmp_path / "bucket", lambda text: text.replace("quiz_", "vidéo-clips_"))
+    scoring = new_term.new_term_features(spark, output_dir, landing_dir=str(bucket))
+    expected = stated("new_term_features", small_dir).select([*CASE, "quiz_wk01"])
+    assert_same_rows(scoring.selectExpr(*CASE, "vidu00e9o_clips_wk01 AS quiz_wk01"), expected)
+    assert models.new_term_risk_scores(spark, output_dir, landing_dir=str(bucket)).count() == len(expected)
 
 
 def test_history_loaded_from_csv_feeds_the_feature_jobs(spark, messy_dir, tmp_path, output_dir):
@@ -89,14 +155,28 @@ def test_export_keeps_every_value_and_lists_the_column_types(spark, output_dir):
 
 
 def test_files_in_an_object_store_load_like_the_file_table(spark, messy_dir, tmp_path):
-    bucket = tmp_path / "a bucket"
-    for file in pq.read_table(f"{messy_dir}/feed_files.parquet").to_pylist():
-        (bucket / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
-        (bucket / file["file_path"]).write_bytes(file["file_text"].encode())
-    report = new_term.ingest_term_feeds(spark, messy_dir, landing_dir=str(bucket))
-    # Spark's file sources do not list files of zero bytes.
-    listed = stated("feed_manifest", messy_dir).filter(pc.field("n_bytes") > 0)["file_path"].to_pylist()
-    assert_same_rows(report, stated("ingest_term_feeds", messy_dir).filter(pc.field("file_path").isin(listed)))
+    bucket = str(write_bucket(messy_dir, tmp_path / "a bucket"))
+    for job in new_term.ingest_term_feeds, new_term.registered_without_activity:
+        assert_same_rows(job(spark, messy_dir, landing_dir=bucket), stated(job.__name__, messy_dir))
+
+
+@pytest.mark.parametrize("root", ["", "data-new-preds", "data-new-preds/spring/"])
+def test_no_file_of_the_object_store_is_lost_for_its_name_or_size(spark, tmp_path, output_dir, root):
+    line = "yrq,user_id,course_id,week\n1,1,1,1\n"
+    names = ["_assignments.csv", ".assignments.csv", "_late/assignments.csv", ".a/assignments {1}*[%20].csv"]
+    texts = {**dict.fromkeys(names, line), "assignments-empty.csv": "", "roster.csv": line}
+    texts = {f"data-new-preds/spring/{name}": text for name, text in texts.items()}
+    for path, text in {**texts, "data-new-preds/spring/assignments.log": line}.items():
+        (tmp_path / "bucket" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "bucket" / path).write_text(text)
+
+    folder = f"{tmp_path}/bucket/{root}"
+    listed = new_term.feed_manifest(spark, "unused", landing_dir=folder)
+    assert by_key(listed, "file_path", "n_bytes") == {path: len(text) for path, text in texts.items()}
+    loaded = by_key(new_term.ingest_term_feeds(spark, "unused", output_dir, folder), "file_path", "n_loaded")
+    assert loaded == {path: int(bool(text)) for path, text in texts.items() if "assignments" in path}
+    unassigned = TableStore(spark, output_dir).read("files_without_feed")
+    assert by_key(unassigned, "file_path", "feed") == {"data-new-preds/spring/roster.csv": None}
 
 
 @pytest.fixture
