@@ -33,10 +33,16 @@ def stream_missing_work_alerts(
     every: str | None = None,
     threshold: int = assignments.ALERT_THRESHOLD,
 ) -> DataFrame:
-    """Keep an advisers' list of the students with three or more missing assignments early in a course."""
+    """Keep an advisers' list of the students with three or more missing assignments early in a course.
+
+    Students are linked afresh at each start, and the alerts of links that have moved or appeared are restated.
+    """
+    store = TableStore(spark, output_dir)
     identities = stage(Campus.open(spark, data_dir, *IDENTITY_TABLES).identities)
+    alerts = assignments.missing_work_alerts(identities, threshold)
     pulls = assignments.early_missing_pulls(stream_table(spark, data_dir, "weekly_assignments"))
-    return assignments.missing_work_alerts(identities, threshold).follow(TableStore(spark, output_dir), pulls, every)
+    alerts.reconcile(store)
+    return alerts.follow(store, pulls, every)
 
 
 @job
@@ -45,7 +51,7 @@ def stream_pull_volume(
 ) -> DataFrame:
     """Monitor the assignment harvest per day: rows, repeats, rows without keys and course sites reached."""
     sightings = assignments.pull_sightings(stream_table(spark, data_dir, "weekly_assignments"))
-    return assignments.PULL_VOLUME.follow(TableStore(spark, output_dir), sightings, every).drop("pull_quarter")
+    return assignments.PULL_VOLUME.follow(TableStore(spark, output_dir), sightings, every)
 
 
 @job

@@ -1,6 +1,7 @@
 """The Spark settings that suit these jobs. They affect only speed; results do not depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +32,23 @@ RUNTIME_DEFAULTS = {
 def build_session(app_name: str = "termsight", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` add to and override the library's."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_runtime_defaults(spark)
+    _fill_in_defaults(spark)
     return spark
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set each of ``RUNTIME_DEFAULTS`` for which the session has no value of its own."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def runtime_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend someone else's session the ``RUNTIME_DEFAULTS`` that it has no value for, and take them back afterwards."""
+    lent = _fill_in_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
+def _fill_in_defaults(spark: SparkSession) -> list[str]:
+    unset = [key for key in RUNTIME_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, RUNTIME_DEFAULTS[key])
+    return unset

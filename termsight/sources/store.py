@@ -12,7 +12,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -45,26 +45,25 @@ class Manifest:
     def folders(self) -> set[str]:
         return {self.folder, *map(_folder_name, self.parts)}
 
-    def pieces(self) -> Counter[int]:
-        """How many writes each partition is spread over."""
-        return Counter(map(_partition_value, self.parts))
 
-    def on_top_of(self, previous: "Manifest | None", replaced: Container[int]) -> "Manifest":
-        """This version with the partitions of the previous one that it does not replace."""
-        kept = [part for part in previous.parts if _partition_value(part) not in replaced] if previous else []
-        return replace(self, parts=self.parts + kept)
+def output_root(spark: SparkSession, root: str | None = None) -> str:
+    """``root``, or else the session's output folder. Only a session on one machine may do without both."""
+    configured = root or spark.conf.get(OUTPUT_SETTING, None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"pass output_dir or set {OUTPUT_SETTING}, so that a later run can replace or resume this one")
+    return configured or f"{shared_dir(spark)}/termsight-{uuid4().hex}"
 
 
 class TableStore:
     """The tables under one output folder.
 
-    Without ``root`` the folder is the session's ``spark.termsight.output.dir``, or else a new one in
-    the shared checkpoint folder. Only a run given the same folder can replace or resume an earlier one.
+    Without ``root`` the folder is the session's ``spark.termsight.output.dir``. A local session falls back to a
+    new one in the shared checkpoint folder. Only a run given the same folder can replace or resume an earlier one.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or spark.conf.get(OUTPUT_SETTING, None) or f"{shared_dir(spark)}/termsight-{uuid4().hex}"
+        self.root = output_root(spark, root)
         self.files = FileSystem(spark, self.root)
         self._written: dict[str, list[Manifest]] = defaultdict(list)
 
@@ -82,8 +81,10 @@ class TableStore:
         """The folder of the latest complete write."""
         return f"{self.root}/{table}/{self._require(table).folder}"
 
-    def read(self, table: str) -> DataFrame:
-        return self._read(table, self._require(table))
+    def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
+        """The current version, or only some of its parts."""
+        manifest = self._require(table)
+        return self._read(table, replace(manifest, parts=parts) if parts else manifest)
 
     @contextmanager
     def new_folder(self, table: str) -> Iterator[str]:
@@ -113,19 +114,24 @@ class TableStore:
         written = in_parallel(self.spark, lambda table: self.publish(table, tables[table], tag=tag), tables)
         return dict(zip(tables, written))
 
-    def append(
-        self, table: str, rows: DataFrame, column: str, replacing: Iterable[int] = (), tag: str | None = None
-    ) -> None:
-        """Add rows to a table partitioned by an integer column, in place of the partitions listed in ``replacing``."""
+    def append(self, table: str, rows: DataFrame, replacing: Container[str] = (), tag: str | None = None) -> None:
+        """Add rows to an unpartitioned table as its newest piece, in place of the pieces listed in ``replacing``."""
         previous = self.current(table)
-        manifest = self._write(table, rows, self._draft(previous, tag), [column])
-        self._commit(table, manifest.on_top_of(previous, set(replacing)))
+        manifest = self._write(table, rows, self._draft(previous, tag), ())
+        kept = [part for part in previous.parts if part not in replacing] if previous else []
+        self._commit(table, replace(manifest, parts=kept + manifest.parts))
+
+    def piece_sizes(self, table: str) -> dict[str, int]:
+        """The bytes of each piece of a table, oldest first."""
+        return {part: self.files.n_bytes(f"{self.root}/{table}/{part}") for part in self._require(table).parts}
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others untouched."""
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, also: Iterable[int] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, empty those listed in ``also``, and keep the others."""
         previous = self.current(table)
         manifest = self._write(table, rows, self._draft(previous), [column])
-        self._commit(table, manifest.on_top_of(previous, manifest.pieces()))
+        replaced = {*also, *map(_partition_value, manifest.parts)}
+        kept = [part for part in previous.parts if _partition_value(part) not in replaced] if previous else []
+        self._commit(table, replace(manifest, parts=kept + manifest.parts))
 
     def superseded(self, table: str) -> list[str]:
         """Folders that the current version does not use. Retention rules may remove them while no job is writing."""
@@ -159,6 +165,8 @@ class TableStore:
         paths = defaultdict(list)
         for part in manifest.parts or [manifest.folder]:
             paths[f"{self.root}/{table}/{_folder_name(part)}"].append(f"{self.root}/{table}/{part}")
+        if len(paths) > 1 and not any("/" in part for part in manifest.parts):
+            return self.spark.read.schema(schema).parquet(*paths)
         pieces = [self.spark.read.schema(schema).option("basePath", base).parquet(*paths[base]) for base in paths]
         rows = reduce(DataFrame.union, pieces)
         return rows if rows.columns == schema.names else rows.select(schema.names)

@@ -64,10 +64,12 @@ def _early_totals(enrollments: DataFrame) -> DataFrame:
     def early_total(category: str) -> str:
         return " + ".join(f"coalesce({count_column(category, week)}, 0D)" for week in _EARLY_WEEKS)
 
+    url_categories = [name for name in count_categories(enrollments.columns) if name != "views"]
     flags = [f"{flag} IS NOT NULL AS {flag}" for flag in _SIDES]
     totals = [
-        f"if({_SIDES[category != 'views']}, {early_total(category)}, null) AS early_{category}"
-        for category in count_categories(enrollments.columns)
+        f"if({flag}, {early_total(category)}, null) AS early_{category}"
+        for flag, categories in zip(_SIDES, [["views"], url_categories])
+        for category in categories
     ]
     return enrollments.selectExpr(*ENROLLMENT, *flags, *totals)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.numbers import total
-from termsight.functions.terms import term_code, utc_date
+from termsight.functions.terms import utc_date
 from termsight.functions.weeks import EARLY_WEEKS, weeks_through
 from termsight.keys import ENROLLMENT, ENROLLMENT_WEEK, has_key
 from termsight.operators.assignments import latest_pulls, valid_pulls
@@ -65,11 +65,9 @@ def missing_work_alerts(
 
 
 def pull_sightings(assignments: DataFrame) -> DataFrame:
-    """The input of ``PULL_VOLUME``. A row may lack its term, so the state is split by calendar quarter."""
-    pull_date = utc_date("pulled_at")
+    """The input of ``PULL_VOLUME``."""
     return assignments.select(
-        term_code(F.year(pull_date), F.quarter(pull_date)).alias("pull_quarter"),
-        pull_date.alias("pull_date"),
+        utc_date("pulled_at").alias("pull_date"),
         *ENROLLMENT_WEEK,
         "pulled_at",
         F.lit(1).cast("bigint").alias("n_copies"),
@@ -77,12 +75,12 @@ def pull_sightings(assignments: DataFrame) -> DataFrame:
 
 
 def _count_copies(sightings: DataFrame) -> DataFrame:
-    identity = ["pull_quarter", "pull_date", *ENROLLMENT_WEEK, "pulled_at"]
+    identity = ["pull_date", *ENROLLMENT_WEEK, "pulled_at"]
     return sightings.groupBy(identity).agg(F.sum("n_copies").alias("n_copies"))
 
 
 def _daily_volume(sightings: DataFrame) -> DataFrame:
-    return sightings.withColumn("keyed", has_key(ENROLLMENT_WEEK)).groupBy("pull_quarter", "pull_date").agg(
+    return sightings.withColumn("keyed", has_key(ENROLLMENT_WEEK)).groupBy("pull_date").agg(
         F.sum("n_copies").alias("n_rows"),
         F.expr("sum(if(keyed, 0, n_copies)) AS n_keyless"),
         F.expr("sum(if(keyed, n_copies - 1, 0)) AS n_repeats"),
@@ -90,4 +88,4 @@ def _daily_volume(sightings: DataFrame) -> DataFrame:
     )
 
 
-PULL_VOLUME = RunningTable("stream_pull_volume", _count_copies, _daily_volume, ["pull_date"], partition="pull_quarter")
+PULL_VOLUME = RunningTable("stream_pull_volume", _count_copies, _daily_volume, ["pull_date"])

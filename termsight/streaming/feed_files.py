@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.numbers import total
-from termsight.functions.terms import utc_date
 from termsight.keys import ENROLLMENT
 from termsight.operators.feed_files import find_feed_files, read_lines, rejected_lines
 from termsight.runtime import stage
 from termsight.sources.store import TableStore
-from termsight.streaming.running_table import RunningTable, append_batch
+from termsight.streaming.running_table import RunningTable, append_piece
 
 QUARANTINE = "stream_rejected_lines"
 
@@ -20,8 +19,7 @@ def load_batch(store: TableStore, files: DataFrame, batch_id: int) -> DataFrame:
     A cell is one week of assignments or one count column of an enrollment.
     """
     lines = stage(read_lines(find_feed_files(files)))
-    month = F.date_format(utc_date("modified_at"), "yyyyMM").cast("int")
-    append_batch(store, QUARANTINE, rejected_lines(lines).withColumn("month", month), batch_id, partition="month")
+    append_piece(store, QUARANTINE, rejected_lines(lines), batch_id=batch_id)
     return lines.where("reason IS NULL").selectExpr(
         *ENROLLMENT,
         "feed",

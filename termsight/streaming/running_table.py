@@ -1,38 +1,56 @@
-"""A stored summary that is brought up to date with every micro-batch.
+"""A stored summary that is brought up to date with every micro-batch, at a cost that follows the batch's size.
 
-A regrade can arrive weeks late and must still count, so no watermark could ever release a key from
-a state store. The state is therefore a Parquet table beside the summary, and both are partitioned,
-usually by term. A batch appends to the state and recomputes only the groups that it mentions.
+A regrade can arrive weeks late and must still count, so no watermark could ever release a key from a state store.
+The state is therefore a Parquet table, and so is the log of the summary's changes. A batch appends to both: its
+folded rows, and the new summary rows of the groups that it mentions. Readers take each group's latest version.
+
+The state is sorted by a hash of the group, so that a small batch skips nearly all of it. Pieces are merged only with
+others of about their own size, so a row is rewritten a logarithmic number of times.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsight.operators.joins import lookup_join
+from termsight.operators.joins import lookup_join, union_all
 from termsight.runtime import stage
 from termsight.sources.store import TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A partition is folded into one piece again once this many batches have appended to it.
+# Merging starts when a table has this many pieces.
 MAX_PIECES = 8
+N_BUCKETS = 1 << 30
+# A batch that touches more buckets than this is not worth a filter on the scan.
+MAX_BUCKETS_LISTED = 1_000
 
 
-def append_batch(
-    store: TableStore, table: str, rows: DataFrame, batch_id: int, partition: str, fold: Transform = lambda rows: rows
+def append_piece(
+    store: TableStore, table: str, rows: DataFrame, merge: Transform = lambda rows: rows, batch_id: int | None = None
 ) -> None:
-    """Add a batch's rows to a table exactly once, even if Spark delivers the batch again after a stop."""
-    stored, tag = store.current(table), f"batch-{batch_id}"
-    if stored and stored.tag == tag:
+    """Add rows to a table. With a ``batch_id`` that happens once, even if Spark delivers the batch again."""
+    stored, tag = store.current(table), None if batch_id is None else f"batch-{batch_id}"
+    if stored and tag and stored.tag == tag:
         return
-    crowded = [value for value, n_pieces in stored.pieces().items() if n_pieces >= MAX_PIECES] if stored else []
-    if crowded:
-        rows = fold(rows.unionByName(store.read(table).where(F.col(partition).isin(crowded))))
-    store.append(table, rows, partition, replacing=crowded, tag=tag)
-    store.discard_own_superseded(table)
+    if stored and len(stored.parts) >= MAX_PIECES:
+        alike = _newest_of_like_size(store.piece_sizes(table))
+        if len(alike) > 1:
+            store.append(table, merge(store.read(table, alike)), replacing=alike, tag=stored.tag)
+    store.append(table, rows, tag=tag)
+    store.discard_own_superseded(table, keep=3)
+
+
+def _newest_of_like_size(sizes: dict[str, int]) -> list[str]:
+    """The newest pieces, back to the first that is much larger than all after it together."""
+    alike, total = [], 0
+    for piece, size in reversed(sizes.items()):
+        if alike and size > 2 * total:
+            break
+        alike.append(piece)
+        total += size
+    return alike
 
 
 @dataclass(frozen=True)
@@ -48,28 +66,45 @@ class RunningTable:
     fold: Transform
     summarize: Transform
     group: list[str]
-    partition: str = "yrq"
+
+    @property
+    def state_table(self) -> str:
+        return f"{self.name}_state"
+
+    @property
+    def change_table(self) -> str:
+        return f"{self.name}_changes"
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The summary as of the last complete batch."""
+        return self._latest(store.read(self.change_table)).where("NOT withdrawn").drop("version", "withdrawn")
 
     def absorb(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch. Applying it again changes nothing."""
-        state_table = f"{self.name}_state"
-        if store.current(self.name) is None:
-            append_batch(store, state_table, self.fold(batch), batch_id, self.partition)
-            store.publish(self.name, self.summarize(store.read(state_table)), [self.partition])
+        append_piece(store, self.state_table, self._as_state(batch), self._as_state, batch_id)
+        state = store.read(self.state_table)
+        if store.current(self.change_table) is None:
+            self._log(store, self.summarize(state.drop("bucket")))
             return
 
-        changes = stage(self.fold(batch))
-        append_batch(store, state_table, changes, batch_id, self.partition, self.fold)
-        partitions = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        changed_groups = changes.select(self.group).distinct()
-
-        def touched(table: str, how: str) -> DataFrame:
-            rows = store.read(table).where(F.col(self.partition).isin(partitions))
-            return lookup_join(rows, changed_groups, self.group, how)
-
-        fresh = self.summarize(self.fold(touched(state_table, "left_semi")))
-        store.append(self.name, fresh.unionByName(touched(self.name, "left_anti")), self.partition, partitions)
-        store.discard_own_superseded(self.name)
+        arrived = store.read(self.state_table, store.current(self.state_table).parts[-1:])
+        buckets = [str(row.bucket) for row in arrived.select("bucket").distinct().take(MAX_BUCKETS_LISTED + 1)]
+        if not buckets:
+            return
+        if len(buckets) <= MAX_BUCKETS_LISTED:
+            state = state.where(f"bucket IN ({', '.join(buckets)})")
+        groups = arrived.select(self.group).distinct()
+        touched = lookup_join(state.drop("bucket"), groups, self.group, "left_semi")
+        self._log(store, stage(self.summarize(self.fold(touched))), groups)
+
+    def reconcile(self, store: TableStore) -> None:
+        """Restate the groups for which ``summarize`` no longer gives what is stored, as after a lookup has changed."""
+        if store.current(self.change_table) is None:
+            return
+        stored, due = self.read(store), stage(self.summarize(self.fold(store.read(self.state_table).drop("bucket"))))
+        groups = stage(stored.exceptAll(due).union(due.exceptAll(stored)).select(self.group).distinct())
+        if not groups.isEmpty():
+            self._log(store, lookup_join(due, groups, self.group, "left_semi").select(due.columns), groups)
 
     def follow(
         self,
@@ -94,7 +129,27 @@ class RunningTable:
             query.awaitTermination()
         finally:
             query.stop()
-        if store.current(self.name) is None:
+        if store.current(self.change_table) is None:
             # No file has arrived yet. An empty batch gives readers the table's columns.
             process(store.spark.createDataFrame([], stream.schema), batch_id=-1)
-        return store.read(self.name)
+        return self.read(store)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.group), F.lit(N_BUCKETS))
+
+    def _as_state(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows.drop("bucket")).withColumn("bucket", self._bucket()).sortWithinPartitions("bucket")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest_first = F.rank().over(Window.partitionBy(self.group).orderBy(F.desc("version")))
+        return changes.withColumn("age", newest_first).where("age = 1").drop("age")
+
+    def _log(self, store: TableStore, rows: DataFrame, groups: DataFrame | None = None) -> None:
+        """Make ``rows`` the current version of their groups, and withdraw those of ``groups`` that have none."""
+        previous = store.current(self.change_table)
+        changes = rows.withColumn("withdrawn", F.lit(False))
+        if groups is not None:
+            gone = groups.join(rows.select(self.group), self.group, "left_anti")
+            changes = union_all([changes, gone.withColumn("withdrawn", F.lit(True))])
+        version = F.lit(previous.number + 1 if previous else 1)
+        append_piece(store, self.change_table, changes.withColumn("version", version), self._latest)

@@ -38,11 +38,17 @@ def test_a_failed_write_leaves_the_earlier_copy(spark, store):
     assert len(store.superseded("t")) == 3 and store.folder("t") not in store.superseded("t")
 
 
-def test_partitions_are_replaced_extended_emptied_or_kept(spark, store):
+def test_partitions_are_replaced_emptied_or_kept(spark, store):
     store.publish("t", terms(spark, (1, "kept"), (2, "old"), (3, "old")), ["yrq"])
-    store.replace_partitions("t", terms(spark, (2, "new"), (4, "new")), "yrq")
-    store.append("t", terms(spark, (1, "more")), "yrq", replacing=[3])
-    assert content(store.read("t")) == [(1, "kept"), (1, "more"), (2, "new"), (4, "new")]
+    store.replace_partitions("t", terms(spark, (2, "new"), (4, "new")), "yrq", also=[3])
+    assert content(store.read("t")) == [(1, "kept"), (2, "new"), (4, "new")]
+
+
+def test_pieces_are_added_or_replaced(spark, store):
+    for note in ("kept", "old"):
+        store.append("t", terms(spark, (1, note)))
+    store.append("t", terms(spark, (1, "new")), replacing=list(store.piece_sizes("t"))[1:])
+    assert content(store.read("t")) == [(1, "kept"), (1, "new")]
 
 
 def test_a_run_discards_only_what_it_wrote_itself(spark, store, output_dir):
@@ -66,6 +72,19 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert shared_dir(session) == "hdfs:///shared"
 
 
+def test_a_job_on_a_cluster_must_name_its_output_folder():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="output_dir"):
+        features.assignment_panel(session, "hdfs:///campus")
+
+
+def test_a_job_leaves_the_settings_of_a_foreign_session_as_they_were(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    features.url_features(session, small_dir)
+    assert session.conf.getAll == before
+
+
 def test_a_staged_result_lies_in_the_shared_folder_and_needs_neither_its_source_nor_a_cache(spark, tmp_path):
     source = tmp_path / "source.txt"
     source.write_text("first")

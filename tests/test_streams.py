@@ -6,8 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from termsight.plans import streams
+from termsight.plans.campus import IDENTITY_TABLES
 from termsight.sources.store import TableStore
 from termsight.sources.tables import FILES_PER_BATCH_SETTING
 from termsight.streaming import assignments, running_table
@@ -17,6 +19,7 @@ from tests.rows import PULLED, by_key, table
 
 STREAMED_TABLES = {
     "stream_course_totals": ["weekly_assignments"],
+    "stream_missing_work_alerts": IDENTITY_TABLES,
     "stream_pull_volume": ["weekly_assignments"],
     "stream_course_week_views": ["weekly_page_views"],
     "stream_activity_merge": ["weekly_page_views", "weekly_url_counts"],
@@ -67,7 +70,7 @@ def test_a_stop_between_state_and_summary_counts_no_row_twice(
     append = TableStore.append
 
     def stop_before_the_summary(store, name, *args, **kwargs):
-        if name == "stream_pull_volume":
+        if name == assignments.PULL_VOLUME.change_table:
             raise OSError("stopped for the test")
         return append(store, name, *args, **kwargs)
 
@@ -76,10 +79,50 @@ def test_a_stop_between_state_and_summary_counts_no_row_twice(
         streams.stream_pull_volume(spark, str(tmp_path), output_dir)
     resumed = streams.stream_pull_volume(spark, str(tmp_path), output_dir)
     assert_same_rows(resumed, stated("stream_pull_volume", messy_dir))
-    assert max(TableStore(spark, output_dir).current("stream_pull_volume_state").pieces().values()) <= 2
+    assert len(TableStore(spark, output_dir).piece_sizes(assignments.PULL_VOLUME.state_table)) <= 2
 
 
-def test_alerts_are_raised_changed_and_withdrawn(spark, output_dir):
+def test_alerts_follow_links_that_move_or_appear_between_runs(spark, tmp_path, output_dir):
+    def land(name: str, columns: str, rows: list[tuple], **constants) -> None:
+        table(spark, name, columns, rows, **constants).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet", "append")
+
+    def alerted(folder: str) -> dict:
+        return by_key(streams.stream_missing_work_alerts(spark, str(tmp_path), folder), "user_id", "student_key")
+
+    account, missed = {"status": "active", "created_by_sis": True}, {"course_id": 1, "week": 1, "statusmissing": 3}
+    land("students", "student_key login", [(1, "ann"), (2, "bo")], last_yr_enrolled=2024)
+    land("lms_users", "user_id login_id", [(30, "ann"), (31, "ann")], **account)
+    land("weekly_page_views", "", [])
+    land("weekly_url_counts", "", [])
+    land("weekly_assignments", "user_id", [(31,), (40,)], **missed)
+    assert alerted(output_dir) == {31: 1}
+
+    land("weekly_assignments", "user_id", [(30,)], **missed)
+    land("lms_users", "user_id login_id", [(40, "bo")], **account)
+    assert alerted(output_dir) == alerted(f"{output_dir}-unbroken") == {30: 1, 40: 2}
+
+
+@pytest.mark.parametrize("n_enrollments", [5_000, 50_000])
+def test_one_row_batches_write_the_same_few_rows_whatever_the_size_of_the_term(
+    spark, output_dir, monkeypatch, n_enrollments
+):
+    monkeypatch.setattr(running_table, "MAX_PIECES", 3)
+    store, totals = TableStore(spark, output_dir), assignments.COURSE_TOTALS
+    pull = assignments.scored_pulls(table(spark, "weekly_assignments", "user_id course_id week score", [(0, 1, 1, 5)]))
+    totals.absorb(store, pull.withColumn("user_id", F.explode(F.expr(f"sequence(0L, {n_enrollments - 1})"))), 0)
+    first_files = set(Path(output_dir).rglob("*.parquet"))
+    for week in (2, 3, 4):
+        totals.absorb(store, pull.withColumn("week", F.lit(week)), batch_id=week)
+
+    # Three batches of a state and a summary row, and a merge of the first two: two state rows and one summary row.
+    assert sum(pq.read_metadata(file).num_rows for file in set(Path(output_dir).rglob("*.parquet")) - first_files) == 9
+    assert by_key(totals.read(store).groupBy("total_score").count(), "total_score", "count") == {
+        5: n_enrollments - 1, 20: 1,
+    }
+
+
+def test_alerts_are_raised_changed_and_withdrawn(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(running_table, "MAX_PIECES", 2)
     store = TableStore(spark, output_dir)
     alerts = assignments.missing_work_alerts(spark.createDataFrame([(1, 100)], "user_id bigint, student_key bigint"))
     steps = [
@@ -87,9 +130,10 @@ def test_alerts_are_raised_changed_and_withdrawn(spark, output_dir):
         ([(1, 3, 1), (1, 3, 1)], {100: (3, 3)}),
         ([(1, 2, 2), (1, 4, 9)], {100: (2, 5)}),
         ([(1, 1, 0), (1, 2, None)], {}),
+        ([(2, 2, 1)], {}),
     ]
     for batch_id, (rows, expected) in enumerate(steps):
         pulled = PULLED + timedelta(days=batch_id)
         batch = table(spark, "weekly_assignments", "user_id week statusmissing", rows, course_id=10, pulled_at=pulled)
         alerts.absorb(store, assignments.early_missing_pulls(batch), batch_id)
-        assert by_key(store.read(alerts.name), "student_key", "alert_week n_missing") == expected
+        assert by_key(alerts.read(store), "student_key", "alert_week n_missing") == expected
