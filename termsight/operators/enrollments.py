@@ -66,10 +66,14 @@ def parse_enrollments(lms_enrollments: DataFrame, feeds: Feeds, role: str | None
     return _on_active_sites(_readable(lms_enrollments, feeds, role), feeds).select(_PARSED)
 
 
+def courses_of_any_site(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:
+    """The usable rows of the terms in scope, without sections and repeats, which collapse before any join."""
+    return _readable(lms_enrollments, feeds).select(*ENROLLMENT, "course", "dept_abbrev", "course_no").distinct()
+
+
 def enrolled_courses(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:
-    """``parse_enrollments`` without sections and repeats, which collapse before any join."""
-    courses = _readable(lms_enrollments, feeds).select(*ENROLLMENT, "course", "dept_abbrev", "course_no")
-    return _on_active_sites(courses.distinct(), feeds)
+    """``courses_of_any_site`` on the sites that have activity."""
+    return _on_active_sites(courses_of_any_site(lms_enrollments, feeds), feeds)
 
 
 def enrollment_rejects(lms_enrollments: DataFrame, feeds: Feeds) -> DataFrame:

@@ -7,7 +7,7 @@ from termsight.functions.terms import term_code
 from termsight.keys import STUDENT_QUARTER
 from termsight.operators.identity import in_cohort
 from termsight.operators.joins import lookup_join
-from termsight.operators.scope import Feeds
+from termsight.operators.scope import first_year
 from termsight.sources.schemas import PROGRAM_COLUMNS, RECORD_TYPES, SCHEMAS, TEST_SCORES
 
 # The snapshots that the records office freezes in each term.
@@ -29,37 +29,46 @@ def term_calendar(calendar_days: DataFrame, page_views: DataFrame) -> DataFrame:
     return in_range.select("yrq", "yrq_desc", "fiscal_yr", "qtr", "week").distinct()
 
 
-def census_with_programs(term_records: DataFrame, cohort: DataFrame, feeds: Feeds, *snapshots: int) -> DataFrame:
+def census_with_programs(
+    term_records: DataFrame, cohort: DataFrame, page_views: DataFrame, *snapshots: int
+) -> DataFrame:
     """The cohort's rows of the given snapshots since the scope's first year, with their first degree programs."""
     if not set(snapshots) <= {FIRST_DAY, CENSUS_DAY, LATE_SNAPSHOT}:
         raise ValueError(f"a snapshot is {FIRST_DAY}, {CENSUS_DAY} or {LATE_SNAPSHOT}, got {snapshots}")
-    frozen = term_records.where(F.col("proc_ind").isin(*snapshots) & (F.col("yr") >= feeds.first_year()))
+    frozen = term_records.where(F.col("proc_ind").isin(*snapshots) & (F.col("yr") >= first_year(page_views)))
     census = in_cohort(records_of(frozen, "census"), cohort)
     programs = records_of(frozen, "census_program").where("index1 <= 1")
     return census.join(programs, ["student_no", "yr", "qtr", "proc_ind"], "left")
 
 
 def census_snapshot(
-    term_records: DataFrame, program_codes: DataFrame, cohort: DataFrame, feeds: Feeds, snapshot: int = CENSUS_DAY
+    term_records: DataFrame,
+    program_codes: DataFrame,
+    cohort: DataFrame,
+    page_views: DataFrame,
+    snapshot: int = CENSUS_DAY,
 ) -> DataFrame:
     """The cohort at a snapshot, with degree program, the program's latest STEM flag and unmet course requests."""
     stem_flags = program_codes.groupBy("cip_code").agg(F.max_by("stem_flag", "academic_year").alias("stem_flag"))
     unmet = records_of(term_records, "unmet_request").groupBy(STUDENT_QUARTER).agg(F.count("*").alias("n_unmet"))
-    census = census_with_programs(term_records, cohort, feeds, snapshot)
+    census = census_with_programs(term_records, cohort, page_views, snapshot)
     census = lookup_join(census, stem_flags, ["cip_code"], "left")
     census = lookup_join(census, unmet, STUDENT_QUARTER, "left")
     return census.select(*RECORD_TYPES["census"], *PROGRAM_COLUMNS, "stem_flag", "n_unmet").drop("proc_ind")
 
 
-def student_profile(students: DataFrame, cohort: DataFrame, feeds: Feeds) -> DataFrame:
+def student_profile(students: DataFrame, cohort: DataFrame, page_views: DataFrame) -> DataFrame:
     """Test scores and entry record of the cohort members enrolled since the scope's first year."""
-    recent = students.where(F.isnotnull("entry") & (F.col("last_yr_enrolled") >= feeds.first_year()))
+    recent = students.where(F.isnotnull("entry") & (F.col("last_yr_enrolled") >= first_year(page_views)))
     return in_cohort(recent, cohort).select("student_key", "student_no", "login", *TEST_SCORES, "entry.*")
 
 
 def _in_current_term(records: DataFrame, calendar_days: DataFrame) -> DataFrame:
-    current = calendar_days.where("current_term_ind = 'Y'").selectExpr("yrq AS current_term")
-    return records.join(current, term_code("yr", "qtr") == F.col("current_term"), "left_semi")
+    # The calendar has a row per day, so it holds a handful of terms at most.
+    terms = calendar_days.where("current_term_ind = 'Y'").coalesce(1).agg(F.collect_set("yrq")).first()[0]
+    # Implied by the test of the term code, but on plain columns, so that it reaches the scan.
+    plausible = F.col("yr").isin([yrq // 10 for yrq in terms]) & F.col("qtr").isin([yrq % 10 for yrq in terms])
+    return records.where((plausible | ~F.col("qtr").between(0, 9)) & term_code("yr", "qtr").isin(terms))
 
 
 def current_registration(term_records: DataFrame, calendar_days: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -79,16 +88,25 @@ def term_transcript(term_records: DataFrame, cohort: DataFrame) -> DataFrame:
 
     This is a faithful extract: a major that is recorded twice multiplies the rows of its term.
     """
-    majors = records_of(term_records, "major")
-    first = majors.where("index1 = 1").select(*STUDENT_QUARTER, "major_abbr")
-    second = majors.where("index1 = 2").selectExpr(*STUDENT_QUARTER, "major_abbr AS major_abbr2")
-    highest = majors.groupBy(STUDENT_QUARTER).agg(F.max("index1").alias("index1"))
-    last = majors.join(highest, [*STUDENT_QUARTER, "index1"], "left_semi")
+
+    def recorded_as(ordinal: str) -> str:
+        return f"filter(majors, major -> major.index1 = {ordinal})"
+
+    majors = (
+        records_of(term_records, "major")
+        .groupBy(RECORD_TYPES["major"])
+        .agg(F.count("*").alias("n_rows"))
+        .groupBy(STUDENT_QUARTER)
+        .agg(F.expr("collect_list(struct(index1, major_abbr, n_rows)) AS majors"), F.max("index1").alias("n_majors"))
+    )
+    n_highest = f"aggregate({recorded_as('n_majors')}, 0L, (n, major) -> n + major.n_rows)"
     return (
-        in_cohort(records_of(term_records, "transcript"), cohort)
-        .join(first, STUDENT_QUARTER, "left")
-        .join(second, STUDENT_QUARTER, "left")
-        .join(last.selectExpr(*STUDENT_QUARTER, "index1 AS n_majors"), STUDENT_QUARTER, "left")
+        lookup_join(in_cohort(records_of(term_records, "transcript"), cohort), majors, STUDENT_QUARTER, "left")
+        .withColumn("first", F.explode_outer(F.expr(recorded_as("1"))))
+        .withColumn("second", F.explode_outer(F.expr(recorded_as("2"))))
+        .withColumn("pairing", F.explode_outer(F.expr("sequence(1, nvl(first.n_rows, 1) * nvl(second.n_rows, 1))")))
+        .withColumn("copy", F.explode(F.expr(f"sequence(1, greatest({n_highest}, 1))")))
+        .selectExpr(*RECORD_TYPES["transcript"], "first.major_abbr", "second.major_abbr AS major_abbr2", "n_majors")
     )
 
 

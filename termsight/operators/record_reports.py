@@ -13,7 +13,6 @@ from termsight.keys import ATTEMPT, STUDENT_QUARTER, STUDENT_TERM
 from termsight.operators.extracts import CENSUS_DAY, FIRST_DAY, census_with_programs, program_enrollment, records_of
 from termsight.operators.identity import in_cohort
 from termsight.operators.joins import union_all, with_group_totals
-from termsight.operators.scope import Feeds
 from termsight.runtime import stage
 
 # The warehouse keeps two decimals, so a correct GPA can be off by half a hundredth.
@@ -66,10 +65,10 @@ def gpa_reconciliation(census_facts: DataFrame, term_records: DataFrame) -> Data
     )
 
 
-def census_changes(term_records: DataFrame, cohort: DataFrame, feeds: Feeds) -> DataFrame:
+def census_changes(term_records: DataFrame, cohort: DataFrame, page_views: DataFrame) -> DataFrame:
     """Students who left, joined, or changed major or credits between the first day and census day."""
     first_day, census_day = F.col("proc_ind") == FIRST_DAY, F.col("proc_ind") == CENSUS_DAY
-    both = census_with_programs(term_records, cohort, feeds, FIRST_DAY, CENSUS_DAY).groupBy(STUDENT_QUARTER).agg(
+    both = census_with_programs(term_records, cohort, page_views, FIRST_DAY, CENSUS_DAY).groupBy(STUDENT_QUARTER).agg(
         F.max(F.when(first_day, finite("current_credits"))).alias("first_credits"),
         F.max(F.when(census_day, finite("current_credits"))).alias("census_credits"),
         F.min(F.when(first_day, F.col("major_abbr"))).alias("first_major"),

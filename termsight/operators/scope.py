@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termsight.functions.terms import year_of
 from termsight.keys import ENROLLMENT, has_key
 from termsight.operators.joins import union_all
+from termsight.runtime import stage
 
 
 @dataclass(frozen=True)
@@ -30,35 +31,62 @@ class Feeds:
         return union_all(feed.select(ENROLLMENT) for feed in self.by_name().values())
 
     def users(self) -> DataFrame:
-        return self._distinct(["user_id"])
+        return _distinct(self.key_rows(), ["user_id"])
 
     def courses(self) -> DataFrame:
-        return self._distinct(["course_id"])
+        return _distinct(self.key_rows(), ["course_id"])
 
     def enrollments(self) -> DataFrame:
-        return self._distinct(ENROLLMENT)
+        return _distinct(self.key_rows(), ENROLLMENT)
 
-    def first_term(self) -> Column:
-        return self.page_views.agg(F.min("yrq")).scalar()
+    def terms(self) -> DataFrame:
+        """The ``yrq`` of the page views, possibly with repeats."""
+        return self.page_views.select("yrq")
 
-    def last_term(self) -> Column:
-        return self.page_views.agg(F.max("yrq")).scalar()
+    def covers_term(self, yrq: Column) -> Column:
+        return yrq.between(*(self.terms().agg(bound("yrq")).scalar() for bound in (F.min, F.max)))
 
-    def first_year(self) -> Column:
-        return self.page_views.agg(year_of(F.min("yrq")).cast("int")).scalar()
+    def with_staged_scope(self) -> "Feeds":
+        """The same feeds after one pass over each, for a job that needs several parts of their scope."""
+        accounts_and_sites = ["user_id", "course_id"]
+        keys = union_all([
+            self.assignments.select(accounts_and_sites),
+            self.page_views.select(ENROLLMENT),
+            self.url_counts.select(accounts_and_sites),
+        ])
+        members = keys.groupingSets([[name] for name in ENROLLMENT], *ENROLLMENT).agg(F.grouping_id())
+        return _StagedFeeds(*self.by_name().values(), stage(members.select(ENROLLMENT)))
 
-    def covers_term(self, yrq: Column) -> Column:
-        return yrq.between(self.first_term(), self.last_term())
 
-    def _distinct(self, key: list[str]) -> DataFrame:
-        return self.key_rows().where(has_key(key)).select(key).distinct()
+@dataclass(frozen=True)
+class _StagedFeeds(Feeds):
+    """``members`` has a row for each account, site and term, which is null in the other two columns."""
+
+    members: DataFrame
+
+    def users(self) -> DataFrame:
+        return self.members.select("user_id").dropna()
+
+    def courses(self) -> DataFrame:
+        return self.members.select("course_id").dropna()
+
+    def terms(self) -> DataFrame:
+        return self.members.select("yrq")
+
+
+def first_year(page_views: DataFrame) -> Column:
+    return page_views.agg(year_of(F.min("yrq")).cast("int")).scalar()
 
 
 def activity_scope(feeds: Feeds) -> DataFrame:
     """The scope as one table of ``member_type`` and ``member_id``."""
-    terms = feeds.page_views.agg(F.min("yrq").alias("first_term"), F.max("yrq").alias("last_term"))
+    terms = feeds.terms().agg(F.min("yrq").alias("first_term"), F.max("yrq").alias("last_term"))
     return union_all([
         feeds.users().selectExpr("'user' AS member_type", "user_id AS member_id"),
         feeds.courses().selectExpr("'course' AS member_type", "course_id AS member_id"),
         terms.unpivot([], None, "member_type", "member_id").where("member_id IS NOT NULL"),
     ])
+
+
+def _distinct(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.where(has_key(key)).select(key).distinct()

@@ -21,6 +21,7 @@ from termsight.operators.scope import Feeds
 from termsight.plans.term_files import TermFiles
 from termsight.runtime import in_parallel
 from termsight.sources.schemas import URL_CATEGORIES
+from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
 
 FEED_TABLES = ("weekly_assignments", "weekly_page_views", "weekly_url_counts")
@@ -43,6 +44,16 @@ class Campus:
         opened = in_parallel(spark, lambda table: read_table(spark, data_dir, table), tables)
         return cls(dict(zip(tables, opened)), **settings)
 
+    @classmethod
+    def of_cohort(
+        cls, spark: SparkSession, data_dir: str, cohort_dir: str | None, *tables: str, **settings
+    ) -> "Campus":
+        """Open tables together with the cohort stored in ``cohort_dir``, or else with all that linking one needs."""
+        if cohort_dir is None:
+            return cls.open(spark, data_dir, *dict.fromkeys((*IDENTITY_TABLES, *tables)), **settings)
+        cohort = {"cohort": TableStore(spark, cohort_dir).read("cohort")}
+        return cls(cohort | cls.open(spark, data_dir, *tables).tables, **settings)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.tables[table]
 
@@ -58,7 +69,9 @@ class Campus:
 
     @cached_property
     def feeds(self) -> Feeds:
-        return Feeds(*(self[table] for table in FEED_TABLES))
+        """A job that links both accounts and enrollments needs all of the scope, so it is found in one pass."""
+        feeds = Feeds(*(self[table] for table in FEED_TABLES))
+        return feeds.with_staged_scope() if {"lms_users", "lms_enrollments"} <= self.tables.keys() else feeds
 
     @cached_property
     def eligible_students(self) -> DataFrame:
@@ -74,6 +87,8 @@ class Campus:
 
     @cached_property
     def cohort(self) -> DataFrame:
+        if "cohort" in self.tables:
+            return self["cohort"].select("student_key")
         return identity.linked_students(self.eligible_students, self.eligible_accounts)
 
     @cached_property
@@ -84,10 +99,16 @@ class Campus:
     def crosswalk(self) -> DataFrame:
         return enrollments.enrollment_crosswalk(self.enrolled_courses, self.identities)
 
+    @cached_property
+    def _crosswalk_of_any_site(self) -> DataFrame:
+        """Enough for a join with the features, which only the sites in scope have."""
+        courses = enrollments.courses_of_any_site(self["lms_enrollments"], self.feeds)
+        return enrollments.enrollment_crosswalk(courses, self.identities)
+
     @cached_property
     def links(self) -> DataFrame:
-        """The crosswalk at one row per case."""
-        return self.crosswalk.select(CASE).distinct()
+        """One row per case, to be joined with features."""
+        return self._crosswalk_of_any_site.select(CASE).distinct()
 
     @cached_property
     def transcript(self) -> DataFrame:
@@ -108,7 +129,8 @@ class Campus:
 
     @cached_property
     def linked_outcomes(self) -> DataFrame:
-        return training.linked_outcomes(self.crosswalk, self.all_labels)
+        """The transcript lines of each linked enrollment, to be joined with features."""
+        return training.linked_outcomes(self._crosswalk_of_any_site, self.all_labels)
 
     @cached_property
     def graded_pulls(self) -> DataFrame:

@@ -13,7 +13,7 @@ from termsight.sources.store import TableStore
 @job
 def activity_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, course sites and range of terms that the feeds cover."""
-    return scope.activity_scope(Campus.open(spark, data_dir, *FEED_TABLES).feeds)
+    return scope.activity_scope(Campus.open(spark, data_dir, *FEED_TABLES).feeds.with_staged_scope())
 
 
 @job

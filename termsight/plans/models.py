@@ -12,7 +12,7 @@ from termsight.models.quality import risk_quality
 from termsight.models.similarity import SIMILARITY_INPUTS
 from termsight.operators.features import feature_table, page_view_block
 from termsight.operators.training import enrollment_outcomes, with_features
-from termsight.plans.campus import FEED_TABLES, LABEL_TABLES, TRAINING_TABLES, Campus
+from termsight.plans.campus import FEED_TABLES, TRAINING_TABLES, Campus
 from termsight.plans.registry import job
 from termsight.plans.term_files import TermFiles
 from termsight.runtime import side_by_side, stage
@@ -118,9 +118,9 @@ def engagement_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 @job
-def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_difficulty(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Estimate each course's grade level after allowing for the strength of the students who take it."""
-    return difficulty.course_difficulty(Campus.open(spark, data_dir, *LABEL_TABLES).grades)
+    return difficulty.course_difficulty(Campus.of_cohort(spark, data_dir, cohort_dir, "transcript_courses").grades)
 
 
 def _model_and_new_term(

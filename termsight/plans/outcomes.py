@@ -1,75 +1,92 @@
-"""Jobs that grade and label the cohort's transcript courses, and report on the outcomes."""
+"""Jobs that grade and label the cohort's transcript courses, and report on the outcomes.
+
+With ``cohort_dir`` they use the cohort stored there instead of linking one from the feeds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termsight.functions.grades import ADVERSE_CODES, GRADE_CUTOFF, GradingPolicy
 from termsight.operators import outcome_reports, outcomes
-from termsight.plans.campus import LABEL_TABLES, Campus
+from termsight.plans.campus import Campus
 from termsight.plans.registry import job
 
 
-def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes.attempts(Campus.open(spark, data_dir, *LABEL_TABLES).labels)
+def _transcripts(spark: SparkSession, data_dir: str, cohort_dir: str | None, **settings) -> Campus:
+    return Campus.of_cohort(spark, data_dir, cohort_dir, "transcript_courses", **settings)
+
+
+def _attempts(spark: SparkSession, data_dir: str, cohort_dir: str | None) -> DataFrame:
+    return outcomes.attempts(_transcripts(spark, data_dir, cohort_dir).labels)
 
 
 @job
-def normalize_grades(spark: SparkSession, data_dir: str, trim_letters: bool = False) -> DataFrame:
+def normalize_grades(
+    spark: SparkSession, data_dir: str, trim_letters: bool = False, cohort_dir: str | None = None
+) -> DataFrame:
     """The cohort's transcript courses with grades on the 0-4 scale, numeric flags and trimmed text."""
-    transcript = Campus.open(spark, data_dir, *LABEL_TABLES).transcript
+    transcript = _transcripts(spark, data_dir, cohort_dir).transcript
     return outcomes.normalize_grades(transcript, GradingPolicy(trim_letters=trim_letters))
 
 
 @job
 def outcome_labels(
-    spark: SparkSession, data_dir: str, cutoff: float = GRADE_CUTOFF, adverse_codes: tuple[str, ...] = ADVERSE_CODES
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: float = GRADE_CUTOFF,
+    adverse_codes: tuple[str, ...] = ADVERSE_CODES,
+    cohort_dir: str | None = None,
 ) -> DataFrame:
     """Label each transcript course of the cohort as adverse (1), not adverse (0) or unknown (null)."""
-    return Campus.open(spark, data_dir, *LABEL_TABLES, policy=GradingPolicy(cutoff, adverse_codes)).labels
+    return _transcripts(spark, data_dir, cohort_dir, policy=GradingPolicy(cutoff, adverse_codes)).labels
 
 
 @job
-def grade_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_code_audit(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Show how every spelling of a grade is read and labelled, and which ones leave the outcome unknown."""
-    return outcome_reports.grade_code_audit(Campus.open(spark, data_dir, *LABEL_TABLES).transcript)
+    return outcome_reports.grade_code_audit(_transcripts(spark, data_dir, cohort_dir).transcript)
 
 
 @job
-def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_conflicts(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Find courses listed more than once in a student's term, which multiply training rows."""
-    return outcome_reports.label_conflicts(outcome_labels(spark, data_dir))
+    return outcome_reports.label_conflicts(outcome_labels(spark, data_dir, cohort_dir=cohort_dir))
 
 
 @job
-def prior_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_outcomes(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Each student's earlier courses, adverse outcomes and GPA as they stood when a term began."""
-    return outcome_reports.prior_outcomes(Campus.open(spark, data_dir, *LABEL_TABLES).grades)
+    return outcome_reports.prior_outcomes(_transcripts(spark, data_dir, cohort_dir).grades)
 
 
 @job
-def adverse_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def adverse_rate_rollup(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Adverse-outcome rates by course, department and term, with subtotals and a grand total."""
-    return outcome_reports.adverse_rate_rollup(Campus.open(spark, data_dir, *LABEL_TABLES).grades)
+    return outcome_reports.adverse_rate_rollup(_transcripts(spark, data_dir, cohort_dir).grades)
 
 
 @job
-def high_risk_courses(spark: SparkSession, data_dir: str, top: int = 10, min_attempts: int = 10) -> DataFrame:
+def high_risk_courses(
+    spark: SparkSession, data_dir: str, top: int = 10, min_attempts: int = 10, cohort_dir: str | None = None
+) -> DataFrame:
     """The courses of each term with the highest adverse-outcome rate."""
-    return outcome_reports.high_risk_courses(_attempts(spark, data_dir), top, min_attempts)
+    return outcome_reports.high_risk_courses(_attempts(spark, data_dir, cohort_dir), top, min_attempts)
 
 
 @job
-def term_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_retention(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """The share of students who return in the next regular term, by their number of adverse outcomes."""
-    return outcome_reports.term_retention(outcome_labels(spark, data_dir))
+    return outcome_reports.term_retention(outcome_labels(spark, data_dir, cohort_dir=cohort_dir))
 
 
 @job
-def course_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_retakes(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Per course, how often an adverse outcome is followed by a retake, how soon, and with what result."""
-    return outcome_reports.course_retakes(_attempts(spark, data_dir))
+    return outcome_reports.course_retakes(_attempts(spark, data_dir, cohort_dir))
 
 
 @job
-def course_pair_risk(spark: SparkSession, data_dir: str, min_pairs: int = 10) -> DataFrame:
+def course_pair_risk(
+    spark: SparkSession, data_dir: str, min_pairs: int = 10, cohort_dir: str | None = None
+) -> DataFrame:
     """Pairs of courses taken in the same term, and how often one or both end adversely."""
-    return outcome_reports.course_pair_risk(_attempts(spark, data_dir), min_pairs)
+    return outcome_reports.course_pair_risk(_attempts(spark, data_dir, cohort_dir), min_pairs)

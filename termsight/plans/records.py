@@ -1,4 +1,8 @@
-"""Jobs that extract the cohort's student records and report on them."""
+"""Jobs that extract the cohort's student records and report on them.
+
+With ``cohort_dir``, the output folder of ``resolve_identities``, a job uses the cohort stored there instead of
+linking one from the feeds.
+"""
 
 from hashlib import sha256
 from uuid import uuid4
@@ -8,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from termsight.operators import extracts, record_reports
 from termsight.operators.extracts import CENSUS_DAY
 from termsight.operators.joins import union_all
-from termsight.plans.campus import IDENTITY_TABLES, LABEL_TABLES, Campus
+from termsight.plans.campus import LABEL_TABLES, Campus
 from termsight.plans.registry import job
 from termsight.sources.store import TableStore
 from termsight.sources.tables import describe_inputs
 
-_FACT_TABLES = (*IDENTITY_TABLES, "program_facts", "calendar_days")
-_REGISTRATION_TABLES = (*IDENTITY_TABLES, "term_records", "calendar_days")
-_EXTRACT_TABLES = (*_FACT_TABLES, "transcript_courses", "term_records", "program_codes")
+_FACT_TABLES = ("students", "program_facts", "calendar_days")
+_REGISTRATION_TABLES = ("term_records", "calendar_days")
+_CENSUS_TABLES = ("term_records", "program_codes", "weekly_page_views")
+_EXTRACT_TABLES = (*LABEL_TABLES, "program_facts", "calendar_days", "term_records", "program_codes")
 
 
 @job
@@ -26,50 +31,54 @@ def term_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def census_snapshot(spark: SparkSession, data_dir: str, snapshot: int = CENSUS_DAY) -> DataFrame:
+def census_snapshot(
+    spark: SparkSession, data_dir: str, snapshot: int = CENSUS_DAY, cohort_dir: str | None = None
+) -> DataFrame:
     """The cohort on the first day (1), census day (2) or later (3), with program, STEM flag and unmet requests."""
-    campus = Campus.open(spark, data_dir, *IDENTITY_TABLES, "term_records", "program_codes")
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, *_CENSUS_TABLES)
     return _census(campus, campus.cohort, snapshot)
 
 
 @job
-def student_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_profile(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Admission test scores and entry attributes of the recently enrolled cohort members."""
-    campus = Campus.open(spark, data_dir, *IDENTITY_TABLES)
-    return extracts.student_profile(campus["students"], campus.cohort, campus.feeds)
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, "students", "weekly_page_views")
+    return extracts.student_profile(campus["students"], campus.cohort, campus["weekly_page_views"])
 
 
 @job
-def current_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_registration(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """The cohort's class standing and credits in the current term."""
-    campus = Campus.open(spark, data_dir, *_REGISTRATION_TABLES)
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, *_REGISTRATION_TABLES)
     return extracts.current_registration(campus["term_records"], campus["calendar_days"], campus.cohort)
 
 
 @job
-def current_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_courses(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """The cohort's course registrations in the current term, whatever their status."""
-    campus = Campus.open(spark, data_dir, *_REGISTRATION_TABLES)
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, *_REGISTRATION_TABLES)
     return extracts.current_courses(campus["term_records"], campus["calendar_days"], campus.cohort)
 
 
 @job
-def term_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_transcript(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """The cohort's transcript totals per term, with first and second major and the number of majors."""
-    campus = Campus.open(spark, data_dir, *IDENTITY_TABLES, "term_records")
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, "term_records")
     return extracts.term_transcript(campus["term_records"], campus.cohort)
 
 
 @job
-def course_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_transcript(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Every course on the cohort's transcripts, unchanged."""
-    return Campus.open(spark, data_dir, *LABEL_TABLES).transcript
+    return Campus.of_cohort(spark, data_dir, cohort_dir, "transcript_courses").transcript
 
 
 @job
-def program_enrollment(spark: SparkSession, data_dir: str, census_day_only: bool = False) -> DataFrame:
+def program_enrollment(
+    spark: SparkSession, data_dir: str, census_day_only: bool = False, cohort_dir: str | None = None
+) -> DataFrame:
     """The warehouse's cumulative GPA and credit facts for the cohort, with student and calendar attributes."""
-    campus = Campus.open(spark, data_dir, *_FACT_TABLES)
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, *_FACT_TABLES)
     return extracts.program_enrollment(_facts(campus, campus.cohort, census_day_only))
 
 
@@ -97,44 +106,45 @@ def cohort_extract_run(
 
 
 @job
-def census_day_majors(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_day_majors(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Census-day headcount, full-time count, credits and mean GPA of the cohort per term and major."""
-    campus = Campus.open(spark, data_dir, *_FACT_TABLES)
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, *_FACT_TABLES)
     return record_reports.census_day_majors(_facts(campus, campus.cohort, census_day_only=True))
 
 
 @job
-def gpa_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gpa_reconciliation(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Check the warehouse's cumulative GPA against the term transcripts."""
-    campus = Campus.open(spark, data_dir, *_FACT_TABLES, "term_records")
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, *_FACT_TABLES, "term_records")
     facts = _facts(campus, campus.cohort, census_day_only=True)
     return record_reports.gpa_reconciliation(facts, campus["term_records"])
 
 
 @job
-def census_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_changes(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Students who left, joined, or changed credits or major between the first day of term and census day."""
-    campus = Campus.open(spark, data_dir, *IDENTITY_TABLES, "term_records")
-    return record_reports.census_changes(campus["term_records"], campus.cohort, campus.feeds)
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, "term_records", "weekly_page_views")
+    return record_reports.census_changes(campus["term_records"], campus.cohort, campus["weekly_page_views"])
 
 
 @job
-def major_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def major_transitions(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Flows between first majors from term to term, and how many follow an adverse outcome."""
-    campus = Campus.open(spark, data_dir, *LABEL_TABLES, "term_records")
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, "transcript_courses", "term_records")
     return record_reports.major_transitions(campus["term_records"], campus.cohort, campus.all_labels)
 
 
 @job
-def outcomes_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcomes_by_background(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Adverse-outcome rates by class level, STEM program, unmet course requests and conditional admission."""
-    campus = Campus.open(spark, data_dir, *LABEL_TABLES, "term_records", "program_codes")
-    profiles = extracts.student_profile(campus["students"], campus.cohort, campus.feeds)
+    campus = Campus.of_cohort(spark, data_dir, cohort_dir, *_CENSUS_TABLES, "students", "transcript_courses")
+    profiles = extracts.student_profile(campus["students"], campus.cohort, campus["weekly_page_views"])
     return record_reports.outcomes_by_background(campus.all_labels, _census(campus, campus.cohort), profiles)
 
 
 def _census(campus: Campus, cohort: DataFrame, snapshot: int = CENSUS_DAY) -> DataFrame:
-    return extracts.census_snapshot(campus["term_records"], campus["program_codes"], cohort, campus.feeds, snapshot)
+    records, codes, page_views = (campus[table] for table in _CENSUS_TABLES)
+    return extracts.census_snapshot(records, codes, cohort, page_views, snapshot)
 
 
 def _facts(campus: Campus, cohort: DataFrame, census_day_only: bool = False) -> DataFrame:
@@ -147,7 +157,7 @@ def _all_extracts(campus: Campus, cohort: DataFrame, snapshot: int) -> dict[str,
     return {
         "term_calendar": extracts.term_calendar(calendar, campus["weekly_page_views"]),
         "census_snapshot": _census(campus, cohort, snapshot),
-        "student_profile": extracts.student_profile(campus["students"], cohort, campus.feeds),
+        "student_profile": extracts.student_profile(campus["students"], cohort, campus["weekly_page_views"]),
         "current_registration": extracts.current_registration(records, calendar, cohort),
         "current_courses": extracts.current_courses(records, calendar, cohort),
         "term_transcript": extracts.term_transcript(records, cohort),

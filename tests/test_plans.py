@@ -1,14 +1,16 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsight.operators import joins
-from termsight.plans import features, outcomes, records
-from termsight.plans.campus import TRAINING_TABLES, Campus
+from termsight.operators import joins, scope
+from termsight.plans import features, linking, outcomes, records
+from termsight.plans.campus import FEED_TABLES, TRAINING_TABLES, Campus
+from tests.compare import assert_same_rows, stated
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -33,6 +35,30 @@ def test_training_set_stays_in_the_jvm_and_reduces_the_assignment_feed_once(spar
     assert "views_week_3" in plan and "views_week_4" not in plan and "statusfloating" not in plan
 
 
+def scans(plan: str) -> Counter:
+    return Counter(re.findall(r"FileScan.*?/(\w+)\.parquet", plan))
+
+
+def test_training_set_makes_one_pass_per_feed_for_its_scope(spark, small_dir, final_plan, monkeypatch):
+    staged, stage = [], scope.stage
+    monkeypatch.setattr(scope, "stage", lambda rows: staged.append(rows) or stage(rows))
+    in_features = scans(final_plan(Campus.open(spark, small_dir, *TRAINING_TABLES).training_set()))
+    assert [scans(final_plan(rows)) for rows in staged] == [Counter(FEED_TABLES)]
+    assert [in_features[feed] for feed in FEED_TABLES] == [1, 1, 1]
+
+
+def test_term_transcript_scans_the_term_records_twice(spark, small_dir, final_plan):
+    assert scans(final_plan(records.term_transcript(spark, small_dir)))["term_records"] == 2
+
+
+def test_extracts_of_a_stored_cohort_do_not_link_again(spark, small_dir, output_dir, final_plan):
+    linking.resolve_identities(spark, small_dir, output_dir)
+    for job in records.census_snapshot, records.program_enrollment, outcomes.outcome_labels:
+        rows = job(spark, small_dir, cohort_dir=output_dir)
+        assert not {"weekly_assignments", "weekly_url_counts", "lms_users"} & scans(final_plan(rows)).keys()
+        assert_same_rows(rows, stated(job.__name__, small_dir))
+
+
 def test_page_views_are_scanned_once(spark, small_dir, final_plan):
     assert final_plan(features.page_view_features(spark, small_dir)).count("FileScan") == 1
 
@@ -40,6 +66,7 @@ def test_page_views_are_scanned_once(spark, small_dir, final_plan):
 def test_extracts_push_their_record_type_and_columns_to_the_scan(spark, small_dir, final_plan):
     plan = final_plan(records.current_registration(spark, small_dir))
     assert "EqualTo(record_type,registration)" in plan and "major_abbr" not in plan
+    assert "And(EqualTo(yr,2025),EqualTo(qtr,2))" in plan
 
 
 def test_top_courses_are_cut_before_the_shuffle(spark, small_dir, final_plan):
