@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from termsight.llm.backtracking import BacktrackingEncoder
-from termsight.llm.columns import text_or_empty
+from termsight.llm.columns import text_or_empty, with_fields
 from termsight.llm.pieces import PieceEncoder, read_tokenizer
-from termsight.llm.tasks import WorkerLocal, map_slices, offsets_of
+from termsight.llm.tasks import WorkerLocal, map_slices, offsets_of, struct_of
 
 # In a byte-level vocabulary the visible Latin-1 bytes stand for themselves, and the others follow from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -32,7 +32,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     No special token is added, but one that is spelled out in a text gets its id. Every row is encoded on its own,
     so repeated rows get equal ids and an empty table stays empty. A column named ``ids`` is replaced.
     """
-    encoder = WorkerLocal(docs.sparkSession, _encoder, _read_byte_level(tokenizer_path))
+    encoder = WorkerLocal(docs.sparkSession, backtracking_encoder, _read_byte_level(tokenizer_path))
     ids = map_slices(text_or_empty(), lambda texts: encoder.get().of_texts(texts), "array<int>")
     return docs.withColumn("ids", ids)
 
@@ -47,29 +47,34 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.withColumn("decoded", map_slices(ids, lambda lists: table.get().decode(lists), "string"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task where chaining them takes two."""
+    source = _read_byte_level(tokenizer_path)
+    encoder, table = (WorkerLocal(docs.sparkSession, build, source) for build in (backtracking_encoder, OffsetTable))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.get().of_texts(texts)
+        return struct_of(ids=ids, decoded=table.get().decode(ids))
+
+    return with_fields(docs, map_slices(text_or_empty(), there_and_back, "ids array<int>, decoded string"))
+
+
 class OffsetTable:
-    """The bytes of all tokens end to end, and the offset at which each id's bytes start."""
+    """The bytes of all tokens end to end, and the offset at which each id's bytes start: an Arrow binary array."""
 
     def __init__(self, source: str):
         config = json.loads(source)
         spelled = {id_: bytes(map(_BYTE_OF_SYMBOL.get, token)) for token, id_ in config["model"]["vocab"].items()}
         spelled |= {token["id"]: token["content"].encode() for token in config["added_tokens"]}
         self._nothing = max(spelled) + 1
-        tokens = [spelled.get(id_, b"") for id_ in range(self._nothing + 1)]
-        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self._offsets = offsets_of([len(token) for token in tokens])
+        self._table = pa.array([spelled.get(id_, b"") for id_ in range(self._nothing + 1)], pa.binary())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < self._nothing), ids, self._nothing)
-        sources = self._offsets[ids]
-        lengths = self._offsets[ids + 1] - sources
-        targets = offsets_of(lengths)
-        places = np.repeat(sources - targets[:-1], lengths)
-        places += np.arange(len(places))
-        spelled = self._bytes[places].tobytes()
-        bounds = targets[offsets_of(lists.value_lengths().to_numpy())].tolist()
-        texts = [spelled[start:end].decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
+        known = np.where((ids >= 0) & (ids < self._nothing), ids, self._nothing)
+        _, offsets, spelled = self._table.take(known).buffers()
+        bounds = np.frombuffer(offsets, np.int32)[offsets_of(lists.value_lengths().to_numpy())].tolist()
+        texts = [str(spelled[start:end], errors="replace") for start, end in zip(bounds, bounds[1:])]
         return pa.array(texts, pa.string())
 
 
@@ -84,7 +89,7 @@ def _read_byte_level(path: str) -> str:
     return source
 
 
-def _encoder(source: str) -> PieceEncoder:
+def backtracking_encoder(source: str) -> PieceEncoder:
     config = json.loads(source)
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in config["model"]["merges"]]
     encode_word = BacktrackingEncoder(config["model"]["vocab"], merges).encode

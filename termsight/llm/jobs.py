@@ -112,7 +112,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, SHA-256 digests of the comma-separated ids and of the text they spell, and ``ids``."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(docs, tokenizer).select("doc_id", "ids"), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
