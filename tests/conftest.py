@@ -5,6 +5,7 @@ import pytest
 
 from termsight.session import build_session
 from tests.messy import write_messy_copy
+from tests.tiny_campus import write_tiny_campus
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -47,6 +48,11 @@ def messy_dir(small_dir, tmp_path_factory) -> str:
     return write_messy_copy(small_dir, tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(spark, tmp_path_factory) -> str:
+    return write_tiny_campus(tmp_path_factory.mktemp("tiny"))
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
