@@ -34,11 +34,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _, source, *options = inspect.signature(job).parameters.values()
-        command.add_argument(source.name)
+        _, *parameters = inspect.signature(job).parameters.values()
         command.add_argument("--output", dest="output_dir", required=True, help="the folder for the job's tables")
-        for option in options:
-            if option.name != "output_dir":
+        for option in parameters:
+            if option.default is option.empty:
+                command.add_argument(option.name)
+            elif option.name != "output_dir":
                 flag, default = f"--{option.name.replace('_', '-')}", option.default
                 command.add_argument(flag, type=_value, default=default, help=f"default: {json.dumps(default)}")
     return parser

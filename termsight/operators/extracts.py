@@ -29,15 +29,23 @@ def term_calendar(calendar_days: DataFrame, page_views: DataFrame) -> DataFrame:
     return in_range.select("yrq", "yrq_desc", "fiscal_yr", "qtr", "week").distinct()
 
 
+def _frozen(term_records: DataFrame, page_views: DataFrame, snapshots: tuple[int, ...]) -> DataFrame:
+    if not set(snapshots) <= {FIRST_DAY, CENSUS_DAY, LATE_SNAPSHOT}:
+        raise ValueError(f"a snapshot is {FIRST_DAY}, {CENSUS_DAY} or {LATE_SNAPSHOT}, got {snapshots}")
+    return term_records.where(F.col("proc_ind").isin(*snapshots) & (F.col("yr") >= first_year(page_views)))
+
+
+def census_of(term_records: DataFrame, cohort: DataFrame, page_views: DataFrame, *snapshots: int) -> DataFrame:
+    """The cohort's rows of the given snapshots since the scope's first year."""
+    return in_cohort(records_of(_frozen(term_records, page_views, snapshots), "census"), cohort)
+
+
 def census_with_programs(
     term_records: DataFrame, cohort: DataFrame, page_views: DataFrame, *snapshots: int
 ) -> DataFrame:
-    """The cohort's rows of the given snapshots since the scope's first year, with their first degree programs."""
-    if not set(snapshots) <= {FIRST_DAY, CENSUS_DAY, LATE_SNAPSHOT}:
-        raise ValueError(f"a snapshot is {FIRST_DAY}, {CENSUS_DAY} or {LATE_SNAPSHOT}, got {snapshots}")
-    frozen = term_records.where(F.col("proc_ind").isin(*snapshots) & (F.col("yr") >= first_year(page_views)))
-    census = in_cohort(records_of(frozen, "census"), cohort)
-    programs = records_of(frozen, "census_program").where("index1 <= 1")
+    """``census_of`` with each row's first degree programs."""
+    census = census_of(term_records, cohort, page_views, *snapshots)
+    programs = records_of(_frozen(term_records, page_views, snapshots), "census_program").where("index1 <= 1")
     return census.join(programs, ["student_no", "yr", "qtr", "proc_ind"], "left")
 
 

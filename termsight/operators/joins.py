@@ -27,6 +27,13 @@ def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> Data
     return lookup_join(rows, rows.groupBy(keys).agg(*totals), keys)
 
 
+def with_row_counts(rows: DataFrame, key: str, **tables: DataFrame) -> DataFrame:
+    """Add a column for each of the named tables: how many of its rows have the row's key."""
+    for name, table in tables.items():
+        rows = rows.join(table.groupBy(key).agg(F.count("*").alias(name)), key, "left").select(*rows.columns, name)
+    return rows.fillna(0, list(tables))
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a narrow table if it has been counted at ``n_rows`` or fewer and that is small; else shuffle it."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

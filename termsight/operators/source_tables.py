@@ -10,10 +10,25 @@ from termsight.sources.schemas import ENTRY_FIELDS, SCHEMAS
 
 
 def combine_students(master: DataFrame, entries: DataFrame, warehouse_keys: DataFrame) -> DataFrame:
-    """``students``: the student master with its side tables. ``entry`` is null for a student without that record."""
-    entry = entries.select("student_key", F.struct(*ENTRY_FIELDS).alias("entry"))
-    combined = master.join(entry, "student_key", "left").join(warehouse_keys, "student_key", "left")
-    return combined.select(*SCHEMAS["students"])
+    """``students``: one row per row of the master, with its entry record, if any, and its lowest warehouse key."""
+    entry = entries.distinct().select("student_key", F.struct(*ENTRY_FIELDS).alias("entry"))
+    lowest = warehouse_keys.groupBy("student_key").agg(F.min("warehouse_key").alias("warehouse_key"))
+    return master.join(entry, "student_key", "left").join(lowest, "student_key", "left").select(*SCHEMAS["students"])
+
+
+def unheld_entries(entries: DataFrame, students: DataFrame) -> DataFrame:
+    """The entry records that belong to none of the combined students, with the ``reason``."""
+    return entries.join(students, "student_key", "left_anti").withColumn("reason", F.lit("unknown_student"))
+
+
+def unheld_warehouse_keys(warehouse_keys: DataFrame, students: DataFrame) -> DataFrame:
+    """The warehouse keys that none of the combined students has, with the ``reason``."""
+    reason = "if(student_key IS NULL, 'missing_student_key', if(held IS NULL, 'unknown_student', 'not_lowest_key'))"
+    return (
+        warehouse_keys.join(students.selectExpr("student_key", "warehouse_key AS held"), "student_key", "left")
+        .where("warehouse_key IS DISTINCT FROM held")
+        .selectExpr(*warehouse_keys.columns, f"{reason} AS reason")
+    )
 
 
 def combine_term_records(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -51,12 +51,15 @@ class Campus:
         """Open tables together with the cohort stored in ``cohort_dir``, or else with all that linking one needs."""
         if cohort_dir is None:
             return cls.open(spark, data_dir, *dict.fromkeys((*IDENTITY_TABLES, *tables)), **settings)
-        cohort = {"cohort": TableStore(spark, cohort_dir).read("cohort")}
-        return cls(cohort | cls.open(spark, data_dir, *tables).tables, **settings)
+        return cls.open(spark, data_dir, *tables, **settings).with_cohort(TableStore(spark, cohort_dir).read("cohort"))
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.tables[table]
 
+    def with_cohort(self, identities: DataFrame) -> "Campus":
+        """The same tables for students who are linked already."""
+        return replace(self, tables=self.tables | {"cohort": identities})
+
     def with_feeds(self, feeds: Feeds) -> "Campus":
         """The same records with other activity, which then also sets the scope of linking."""
         return replace(self, tables=self.tables | dict(zip(FEED_TABLES, feeds.by_name().values())))
@@ -83,6 +86,8 @@ class Campus:
 
     @cached_property
     def identities(self) -> DataFrame:
+        if "cohort" in self.tables:
+            return self["cohort"]
         return identity.resolve_identities(self.eligible_students, self.eligible_accounts)
 
     @cached_property

@@ -30,14 +30,8 @@ def risk_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def adverse_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the risk of an adverse outcome from earlier terms, and test the model on the latest one."""
-    cases = stage(Campus.open(spark, data_dir, *TRAINING_TABLES).training_cases())
-    test_term = F.lit(cases.agg(F.max("yrq")).first()[0])
-    model = risk.fit_risk(cases.where(F.col("yrq") < test_term), feature_columns(cases.columns) + risk.KNOWN_ATTRIBUTES)
-    scored = cases.where(F.col("yrq") == test_term).select(*CASE, "y", model.prediction(cases).alias("risk"))
-
     store = TableStore(spark, output_dir)
-    model.save(store, "tested_risk_model")
-    scored = store.publish("adverse_risk_model", scored)
+    scored = tested_risks(Campus.open(spark, data_dir, *TRAINING_TABLES), store)
     store.publish("tested_risk_model_quality", risk_quality(scored, ["yrq"]))
     return scored
 
@@ -123,16 +117,31 @@ def course_difficulty(spark: SparkSession, data_dir: str, cohort_dir: str | None
     return difficulty.course_difficulty(Campus.of_cohort(spark, data_dir, cohort_dir, "transcript_courses").grades)
 
 
+def tested_risks(campus: Campus, store: TableStore) -> DataFrame:
+    """Save a model of all terms but the latest, and publish its risks for that one."""
+    cases = stage(campus.training_cases())
+    test_term = F.lit(cases.agg(F.max("yrq")).first()[0])
+    model = risk.fit_risk(cases.where(F.col("yrq") < test_term), feature_columns(cases.columns) + risk.KNOWN_ATTRIBUTES)
+    model.save(store, "tested_risk_model")
+    scored = cases.where(F.col("yrq") == test_term).select(*CASE, "y", model.prediction(cases).alias("risk"))
+    return store.publish("adverse_risk_model", scored)
+
+
+def saved_risk_model(store: TableStore, examples: DataFrame) -> LinearModel:
+    """Fit the risk model to the training set and return it as saved and loaded again."""
+    risk.fit_risk(examples, feature_columns(examples.columns)).save(store, "risk_model")
+    return LinearModel.load(store, "risk_model")
+
+
 def _model_and_new_term(
     spark: SparkSession, data_dir: str, landing_dir: str | None, store: TableStore, refit: bool = True
 ) -> tuple[LinearModel, DataFrame]:
-    """The risk model of all past terms, as saved and loaded again, and the new term's rows to score."""
+    """The risk model of all past terms, and the new term's rows to score."""
     campus, files = Campus.open(spark, data_dir, *TRAINING_TABLES), TermFiles(spark, data_dir, landing_dir)
 
     def train() -> LinearModel:
         if refit or store.current("risk_model") is None:
-            examples = campus.training_set()
-            risk.fit_risk(examples, feature_columns(examples.columns)).save(store, "risk_model")
+            return saved_risk_model(store, campus.training_set())
         return LinearModel.load(store, "risk_model")
 
     return side_by_side(spark, train, lambda: stage(campus.new_term(files).scoring_set()))

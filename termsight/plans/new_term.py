@@ -114,10 +114,11 @@ def new_term_features(
 def registered_without_activity(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Outreach list: the courses that students are registered for this term but have no page views in."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES, "lms_enrollments", "term_records", "calendar_days")
-    return silent_registrations(campus, campus.new_term(TermFiles(spark, data_dir, landing_dir)))
+    term = campus.new_term(TermFiles(spark, data_dir, landing_dir))
+    return silent_registrations(campus, term.scoring_set("csum_pgvw"))
 
 
-def silent_registrations(campus: Campus, term: Campus) -> DataFrame:
+def silent_registrations(campus: Campus, activity: DataFrame) -> DataFrame:
+    """The cohort's current registrations that have no page views among the new term's linked features."""
     registered = extracts.current_courses(campus["term_records"], campus["calendar_days"], campus.cohort)
-    activity = term.scoring_set("csum_pgvw")
     return record_reports.registered_without_activity(registered, activity, feature_column("csum_pgvw", EARLY_WEEKS))

@@ -9,11 +9,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termsight.operators import extracts, record_reports
+from termsight.operators import extracts, identity, record_reports
 from termsight.operators.extracts import CENSUS_DAY
-from termsight.operators.joins import union_all
-from termsight.plans.campus import LABEL_TABLES, Campus
+from termsight.operators.joins import union_all, with_row_counts
+from termsight.plans.campus import FEED_TABLES, LABEL_TABLES, Campus
 from termsight.plans.registry import job
+from termsight.plans.term_files import TermFiles
 from termsight.sources.store import TableStore
 from termsight.sources.tables import describe_inputs
 
@@ -105,6 +106,40 @@ def cohort_extract_run(
     return store.publish("cohort_extract_run", counts, tag=run)
 
 
+@job
+def cohort_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored cohort up to date with a new term's accounts, and extract its current records.
+
+    Only the first run reads the historical feeds, to store their accounts and the starting cohort. Students join or
+    move to another account, but never leave. Every step only adds to what is stored, so a rerun completes a stop.
+    """
+    campus = Campus.open(spark, data_dir, "lms_users", "students", "transcript_courses", *_REGISTRATION_TABLES)
+    files, store = TermFiles(spark, data_dir, landing_dir), TableStore(spark, output_dir)
+
+    def link(users: DataFrame) -> DataFrame:
+        accounts = identity.eligible_accounts(campus["lms_users"], store.publish("accounts_in_scope", users))
+        return identity.resolve_identities(campus.eligible_students, accounts)
+
+    if store.current("starting_cohort") is None:
+        store.publish("starting_cohort", link(Campus.open(spark, data_dir, *FEED_TABLES).feeds.users()))
+    start = store.read("starting_cohort")
+    stored = store.read("cohort") if store.current("cohort") else start
+    newcomers = files.lines().where("reason IS NULL").select("user_id")
+    linked = link(store.read("accounts_in_scope").union(newcomers).distinct())
+    cohort = store.publish("cohort", linked.union(stored.join(linked, "student_key", "left_anti")))
+
+    records, calendar = campus["term_records"], campus["calendar_days"]
+    written = store.publish_all({
+        "current_registration": extracts.current_registration(records, calendar, cohort),
+        "current_courses": extracts.current_courses(records, calendar, cohort),
+        "course_transcript": extracts.course_transcript(campus["transcript_courses"], cohort),
+    })
+    counted = dict(zip(["n_registrations", "n_current_courses", "n_transcript_courses"], written.values()))
+    return with_row_counts(identity.cohort_changes(start, cohort), "student_key", **counted)
+
+
 @job
 def census_day_majors(spark: SparkSession, data_dir: str, cohort_dir: str | None = None) -> DataFrame:
     """Census-day headcount, full-time count, credits and mean GPA of the cohort per term and major."""

@@ -128,13 +128,19 @@ RECORD_TYPES = {
     "major": [*STUDENT_QUARTER, "index1", "major_abbr"],
 }
 
-# The tables of the records database, before any are combined.
-DATABASE_SCHEMAS: dict[str, Schema] = {
+# The student master and its side tables, which landing combines into students.
+STUDENT_SOURCES: dict[str, Schema] = {
     "student_master": {
         name: data_type for name, data_type in SCHEMAS["students"].items() if name not in ("warehouse_key", "entry")
     },
-    "student_entry": {"student_key": "bigint", **ENTRY_FIELDS},
+    "student_entries": {"student_key": "bigint", **ENTRY_FIELDS},
     "warehouse_students": _columns("student_key bigint, warehouse_key bigint"),
+}
+SCHEMAS |= STUDENT_SOURCES
+
+# The tables of the records database, before any are combined.
+DATABASE_SCHEMAS: dict[str, Schema] = {
+    **STUDENT_SOURCES,
     **{table: {name: SCHEMAS["term_records"][name] for name in names} for table, names in RECORD_TYPES.items()},
     **{table: SCHEMAS[table] for table in ("transcript_courses", "program_facts", "calendar_days", "program_codes")},
 }

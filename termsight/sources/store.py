@@ -128,6 +128,10 @@ class TableStore:
     def replace_partitions(self, table: str, rows: DataFrame, column: str, also: Iterable[int] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, empty those listed in ``also``, and keep the others."""
         previous = self.current(table)
+        if previous and previous.parts == [previous.folder]:
+            # It was last published whole, so it has no partitions yet to keep.
+            self.publish(table, self.read(table), [column])
+            previous = self.current(table)
         manifest = self._write(table, rows, self._draft(previous), [column])
         replaced = {*also, *map(_partition_value, manifest.parts)}
         kept = [part for part in previous.parts if _partition_value(part) not in replaced] if previous else []

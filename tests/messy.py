@@ -20,8 +20,11 @@ NEVER_NULL = {
     "program_facts": {"warehouse_key", "date_key"},
     "calendar_days": {"date_key"},
     "program_codes": {"cip_code", "academic_year"},
+    "student_master": {"student_key"},
+    "student_entries": {"student_key"},
+    "warehouse_students": {"warehouse_key"},
 }
-NEVER_REPEATED = {"feed_files", "students", "calendar_days", "program_codes"}
+NEVER_REPEATED = {"feed_files", "students", "calendar_days", "program_codes", "student_master", "warehouse_students"}
 
 ODD_TEXT = {
     "grade": ["+30", "-5", ".5", "25.", "1e1", "NaN", "٣٧", "\r\nW\n", "A\t", "99", "."],
@@ -71,6 +74,8 @@ def write_messy_copy(source: str, target: Path, seed: int = 0) -> str:
         rows = [_damaged(row, name, chance) for row in table.to_pylist()]
         if name == "weekly_assignments":
             rows = _one_version_per_pull(rows + _odd_pulls(table.to_pylist(), chance))
+        if name == "student_entries":
+            rows = list({row["student_key"]: row for row in rows}.values())
         if name == "feed_files":
             landed = datetime(2025, 4, 30, tzinfo=UTC)
             rows += [

@@ -17,7 +17,7 @@ from termsight.plans import features, landing, models, new_term, training
 from termsight.plans.campus import Campus
 from termsight.sources.csv_files import CsvExport, read_back_csv, write_csv
 from termsight.sources.export import export_csv
-from termsight.sources.schemas import RECORD_TYPES, SchemaError, conform
+from termsight.sources.schemas import ASSIGNMENT_MEASURES, RECORD_TYPES, SchemaError, conform
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
 from tests.compare import assert_same_rows, stated
@@ -141,6 +141,41 @@ def test_history_loaded_from_csv_feeds_the_feature_jobs(spark, messy_dir, tmp_pa
     assert found["weekly_assignments", "score"] == tuple(expected)
 
 
+def test_a_harvest_keeps_whatever_categories_and_weeks_it_has(spark, tmp_path, output_dir):
+    header = f"note,yrq,user_id,course_id,week,{','.join(ASSIGNMENT_MEASURES)}"
+    records = ['"a\nb",20241.0,1e+05,7,2.0,10,4,,,,,', "x,20241,100000,7,1,NA,9,,,,,", "x,20241,1,7,NA,,,,,,,", "x,1,1"]
+    (tmp_path / "work.csv").write_text("\n".join([header, *records]))
+    (tmp_path / "urls.csv").write_text("yrq,user_id,course_id,wiki_week_2,wiki_week_1\n20241,1,7,3,5\nNA,1,7,1,1")
+    summary = landing.import_harvest(spark, f"{tmp_path}/work.csv", f"{tmp_path}/urls.csv", output_dir)
+    assert by_key(summary, "user_id measure", "n_values max_value last_week") == {
+        (100_000, "pts_possible"): (1, 10, 2),
+        (100_000, "score"): (2, 9, 2),
+        (1, "wiki"): (2, 5, 2),
+    }
+    store = TableStore(spark, output_dir)
+    assert by_key(store.read("url_features"), "user_id", "wiki_wk01 wiki_wk12") == {1: (5, None)}
+    assert by_key(store.read("rejected_records"), "reason", "table_name") == {
+        "missing_week": "weekly_assignments",
+        "wrong_field_count": "weekly_assignments",
+        "missing_yrq": "weekly_url_counts",
+    }
+
+
+def test_side_table_rows_that_no_student_holds_are_quarantined(spark, tiny_dir, output_dir):
+    landed, store = landing.land_records(spark, tiny_dir, output_dir), TableStore(spark, output_dir)
+    assert by_key(landed, "student_key", "warehouse_key has_entry conditional n_term_records n_courses n_facts") == {
+        1: (201, True, True, 17, 2, 3),
+        2: (202, False, None, 9, 4, 3),
+        3: (None, True, None, 1, 0, 0),
+    }
+    assert by_key(store.read("rejected_entries"), "student_key", "reason") == {4: "unknown_student"}
+    assert by_key(store.read("rejected_warehouse_keys"), "warehouse_key", "reason") == {
+        204: "unknown_student",
+        205: "missing_student_key",
+        211: "not_lowest_key",
+    }
+
+
 def test_export_keeps_every_value_and_lists_the_column_types(spark, output_dir):
     values = [(2**63 - 1, ' A,"B"\n_1 ', inf), *[(1, "", 0.1 + 0.2)] * 2, (None, None, -inf), (2, "é", None)]
     rows, store = spark.createDataFrame(values, "id bigint, course string, score double"), TableStore(spark, output_dir)
@@ -196,11 +231,11 @@ def test_the_landed_copy_equals_the_database_table(spark, small_dir, output_dir,
 
 
 def test_separate_database_tables_land_as_the_combined_inputs(spark, small_dir, output_dir, database_url):
-    names = ["students", "term_records", "program_facts", "calendar_days", "program_codes"]
+    names = ["students", "term_records", "transcript_courses", "program_facts", "calendar_days", "program_codes"]
     inputs = Campus.open(spark, small_dir, *names)
     sources = inputs.tables | {
         "student_master": inputs["students"].drop("entry"),
-        "student_entry": inputs["students"].where("entry IS NOT NULL").select("student_key", "entry.*"),
+        "student_entries": inputs["students"].where("entry IS NOT NULL").select("student_key", "entry.*"),
         "dim_student": inputs["students"].select("student_key", "warehouse_key"),
         **{name: records_of(inputs["term_records"], name) for name in RECORD_TYPES},
     }

@@ -38,8 +38,9 @@ def test_a_failed_write_leaves_the_earlier_copy(spark, store):
     assert len(store.superseded("t")) == 3 and store.folder("t") not in store.superseded("t")
 
 
-def test_partitions_are_replaced_emptied_or_kept(spark, store):
-    store.publish("t", terms(spark, (1, "kept"), (2, "old"), (3, "old")), ["yrq"])
+@pytest.mark.parametrize("partition_by", [["yrq"], []])
+def test_partitions_are_replaced_emptied_or_kept(spark, store, partition_by):
+    store.publish("t", terms(spark, (1, "kept"), (2, "old"), (3, "old")), partition_by)
     store.replace_partitions("t", terms(spark, (2, "new"), (4, "new")), "yrq", also=[3])
     assert content(store.read("t")) == [(1, "kept"), (2, "new"), (4, "new")]
 

@@ -190,6 +190,9 @@ TABLES = {
     "program_codes": _rows(
         "cip_code academic_year stem_flag", (27, 2020, "N"), (27, 2023, "Y"), (50, 2020, "Y"), (50, 2023, None)
     ),
+    "student_master": _rows("student_key login", (1, "ann "), (2, "bo"), (3, None)),
+    "student_entries": _rows("student_key conditional", (1, True), (1, True), (3, None), (4, False)),
+    "warehouse_students": _rows("warehouse_key student_key", (211, 1), (201, 1), (202, 2), (204, 4), (205, None)),
 }
 
 
