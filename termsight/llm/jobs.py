@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
-    """Each document's shard and slot, with a checksum of the text that arrived there.
+    """Each document's shard and slot, with a checksum of the text that arrived there (0 for a null text).
 
     ``law`` says that the shards are balanced by bytes. Such a layout makes no promise about where a document goes
     when a shard is added, so ``grown_shard`` is null.
@@ -74,7 +74,7 @@ def shard_layout(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Data
     return assign_shards(read(spark, data_dir, "documents"), n_shards).select(
         "doc_id",
         "size",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
