@@ -16,6 +16,7 @@ from termsight.operators.extracts import records_of
 from termsight.plans import features, landing, models, new_term, training
 from termsight.plans.campus import Campus
 from termsight.sources.csv_files import CsvExport, read_back_csv, write_csv
+from termsight.sources.database import Database
 from termsight.sources.export import export_csv
 from termsight.sources.schemas import ASSIGNMENT_MEASURES, RECORD_TYPES, SchemaError, conform
 from termsight.sources.store import TableStore
@@ -230,6 +231,13 @@ def test_the_landed_copy_equals_the_database_table(spark, small_dir, output_dir,
     assert_same_rows(read_table(spark, output_dir, "transcript_courses"), rows)
 
 
+def test_an_outlying_id_does_not_send_all_rows_to_one_connection(spark, database_url):
+    spark.range(1_000).selectExpr("if(id = 0, 1000000000000, id) AS id").write.jdbc(database_url, "ids")
+    rows = Database(database_url).read(spark, "ids", {"id": "bigint"})
+    tasks = Counter(by_key(rows.withColumn("task", F.spark_partition_id()), "id", "task").values())
+    assert tasks.total() == 1_000 and len(tasks) <= 8 and max(tasks.values()) <= 250
+
+
 def test_separate_database_tables_land_as_the_combined_inputs(spark, small_dir, output_dir, database_url):
     names = ["students", "term_records", "transcript_courses", "program_facts", "calendar_days", "program_codes"]
     inputs = Campus.open(spark, small_dir, *names)
