@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.numbers import finite_sql
-from termsight.functions.weeks import EARLY_WEEKS, TERM_WEEKS, count_categories, count_column, feature_column, weeks_through
+from termsight.functions.weeks import (
+    EARLY_WEEKS,
+    TERM_WEEKS,
+    count_categories,
+    count_column,
+    feature_column,
+    weeks_through,
+)
 from termsight.keys import COURSE_TERM, ENROLLMENT, has_key
 from termsight.operators.features import feature_table, merged_counts, page_view_block
 from termsight.operators.joins import lookup_join, union_all, with_group_totals

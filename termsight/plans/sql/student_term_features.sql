@@ -13,7 +13,10 @@ WITH terms AS (
     FROM terms t LEFT JOIN labelled_grades p ON p.student_key = t.student_key AND p.yrq < t.yrq
     GROUP BY ALL
 ), missed AS (
-    SELECT yrq, user_id, course_id, sum(statusmissing) AS n FROM assignment_panel WHERE week BETWEEN 1 AND 3 GROUP BY ALL
+    SELECT yrq, user_id, course_id, sum(statusmissing) AS n
+    FROM assignment_panel
+    WHERE week BETWEEN 1 AND 3
+    GROUP BY ALL
 ), sites AS (
     SELECT student_key, yrq, count(*) AS n_sites, sum(csum_pgvw_wk03) AS early_views, sum(n) AS early_missing
     FROM (SELECT DISTINCT student_key, yrq, user_id, course_id FROM enrollment_crosswalk)

@@ -75,7 +75,7 @@ def test_student_terms_worked_by_hand(spark, tiny_dir):
     }
 
 
-def test_a_stopped_refresh_is_completed_without_the_historical_feeds(spark, tiny_dir, tmp_path, output_dir, monkeypatch):
+def test_a_stopped_refresh_is_completed_without_the_past_feeds(spark, tiny_dir, tmp_path, output_dir, monkeypatch):
     publish = TableStore.publish
 
     def stop_at_the_cohort(store, name, *args, **kwargs):
