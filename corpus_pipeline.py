@@ -4,6 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 labels. Its result is written as Parquet and read again, so a lost executor never costs more than one stage.
 """
 
+import sys
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from termsight.llm.mixing import mix_sources
 from termsight.llm.quality_ranker import fit_quality_model, keep_good
 from termsight.llm.toxicity import fit_toxicity_model, keep_harmless
 from termsight.runtime import shared_dir
+from termsight.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         apply_stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(f"usage: {sys.argv[0]} DATA_DIR OUTPUT_DIR")
+    run(build_session("corpus pipeline"), *sys.argv[1:]).show()
