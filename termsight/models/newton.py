@@ -1,6 +1,6 @@
 """Penalised logistic regression by Newton's method, for several models in the same few passes.
 
-Each pass sums one gradient and one Hessian per model over all examples, and the driver solves for the step. That
+Each pass sums one gradient and one Hessian per model over all examples, and the step follows from them. That
 reaches the minimum in about six passes, where a quasi-Newton method needs dozens for each model.
 """
 

@@ -1,6 +1,6 @@
 """Tables with one row per student and term, for advisers and for student-level models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termsight.functions.numbers import finite
@@ -72,5 +72,5 @@ def student_term_features(
     return rows.fillna(0, "n_sites")
 
 
-def _by_term(census: DataFrame):
+def _by_term(census: DataFrame) -> GroupedData:
     return census.groupBy("student_key", term_code("yr", "qtr").alias("yrq"))

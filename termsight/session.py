@@ -32,14 +32,14 @@ RUNTIME_DEFAULTS = {
 def build_session(app_name: str = "termsight", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` add to and override the library's."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _fill_in_defaults(spark)
+    _fill_in_defaults(spark, RUNTIME_DEFAULTS)
     return spark
 
 
 @contextmanager
-def runtime_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend someone else's session the ``RUNTIME_DEFAULTS`` that it has no value for, and take them back afterwards."""
-    lent = _fill_in_defaults(spark)
+def runtime_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> Iterator[None]:
+    """Lend someone else's session the defaults that it has no value for, and take them back afterwards."""
+    lent = _fill_in_defaults(spark, defaults)
     try:
         yield
     finally:
@@ -47,8 +47,8 @@ def runtime_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _fill_in_defaults(spark: SparkSession) -> list[str]:
-    unset = [key for key in RUNTIME_DEFAULTS if spark.conf.get(key, None) is None]
+def _fill_in_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, RUNTIME_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     return unset

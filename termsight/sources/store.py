@@ -81,6 +81,10 @@ class TableStore:
         """The folder of the latest complete write."""
         return f"{self.root}/{table}/{self._require(table).folder}"
 
+    def parts(self, table: str) -> list[str]:
+        """The partitions of the current version, or its pieces from the oldest to the newest."""
+        return self._require(table).parts
+
     def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
         """The current version, or only some of its parts."""
         manifest = self._require(table)
@@ -123,7 +127,7 @@ class TableStore:
 
     def piece_sizes(self, table: str) -> dict[str, int]:
         """The bytes of each piece of a table, oldest first."""
-        return {part: self.files.n_bytes(f"{self.root}/{table}/{part}") for part in self._require(table).parts}
+        return {part: self.files.n_bytes(f"{self.root}/{table}/{part}") for part in self.parts(table)}
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, also: Iterable[int] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, empty those listed in ``also``, and keep the others."""

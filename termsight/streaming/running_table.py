@@ -77,7 +77,11 @@ class RunningTable:
 
     def read(self, store: TableStore) -> DataFrame:
         """The summary as of the last complete batch."""
-        return self._latest(store.read(self.change_table)).where("NOT withdrawn").drop("version", "withdrawn")
+        pieces = store.parts(self.change_table)
+        changes = store.read(self.change_table, pieces)
+        # A single piece holds each group only once.
+        current = self._latest(changes) if len(pieces) > 1 else changes
+        return current.where("NOT withdrawn").drop("version", "withdrawn")
 
     def absorb(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch. Applying it again changes nothing."""
@@ -87,7 +91,7 @@ class RunningTable:
             self._log(store, self.summarize(state.drop("bucket")))
             return
 
-        arrived = store.read(self.state_table, store.current(self.state_table).parts[-1:])
+        arrived = store.read(self.state_table, store.parts(self.state_table)[-1:])
         buckets = [str(row.bucket) for row in arrived.select("bucket").distinct().take(MAX_BUCKETS_LISTED + 1)]
         if not buckets:
             return
