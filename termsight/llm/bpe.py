@@ -16,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from termsight.llm.backtracking import BacktrackingEncoder
 from termsight.llm.columns import text_or_empty, with_fields
 from termsight.llm.pieces import PieceEncoder, read_tokenizer
-from termsight.llm.tasks import WorkerLocal, map_slices, offsets_of, struct_of
+from termsight.llm.tasks import MEMO_SLICE_BYTES, WorkerLocal, map_slices, offsets_of, struct_of
 
 # In a byte-level vocabulary the visible Latin-1 bytes stand for themselves, and the others follow from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -33,7 +33,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     so repeated rows get equal ids and an empty table stays empty. A column named ``ids`` is replaced.
     """
     encoder = WorkerLocal(docs.sparkSession, backtracking_encoder, _read_byte_level(tokenizer_path))
-    ids = map_slices(text_or_empty(), lambda texts: encoder.get().of_texts(texts), "array<int>")
+    ids = map_slices(text_or_empty(), lambda texts: encoder.get().of_texts(texts), "array<int>", MEMO_SLICE_BYTES)
     return docs.withColumn("ids", ids)
 
 
@@ -56,7 +56,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = encoder.get().of_texts(texts)
         return struct_of(ids=ids, decoded=table.get().decode(ids))
 
-    return with_fields(docs, map_slices(text_or_empty(), there_and_back, "ids array<int>, decoded string"))
+    fields = "ids array<int>, decoded string"
+    return with_fields(docs, map_slices(text_or_empty(), there_and_back, fields, MEMO_SLICE_BYTES))
 
 
 class OffsetTable:

@@ -9,27 +9,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+# Working arrays take some thirty times the bytes of a slice.
+SLICE_BYTES = 1 << 20
+# Each use of a memo passes over all its keys, so those who have one take larger slices.
+MEMO_SLICE_BYTES = 4 << 20
 MEMO_BYTES = 32 << 20
 
 
-def slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[Batch]:
-    """The same rows in order, in runs of at most ``SLICE_BYTES``. A larger row comes alone and whole."""
+def slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch], limit: int = SLICE_BYTES) -> Iterator[Batch]:
+    """The same rows in order, in runs of at most ``limit`` bytes. A larger row comes alone and whole."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-            yield from slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        if len(batch) > 1 and batch.nbytes > limit:
+            yield from slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]], limit)
         elif len(batch):
             yield batch
 
 
-def map_slices(values: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_slices(
+    values: Column, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed from ``values`` one slice at a time.
 
     It is declared nondeterministic only so that a filter on the result does not make Spark compute it twice.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(compute, slices(batches))
+        for some in slices(batches, slice_bytes):
+            yield compute(some)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 

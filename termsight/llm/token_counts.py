@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from termsight.llm.columns import text_or_empty, unused_name, with_fields
 from termsight.llm.pieces import PieceEncoder, cut, read_tokenizer
 from termsight.llm.segment_tree import SegmentTree
-from termsight.llm.tasks import WorkerLocal, map_slices, offsets_of, strings, struct_of
+from termsight.llm.tasks import MEMO_SLICE_BYTES, WorkerLocal, map_slices, offsets_of, strings, struct_of
 from termsight.operators.joins import lookup_join
 
 PIECES_PER_SEGMENT = 32
@@ -36,7 +36,7 @@ def index_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def index(texts: pa.Array) -> pa.StructArray:
         return struct_of(**_stored([SegmentTree.over(leaves) for leaves in _segments(texts, encoder.get())]))
 
-    return with_fields(docs, map_slices(text_or_empty(), index, _INDEX_FIELDS))
+    return with_fields(docs, map_slices(text_or_empty(), index, _INDEX_FIELDS, MEMO_SLICE_BYTES))
 
 
 def apply_edits(indexed: DataFrame, edits: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -61,7 +61,7 @@ def apply_edits(indexed: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
     patches = edits.where(F.isnotnull("start")).groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias(patch))
     rows = F.struct(text_or_empty().alias("text"), "token_tree", F.col(patch).alias("edits"))
     fields = f"text string, {_INDEX_FIELDS}, n_edits bigint, n_chars_encoded bigint"
-    edited = map_slices(rows, lambda some: _edited(some, encoder.get()), fields)
+    edited = map_slices(rows, lambda some: _edited(some, encoder.get()), fields, MEMO_SLICE_BYTES)
     return with_fields(lookup_join(indexed, patches, ["doc_id"], "left"), edited).drop(patch)
 
 

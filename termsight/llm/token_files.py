@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from termsight.llm import dac
 from termsight.llm.columns import long_array, text_or_empty
 from termsight.llm.pieces import PieceEncoder, read_tokenizer
-from termsight.llm.tasks import WorkerLocal, offsets_of, slices
+from termsight.llm.tasks import MEMO_SLICE_BYTES, WorkerLocal, offsets_of, slices
 from termsight.sources.filesystem import FileSystem
 
 FORMAT = "directly-addressable-tokens/1"
@@ -55,7 +55,7 @@ def write_token_files(
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for batch in slices(batches):
+        for batch in slices(batches, MEMO_SLICE_BYTES):
             segments = list(_segments(batch["doc_id"], encoder.get().of_texts(batch["text"]), end_id, segment_tokens))
             for segment in segments:
                 segment.update(part=TaskContext.get().partitionId(), offset=offset)

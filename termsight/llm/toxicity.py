@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from termsight.llm.columns import text_or_empty
 from termsight.llm.labelled import EXAMPLES_PER_CLASS, labelled_sample
 from termsight.llm.string_kernel import Landmarks, fit_svm, inner_products
-from termsight.llm.tasks import Memo, WorkerLocal, map_slices, offsets_of, strings
+from termsight.llm.tasks import MEMO_SLICE_BYTES, Memo, WorkerLocal, map_slices, offsets_of, strings
 from termsight.llm.words import Words
 from termsight.operators.joins import lookup_join, with_group_totals
 from termsight.runtime import stage
@@ -76,13 +76,10 @@ def labelled_sentences(examples: DataFrame) -> DataFrame:
     All sentences of a clean document are clean. Those of a toxic one are toxic if they hold a word that marks toxic
     documents, and are otherwise left out, since nothing says what they are.
     """
-    sentences = stage(examples.select("doc_id", "label", F.explode(F.split(_folded(), _SENTENCE_END)).alias("text")))
-    marks = _telling_words(_bags(sentences, F.col("doc_id")))
-    toxic = (
-        sentences.where("label = 1")
-        .join(marks.groupBy(F.col("bag").alias("doc_id")).agg(F.collect_list("word").alias("marks")), "doc_id")
-        .where(F.arrays_overlap(_words(), "marks"))
-    )
+    each = F.explode(F.split(_folded(), _SENTENCE_END)).alias("text")
+    sentences = stage(examples.select(F.col("doc_id").alias("bag"), "label", each).withColumn("words", _words()))
+    marks = _telling_words(sentences).groupBy("bag").agg(F.collect_list("word").alias("marks"))
+    toxic = sentences.where("label = 1").join(marks, "bag").where(F.arrays_overlap("words", "marks"))
     return sentences.where("label = 0").select("text", "label").union(toxic.select("text", "label"))
 
 
@@ -94,7 +91,7 @@ def fit_on_sentences(sentences: DataFrame, n_landmarks: int = N_LANDMARKS) -> To
     round finds the ones that the machine gets most wrong. With nothing telling, the model finds nothing toxic.
     """
     folded = sentences.where("label IN (0, 1)").select("label", _folded().alias("text"))
-    bags = _bags(folded, F.xxhash64("text"))
+    bags = stage(folded.select(F.xxhash64("text").alias("bag"), "label", _words().alias("words")))
     telling = _telling_words(bags).groupBy("word", "n_clean").agg(F.count("*").alias("n_bags"))
     toxic = telling.orderBy(F.desc("n_bags"), "word").limit(MAX_TOXIC_WORDS).collect()
     if not toxic:
@@ -135,17 +132,15 @@ def _words() -> Column:
     return map_slices(F.col("text"), distinct_words, "array<string>")
 
 
-def _bags(sentences: DataFrame, bag: Column) -> DataFrame:
-    """``bag``, ``label`` and distinct ``words`` of each sentence. A bag is what one label was given to."""
-    return stage(sentences.select(bag.alias("bag"), "label", _words().alias("words")))
-
-
 def _words_of(bags: DataFrame, label: int) -> DataFrame:
     return bags.where(F.col("label") == label).select("bag", F.explode("words").alias("word"))
 
 
 def _telling_words(bags: DataFrame) -> DataFrame:
-    """``bag``, ``word`` and its ``n_clean`` uses, for the words that best set each toxic bag apart from clean ones."""
+    """``bag``, ``word`` and its ``n_clean`` uses, for the words that best set each toxic bag apart from clean ones.
+
+    ``bags`` has ``bag``, ``label`` and distinct ``words`` per sentence. A bag is what one label was given to.
+    """
     n_bags = dict(bags.groupBy("label").agg(F.count_distinct("bag")).collect())
     # Where toxic bags are the majority, ordinary words are more frequent in them too.
     balance = min(1.0, n_bags.get(0, 0) / n_bags.get(1, 1))
@@ -212,4 +207,4 @@ class _Scorer:
 
 def _margin(spark: SparkSession, model: ToxicityModel) -> Column:
     scorer = WorkerLocal(spark, _Scorer, model.landmarks, model.coefficients, model.bias)
-    return map_slices(_folded(), lambda texts: scorer.get().of_texts(texts), "double")
+    return map_slices(_folded(), lambda texts: scorer.get().of_texts(texts), "double", MEMO_SLICE_BYTES)
