@@ -26,8 +26,9 @@ from termsight.runtime import stage
 
 N_LANDMARKS = 768
 MAX_TOXIC_WORDS = 1_000
-CLEAN_WORDS_PER_ROUND = 1_500
-MINING_ROUNDS = 3
+MAX_CLEAN_WORDS = 10_000
+CLEAN_WORDS_PER_PASS = 2_000
+SAFE_MARGIN = -0.75
 # A word is telling if at least this many toxic examples hold it for each clean one, plus one.
 MIN_ODDS = 4
 # Flagging a clean word loses a document, while a missed toxic word is seldom its document's only one.
@@ -83,27 +84,39 @@ def labelled_sentences(examples: DataFrame) -> DataFrame:
     return sentences.where("label = 0").select("text", "label").union(toxic.select("text", "label"))
 
 
-def fit_on_sentences(sentences: DataFrame, n_landmarks: int = N_LANDMARKS) -> ToxicityModel:
+def fit_on_sentences(
+    sentences: DataFrame,
+    n_landmarks: int = N_LANDMARKS,
+    max_toxic_words: int = MAX_TOXIC_WORDS,
+    max_clean_words: int = MAX_CLEAN_WORDS,
+) -> ToxicityModel:
     """Fit the machine on sentences with ``text`` and a ``label`` of 0 or 1. A repeated toxic sentence counts once.
 
-    It must give a positive margin to the telling words of toxic sentences, of which it takes the most frequent
-    ``MAX_TOXIC_WORDS``, and a negative one to every word of a clean sentence. Those stay in Spark, where each
-    round finds the ones that the machine gets most wrong. With nothing telling, the model finds nothing toxic.
+    It must give a positive margin to the telling words of toxic sentences and a negative one to every word of a
+    clean sentence. It is fitted on a bounded sample of both: the ``max_toxic_words`` most frequent, and at most
+    ``max_clean_words``. Spark scores all clean words to add the hardest, until none outside the sample comes near to
+    being flagged or the sample is full. With nothing telling, the model finds nothing toxic.
     """
     folded = sentences.where("label IN (0, 1)").select("label", _folded().alias("text"))
     bags = stage(folded.select(F.xxhash64("text").alias("bag"), "label", _words().alias("words")))
     telling = _telling_words(bags).groupBy("word", "n_clean").agg(F.count("*").alias("n_bags"))
-    toxic = telling.orderBy(F.desc("n_bags"), "word").limit(MAX_TOXIC_WORDS).collect()
+    toxic = telling.orderBy(F.desc("n_bags"), "word").limit(max_toxic_words).collect()
     if not toxic:
         return ToxicityModel()
 
     vocabulary = stage(_words_of(bags, 0).groupBy(F.col("word").alias("text")).agg(F.count("*").alias("uses")))
     model, clean = ToxicityModel(tuple(row.word for row in toxic), (1.0,) * len(toxic)), {}
-    for _ in range(MINING_ROUNDS):
+    while room := min(CLEAN_WORDS_PER_PASS, max_clean_words - len(clean)):
         scored = vocabulary.withColumn("margin", _margin(sentences.sparkSession, model))
-        hardest = scored.orderBy(F.desc("margin"), "text").limit(CLEAN_WORDS_PER_ROUND).collect()
-        clean = {row.text: row.uses for row in hardest} | clean
-        model = _fitted(toxic, clean, n_landmarks)
+        hardest = scored.orderBy(F.desc("margin"), "text").limit(len(clean) + room).collect()
+        unseen = [row for row in hardest if row.text not in clean][:room]
+        if clean and not any(row.margin > SAFE_MARGIN for row in unseen):
+            break
+        clean |= {row.text: row.uses for row in unseen}
+        # The hardest come first, which makes them the landmarks.
+        model = _fitted(toxic, {row.text: row.uses for row in hardest if row.text in clean} | clean, n_landmarks)
+        if not unseen:
+            break
     return model
 
 
