@@ -49,7 +49,8 @@ def apply_edits(indexed: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
     * An edit that overlaps an earlier one starts where that one ends. Places outside the text move to its edge.
     * A null ``end`` inserts and a null ``replacement`` deletes. Edits without ``start`` or a document are ignored.
 
-    Documents without edits stay as they are, except that a null text becomes the empty one.
+    Documents without edits stay as they are, except that a null text becomes the empty one. A row with a null
+    tree is indexed first. A document's distinct edits are held in one row with its text.
     """
     encoder = WorkerLocal(indexed.sparkSession, PieceEncoder.of_library, read_tokenizer(tokenizer_path))
     patch = unused_name(indexed, "_patch")
@@ -98,7 +99,11 @@ def _touched_regions(text: str, tree: SegmentTree, edits: Iterable[dict]) -> lis
 
 def _edited(rows: pa.StructArray, encoder: PieceEncoder) -> pa.StructArray:
     texts = strings(rows.field("text"))
-    trees = [SegmentTree(tree.values.to_numpy().reshape(-1, 2).copy()) for tree in rows.field("token_tree")]
+    unindexed = iter(_segments(rows.field("text").filter(rows.field("token_tree").is_null()), encoder))
+    trees = [
+        SegmentTree(np.array(tree.values).reshape(-1, 2)) if tree.is_valid else SegmentTree.over(next(unindexed))
+        for tree in rows.field("token_tree")
+    ]
     patches = [edits or [] for edits in rows.field("edits").to_pylist()]
     touched = list(map(_touched_regions, texts, trees, patches))
     rewritten = ["".join(region.parts) for regions in touched for region in reversed(regions)]

@@ -25,11 +25,13 @@ from termsight.llm import dac
 from termsight.llm.columns import long_array, text_or_empty
 from termsight.llm.pieces import PieceEncoder, read_tokenizer
 from termsight.llm.tasks import MEMO_SLICE_BYTES, WorkerLocal, offsets_of, slices
+from termsight.runtime import stage
 from termsight.sources.filesystem import FileSystem
 
 FORMAT = "directly-addressable-tokens/1"
 SEGMENT_TOKENS = 1 << 16
 ROW_GROUP_BYTES = 8 << 20
+SEGMENTS_IN_FILTER = 1_000
 
 # ``offset`` counts the tokens before the segment in its part, and ``lengths`` those of each of its documents.
 _SEGMENT_FIELDS = (
@@ -116,7 +118,10 @@ class TokenFiles:
         return self._segments.mapInArrow(unpack, f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """``position`` and ``token_id`` for each distinct ``position`` that lies in the stream."""
+        """``position`` and ``token_id`` for each distinct ``position`` that lies in the stream.
+
+        If the positions fall in few segments, only the row groups that hold those are fetched.
+        """
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment in _each_segment(batches):
@@ -125,21 +130,26 @@ class TokenFiles:
                 yield pa.record_batch({"position": wanted, "token_id": ids.astype(np.int32)})
 
         pages = self._segments.selectExpr(
+            "part",
+            "offset",
             "start",
             "n_tokens",
             f"explode(sequence(start div {SEGMENT_TOKENS}, (start + n_tokens - 1) div {SEGMENT_TOKENS})) AS page",
         )
-        requests = (
+        requests = stage(
             positions.selectExpr("bigint(position) AS position")
             .distinct()
             .withColumn("page", F.expr(f"position div {SEGMENT_TOKENS}"))
             .join(pages, "page")
             .where("position >= start AND position < start + n_tokens")
-            .groupBy("start")
+            .groupBy("part", "offset")
             .agg(F.collect_list("position").alias("positions"))
         )
-        segments = self._segments.select("start", "levels").join(requests, "start")
-        return segments.mapInArrow(look_up, "position bigint, token_id int")
+        segments, n_wanted = self._segments.select("part", "offset", "start", "levels"), requests.count()
+        if n_wanted <= SEGMENTS_IN_FILTER:
+            parts, offsets = requests.agg(F.collect_set("part"), F.collect_set("offset")).first()
+            segments = segments.where(F.col("part").isin(parts) & F.col("offset").isin(offsets))
+        return segments.join(requests, ["part", "offset"]).mapInArrow(look_up, "position bigint, token_id int")
 
 
 def _read_segments(spark: SparkSession, folder: str) -> DataFrame:

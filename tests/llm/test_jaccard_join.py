@@ -81,7 +81,7 @@ def test_ties_long_texts_and_odd_ids(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(100, seed=6), prose(100, seed=7)
-    rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (4, other), (4, other), (5, None), (6, None), (None, text)]
+    rows = [(3, text), *[(2, f"{text} more"), (4, other)] * 2, (5, None), (6, None), (None, text)]
     docs = with_clashes(documents(spark, rows), "component_id", "stays")
     kept = drop_near_duplicates(docs)
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 4, 5, 6, None])

@@ -28,8 +28,8 @@ def weights(spark):
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     sizes = [("a", 10), ("b", 100), ("c", 1_000), (None, 1_000), ("empty", 0), ("unwanted", 50)]
     sizes = small_table(spark, sizes, "source string, source_size bigint")
-    given = [("a", 4.0), ("b", 1.0), ("b", 1.0), ("c", 1.0), (None, 2.0), ("empty", 1.0), ("unwanted", None), ("x", 9.0)]
-    weights = small_table(spark, given, WEIGHTS)
+    given = [("a", 4.0), ("b", 1.0), ("b", 1.0), ("c", 1.0), (None, 2.0), ("empty", 1.0)]
+    weights = small_table(spark, [*given, ("unwanted", None), ("absent", 9.0)], WEIGHTS)
     assert by_key(source_targets(sizes, weights, 1_230, 3), "source", "target") == pytest.approx(
         {"a": 30, "b": 300, "c": 300, None: 600, "empty": 0, "unwanted": 0}
     )
@@ -70,7 +70,8 @@ def test_the_mix_meets_its_targets_in_every_shard_and_on_every_run(spark, weight
     mixed = mix_sources(documents(spark, VARIED, partitions=7), weights, n_shards=4, shard_column="shard")
     assert not re.search("Python|Arrow|Pandas", plan_of(mixed, capsys))
     rows = mixed.toPandas()
-    assert Counter(zip(rows.doc_id, rows.shard)) == Counter((row.doc_id, n) for row in planned.itertuples() for n in row.shards)
+    placements = [(row.doc_id, shard) for row in planned.itertuples() for shard in row.shards]
+    assert Counter(zip(rows.doc_id, rows.shard)) == Counter(placements)
     assert (rows.shard.diff() != 0).sum() == 4 and (rows.source != rows.source.shift()).mean() > 0.5
     assert (rows.source == "code").groupby(rows.shard).mean().between(0.15, 0.45).all()
 
@@ -82,7 +83,7 @@ def test_a_row_that_is_a_third_of_the_table_is_taken_in_part(spark, weights):
 
 
 def test_odd_rows_and_clashing_columns_pass_through(spark, weights):
-    rows = [(1, None, "web"), (2, " \n", "books"), (3, LONG_TEXT, "web"), (4, "a b", None), (4, "a b", None), (5, "x", "other")]
+    rows = [(1, None, "web"), (2, " \n", "books"), (3, LONG_TEXT, "web"), *[(4, "a b", None)] * 2, (5, "x", "other")]
     docs = with_clashes(documents(spark, rows), "size", "target", "shards", "shard", "copy", "weight", "others")
     planned = plan_mix(docs, weights).drop("text")
     assert sorted((row.doc_id, row.size, len(row.shards)) for row in planned.collect()) == [
@@ -98,4 +99,5 @@ def test_the_job_weighs_sources_in_rotation(spark, medium_dir):
     sources = rows.groupby("source").agg(target=("target", "max"), taken=("taken", "sum"), largest=("size", "max"))
     shares = np.arange(len(sources)) % 3 + 1
     np.testing.assert_allclose(sources.target, rows["size"].sum() * shares / shares.sum())
-    assert ((sources.taken - sources.target).abs() <= sources.largest / 2).all() and (rows.taken <= 3 * rows["size"]).all()
+    assert ((sources.taken - sources.target).abs() <= sources.largest / 2).all()
+    assert (rows.taken <= 3 * rows["size"]).all()

@@ -52,7 +52,8 @@ def test_many_blocks_and_merges_reach_full_recall(spark, vectors, monkeypatch):
     monkeypatch.setattr(neighbors, "LISTS_PER_MERGE", 4)
     items = small_table(spark, list(enumerate(vectors.tolist())), VECTORS)
     found = nearest_neighbors(items.where("vec_id % 4 = 0"), items, k=7, block_values=1_500)
-    expected = {(query, rank + 1): item for query in range(0, 900, 4) for rank, item in enumerate(brute_force(vectors, query, 7))}
+    nearest = {query: brute_force(vectors, query, 7) for query in range(0, 900, 4)}
+    expected = {(query, rank): item for query in nearest for rank, item in enumerate(nearest[query], 1)}
     assert by_key(found, "query_id rank", "vec_id") == expected
 
 
@@ -64,7 +65,8 @@ def test_unusable_rows_take_no_part_and_repeats_count_once(spark):
     assert by_key(nearest_neighbors(items, items, k=5), "query_id rank", "vec_id score") == {
         (1, 1): (3, 3), (1, 2): (2, -2), (2, 1): (1, -2), (2, 2): (3, -5), (3, 1): (1, 3), (3, 2): (2, -5),
     }
-    assert by_key(nearest_neighbors(items, items, 1, skip_own_id=False), "query_id", "vec_id") == {1: 3, 2: 2, 3: 3, 4: 4}
+    with_own = nearest_neighbors(items, items, 1, skip_own_id=False)
+    assert by_key(with_own, "query_id", "vec_id") == {1: 3, 2: 2, 3: 3, 4: 4}
 
 
 def test_the_job_matches_its_statement(spark, small_dir):

@@ -38,6 +38,16 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("job", JOBS[1:], ids=lambda job: job.__name__)
+def test_documents_of_nothing_but_nulls_each_get_a_row(spark, small_dir, tmp_path, job):
+    schema = pq.read_schema(f"{small_dir}/documents.parquet")
+    nulls = pa.Table.from_pylist([{"doc_id": doc_id} for doc_id in [None, *range(99)]], schema)
+    pq.write_table(nulls, tmp_path / "documents.parquet")
+    pq.write_table(pq.read_table(f"{small_dir}/labels.parquet"), tmp_path / "labels.parquet")
+    # The mix takes no document without words.
+    assert len(job(spark, str(tmp_path)).collect()) == (0 if job is corpus_pipeline.run else 100)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path, output_dir, byte_path, library_ids):
     given, labels = (pq.read_table(f"{medium_dir}/{table}.parquet") for table in ("documents", "labels"))
     known = given.to_pandas().merge(labels.to_pandas())
@@ -50,7 +60,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path
         {"doc_id": near_copy, "text": f"{source.text} and more"},
         {"doc_id": long, "text": "\n".join(clean.text.iloc[:100])},
         {"doc_id": source.doc_id, "text": source.text},
-        *({"doc_id": doc_id, "text": text} for doc_id, text in [(None, source.text), (-1, None), (-2, ""), (None, None)]),
+        {"doc_id": None, "text": source.text},
+        *({"doc_id": doc_id, "text": text} for doc_id, text in [(-1, None), (-2, ""), (None, None)]),
     ]
     docs = pa.concat_tables([given, pa.Table.from_pylist(planted, given.schema)])
     for name in ("score", "label", "size", "shard", "component_id", "ids"):

@@ -55,7 +55,8 @@ def test_a_given_quantile_rejects_that_share(corpus):
 
 def test_preferences_alone_recover_a_graded_order(spark):
     texts = [f"{prose(100, noise)} {'#' * 10 * noise}" for noise in range(40)]
-    pairs = small_table(spark, [(n, n + step) for n in range(37) for step in (1, 3)], "winner_id bigint, loser_id bigint")
+    preferred = [(n, n + step) for n in range(37) for step in (1, 3)]
+    pairs = small_table(spark, preferred, "winner_id bigint, loser_id bigint")
     strengths = text_features(pa.array(texts)) @ fit_weights(documents(spark, enumerate(texts)), pairs)
     assert np.corrcoef(np.argsort(-strengths), np.arange(40))[0, 1] > 0.99
 
@@ -78,5 +79,6 @@ def test_without_both_kinds_of_label_everything_passes(corpus):
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, [*((n, "text") for n in range(20)), (1, "other"), (None, "no id")])
     labels = [(1, 0), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (None, 0), (99, 0), *((n, 1) for n in range(5, 20))]
-    sample = by_key(labelled_sample(docs, small_table(spark, labels, LABELS), "quality", per_class=3), "doc_id", "label")
+    examples = labelled_sample(docs, small_table(spark, labels, LABELS), "quality", per_class=3)
+    sample = by_key(examples, "doc_id", "label")
     assert sorted(sample.values()) == [0, 1, 1, 1] and sample[1] == 0

@@ -50,7 +50,9 @@ def test_the_ratio_equals_that_of_unhashed_counts_and_rejects_spam(spark):
     raw = [*clean, *(prose(50, seed).replace(" ", " BUY ") for seed in range(100, 110)), ""]
     in_trusted, in_raw = (Counter(gram for text in texts for gram in ngrams(text)) for texts in (clean[:30], raw))
     scale = in_trusted.total() / in_raw.total()
-    ratios = {gram: math.log((in_trusted[gram] + PSEUDO_COUNT) / (n * scale + PSEUDO_COUNT)) for gram, n in in_raw.items()}
+    ratios = {
+        gram: math.log((in_trusted[gram] + PSEUDO_COUNT) / (n * scale + PSEUDO_COUNT)) for gram, n in in_raw.items()
+    }
 
     docs = documents(spark, enumerate(raw))
     judged = apply_rules(docs, fit_log_ratios(docs.where("doc_id < 30"), docs, n_buckets=1 << 22))

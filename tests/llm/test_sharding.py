@@ -28,7 +28,7 @@ def assert_balanced(rows: pd.DataFrame, n_shards: int, tolerance: float = 0.02)
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(
     "hot",
-    [[], [(doc_id, prose(30, 0)) for doc_id in range(5_000, 7_000)], [(7, prose(30, 0))] * 2_000, [(None, None)] * 9_000],
+    [[], [(n, prose(30, 0)) for n in range(5_000, 7_000)], [(7, prose(30, 0))] * 2_000, [(None, None)] * 9_000],
     ids=["none", "copies", "repeated row", "null rows"],
 )
 def test_bytes_are_balanced_whatever_group_is_hot(spark, hot):
@@ -50,9 +50,10 @@ def test_the_layout_is_native_keeps_light_groups_and_ignores_partitioning(spark,
 
 
 def test_odd_and_very_long_records_get_slots(spark):
-    docs = with_clashes(documents(spark, enumerate([*ODD_TEXTS, LONG_TEXT])), "size", "shard", "slot", "range")
+    texts = [*ODD_TEXTS, LONG_TEXT]
+    docs = with_clashes(documents(spark, enumerate(texts)), "size", "shard", "slot", "range")
     sharded = assign_shards(docs, 24)
-    assert by_key(sharded, "doc_id", "size") == {n: len((text or "").encode()) + 8 for n, text in enumerate([*ODD_TEXTS, LONG_TEXT])}
+    assert by_key(sharded, "doc_id", "size") == {n: len((text or "").encode()) + 8 for n, text in enumerate(texts)}
     assert_balanced(sharded.select("size", "shard", "slot").toPandas(), 24)
     assert keeps_own_columns(sharded)
 
@@ -67,7 +68,8 @@ def test_written_files_hold_their_slots_in_order(spark, output_dir):
 
 
 def test_the_job_reports_every_document(spark, medium_dir):
-    layout = jobs.shard_layout(spark, medium_dir).toPandas().merge(pd.read_parquet(f"{medium_dir}/documents.parquet"), "outer")
+    docs = pd.read_parquet(f"{medium_dir}/documents.parquet")
+    layout = jobs.shard_layout(spark, medium_dir).toPandas().merge(docs, "outer")
     assert_balanced(layout, 24)
     assert layout.text_crc32.tolist() == [zlib.crc32(text.encode()) for text in layout.text]
     assert (layout.law == "bytes").all() and layout.grown_shard.isna().all()

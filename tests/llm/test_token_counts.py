@@ -72,6 +72,13 @@ def test_odd_edits_and_rows_have_their_stated_effect(spark, byte_path):
     assert keeps_own_columns(edited)
 
 
+def test_a_row_without_a_tree_is_indexed_first(spark, byte_path):
+    indexed = index_tokens(documents(spark, [(1, "two words")]), byte_path)
+    mixed = indexed.unionByName(documents(spark, [(2, "two words"), (3, None)]), allowMissingColumns=True)
+    edited = apply_edits(mixed, small_table(spark, [(2, 3, 3, " more")], EDITS), byte_path)
+    assert by_key(edited, "doc_id", "n_tokens") == {1: 2, 2: 3, 3: 0}
+
+
 def test_empty_tables_change_nothing(spark, byte_path):
     no_edits = small_table(spark, [], EDITS)
     assert apply_edits(index_tokens(documents(spark, []), byte_path), no_edits, byte_path).collect() == []

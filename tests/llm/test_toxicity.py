@@ -56,7 +56,8 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
 def test_disguised_insults_are_caught_and_clean_texts_left(spark, model):
     disguises = ["NITWIT!", "n i t w i t", "n.i.t.w.i.t", "n. i. t. w. i. t.", "nit-wit", "nit7wit", "you,nitwit"]
     disguises += ["blocqkhead", "blxockhezad", "duummkopff", "du​mmkopf"]
-    texts = [*(f"{prose(40, n)} {word} {prose(40, -n)}" for n, word in enumerate(disguises)), *map(prose, range(50), range(50))]
+    texts = [f"{prose(40, n)} {word} {prose(40, -n)}" for n, word in enumerate(disguises)]
+    texts += [prose(n, n) for n in range(50)]
     scored = score_toxicity(documents(spark, enumerate(texts)), model)
     assert by_key(scored, "doc_id", "predicted") == {n: int(n < len(disguises)) for n in range(len(texts))}
 
@@ -71,7 +72,8 @@ def test_odd_rows_pass_and_the_last_word_of_a_long_text_counts(spark, model):
 
 
 def test_only_the_insulting_sentences_of_a_toxic_document_are_labelled(spark):
-    rows = [(n, f"{prose(18, n)} Ba nitwit ce.\n{prose(9, -n)}" if n < 10 else prose(90, n), int(n < 10)) for n in range(40)]
+    rows = [(n, f"{prose(18, n)} Ba nitwit ce.\n{prose(9, -n)}", 1) for n in range(10)]
+    rows += [(n, prose(90, n), 0) for n in range(10, 40)]
     found = labelled_sentences(small_table(spark, rows, "doc_id bigint, text string, label int")).collect()
     assert [row.text for row in found if row.label] == ["ba nitwit ce."] * 10 and len(found) == 10 + 30 * 10
 
