@@ -32,6 +32,9 @@ THRESHOLD = 0.8
 BLOCK_SHINGLES = 500_000
 # A set counts as at least this many shingles of its block, which bounds a tile's pairs as well.
 _LEAST_LOAD = 500
+# Well below that bound, a neighbourhood is already cut into this many small blocks, so that it occupies many cores.
+_SMALL_BLOCKS = 16
+_SMALL_BLOCK_SETS = 64
 
 _FIELD_TYPES = {
     "n_shingles": "bigint",
@@ -190,7 +193,8 @@ def _routes(sets: DataFrame, block_shingles: int) -> DataFrame:
             F.array_min("buckets.least").alias("neighborhood"),
         )
     )
-    n_blocks = F.ceil(F.sum("load") / block_shingles).alias("n_blocks")
+    for_balance = F.least(F.count("*") / _SMALL_BLOCK_SETS, F.lit(_SMALL_BLOCKS))
+    n_blocks = F.ceil(F.greatest(F.sum("load") / block_shingles, for_balance)).alias("n_blocks")
     placed = with_group_totals(rarest, ["neighborhood"], n_blocks).select(
         "set_id",
         F.xxhash64("neighborhood", F.pmod(F.xxhash64("set_id"), "n_blocks")).alias("block"),
