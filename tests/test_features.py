@@ -94,7 +94,7 @@ def test_missing_page_views_count_as_zero_in_totals_and_means(spark):
 def test_url_weeks_come_from_column_names_not_positions(spark):
     schema = "wiki_week_2 double, course_id bigint, wiki_week_1 double, user_id bigint, yrq int"
     feed = spark.createDataFrame([(7.0, 10, None, 1, 20241)], schema)
-    features = feature_table(url_block(feed, last_week=2, categories=["wiki"]))
+    features = feature_table(url_block(feed, last_week=2))
     assert by_key(features, "user_id", "wiki_wk01 wiki_wk02") == {1: (None, 7)}
 
 
