@@ -39,10 +39,12 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.02, seed:
 
     measured = stage(records.select("doc_id", "size", key))
     total, largest = measured.selectExpr("coalesce(sum(size), 1)", "coalesce(max(size), 1)").first()
-    limit = int(max(largest, total * FINEST_SHARE, min(total * tolerance / n_shards, RANGE_BYTES)))
+    range_bytes = max(total * FINEST_SHARE, min(total * tolerance / n_shards, RANGE_BYTES))
+    limit = int(max(largest, range_bytes))
     records, measured = salt_heavy_keys(records, measured, key, F.col("size"), limit)
 
-    splitters, ranges = _fitting_ranges(measured.select(F.col(key).alias("key"), "size"), limit)
+    keys = stage(measured.groupBy(key).agg(F.count("*"), F.sum("size")).toDF("key", "rows", "size"))
+    splitters, ranges = _fitting_ranges(keys, range_bytes, limit)
     shards, first_slots = _runs_of_ranges(ranges, len(splitters) + 1, n_shards, total)
     place_in_range = F.row_number().over(Window.partitionBy(range_).orderBy(key, "doc_id")) - 1
     return (
@@ -62,18 +64,22 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _fitting_ranges(keys: DataFrame, limit: int) -> tuple[list[int], list[Row]]:
-    """Splitters between which no more than ``limit`` bytes lie, and the exact rows and bytes of each range."""
+def _fitting_ranges(keys: DataFrame, range_bytes: float, limit: int) -> tuple[list[int], list[Row]]:
+    """Splitters, and the exact rows and bytes between them.
+
+    No range has more than ``limit`` bytes in all, or more than ``range_bytes`` beside its heaviest key.
+    """
+    is_overfull = F.expr(f"count(*) > 1 AND sum(size) > least({limit}, max(size) + {int(range_bytes)}) AS overfull")
     splitters, overfull = [], [0]
     for attempt in count():
         crowded = keys.withColumn("range", _range_of(F.col("key"), splitters)).where(F.col("range").isin(overfull))
-        splitters = sorted({*splitters, *_sampled_splitters(crowded, limit / 2 ** (attempt + 1), attempt)})
+        splitters = sorted({*splitters, *_sampled_splitters(crowded, range_bytes / 2 ** (attempt + 1), attempt)})
         ranges = (
             keys.groupBy(_range_of(F.col("key"), splitters).alias("range"))
-            .agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.expr("min(key) < max(key) AS divisible"))
+            .agg(F.sum("rows").alias("rows"), F.sum("size").alias("bytes"), is_overfull)
             .collect()
         )
-        overfull = [row.range for row in ranges if row.bytes > limit and row.divisible]
+        overfull = [row.range for row in ranges if row.overfull]
         if not overfull:
             return splitters, sorted(ranges)
 
