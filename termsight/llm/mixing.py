@@ -7,6 +7,7 @@
 4. Each shard shuffles its own documents.
 
 The plan is made from sizes and hashes. Texts move only to their block and to their shard, never by source.
+Only tables of one row per source pass through a single task.
 """
 
 import math
@@ -20,8 +21,9 @@ from termsight.llm.splitting_tree import split_quotas
 from termsight.operators.joins import broadcast_if_small, lookup_join
 from termsight.operators.ordering import with_weight_before
 from termsight.runtime import stage
+from termsight.sources.schemas import quoted
 
-MIN_SHARDS = 24
+MIN_SHARDS = 128
 WORDS_PER_SHARD = 32_000_000
 BLOCKS_PER_SHARD = 256
 MIN_BLOCK_WORDS = 2_048
@@ -49,7 +51,7 @@ def plan_mix(
     The null source is a source like any other. One without a positive weight has the target 0, and repeated weights
     add up. Documents without words, null texts among them, are never taken. Repeated rows each count, and are taken
     alike unless they are very many. Ties are settled by hashes, so reruns agree. An empty table gives no rows, and
-    columns with the four names are replaced. By default there is a shard per 32 million words, and at least 24.
+    columns with the four names are replaced. By default there is a shard per 32 million words, and at least 128.
     """
     if share < 0 or max_repeats < 1 or (n_shards is not None and n_shards < 1):
         raise ValueError("share must not be negative, and max_repeats and n_shards must be positive")
@@ -102,11 +104,12 @@ def mix_sources(
     Each shard lies in one partition, in random order, and is written so. ``shard_column`` adds its number.
     """
     others = docs.drop("doc_id", "source", "text").columns
-    packed = docs.select("doc_id", "source", "text", F.struct(*(docs[f"`{name}`"] for name in others)).alias("others"))
+    packed = docs.select("doc_id", "source", "text", F.struct(*map(quoted, others)).alias("others"))
     planned = plan_mix(packed, weights, share, max_repeats, n_shards, seed)
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = (
         planned.select(*packed.columns, F.posexplode("shards").alias("copy", "shard"))
-        .repartition("shard")
+        .repartitionById(n_partitions, "shard")
         .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "doc_id", "text"))
     )
     columns = {name: F.col("others")[name] if name in others else F.col(name) for name in docs.columns}
