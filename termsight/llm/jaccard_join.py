@@ -26,6 +26,7 @@ from termsight.llm.tasks import map_slices, offsets_of, struct_of
 from termsight.operators.components import connected_components
 from termsight.operators.joins import broadcast_if_small, lookup_join, with_group_totals
 from termsight.runtime import stage
+from termsight.session import runtime_defaults
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -35,6 +36,8 @@ _LEAST_LOAD = 500
 # Well below that bound, a neighbourhood is already cut into this many small blocks, so that it occupies many cores.
 _SMALL_BLOCKS = 16
 _SMALL_BLOCK_SETS = 64
+# Counting signatures can fill an executor's heap, so the buffers beside it are kept small meanwhile.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _FIELD_TYPES = {
     "n_shingles": "bigint",
@@ -81,7 +84,8 @@ def similarity_classes(
     )
 
     # Signatures are computed again rather than staged, since they would take as much disk as the texts.
-    suspects = stage(_possibly_linked(classes, described(texts.where(F.isnotnull("doc_id")), "signatures")))
+    with runtime_defaults(docs.sparkSession, _SMALL_BATCHES):
+        suspects = stage(_possibly_linked(classes, described(texts.where(F.isnotnull("doc_id")), "signatures")))
     wanted = broadcast_if_small(suspects.withColumnRenamed("fingerprint", "wanted"), suspects.count())
     sets = described(texts.join(wanted, "doc_id"), "fingerprint", "shingles", "signatures")
     sets = stage(sets.where("fingerprint = wanted").drop("fingerprint", "wanted").dropDuplicates(["set_id"]))
