@@ -93,7 +93,8 @@ def similarity_classes(
     def verify(tile: pa.Table) -> pa.Table:
         return links_in_tile(tile, scheme.threshold)
 
-    tiles = _routes(sets, block_shingles).join(sets.select("set_id", "n_copies", "shingles"), "set_id")
+    routes = _routes(_with_own_shingles(sets, scheme.threshold), block_shingles)
+    tiles = routes.join(sets.select("set_id", "n_copies", "shingles"), "set_id")
     tiles = tiles.select("set_id", "n_copies", "shingles", "block", F.explode("other_blocks").alias("other"))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     links = stage(tiles.groupBy("low", "high").applyInArrow(verify, LINK_FIELDS))
@@ -174,6 +175,24 @@ def _possibly_linked(classes: DataFrame, signed: DataFrame) -> DataFrame:
     )
 
 
+def _with_own_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """In place of ``shingles``: ``n_own``, those that no other set has, and ``leeway``, the most a partner can have.
+
+    Short texts from one template share signatures even where the words filled in keep them all apart.
+    """
+    own = (
+        sets.select("set_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_sets"))
+        .where("n_sets = 1")
+        .groupBy("set_id")
+        .agg(F.count("*").alias("n_own"))
+    )
+    leeway = F.expr(f"(n_shingles - n_own) * {threshold.denominator} div {threshold.numerator} - n_shingles")
+    counted = sets.drop("shingles").join(own, "set_id", "left").fillna(0, "n_own")
+    return stage(counted.withColumn("leeway", leeway).where("leeway >= 0"))
+
+
 def _routes(sets: DataFrame, block_shingles: int) -> DataFrame:
     """``set_id``, its ``block``, and the ``other_blocks`` (its own among them) with which it shares a signature.
 
@@ -181,10 +200,13 @@ def _routes(sets: DataFrame, block_shingles: int) -> DataFrame:
     commonest. That keeps boilerplate from making candidates. The least set met through the remaining signatures
     names a neighbourhood, which is hashed into as many blocks as its size needs.
     """
-    entries = sets.select("set_id", F.explode("signatures").alias("signature"))
-    buckets = entries.groupBy("signature").agg(F.count("*").alias("n_sets"), F.min("set_id").alias("least"))
+    entries = sets.select("set_id", "n_own", "leeway", F.explode("signatures").alias("signature"))
+    buckets = entries.groupBy("signature").agg(
+        F.count("*").alias("n_sets"), F.min("set_id").alias("least"), F.min("n_own").alias("fewest_own")
+    )
     rarest = stage(
         lookup_join(entries, buckets.where("n_sets > 1"), ["signature"])
+        .where("fewest_own <= leeway")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("n_sets", "signature", "least"))).alias("buckets"))
         .join(sets.select("set_id", "n_shingles", "n_shared"), "set_id")

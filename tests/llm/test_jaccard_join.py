@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from termsight.llm import jobs
+from termsight.llm import jaccard_join, jobs
 from termsight.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from termsight.llm.partenum import PartEnum
 from tests.compare import assert_same_rows
@@ -79,6 +79,15 @@ def test_ties_long_texts_and_odd_ids(spark):
     assert Counter(map(tuple, found.collect())) == brute_force(rows, 3, 90)
 
 
+def test_many_texts_of_one_template_that_just_miss_the_threshold_are_not_compared(spark, monkeypatch):
+    def refuse(tile, threshold):
+        raise AssertionError(f"{len(tile)} sets were compared")
+
+    monkeypatch.setattr(jaccard_join, "links_in_tile", refuse)
+    docs = documents(spark, [(n, f"{prose(12, seed=8)} w{n}") for n in range(3_000)])
+    assert similarity_classes(docs, 3, 0.9).where("component_id = doc_id").count() == 3_000
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(100, seed=6), prose(100, seed=7)
     rows = [(3, text), *[(2, f"{text} more"), (4, other)] * 2, (5, None), (6, None), (None, text)]
