@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsight.llm.columns import text_or_empty
 from termsight.llm.labelled import EXAMPLES_PER_CLASS, labelled_sample
 from termsight.llm.tasks import map_slices
 from termsight.llm.text_features import FEATURES, text_features
+from termsight.operators.ordering import with_weight_before
 from termsight.runtime import stage
 
 PAIRS_PER_EXAMPLE = 8
@@ -89,10 +90,10 @@ def strength(weights: tuple[float, ...]) -> Column:
 
 
 def preferences_from_labels(examples: DataFrame, per_example: int = PAIRS_PER_EXAMPLE) -> DataFrame:
-    """``winner_id`` and ``loser_id``: each document of a bounded sample against a few with the other ``label``."""
+    """``winner_id`` and ``loser_id``: each document against a few with the other ``label``."""
     sizes = dict(examples.groupBy("label").count().collect())
-    place = F.row_number().over(Window.partitionBy("label").orderBy("doc_id")) - 1
-    numbered = examples.select("doc_id", "label", place.alias("place"))
+    numbered = with_weight_before(examples.select("doc_id", "label"), ["label"], ["doc_id"], F.lit(1))
+    numbered = numbered.selectExpr("doc_id", "label", "weight_before AS place")
     n_rivals = F.when(F.col("label") == 1, sizes.get(0, 1)).otherwise(sizes.get(1, 1))
     challenges = numbered.withColumn("bout", F.explode(F.sequence(F.lit(1), F.lit(per_example)))).select(
         F.col("doc_id").alias("challenger"),
@@ -113,16 +114,14 @@ def fit_weights(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PA
     pairs = stage(preferences.select(both).dropna().distinct().orderBy(F.xxhash64(*both), *both).limit(max_pairs))
     judged = docs.join(pairs.select(F.explode(F.array(*both)).alias("doc_id")), "doc_id", "left_semi")
     measured = map_slices(text_or_empty(), lambda texts: pa.array(list(text_features(texts))), "array<double>")
-    features = stage(judged.select("doc_id", measured.alias("features")).groupBy("doc_id").agg(F.min("features")))
-    differences = (
-        pairs.join(features.toDF("winner_id", "winner"), "winner_id")
-        .join(features.toDF("loser_id", "loser"), "loser_id")
-        .select(*both, F.zip_with("winner", "loser", lambda winner, loser: winner - loser).alias("difference"))
-        .toArrow()
-        .sort_by([(name, "ascending") for name in both])["difference"]
-    )
-    rows = differences.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return tuple(_minimise_logistic_loss(rows).tolist()) if len(rows) else (0.0,) * len(FEATURES)
+    known = judged.select("doc_id", measured.alias("row")).groupBy("doc_id").agg(F.min("row").alias("row"))
+    ids, rows = known.toArrow().sort_by("doc_id").columns
+    features = rows.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    ends = np.array(pairs.toArrow().sort_by([(name, "ascending") for name in both]).columns)
+    winners, losers = np.searchsorted(ids, ends[:, np.isin(ends, ids).all(axis=0)])
+    if not len(winners):
+        return (0.0,) * len(FEATURES)
+    return tuple(_minimise_logistic_loss(features[winners] - features[losers]).tolist())
 
 
 def _minimise_logistic_loss(differences: np.ndarray) -> np.ndarray:
