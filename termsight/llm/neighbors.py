@@ -99,7 +99,7 @@ def _arrays(block: pa.Table, length: int) -> tuple:
 
 
 def _merged(lists: DataFrame, n_lists: int, k: int) -> DataFrame:
-    """One list per query. Many lists are merged in rounds, so that no row grows with the number of blocks."""
+    """One list per query. Many lists are merged level by level, so that no row grows with the number of blocks."""
 
     def merge(groups: pa.Array) -> pa.Array:
         by_merit = (heapq.merge(*group, key=lambda m: (-m["score"], m["vec_id"])) for group in groups.to_pylist())
