@@ -10,6 +10,7 @@ course; only three sums per step are collected.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsight.models.newton import ConvergenceError
 from termsight.operators.joins import broadcast_if_small, lookup_join
 from termsight.runtime import stage
 
@@ -50,7 +51,7 @@ def course_difficulty(grades: DataFrame, penalty: float = PENALTY, tolerance: fl
             "effect": F.expr(f"effect + {step!r}D * direction"),
             "residual": F.expr(f"residual - {step!r}D * direction_image"),
         })
-    raise ArithmeticError(f"course effects did not converge in {MAX_STEPS} steps")
+    raise ConvergenceError(f"course effects did not converge in {MAX_STEPS} steps")
 
 
 def _course_equations(cells: DataFrame, mean: float, penalty: float) -> DataFrame:
