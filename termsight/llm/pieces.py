@@ -91,13 +91,12 @@ class PieceEncoder:
         tokenizer = Tokenizer.from_str(source)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(
-            lambda pieces: (
-                encoding.ids
-                for some in batched(pieces, 1024)
-                for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            )
-        )
+
+        def encode(pieces: list[str]) -> Iterable[list[int]]:
+            for some in batched(pieces, 32):
+                yield from [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+        return cls(encode)
 
     def of_pieces(self, pieces: pa.Array) -> pa.ListArray:
         coded = pieces.dictionary_encode()

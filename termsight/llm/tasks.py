@@ -23,6 +23,7 @@ def slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch], limit: i
             yield from slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]], limit)
         elif len(batch):
             yield batch
+            pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -34,9 +35,7 @@ def map_slices(
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in slices(batches, slice_bytes):
-            yield compute(some)
-            pa.default_memory_pool().release_unused()
+        yield from map(compute, slices(batches, slice_bytes))
 
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
 
@@ -70,28 +69,31 @@ class WorkerLocal[Value]:
 
 
 class Memo:
-    """A function of strings that is called only for those it has not seen lately.
+    """A function of distinct strings that is called only for those it does not remember.
 
-    Beyond ``MEMO_BYTES`` the newer half is forgotten, since frequent words tend to be among the first seen.
+    Beyond ``max_bytes``, the half that has been asked for least often is forgotten.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array]):
-        self._compute = compute
-        self._keys = pa.array([], pa.large_string())
-        self._values = compute([])
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._keys, self._values, self._uses = pa.array([], pa.string()), compute([]), np.zeros(0, np.int32)
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
-        distinct = distinct.cast(pa.large_string())
+        distinct = distinct.cast(pa.string())
         places = pc.index_in(self._keys, value_set=distinct)
+        asked = places.is_valid().to_numpy(zero_copy_only=False)
         entries = np.full(len(distinct), -1)
-        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(asked)
         unseen = np.flatnonzero(entries < 0)
         entries[unseen] = len(self._keys) + np.arange(len(unseen))
 
         fresh = distinct.take(unseen)
+        keys = pa.concat_arrays([self._keys, fresh])
         values = pa.concat_arrays([self._values, self._compute(strings(fresh))])
-        self._keys, self._values = pa.concat_arrays([self._keys, fresh]), values
-        while len(self._keys) and self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
-            half = len(self._keys) // 2
-            self._keys, self._values = self._keys[:half], self._values[:half]
-        return values.take(entries)
+        uses = np.append(self._uses + asked, np.ones(len(unseen), np.int32))
+        found = values.take(entries)
+        while len(keys) and keys.nbytes + values.nbytes > self._max_bytes:
+            kept = np.argsort(-uses, kind="stable")[: len(keys) // 2]
+            keys, values, uses = keys.take(kept), values.take(kept), uses[kept]
+        self._keys, self._values, self._uses = keys, values, uses
+        return found

@@ -2,7 +2,7 @@
 
 import json
 from hashlib import sha256
-from itertools import product
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,16 +43,15 @@ def test_backtracking_equals_replaying_the_merges_on_every_short_word():
     encoder = BacktrackingEncoder(vocabulary, merges)
     for letters in (letters for length in range(12) for letters in product("ab", repeat=length)):
         tokens = list(letters)
-        while ready := [(merges.index(tokens[i : i + 2]), i) for i in range(len(tokens)) if tokens[i : i + 2] in merges]:
+        while ready := [(merges.index([*pair]), i) for i, pair in enumerate(pairwise(tokens)) if [*pair] in merges]:
             at = min(ready)[1]
             tokens[at : at + 2] = ["".join(tokens[at : at + 2])]
         assert encoder.encode("".join(letters)) == [vocabulary[token] for token in tokens]
 
 
-def test_a_full_memo_forgets_entries_but_stays_right(monkeypatch):
-    monkeypatch.setattr(tasks, "MEMO_BYTES", 400)
+def test_a_full_memo_forgets_entries_but_stays_right():
     asked = []
-    memo = tasks.Memo(lambda keys: asked.extend(keys) or pa.array([int(key) for key in keys], pa.int64()))
+    memo = tasks.Memo(lambda keys: asked.extend(keys) or pa.array([int(key) for key in keys], pa.int64()), 400)
     for start in range(1, 200, 10):
         numbers = [0, *range(start, start + 10)]
         assert memo(pa.array(map(str, numbers))).to_pylist() == numbers
