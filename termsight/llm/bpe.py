@@ -108,4 +108,4 @@ def backtracking_encoder(source: str) -> PieceEncoder:
                     ids += encode_word(word)
         return ids
 
-    return PieceEncoder(lambda pieces: map(encode_piece, pieces))
+    return PieceEncoder(lambda pieces: pa.array(map(encode_piece, pieces), pa.list_(pa.int32()), size=len(pieces)))

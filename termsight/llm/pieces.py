@@ -7,21 +7,27 @@ follows an ASCII letter. Whether a place is a cut thus depends only on the two c
 
 import json
 import os
+import re
 import string
+from array import array
+from collections import Counter
 from collections.abc import Callable, Iterable
-from itertools import batched
+from functools import partial
+from itertools import batched, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from termsight.llm.tasks import Memo
+from termsight.llm.tasks import Memo, offsets_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The patterns of normalizer and pre-tokenizer steps that are known never to match across a cut.
 _SAFE_PATTERNS = {r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+# A piece that is exactly one pre-token under all of them.
+_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 _OTHER, _LETTER, _STOP, _SPACE = range(4)
 _BYTE_KINDS = np.full(256, _OTHER, np.uint8)
@@ -80,8 +86,8 @@ def cut(texts: pa.Array) -> pa.LargeListArray:
 class PieceEncoder:
     """Encodes texts with a function that turns pieces into their ids, calling it only for unfamiliar pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
-        self._memo = Memo(lambda pieces: pa.array(encode(pieces), pa.list_(pa.int32()), size=len(pieces)))
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
+        self._memo = Memo(encode)
 
     @classmethod
     def of_library(cls, source: str) -> "PieceEncoder":
@@ -91,12 +97,7 @@ class PieceEncoder:
         tokenizer = Tokenizer.from_str(source)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(pieces: list[str]) -> Iterable[list[int]]:
-            for some in batched(pieces, 32):
-                yield from [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-
-        return cls(encode)
+        return cls(partial(_library_ids, tokenizer))
 
     def of_pieces(self, pieces: pa.Array) -> pa.ListArray:
         coded = pieces.dictionary_encode()
@@ -108,6 +109,29 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
 
+def _library_ids(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
+    """Each text costs the library more than a word does, so plain words go in joined and are parted again after."""
+    ids, lengths = array("i"), []
+
+    def add_singly(some: Iterable[str]) -> None:
+        for run in batched(some, 32):
+            for encoding in tokenizer.encode_batch_fast(run, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+
+    is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, pieces)), bool)
+    for words in batched(compress(pieces, is_plain), 64):
+        joined = tokenizer.encode("".join(words), add_special_tokens=False)
+        if len(per_word := Counter(joined.word_ids)) == len(words):
+            ids.fromlist(joined.ids)
+            lengths.extend(per_word.values())
+        else:
+            add_singly(words)
+    add_singly(compress(pieces, ~is_plain))
+    plain_first = pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), np.array(ids, np.int32))
+    return plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+
 def _steps(step: dict | None) -> list[dict]:
     if step is None:
         return []
