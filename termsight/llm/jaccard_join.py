@@ -34,7 +34,7 @@ BLOCK_SHINGLES = 500_000
 # A set counts as at least this many shingles of its block, which bounds a tile's pairs as well.
 _LEAST_LOAD = 500
 # Well below that bound, a neighbourhood is already cut into this many small blocks, so that it occupies many cores.
-_SMALL_BLOCKS = 16
+_SMALL_BLOCKS = 32
 _SMALL_BLOCK_SETS = 64
 # Counting signatures can fill an executor's heap, so the buffers beside it are kept small meanwhile.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
