@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termsight.llm.columns import long_array, unused_name
 from termsight.llm.salting import salt_heavy_keys
+from termsight.operators.ordering import sorted_with_position
 from termsight.runtime import stage
 
 RECORD_OVERHEAD_BYTES = 8
@@ -88,9 +89,7 @@ def _sampled_splitters(keys: DataFrame, range_bytes: float, attempt: int) -> lis
     """Every few keys of a size-weighted sample, so that about ``range_bytes`` lie between two of them."""
     uniform = F.shiftrightunsigned(F.xxhash64("key", F.lit(attempt)), 11) / 2**53
     sample = keys.where(uniform < F.col("size") * (SAMPLES_PER_RANGE / range_bytes))
-    # The key's top bits spread the first attempt, which has only one range, over several tasks.
-    in_order = Window.partitionBy("range", F.shiftright("key", 58)).orderBy("key")
-    numbered = sample.select("key", F.row_number().over(in_order).alias("place"))
+    numbered = sorted_with_position(sample.select("key"), ["key"], "place")
     stride = max(SAMPLES_PER_RANGE >> attempt, 1)
     return [row.key for row in numbered.where((F.col("place") - 1) % stride == 0).collect()]
 
