@@ -226,9 +226,10 @@ def _routes(sets: DataFrame, block_shingles: int) -> DataFrame:
         F.xxhash64("neighborhood", F.pmod(F.xxhash64("set_id"), "n_blocks")).alias("block"),
         F.explode("signatures").alias("signature"),
     )
-    reached = placed.select("signature", F.col("block").alias("other")).distinct()
-    met = lookup_join(placed, reached, ["signature"])
-    return met.groupBy("set_id", "block").agg(F.collect_set("other").alias("other_blocks"))
+    # One list per signature keeps the join at one row per entry. A set's signatures mostly have equal lists.
+    reached = placed.groupBy("signature").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    others = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("other_blocks")
+    return lookup_join(placed, reached, ["signature"]).groupBy("set_id", "block").agg(others)
 
 
 def _connected(classes: DataFrame, links: DataFrame) -> DataFrame:
