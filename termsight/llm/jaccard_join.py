@@ -2,9 +2,10 @@
 
 1. Documents with equal sets collapse into one representative.
 2. All signatures are counted. A set whose signatures are nearly all its own can have no partner, and is done.
-3. The other sets are grouped into blocks of bounded size, near copies mostly together. A set is sent to the tile of
+3. Twins, which differ only in shingles that no other set has, collapse into one lead.
+4. The leads are grouped into blocks of bounded size, near copies mostly together. A set is sent to the tile of
    its own block and another only if it shares a signature with a set of that other block.
-4. Tiles compute exact overlaps and emit a row per linked set, never a row per pair. Those rows span the components.
+5. Tiles compute exact overlaps and emit a row per linked set, never a row per pair. Those rows span the components.
 
 A large group of near copies thus becomes many tiles of bounded size. Shingles are compared by 64-bit hashes, so
 two sets of ten thousand shingles have a miscounted overlap with a chance below 1e-11.
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsight.llm.columns import text_or_empty, unused_name, with_fields
+from termsight.llm.near_copies import find_twins
 from termsight.llm.overlaps import LINK_FIELDS, links_in_tile
 from termsight.llm.partenum import PartEnum, shingle_sets
 from termsight.llm.tasks import map_slices, offsets_of, struct_of
@@ -93,12 +95,14 @@ def similarity_classes(
     def verify(tile: pa.Table) -> pa.Table:
         return links_in_tile(tile, scheme.threshold)
 
-    routes = _routes(_with_own_shingles(sets, scheme.threshold), block_shingles)
-    tiles = routes.join(sets.select("set_id", "n_copies", "shingles"), "set_id")
+    twins = find_twins(sets, scheme.threshold)
+    leads = twins.where("set_id = lead_id").selectExpr("set_id", "n_own", "leeway", "n_together AS n_copies")
+    routes = _routes(stage(leads.join(sets.drop("n_copies", "shingles"), "set_id")), block_shingles)
+    tiles = routes.join(leads, "set_id").join(sets.select("set_id", "shingles"), "set_id")
     tiles = tiles.select("set_id", "n_copies", "shingles", "block", F.explode("other_blocks").alias("other"))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     links = stage(tiles.groupBy("low", "high").applyInArrow(verify, LINK_FIELDS))
-    return lookup_join(profiles, _connected(classes, links), ["fingerprint"], "left").selectExpr(
+    return lookup_join(profiles, _connected(classes, twins, links), ["fingerprint"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
 
@@ -175,30 +179,13 @@ def _possibly_linked(classes: DataFrame, signed: DataFrame) -> DataFrame:
     )
 
 
-def _with_own_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """In place of ``shingles``: ``n_own``, those that no other set has, and ``leeway``, the most a partner can have.
-
-    Short texts from one template share signatures even where the words filled in keep them all apart.
-    """
-    own = (
-        sets.select("set_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_sets"))
-        .where("n_sets = 1")
-        .groupBy("set_id")
-        .agg(F.count("*").alias("n_own"))
-    )
-    leeway = F.expr(f"(n_shingles - n_own) * {threshold.denominator} div {threshold.numerator} - n_shingles")
-    counted = sets.drop("shingles").join(own, "set_id", "left").fillna(0, "n_own")
-    return stage(counted.withColumn("leeway", leeway).where("leeway >= 0"))
-
-
 def _routes(sets: DataFrame, block_shingles: int) -> DataFrame:
     """``set_id``, its ``block``, and the ``other_blocks`` (its own among them) with which it shares a signature.
 
     Partners share ``n_shared`` signatures, so the rarest of those survives when each drops its ``n_shared - 1``
-    commonest. That keeps boilerplate from making candidates. The least set met through the remaining signatures
-    names a neighbourhood, which is hashed into as many blocks as its size needs.
+    commonest. That keeps boilerplate from making candidates, and ``leeway`` does so for short texts from one
+    template, which share signatures even where the words filled in keep them all apart. The least set met through
+    the remaining signatures names a neighbourhood, which is hashed into as many blocks as its size needs.
     """
     entries = sets.select("set_id", "n_own", "leeway", F.explode("signatures").alias("signature"))
     buckets = entries.groupBy("signature").agg(
@@ -232,14 +219,21 @@ def _routes(sets: DataFrame, block_shingles: int) -> DataFrame:
     return lookup_join(placed, reached, ["signature"]).groupBy("set_id", "block").agg(others)
 
 
-def _connected(classes: DataFrame, links: DataFrame) -> DataFrame:
+def _connected(classes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     """``fingerprint``, ``component_id`` and ``n_links`` of the classes that have a link or a copy."""
     forest = links.where("set_id <> root_id").selectExpr("set_id AS a", "root_id AS b")
+    of_leads = (
+        links.groupBy(F.col("set_id").alias("lead_id"))
+        .agg(F.sum("n_links").alias("n_links"))
+        .join(connected_components(forest).withColumnRenamed("node", "lead_id"), "lead_id", "left")
+    )
+    of_sets = lookup_join(twins, of_leads, ["lead_id"], "left").selectExpr(
+        "set_id", "coalesce(n_links, 0) + n_twin_links AS n_links", "coalesce(component, lead_id) AS component"
+    )
     members = stage(
-        classes.join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
+        classes.join(of_sets.where("n_links > 0"), "set_id", "left")
         .withColumn("n_links", F.expr("coalesce(n_links, 0) + n_copies - 1"))
         .where("n_links > 0")
-        .join(connected_components(forest).withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("fingerprint", "doc_id", "n_links", F.coalesce("component", "set_id").alias("component"))
     )
     least = F.min("doc_id").alias("component_id")

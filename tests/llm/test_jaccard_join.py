@@ -79,15 +79,34 @@ def test_ties_long_texts_and_odd_ids(spark):
     assert Counter(map(tuple, found.collect())) == brute_force(rows, 3, 90)
 
 
-def test_many_texts_of_one_template_that_just_miss_the_threshold_are_not_compared(spark, monkeypatch):
+@pytest.fixture
+def without_tiles(monkeypatch):
     def refuse(tile, threshold):
         raise AssertionError(f"{len(tile)} sets were compared")
 
     monkeypatch.setattr(jaccard_join, "links_in_tile", refuse)
+
+
+@pytest.mark.usefixtures("without_tiles")
+def test_many_texts_of_one_template_that_just_miss_the_threshold_are_not_compared(spark):
     docs = documents(spark, [(n, f"{prose(12, seed=8)} w{n}") for n in range(3_000)])
     assert similarity_classes(docs, 3, 0.9).where("component_id = doc_id").count() == 3_000
 
 
+@pytest.mark.usefixtures("without_tiles")
+def test_copies_with_a_serial_number_get_all_their_links_without_being_compared(spark):
+    docs = documents(spark, [(n, f"{prose(40, seed=8)} w{n} {prose(40, seed=9)}") for n in range(3_000)])
+    assert similarity_classes(docs, 3, 0.9).where("component_id = 0 AND n_links = 2999").count() == 3_000
+
+
+def test_twins_link_among_themselves_through_others_or_not_at_all(spark):
+    # With one word added, twins of 20 words just link. Those of 19 and 11 link only to their original, of 10 to none.
+    texts = [prose(size, seed=size) for size in (10, 11, 19, 20)]
+    texts += [f"{text} w{n}" for text in [*texts, prose(19, seed=1), prose(20, seed=2)] for n in (1, 2, 2, 3, 3, 3)]
+    rows = list(enumerate(reversed(texts)))
+    assert Counter(map(tuple, similarity_classes(documents(spark, rows), 3, 0.9).collect())) == brute_force(rows, 3, 90)
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(100, seed=6), prose(100, seed=7)
     rows = [(3, text), *[(2, f"{text} more"), (4, other)] * 2, (5, None), (6, None), (None, text)]
