@@ -7,7 +7,8 @@
    its own block and another only if it shares a signature with a set of that other block.
 5. Tiles compute exact overlaps and emit a row per linked set, never a row per pair. Those rows span the components.
 
-A large group of near copies thus becomes many tiles of bounded size. Shingles are compared by 64-bit hashes, so
+A large group of near copies thus becomes many tiles of bounded size. Where only components are wanted, the sets that
+link to the group's most central one need no tiles among themselves. Shingles are compared by 64-bit hashes, so
 two sets of ten thousand shingles have a miscounted overlap with a chance below 1e-11.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsight.llm.columns import text_or_empty, unused_name, with_fields
-from termsight.llm.near_copies import find_twins
+from termsight.llm.near_copies import find_spokes, find_twins, spoke_links
 from termsight.llm.overlaps import LINK_FIELDS, links_in_tile
 from termsight.llm.partenum import PartEnum, shingle_sets
 from termsight.llm.tasks import map_slices, offsets_of, struct_of
@@ -38,6 +39,7 @@ _LEAST_LOAD = 500
 # Well below that bound, a neighbourhood is already cut into this many small blocks, so that it occupies many cores.
 _SMALL_BLOCKS = 32
 _SMALL_BLOCK_SETS = 64
+_NO_HUB = -1
 # Counting signatures can fill an executor's heap, so the buffers beside it are kept small meanwhile.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
@@ -67,6 +69,52 @@ def similarity_classes(
     has a null component. Repeated rows link to each other, and rows that share only an id are each judged by their
     own text. Other columns are ignored, and an empty table gives no rows.
     """
+    return _joined(docs, shingle_words, threshold, block_shingles, every_link=True)
+
+
+def similarity_components(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """The rows of ``similarity_classes``, with ``is_linked`` in place of ``n_links``.
+
+    As links need not be counted, the copies of one text cost one comparison each, however they were altered.
+    """
+    found = _joined(docs, shingle_words, threshold, block_shingles, every_link=False)
+    return found.withColumn("is_linked", F.col("n_links") > 0).drop("n_links")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Keep the document of least id in each component of ``similarity_classes``, with its columns unchanged.
+
+    Rows without words or without an id always stay. Of rows that repeat an id and a text, one stays. Where different
+    texts share an id, they all stay if the id is the least of any component.
+    """
+    leads = F.col("doc_id") == F.col("component_id")
+    exceptions = stage(
+        similarity_components(docs, shingle_words, threshold)
+        .where(F.isnotnull("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.bool_or(leads).alias("stays"), (F.count_if(leads & F.col("is_linked")) > 1).alias("repeats"))
+        .where("NOT stays OR repeats")
+    )
+    n_exceptions, n_repeated = exceptions.selectExpr("count(*)", "count_if(repeats)").first()
+    listed, digest = unused_name(docs, "_listed"), unused_name(docs, "_digest")
+    is_listed = F.col("doc_id") == F.col(listed)
+    kept = docs.join(broadcast_if_small(exceptions.select("doc_id").toDF(listed), n_exceptions), is_listed, "left_anti")
+    if not n_repeated:
+        return kept
+    repeated = broadcast_if_small(exceptions.where("repeats").select("doc_id").toDF(listed), n_repeated)
+    versions = docs.join(repeated, is_listed, "left_semi").withColumn(digest, F.sha2(text_or_empty(), 256))
+    return kept.union(versions.dropDuplicates(["doc_id", digest]).drop(digest))
+
+
+def _joined(docs: DataFrame, shingle_words: int, threshold: float, block_shingles: int, every_link: bool) -> DataFrame:
+    """The join itself. Without ``every_link`` it looks only for enough links to span each component."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     scheme = PartEnum(Fraction(threshold).limit_denominator(10**6))
@@ -97,43 +145,19 @@ def similarity_classes(
 
     twins = find_twins(sets, scheme.threshold)
     leads = twins.where("set_id = lead_id").selectExpr("set_id", "n_own", "leeway", "n_together AS n_copies")
-    routes = _routes(stage(leads.join(sets.drop("n_copies", "shingles"), "set_id")), block_shingles)
+    neighbors = _neighborhoods(stage(leads.join(sets.drop("n_copies", "shingles"), "set_id")))
+    spokes = None if every_link else find_spokes(_crowded(neighbors), sets, scheme.threshold)
+    routes = _routes(neighbors, spokes, block_shingles)
     tiles = routes.join(leads, "set_id").join(sets.select("set_id", "shingles"), "set_id")
     tiles = tiles.select("set_id", "n_copies", "shingles", "block", F.explode("other_blocks").alias("other"))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    links = stage(tiles.groupBy("low", "high").applyInArrow(verify, LINK_FIELDS))
+    links = tiles.groupBy("low", "high").applyInArrow(verify, LINK_FIELDS)
+    links = stage(links if spokes is None else links.union(spoke_links(spokes)))
     return lookup_join(profiles, _connected(classes, twins, links), ["fingerprint"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
-) -> DataFrame:
-    """Keep the document of least id in each component of ``similarity_classes``, with its columns unchanged.
-
-    Rows without words or without an id always stay. Of rows that repeat an id and a text, one stays. Where different
-    texts share an id, they all stay if the id is the least of any component.
-    """
-    leads = F.col("doc_id") == F.col("component_id")
-    exceptions = stage(
-        similarity_classes(docs, shingle_words, threshold)
-        .where(F.isnotnull("doc_id"))
-        .groupBy("doc_id")
-        .agg(F.bool_or(leads).alias("stays"), (F.count_if(leads & (F.col("n_links") > 0)) > 1).alias("repeats"))
-        .where("NOT stays OR repeats")
-    )
-    n_exceptions, n_repeated = exceptions.selectExpr("count(*)", "count_if(repeats)").first()
-    listed, digest = unused_name(docs, "_listed"), unused_name(docs, "_digest")
-    is_listed = F.col("doc_id") == F.col(listed)
-    kept = docs.join(broadcast_if_small(exceptions.select("doc_id").toDF(listed), n_exceptions), is_listed, "left_anti")
-    if not n_repeated:
-        return kept
-    repeated = broadcast_if_small(exceptions.where("repeats").select("doc_id").toDF(listed), n_repeated)
-    versions = docs.join(repeated, is_listed, "left_semi").withColumn(digest, F.sha2(text_or_empty(), 256))
-    return kept.union(versions.dropDuplicates(["doc_id", digest]).drop(digest))
-
-
 def _description(scheme: PartEnum, shingle_words: int, fields: tuple[str, ...]) -> Column:
     """A struct with those of ``_FIELD_TYPES`` that are asked for."""
 
@@ -179,23 +203,26 @@ def _possibly_linked(classes: DataFrame, signed: DataFrame) -> DataFrame:
     )
 
 
-def _routes(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """``set_id``, its ``block``, and the ``other_blocks`` (its own among them) with which it shares a signature.
+def _neighborhoods(sets: DataFrame) -> DataFrame:
+    """Per set that can still have a partner: ``set_id``, ``load``, its rarest ``signatures`` and a ``neighborhood``.
 
     Partners share ``n_shared`` signatures, so the rarest of those survives when each drops its ``n_shared - 1``
     commonest. That keeps boilerplate from making candidates, and ``leeway`` does so for short texts from one
-    template, which share signatures even where the words filled in keep them all apart. The least set met through
-    the remaining signatures names a neighbourhood, which is hashed into as many blocks as its size needs.
+    template, which share signatures even where the words filled in keep them all apart. Of the sets met through the
+    remaining signatures, the one with the fewest own shingles, most likely the original, names the neighbourhood.
     """
-    entries = sets.select("set_id", "n_own", "leeway", F.explode("signatures").alias("signature"))
+    rank = F.expr("shiftleft(n_own, 32) | shiftrightunsigned(xxhash64(set_id), 32) AS rank")
+    entries = sets.select("set_id", "n_own", "leeway", rank, F.explode("signatures").alias("signature"))
     buckets = entries.groupBy("signature").agg(
-        F.count("*").alias("n_sets"), F.min("set_id").alias("least"), F.min("n_own").alias("fewest_own")
+        F.count("*").alias("n_sets"),
+        F.struct(F.min("rank").alias("rank"), F.min_by("set_id", "rank").alias("set_id")).alias("central"),
+        F.min("n_own").alias("fewest_own"),
     )
-    rarest = stage(
+    return stage(
         lookup_join(entries, buckets.where("n_sets > 1"), ["signature"])
         .where("fewest_own <= leeway")
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "signature", "least"))).alias("buckets"))
+        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "signature", "central"))).alias("buckets"))
         .join(sets.select("set_id", "n_shingles", "n_shared"), "set_id")
         .where("size(buckets) >= n_shared")
         .withColumn("buckets", F.expr("slice(buckets, 1, int(size(buckets) - n_shared + 1))"))
@@ -203,20 +230,46 @@ def _routes(sets: DataFrame, block_shingles: int) -> DataFrame:
             "set_id",
             F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load"),
             F.col("buckets.signature").alias("signatures"),
-            F.array_min("buckets.least").alias("neighborhood"),
+            F.array_min("buckets.central")["set_id"].alias("neighborhood"),
         )
     )
-    for_balance = F.least(F.count("*") / _SMALL_BLOCK_SETS, F.lit(_SMALL_BLOCKS))
+
+
+def _crowded(neighbors: DataFrame) -> DataFrame:
+    """The sets whose neighbourhood takes more than one small block."""
+    counted = with_group_totals(neighbors, ["neighborhood"], F.count("*").alias("n_sets"))
+    return counted.where(F.col("n_sets") > _SMALL_BLOCK_SETS)
+
+
+def _routes(neighbors: DataFrame, spokes: DataFrame | None, block_shingles: int) -> DataFrame:
+    """``set_id``, its ``block``, and the ``other_blocks`` (its own among them) with which it shares a signature.
+
+    A neighbourhood is hashed into as many blocks as its size needs. Its spokes get blocks of their own, and are not
+    routed to those.
+    """
+    if spokes is None:
+        neighbors = neighbors.withColumn("hub_id", F.lit(_NO_HUB))
+    else:
+        neighbors = neighbors.join(spokes, "set_id", "left").fillna(_NO_HUB, "hub_id")
+    group = ["neighborhood", "hub_id"]
+    for_balance = F.least(F.count_if(F.col("hub_id") == _NO_HUB) / _SMALL_BLOCK_SETS, F.lit(_SMALL_BLOCKS))
     n_blocks = F.ceil(F.greatest(F.sum("load") / block_shingles, for_balance)).alias("n_blocks")
-    placed = with_group_totals(rarest, ["neighborhood"], n_blocks).select(
+    placed = with_group_totals(neighbors, group, n_blocks).select(
         "set_id",
-        F.xxhash64("neighborhood", F.pmod(F.xxhash64("set_id"), "n_blocks")).alias("block"),
+        "hub_id",
+        F.xxhash64(*group, F.pmod(F.xxhash64("set_id"), "n_blocks")).alias("block"),
         F.explode("signatures").alias("signature"),
     )
-    # One list per signature keeps the join at one row per entry. A set's signatures mostly have equal lists.
-    reached = placed.groupBy("signature").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    # One list per signature and hub keeps the join at one row per entry. A set's signatures mostly have equal lists.
+    reached = (
+        placed.groupBy("signature")
+        .agg(F.sort_array(F.collect_set(F.struct("block", "hub_id"))).alias("met"))
+        .withColumn("hub_id", F.explode(F.array_distinct("met.hub_id")))
+        .withColumn("blocks", F.expr(f"filter(met, other -> hub_id = {_NO_HUB} OR other.hub_id <> hub_id).block"))
+        .drop("met")
+    )
     others = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("other_blocks")
-    return lookup_join(placed, reached, ["signature"]).groupBy("set_id", "block").agg(others)
+    return lookup_join(placed, reached, ["signature", "hub_id"]).groupBy("set_id", "block").agg(others)
 
 
 def _connected(classes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:

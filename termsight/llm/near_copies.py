@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsight.operators.joins import with_group_totals
+from termsight.operators.joins import lookup_join, with_group_totals
 from termsight.runtime import stage
 
 # The two halves of a set's 128-bit digest, each the exclusive or of one hash per shingle.
@@ -46,6 +46,25 @@ def find_twins(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return stage(twins.select("set_id", "lead_id", "n_own", "leeway", "n_together", n_twin_links))
 
 
+def find_spokes(neighbors: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``set_id`` and ``hub_id`` of the ``neighbors`` that link to the set which names their ``neighborhood``.
+
+    The spokes of one hub are connected through it, so comparing them with each other cannot change any component.
+    Finding them takes one comparison per set. A hub that lies in its own neighbourhood is one of its spokes.
+    """
+    shingles, pairs = sets.select("set_id", "shingles"), neighbors.selectExpr("set_id", "neighborhood AS hub_id")
+    hubs = shingles.toDF("hub_id", "of_hub").join(pairs.select("hub_id").distinct(), "hub_id", "left_semi")
+    overlap, both_sizes = F.size(F.array_intersect("shingles", "of_hub")), F.size("shingles") + F.size("of_hub")
+    compared = lookup_join(pairs.join(shingles, "set_id"), hubs, ["hub_id"])
+    return stage(compared.where(_is_similar(overlap, both_sizes, threshold)).select("set_id", "hub_id"))
+
+
+def spoke_links(spokes: DataFrame) -> DataFrame:
+    """The links between spokes and their hubs, as rows of ``set_id``, ``root_id`` and ``n_links`` for both ends."""
+    outer = spokes.where("set_id <> hub_id").selectExpr("set_id", "hub_id AS root_id", "1L AS n_links")
+    return outer.union(outer.groupBy("root_id").count().select("root_id", "root_id", "count"))
+
+
 def _is_similar(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
     """Whether ``overlap`` is at least ``threshold`` times the union, which is ``both_sizes - overlap``."""
     overlap, both_sizes = overlap.cast("bigint"), both_sizes.cast("bigint")

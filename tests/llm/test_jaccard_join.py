@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from termsight.llm import jaccard_join, jobs
-from termsight.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from termsight.llm.jaccard_join import drop_near_duplicates, similarity_classes, similarity_components
 from termsight.llm.partenum import PartEnum
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, keeps_own_columns, prose, stated, with_clashes
@@ -64,8 +64,11 @@ def test_clouds_chains_and_boilerplate_across_many_blocks(spark, width, percent)
     texts = [*cloud, *chain, *with_passage, *pairs, *ODD_TEXTS, *ODD_TEXTS]
     chance.shuffle(texts)
     rows = list(enumerate(texts))
-    found = similarity_classes(documents(spark, rows), width, percent / 100, block_shingles=20_000)
-    assert Counter(map(tuple, found.collect())) == brute_force(rows, width, percent)
+    docs, expected = documents(spark, rows), brute_force(rows, width, percent)
+    found = similarity_classes(docs, width, percent / 100, block_shingles=20_000)
+    assert Counter(map(tuple, found.collect())) == expected
+    spanned = similarity_components(docs, width, percent / 100, block_shingles=20_000)
+    assert Counter(map(tuple, spanned.collect())) == Counter((*row, n_links > 0) for *row, n_links in expected)
 
 
 def test_ties_long_texts_and_odd_ids(spark):
@@ -99,6 +102,13 @@ def test_copies_with_a_serial_number_get_all_their_links_without_being_compared(
     assert similarity_classes(docs, 3, 0.9).where("component_id = 0 AND n_links = 2999").count() == 3_000
 
 
+@pytest.mark.usefixtures("without_tiles")
+def test_differently_altered_copies_are_dropped_without_being_compared_in_pairs(spark):
+    chance, text = random.Random(0), prose(400, seed=10)
+    docs = documents(spark, [(n, altered(text, 3, chance)) for n in range(2_000)])
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
+
+
 def test_twins_link_among_themselves_through_others_or_not_at_all(spark):
     # With one word added, twins of 20 words just link. Those of 19 and 11 link only to their original, of 10 to none.
     texts = [prose(size, seed=size) for size in (10, 11, 19, 20)]
