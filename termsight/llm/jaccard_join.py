@@ -266,6 +266,7 @@ def _routes(neighbors: DataFrame, spokes: DataFrame | None, block_shingles: int)
         .agg(F.sort_array(F.collect_set(F.struct("block", "hub_id"))).alias("met"))
         .withColumn("hub_id", F.explode(F.array_distinct("met.hub_id")))
         .withColumn("blocks", F.expr(f"filter(met, other -> hub_id = {_NO_HUB} OR other.hub_id <> hub_id).block"))
+        .where("size(blocks) > 0")
         .drop("met")
     )
     others = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("other_blocks")
