@@ -9,16 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from termsight.plans import sql
-from termsight.sources.schemas import SCHEMAS
 
 
 def run_sql(query: str, data_dir: str | Path) -> pa.Table:
     """Run a query in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(query).to_arrow_table()
 
 
