@@ -1,7 +1,8 @@
 """A new term's feed files: finding them, reading their lines, and merging the pulls.
 
-Files arrive as rows of ``file_path``, ``modified_at`` and ``file_text``. Each has its own header,
-and any of them may be empty, cut off or not CSV at all. Such content is rejected line by line.
+A file is a row of ``file_path`` and ``modified_at``, with either its ``file_text`` or its ``address`` and ``n_bytes``
+in a store. Each has its own header, and any of them may be empty, cut off or not CSV at all. Such content is rejected
+line by line.
 """
 
 from collections.abc import Iterable
@@ -10,11 +11,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsight.functions.csv_lines import column_names, position_in, split_fields
+from termsight.functions.csv_lines import position_in, split_fields
 from termsight.functions.text import computed_once, lenient_number, plain_number, whole_number
 from termsight.functions.weeks import COUNT_COLUMN, TERM_WEEKS, count_categories, count_column, weeks_through
 from termsight.keys import ENROLLMENT, ENROLLMENT_WEEK, has_key
 from termsight.operators.assignments import latest_pulls
+from termsight.operators.line_blocks import LINES_PER_BLOCK, blocks_of_files, blocks_of_texts, numbered_lines
 from termsight.operators.scope import Feeds
 from termsight.sources.schemas import ASSIGNMENT_MEASURES, SCHEMAS, URL_CATEGORIES, plain_names
 
@@ -24,9 +26,7 @@ NEW_TERM_PATH = r"(?s)data-new-preds.*csv"
 # Each feed and the text that marks its files' paths. The first that a path contains decides.
 FEED_MARKERS = {"assignments": "assignments", "page_views": "page-views", "partic_urls": "partic-urls"}
 
-LINES_PER_BLOCK = 2_000
-
-_ORIGIN = ["file_path", "feed", "modified_at", "line_no"]
+ORIGIN = ["file_path", "feed", "modified_at", "line_no"]
 
 
 def find_feed_files(files: DataFrame, path_pattern: str = NEW_TERM_PATH) -> DataFrame:
@@ -36,84 +36,64 @@ def find_feed_files(files: DataFrame, path_pattern: str = NEW_TERM_PATH) -> Data
     return files.where(path.rlike(path_pattern)).withColumn("feed", feed)
 
 
-def feed_manifest(listing: DataFrame) -> DataFrame:
-    """The new term's files in a listing of ``file_path``, ``modified_at`` and ``n_bytes``, each with its feed."""
-    return find_feed_files(listing).select("file_path", "feed", "modified_at", "n_bytes")
-
-
-def read_lines(found: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """One row per data line of the files that have a feed.
+def split_lines(found: DataFrame, lines_per_block: int = LINES_PER_BLOCK, **of_header: Column) -> DataFrame:
+    """One row per data line of the files that have a feed, with its key, its ``fields`` and its file's ``header``.
 
-    A loaded line has its key and either the assignment measures or ``counts``, a map from column name
-    to value. A rejected line has a ``reason`` and its ``text``.
+    A rejected line has a ``reason`` and its ``text``. The columns ``of_header`` are computed once per block of lines.
     """
     fields, header = F.col("fields"), F.col("header")
-    is_assignment = F.col("feed") == "assignments"
     key_types = SCHEMAS["weekly_assignments"]
     key = [whole_number(_field(name), key_types[name]).alias(name) for name in ENROLLMENT_WEEK]
     reason = (
         F.when(fields.isNull(), "bad_quoting")
         .when(F.size(fields) != F.size(header), "wrong_field_count")
-        .when(~has_key(ENROLLMENT) | (is_assignment & F.isnull("week")), "bad_key")
+        .when(~has_key(ENROLLMENT) | F.expr("feed = 'assignments' AND week IS NULL"), "bad_key")
     )
-    measures = [F.when(is_assignment, lenient_number(_field(name))).alias(name) for name in ASSIGNMENT_MEASURES]
-    counts = F.transform_values("count_positions", lambda _, position: plain_number(F.trim(F.get(fields, position))))
+    files = found.where("feed IS NOT NULL")
+    blocks = blocks_of_texts(files, lines_per_block) if "file_text" in files.columns else blocks_of_files(files)
     return (
-        _split_lines(found.where("feed IS NOT NULL"), lines_per_block)
+        numbered_lines(blocks.withColumns(_positions(ENROLLMENT_WEEK) | of_header))
+        .withColumn("fields", computed_once(split_fields(F.col("text"))))
         .withColumn("key", computed_once(F.struct(*key)))
         .select("*", "key.*")
         .withColumn("reason", reason)
-        .select(
-            *_ORIGIN,
-            *ENROLLMENT_WEEK,
-            *measures,
-            F.when(~is_assignment, counts).alias("counts"),
-            "reason",
-            F.expr("if(reason IS NULL, null, text) AS text"),
-        )
+        .withColumn("text", F.expr("if(reason IS NULL, null, text)"))
     )
 
 
-def _field(name: str) -> Column:
-    """The trimmed field under the first column of that name; null if the header has no such column."""
-    return F.trim(F.get("fields", f"{name}_position"))
-
-
-def _split_lines(files: DataFrame, lines_per_block: int) -> DataFrame:
-    """Each non-empty line after the header, split into ``fields``.
+def read_lines(found: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The lines of ``split_lines`` with the values that the feeds are declared to have.
 
-    Lines are dealt out in blocks that carry their header, so that many tasks share a large file.
+    A loaded line has its key and either the assignment measures or ``counts``, a map from column name to value.
     """
-    header = F.col("header")
+    header, is_assignment = F.col("header"), F.col("feed") == "assignments"
     count_names = F.filter(F.array_distinct(header), lambda name: name.rlike(rf"(?s)^{COUNT_COLUMN}\z"))
-    count_positions = F.transform(count_names, lambda name: position_in(header, name))
-    blocks = f"""transform(sequence(header_no, size(lines), {lines_per_block}),
-                           before -> struct(before AS before, slice(lines, before + 1, {lines_per_block}) AS block))"""
-    return (
-        files.withColumns({
-            "lines": F.split("file_text", r"\r?\n"),
-            "header_no": F.regexp_count(F.regexp_extract("file_text", r"^(?:\r?\n)*+", 0), F.lit(r"\n")) + 1,
-        })
-        .withColumn("header", column_names(F.try_element_at("lines", F.col("header_no"))))
-        .select("file_path", "feed", "modified_at", "header", F.inline(F.expr(blocks)))
-        .repartition("file_path", "before")
-        .withColumns({f"{name}_position": position_in(header, name) for name in ENROLLMENT_WEEK + ASSIGNMENT_MEASURES})
-        .withColumn("count_positions", F.map_from_arrays(count_names, count_positions))
-        .select("*", F.posexplode("block").alias("position", "text"))
-        .where("text <> ''")
-        .withColumn("line_no", F.expr("before + position + 1"))
-        .withColumn("fields", computed_once(split_fields(F.col("text"))))
+    count_positions = F.map_from_arrays(count_names, F.transform(count_names, lambda name: position_in(header, name)))
+    measures = [F.when(is_assignment, lenient_number(_field(name))).alias(name) for name in ASSIGNMENT_MEASURES]
+    counts = F.transform_values("count_positions", lambda _, position: plain_number(F.trim(F.get("fields", position))))
+    lines = split_lines(found, lines_per_block, count_positions=count_positions, **_positions(ASSIGNMENT_MEASURES))
+    return lines.select(
+        *ORIGIN, *ENROLLMENT_WEEK, *measures, F.when(~is_assignment, counts).alias("counts"), "reason", "text"
     )
 
 
+def _positions(names: list[str]) -> dict[str, Column]:
+    return {f"{name}_position": position_in(F.col("header"), name) for name in names}
+
+
+def _field(name: str) -> Column:
+    """The trimmed field under the first column of that name; null if the header has no such column."""
+    return F.trim(F.get("fields", f"{name}_position"))
+
+
 def loaded_lines(lines: DataFrame, feed: str) -> DataFrame:
     """The typed lines of one feed, with the file and line that each came from."""
     values = ["week", *ASSIGNMENT_MEASURES] if feed == "assignments" else ["counts"]
-    return lines.where(F.isnull("reason") & (F.col("feed") == feed)).select(*_ORIGIN, *ENROLLMENT, *values)
+    return lines.where(F.isnull("reason") & (F.col("feed") == feed)).select(*ORIGIN, *ENROLLMENT, *values)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("reason IS NOT NULL").select(*_ORIGIN, "reason", "text")
+    return lines.where("reason IS NOT NULL").select(*ORIGIN, "reason", "text")
 
 
 def load_report(found: DataFrame, lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsight.operators import feed_files
 from termsight.runtime import stage_as_parquet
-from termsight.sources.object_store import Folder
+from termsight.sources.object_store import list_files, matching_files
 from termsight.sources.tables import read_table
 
 
@@ -14,17 +14,18 @@ class TermFiles:
     """The files under ``landing_dir``, or without it the rows of the data folder's ``feed_files``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, landing_dir: str | None = None):
-        self._folder = Folder(spark, landing_dir, feed_files.NEW_TERM_PATH) if landing_dir else None
-        self._table = None if landing_dir else read_table(spark, data_dir, "feed_files")
+        if landing_dir:
+            files = matching_files(list_files(spark, landing_dir), feed_files.NEW_TERM_PATH)
+        else:
+            texts = read_table(spark, data_dir, "feed_files")
+            files = texts.selectExpr("*", "bigint(octet_length(file_text)) AS n_bytes")
+        self.found = feed_files.find_feed_files(files)
 
     def manifest(self) -> DataFrame:
-        if self._folder:
-            return feed_files.feed_manifest(self._folder.listing())
-        return feed_files.feed_manifest(self._table.selectExpr("*", "bigint(octet_length(file_text)) AS n_bytes"))
+        return self.found.select("file_path", "feed", "modified_at", "n_bytes")
 
     def lines(self) -> DataFrame:
-        files = self._folder.contents() if self._folder else self._table
-        return feed_files.read_lines(feed_files.find_feed_files(files))
+        return feed_files.read_lines(self.found)
 
     @cached_property
     def staged_lines(self) -> DataFrame:

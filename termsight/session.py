@@ -1,5 +1,6 @@
 """The Spark settings that suit these jobs. They affect only speed; results do not depend on any of them."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -47,6 +48,12 @@ def runtime_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_
             spark.conf.unset(key)
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """The value of a size setting such as ``16m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _fill_in_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

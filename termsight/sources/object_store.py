@@ -1,61 +1,64 @@
-"""Files in an object store or any other Hadoop file system, in the shape of the ``feed_files`` table.
+"""Listing an object store, or any other file system, as a table.
 
-Spark's file sources pass over empty files and over names that start with ``_`` or ``.``. So the listing comes from
-the file system itself, and only the content is left to them.
+A store can hold more files than the driver could name. So its folders are listed in tasks, one level at a time, and
+only the number of folders on the next level comes back.
 """
 
-import re
-from uuid import uuid4
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsight.operators.joins import broadcast_if_small
-from termsight.runtime import in_parallel, shared_dir, small_table
+from termsight.operators.joins import union_all
+from termsight.runtime import small_table, stage
+from termsight.sources import task_files
 from termsight.sources.filesystem import FileSystem
 
-_HIDDEN_FROM_SPARK = re.compile(r"/[_.][^/]*\Z|\._COPYING_\Z")
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+FOLDERS_PER_TASK = 64
 
 
-class Folder:
-    """The files under ``root`` whose whole path matches a pattern, as they were when this object was made.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file in and below ``root``, whatever its name or size. None of them is opened.
 
-    A ``file_path`` is relative to ``root``, but starts further up if the match does, so that it still matches.
+    A row has the file's ``address``, its ``name`` below ``root`` (empty if ``root`` is the file itself), ``n_bytes``
+    and ``modified_at``. The table is staged, so it stays as it was listed. A store that only Hadoop has a client or
+    credentials for cannot be opened by tasks, and is walked by the driver instead.
     """
+    system = FileSystem(spark, root)
+    root = system.qualified(root)
+    if not system.exists(root):
+        raise FileNotFoundError(root)
+    if task_files.can_open(root):
+        files = _listed_in_tasks(spark, root)
+    else:
+        files = small_table(spark, list(system.walk(root)), "address string, n_bytes bigint, modified_at timestamp")
+    name = F.substr("address", F.lit(len(root.rstrip("/")) + 2))
+    return files.select("address", name.alias("name"), "n_bytes", "modified_at")
 
-    def __init__(self, spark: SparkSession, root: str, path_pattern: str):
-        self._spark, self._system = spark, FileSystem(spark, root)
-        below_root = len(self._system.qualified(root).rstrip("/")) + 1
-        self._files = {
-            file.path[min(below_root, file.path.rfind("/", 0, match.start()) + 1) :]: file
-            for file in self._system.walk(root)
-            if (match := re.search(path_pattern, file.path))
-        }
-
-    def listing(self) -> DataFrame:
-        """``file_path``, ``modified_at`` and ``n_bytes`` of every file. None of them is opened."""
-        rows = [(name, file.modified_at, file.n_bytes) for name, file in self._files.items()]
-        return small_table(self._spark, rows, "file_path string, modified_at timestamp, n_bytes bigint")
-
-    def contents(self) -> DataFrame:
-        """``file_path``, ``modified_at`` and ``file_text`` of the files that have any."""
-        filled = {name: file for name, file in self._files.items() if file.n_bytes}
-        copies = self._visible_copies([file.path for file in filled.values() if _HIDDEN_FROM_SPARK.search(file.path)])
-        rows = [(name, file.modified_at, copies.get(file.path, file.path)) for name, file in filled.items()]
-        named = small_table(self._spark, rows, "file_path string, modified_at timestamp, path string")
-        if not rows:
-            return named.withColumnRenamed("path", "file_text")
-        fetched = self._spark.read.load([_GLOB_CHARACTERS.sub(r"\\\g<0>", row[2]) for row in rows], "binaryFile")
-        text = F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
-        return fetched.join(broadcast_if_small(named, len(rows)), "path").select("file_path", "modified_at", text)
-
-    def _visible_copies(self, paths: list[str]) -> dict[str, str]:
-        """Copy files whose names Spark will not read into the shared folder, under names that it will."""
-        if not paths:
-            return {}
-        folder = f"{shared_dir(self._spark)}/visible-{uuid4().hex}"
-        folder = FileSystem(self._spark, folder).qualified(folder)
-        copies = {path: f"{folder}/{number}" for number, path in enumerate(paths)}
-        in_parallel(self._spark, lambda path: self._system.copy(path, copies[path]), paths)
-        return copies
+
+def matching_files(files: DataFrame, pattern: str) -> DataFrame:
+    """The listed files in whose whole address a pattern is found, each with a ``file_path``.
+
+    That is the file's name below the listed folder, but starts further up if the match does, so that it still matches.
+    """
+    from_match = F.regexp_extract("address", rf"(?s)(?<![^/])[^/]*?(?:{pattern}).*", 0)
+    file_path = F.when(F.length(from_match) > F.length("name"), from_match).otherwise(F.col("name"))
+    return files.where(F.col("address").rlike(pattern)).withColumn("file_path", file_path)
+
+
+def visible_files(files: DataFrame) -> DataFrame:
+    """The listed files without the markers and unfinished work that writers keep under ``_`` and ``.`` names."""
+    return files.where(~F.col("name").rlike(r"(^|/)[_.]|\._COPYING_\z"))
+
+
+def _listed_in_tasks(spark: SparkSession, root: str) -> DataFrame:
+    levels, folders, n_folders = [], spark.range(1, numPartitions=1).select(F.lit(root).alias("address")), 1
+    while n_folders:
+        if n_folders > 1:
+            n_tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders / FOLDERS_PER_TASK)
+            folders = folders.repartition(math.ceil(n_tasks))
+        entries = stage(folders.mapInArrow(task_files.list_entries, task_files.ENTRY_FIELDS))
+        levels.append(entries.where("NOT is_folder"))
+        folders = entries.where("is_folder").select("address")
+        n_folders = folders.count()
+    return union_all(levels).withColumn("modified_at", F.timestamp_millis("modified_ms"))
