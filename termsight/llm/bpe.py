@@ -32,7 +32,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     No special token is added, but one that is spelled out in a text gets its id. Every row is encoded on its own,
     so repeated rows get equal ids and an empty table stays empty. A column named ``ids`` is replaced.
     """
-    encoder = WorkerLocal(docs.sparkSession, backtracking_encoder, _read_byte_level(tokenizer_path))
+    encoder = WorkerLocal(docs.sparkSession, backtracking_encoder, read_byte_level(tokenizer_path))
     ids = map_slices(text_or_empty(), lambda texts: encoder.get().of_texts(texts), "array<int>", MEMO_SLICE_BYTES)
     return docs.withColumn("ids", ids)
 
@@ -42,14 +42,14 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null and unknown ids spell nothing, and so does a null list. Bytes that are not UTF-8 become U+FFFD.
     """
-    table = WorkerLocal(rows.sparkSession, OffsetTable, _read_byte_level(tokenizer_path))
+    table = WorkerLocal(rows.sparkSession, OffsetTable, read_byte_level(tokenizer_path))
     ids = F.coalesce("ids", F.array().cast("array<int>"))
     return rows.withColumn("decoded", map_slices(ids, lambda lists: table.get().decode(lists), "string"))
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encode`` and then ``decode``, in one Python worker per task where chaining them takes two."""
-    source = _read_byte_level(tokenizer_path)
+    source = read_byte_level(tokenizer_path)
     encoder, table = (WorkerLocal(docs.sparkSession, build, source) for build in (backtracking_encoder, OffsetTable))
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
@@ -64,11 +64,8 @@ class OffsetTable:
     """The bytes of all tokens end to end, and the offset at which each id's bytes start: an Arrow binary array."""
 
     def __init__(self, source: str):
-        config = json.loads(source)
-        spelled = {id_: bytes(map(_BYTE_OF_SYMBOL.get, token)) for token, id_ in config["model"]["vocab"].items()}
-        spelled |= {token["id"]: token["content"].encode() for token in config["added_tokens"]}
-        self._nothing = max(spelled) + 1
-        self._table = pa.array([spelled.get(id_, b"") for id_ in range(self._nothing + 1)], pa.binary())
+        self._table = pa.array([*token_bytes(source), b""], pa.binary())
+        self._nothing = len(self._table) - 1
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -79,7 +76,16 @@ class OffsetTable:
         return pa.array(texts, pa.string())
 
 
-def _read_byte_level(path: str) -> str:
+def token_bytes(source: str) -> list[bytes]:
+    """What each id of a byte-level tokenizer spells. An unused id spells nothing."""
+    config = json.loads(source)
+    spelled = {id_: bytes(map(_BYTE_OF_SYMBOL.get, token)) for token, id_ in config["model"]["vocab"].items()}
+    spelled |= {token["id"]: token["content"].encode() for token in config["added_tokens"]}
+    return [spelled.get(id_, b"") for id_ in range(max(spelled) + 1)]
+
+
+def read_byte_level(path: str) -> str:
+    """The JSON of a tokenizer, after checking that it is plain byte-level BPE."""
     source = read_tokenizer(path)
     config = json.loads(source)
     model = config["model"]

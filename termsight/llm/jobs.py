@@ -1,7 +1,7 @@
 """One job per operator, each a function of a session and a data folder that reports on the whole corpus.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) for some of the
-documents, and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) for some of the
+documents, ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 """
 
 from uuid import uuid4
@@ -9,7 +9,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termsight.llm import bpe
+from termsight.llm import bpe, warc
+from termsight.llm.alignment import align_tokens, with_link_support
+from termsight.llm.collocations import best_collocations, collocations
+from termsight.llm.itemsets import frequent_phrases
 from termsight.llm.jaccard_join import similarity_classes
 from termsight.llm.labelled import in_fold
 from termsight.llm.mixing import plan_mix
@@ -21,11 +24,12 @@ from termsight.llm.sharding import assign_shards
 from termsight.llm.token_files import write_token_files
 from termsight.llm.toxicity import fit_toxicity_model, score_toxicity
 from termsight.operators.joins import broadcast_if_small
-from termsight.runtime import shared_dir
+from termsight.runtime import shared_dir, stage
 from termsight.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -129,3 +133,34 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = apply_rules(docs, fit_log_ratios(trusted, docs))
     return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, per_language: int = 2_000) -> DataFrame:
+    """Each language's strongest phrases of two or three words, among those that occur at least ten times."""
+    counts = frequent_phrases(read(spark, data_dir, "documents"), min_count=10, max_words=3)
+    return best_collocations(collocations(counts, covered_percent=50), per_language)
+
+
+def archived_pages(
+    spark: SparkSession, data_dir: str, min_payload_bytes: int = 0, folder: str | None = None
+) -> DataFrame:
+    """Archive every page, deduplicate the archives, and report from them how each page is stored.
+
+    The archives go to ``captured`` and ``deduplicated`` in ``folder``, by default a new one in the shared folder.
+    """
+    folder = folder or f"{shared_dir(spark)}/archives-{uuid4().hex}"
+    captured, deduplicated = f"{folder}/captured", f"{folder}/deduplicated"
+    warc.write_responses(read(spark, data_dir, "pages"), captured, level=1)
+    warc.deduplicate_archives(spark, captured, deduplicated, min_payload_bytes)
+    stored = warc.resolve_revisits(stage(warc.read_archives(spark, deduplicated, with_payload=False)))
+    return stored.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = align_tokens(read(spark, data_dir, "documents"), *paths)
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+    return with_link_support(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
