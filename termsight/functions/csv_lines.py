@@ -25,6 +25,6 @@ def column_names(header_line: Column) -> Column:
     return F.coalesce(names, F.array())
 
 
-def position_in(header: Column, name: Column | str) -> Column:
+def position_in(header: Column | str, name: Column | str) -> Column:
     """Where the first column of that name stands, from 0; -1 if the header has no such column."""
     return (F.array_position(header, name) - 1).cast("int")

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 TERM_WEEKS = 12
 EARLY_WEEKS = 3
 
-# A count column of the wide feeds, such as views_week_7: its category and its week.
+# A count column of a term of the usual length, such as views_week_7: its category and its week.
 COUNT_COLUMN = r"(.+)_week_([1-9]|1[0-2])"
 
 
@@ -21,9 +21,16 @@ def count_column(category: str, week: int) -> str:
     return f"{category}_week_{week}"
 
 
-def count_categories(names: Iterable[str]) -> list[str]:
-    """The categories that have a count column among ``names``, in alphabetical order."""
-    return sorted({parts[1] for name in names if (parts := re.fullmatch(COUNT_COLUMN, name, re.DOTALL))})
+def split_count_column(name: str) -> tuple[str, int] | None:
+    """The category and week of a count column, whichever week that is; None for any other name."""
+    parts = re.fullmatch(r"(.+)_week_([0-9]{1,9})", name, re.DOTALL)
+    return (parts[1], int(parts[2])) if parts else None
+
+
+def count_categories(names: Iterable[str], last_week: int = TERM_WEEKS) -> list[str]:
+    """The categories that have a count column for a week of the term among ``names``, in alphabetical order."""
+    cells = [cell for name in names if (cell := split_count_column(name)) and name == count_column(*cell)]
+    return sorted({category for category, week in cells if 1 <= week <= last_week})
 
 
 def feature_column(measure: str, week: int) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsight.functions.csv_lines import column_names
-from termsight.sources.text_blocks import BLOCK_KEY, EARLIER_BLOCKS, text_blocks
+from termsight.sources.text_blocks import BLOCK_KEY, earlier_blocks, text_blocks
 
 LINES_PER_BLOCK = 2_000
 
@@ -41,8 +41,8 @@ def blocks_of_files(files: DataFrame) -> DataFrame:
     )
     context = blocks.index.select(BLOCK_KEY).join(summaries, BLOCK_KEY, "left").select(
         *BLOCK_KEY,
-        F.zeroifnull(F.sum("n_lines").over(EARLIER_BLOCKS)).alias("before"),
-        F.first(F.nullif("first_line", F.lit("")), ignorenulls=True).over(EARLIER_BLOCKS).alias("header"),
+        F.zeroifnull(F.sum("n_lines").over(earlier_blocks())).alias("before"),
+        F.first(F.nullif("first_line", F.lit("")), ignorenulls=True).over(earlier_blocks()).alias("header"),
     )
     header_no = F.when(F.isnull("header"), _first_filled_line("text")).otherwise(0)
     own_header = F.get("lines", F.col("header_no") - 1)

@@ -5,12 +5,13 @@ only the number of folders on the next level comes back.
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.operators.joins import union_all
-from termsight.runtime import small_table, stage
+from termsight.runtime import stage
 from termsight.sources import task_files
 from termsight.sources.filesystem import FileSystem
 
@@ -31,7 +32,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     if task_files.can_open(root):
         files = _listed_in_tasks(spark, root)
     else:
-        files = small_table(spark, list(system.walk(root)), "address string, n_bytes bigint, modified_at timestamp")
+        files = _of_unknown_size(spark, system.walk(root), "address string, n_bytes bigint, modified_at timestamp")
     name = F.substr("address", F.lit(len(root.rstrip("/")) + 2))
     return files.select("address", name.alias("name"), "n_bytes", "modified_at")
 
@@ -52,13 +53,16 @@ def visible_files(files: DataFrame) -> DataFrame:
 
 
 def _listed_in_tasks(spark: SparkSession, root: str) -> DataFrame:
-    levels, folders, n_folders = [], spark.range(1, numPartitions=1).select(F.lit(root).alias("address")), 1
+    levels, folders, n_folders = [], _of_unknown_size(spark, [(root,)], "address string"), 1
     while n_folders:
-        if n_folders > 1:
-            n_tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders / FOLDERS_PER_TASK)
-            folders = folders.repartition(math.ceil(n_tasks))
-        entries = stage(folders.mapInArrow(task_files.list_entries, task_files.ENTRY_FIELDS))
+        n_tasks = math.ceil(max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders / FOLDERS_PER_TASK))
+        entries = stage(folders.repartition(n_tasks).mapInArrow(task_files.list_entries, task_files.ENTRY_FIELDS))
         levels.append(entries.where("NOT is_folder"))
         folders = entries.where("is_folder").select("address")
         n_folders = folders.count()
     return union_all(levels).withColumn("modified_at", F.timestamp_millis("modified_ms"))
+
+
+def _of_unknown_size(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A table whose size Spark does not estimate. It would take all that is read through it for as small."""
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)

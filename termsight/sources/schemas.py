@@ -2,11 +2,11 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from termsight.functions.weeks import TERM_WEEKS, count_categories, count_column, weeks_through
+from termsight.functions.weeks import TERM_WEEKS, count_categories, count_column, split_count_column, weeks_through
 from termsight.keys import STUDENT_QUARTER
 
 Schema = Mapping[str, str]
@@ -146,22 +146,47 @@ DATABASE_SCHEMAS: dict[str, Schema] = {
 }
 
 
-def schema_for(table: str, columns: Iterable[str]) -> Schema:
-    """A table's schema. That of the URL feed has all weeks of whatever categories occur in ``columns``."""
+def schema_for(table: str, columns: Sequence[str]) -> Schema:
+    """A table's schema, given the ``columns`` that it has.
+
+    That of the URL feed has the twelve usual weeks of whatever categories occur. Both wide feeds keep other weeks too.
+    """
+    if table not in ("weekly_page_views", "weekly_url_counts"):
+        return SCHEMAS[table]
     categories = count_categories(columns) if table == "weekly_url_counts" else []
-    return {**_ENROLLMENT, **_weekly_counts(*categories)} if categories else SCHEMAS[table]
+    usual = {**_ENROLLMENT, **_weekly_counts(*categories)} if categories else SCHEMAS[table]
+    return {**usual, **dict.fromkeys(filter(split_count_column, columns), "double")}
 
 
 def plain_names(names: Iterable[str]) -> dict[str, str]:
     """Each name as one that needs no quoting: ``_`` for ASCII punctuation, and ``u`` and the code for the rest."""
 
     def spelled(odd: re.Match) -> str:
-        return "_" if odd[0].isascii() else f"u{ord(odd[0]):04x}"
+        return "_" if odd[0].isascii() else _code(odd)
+
+    return _told_apart({name: re.sub(r"\W", spelled, name, flags=re.ASCII) for name in names})
+
+
+def storable_names(names: Iterable[str]) -> dict[str, str]:
+    """Each name as it is, unless another differs from it only in case, which Spark would take for the same."""
+    return _told_apart({name: name for name in names})
+
+
+def _told_apart(wanted: dict[str, str]) -> dict[str, str]:
+    """Where wanted names clash, spell all but small letters, digits and ``_`` as codes."""
+    uses = Counter(name.lower() for name in wanted.values())
+    given = dict(wanted)
+    taken = {name for name, n in uses.items() if n == 1}
+    for name in sorted(name for name in wanted if uses[wanted[name].lower()] > 1):
+        given[name] = re.sub("[^a-z0-9_]", _code, name)
+        while given[name] in taken:
+            given[name] = f"_{given[name]}"
+        taken.add(given[name])
+    return given
+
 
-    plain = {name: re.sub(r"\W", spelled, name, flags=re.ASCII) for name in names}
-    if alike := [name for name, n in Counter(map(str.lower, plain.values())).items() if n > 1]:
-        raise SchemaError(f"several columns would be named {', '.join(alike)}")
-    return plain
+def _code(character: re.Match) -> str:
+    return f"u{ord(character[0]):04x}"
 
 
 def quoted(name: str) -> str:

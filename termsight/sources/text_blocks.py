@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termsight.operators.joins import broadcast_if_small
@@ -27,9 +27,6 @@ OPEN_COST_BYTES = 64 << 10
 LINES_PER_SCANNED_BLOCK = 5_000
 
 BLOCK_KEY = ["address", "block"]
-IN_FILE_ORDER = Window.partitionBy("address").orderBy("block")
-BLOCKS_SO_FAR = IN_FILE_ORDER.rowsBetween(Window.unboundedPreceding, 0)
-EARLIER_BLOCKS = IN_FILE_ORDER.rowsBetween(Window.unboundedPreceding, -1)
 
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _HIDDEN_FROM_SPARK = r"/[_.][^/]*$|\._COPYING_$"
@@ -52,6 +49,19 @@ class TextBlocks:
         return self.fetch(self.index.join(blocks, BLOCK_KEY))
 
 
+def in_file_order() -> WindowSpec:
+    """A window over the summaries of one file, of which a terabyte has half a million."""
+    return Window.partitionBy("address").orderBy("block")
+
+
+def blocks_so_far() -> WindowSpec:
+    return in_file_order().rowsBetween(Window.unboundedPreceding, 0)
+
+
+def earlier_blocks() -> WindowSpec:
+    return in_file_order().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def text_blocks(files: DataFrame, decompress: bool = False) -> TextBlocks:
     """Cut files with an ``address`` and ``n_bytes`` into blocks. An empty file has none, and bad UTF-8 is replaced.
 
