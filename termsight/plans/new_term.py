@@ -3,6 +3,7 @@
 They read the ``feed_files`` table, or with ``landing_dir`` the files themselves in an object store.
 """
 
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from termsight.functions.weeks import EARLY_WEEKS, feature_column
 from termsight.keys import ENROLLMENT
 from termsight.operators import assignments, extracts, feed_files, record_reports
+from termsight.operators.feed_tables import InferredFeeds
+from termsight.operators.joins import union_all
 from termsight.operators.ordering import sorted_with_position
+from termsight.operators.profiling import distinct_profile
 from termsight.plans.campus import IDENTITY_TABLES, Campus
 from termsight.plans.registry import job
 from termsight.plans.term_files import TermFiles
-from termsight.runtime import side_by_side, stage
+from termsight.runtime import in_parallel, side_by_side, small_table, stage
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
 
@@ -44,6 +48,27 @@ def ingest_term_feeds(
     return feed_files.load_report(found, lines)
 
 
+@job
+def infer_feed_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Load each feed's files into one table with all their columns, typed by their values, and profile the columns.
+
+    The tables are ``inferred_<feed>``. Each run replaces them whole, also when columns or types have changed.
+    """
+    feeds, store = InferredFeeds(TermFiles(spark, data_dir, landing_dir).found), TableStore(spark, output_dir)
+
+    def load(feed: str) -> DataFrame:
+        columns = feeds.columns(feed)
+        profile = distinct_profile(store.publish(f"inferred_{feed}", feeds.table(feed, columns)))
+        described = "feed string, column_name string, stored string, column_type string, n_files bigint"
+        found = small_table(spark, [(feed, *astuple(column)) for column in columns], described)
+        return found.join(profile.withColumnRenamed("column_name", "stored"), "stored").drop("stored")
+
+    store.publish("rejected_lines", feeds.rejected())
+    return union_all(in_parallel(spark, load, feed_files.FEED_MARKERS))
+
+
 @job
 def ingest_assignment_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The new term's assignment files as typed rows, with later pulls replacing earlier ones."""
