@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from termsight.functions.terms import term_code
 from termsight.keys import STUDENT_QUARTER
-from termsight.operators.identity import in_cohort
 from termsight.operators.joins import lookup_join
+from termsight.operators.key_set import KeySet
 from termsight.operators.scope import first_year
 from termsight.sources.schemas import PROGRAM_COLUMNS, RECORD_TYPES, SCHEMAS, TEST_SCORES
 
@@ -35,13 +35,13 @@ def _frozen(term_records: DataFrame, page_views: DataFrame, snapshots: tuple[int
     return term_records.where(F.col("proc_ind").isin(*snapshots) & (F.col("yr") >= first_year(page_views)))
 
 
-def census_of(term_records: DataFrame, cohort: DataFrame, page_views: DataFrame, *snapshots: int) -> DataFrame:
+def census_of(term_records: DataFrame, cohort: KeySet, page_views: DataFrame, *snapshots: int) -> DataFrame:
     """The cohort's rows of the given snapshots since the scope's first year."""
-    return in_cohort(records_of(_frozen(term_records, page_views, snapshots), "census"), cohort)
+    return cohort.keep(records_of(_frozen(term_records, page_views, snapshots), "census"))
 
 
 def census_with_programs(
-    term_records: DataFrame, cohort: DataFrame, page_views: DataFrame, *snapshots: int
+    term_records: DataFrame, cohort: KeySet, page_views: DataFrame, *snapshots: int
 ) -> DataFrame:
     """``census_of`` with each row's first degree programs."""
     census = census_of(term_records, cohort, page_views, *snapshots)
@@ -52,23 +52,24 @@ def census_with_programs(
 def census_snapshot(
     term_records: DataFrame,
     program_codes: DataFrame,
-    cohort: DataFrame,
+    cohort: KeySet,
     page_views: DataFrame,
     snapshot: int = CENSUS_DAY,
 ) -> DataFrame:
     """The cohort at a snapshot, with degree program, the program's latest STEM flag and unmet course requests."""
     stem_flags = program_codes.groupBy("cip_code").agg(F.max_by("stem_flag", "academic_year").alias("stem_flag"))
-    unmet = records_of(term_records, "unmet_request").groupBy(STUDENT_QUARTER).agg(F.count("*").alias("n_unmet"))
+    requests = cohort.keep(records_of(term_records, "unmet_request"))
+    unmet = requests.groupBy(STUDENT_QUARTER).agg(F.count("*").alias("n_unmet"))
     census = census_with_programs(term_records, cohort, page_views, snapshot)
     census = lookup_join(census, stem_flags, ["cip_code"], "left")
     census = lookup_join(census, unmet, STUDENT_QUARTER, "left")
     return census.select(*RECORD_TYPES["census"], *PROGRAM_COLUMNS, "stem_flag", "n_unmet").drop("proc_ind")
 
 
-def student_profile(students: DataFrame, cohort: DataFrame, page_views: DataFrame) -> DataFrame:
+def student_profile(students: DataFrame, cohort: KeySet, page_views: DataFrame) -> DataFrame:
     """Test scores and entry record of the cohort members enrolled since the scope's first year."""
     recent = students.where(F.isnotnull("entry") & (F.col("last_yr_enrolled") >= first_year(page_views)))
-    return in_cohort(recent, cohort).select("student_key", "student_no", "login", *TEST_SCORES, "entry.*")
+    return cohort.keep(recent).select("student_key", "student_no", "login", *TEST_SCORES, "entry.*")
 
 
 def _in_current_term(records: DataFrame, calendar_days: DataFrame) -> DataFrame:
@@ -79,19 +80,19 @@ def _in_current_term(records: DataFrame, calendar_days: DataFrame) -> DataFrame:
     return records.where((plausible | ~F.col("qtr").between(0, 9)) & term_code("yr", "qtr").isin(terms))
 
 
-def current_registration(term_records: DataFrame, calendar_days: DataFrame, cohort: DataFrame) -> DataFrame:
+def current_registration(term_records: DataFrame, calendar_days: DataFrame, cohort: KeySet) -> DataFrame:
     """The cohort's class standing and credits in the term that the calendar marks as current."""
     registrations = _in_current_term(records_of(term_records, "registration"), calendar_days)
-    return in_cohort(registrations, cohort)
+    return cohort.keep(registrations)
 
 
-def current_courses(term_records: DataFrame, calendar_days: DataFrame, cohort: DataFrame) -> DataFrame:
+def current_courses(term_records: DataFrame, calendar_days: DataFrame, cohort: KeySet) -> DataFrame:
     """The cohort's course registrations in the current term, dropped ones included."""
     registrations = _in_current_term(records_of(term_records, "registration_course"), calendar_days)
-    return in_cohort(registrations, cohort)
+    return cohort.keep(registrations)
 
 
-def term_transcript(term_records: DataFrame, cohort: DataFrame) -> DataFrame:
+def term_transcript(term_records: DataFrame, cohort: KeySet) -> DataFrame:
     """The cohort's term totals with first and second major. ``n_majors`` is the highest ordinal on record.
 
     This is a faithful extract: a major that is recorded twice multiplies the rows of its term.
@@ -100,39 +101,45 @@ def term_transcript(term_records: DataFrame, cohort: DataFrame) -> DataFrame:
     def recorded_as(ordinal: str) -> str:
         return f"filter(majors, major -> major.index1 = {ordinal})"
 
-    majors = (
-        records_of(term_records, "major")
+    n_highest = f"aggregate({recorded_as('n_majors')}, 0L, (n, major) -> n + major.n_rows)"
+    pairings = (
+        cohort.keep(records_of(term_records, "major").where("index1 IS NOT NULL"))
         .groupBy(RECORD_TYPES["major"])
         .agg(F.count("*").alias("n_rows"))
         .groupBy(STUDENT_QUARTER)
         .agg(F.expr("collect_list(struct(index1, major_abbr, n_rows)) AS majors"), F.max("index1").alias("n_majors"))
-    )
-    n_highest = f"aggregate({recorded_as('n_majors')}, 0L, (n, major) -> n + major.n_rows)"
-    return (
-        lookup_join(in_cohort(records_of(term_records, "transcript"), cohort), majors, STUDENT_QUARTER, "left")
         .withColumn("first", F.explode_outer(F.expr(recorded_as("1"))))
         .withColumn("second", F.explode_outer(F.expr(recorded_as("2"))))
-        .withColumn("pairing", F.explode_outer(F.expr("sequence(1, nvl(first.n_rows, 1) * nvl(second.n_rows, 1))")))
-        .withColumn("copy", F.explode(F.expr(f"sequence(1, greatest({n_highest}, 1))")))
-        .selectExpr(*RECORD_TYPES["transcript"], "first.major_abbr", "second.major_abbr AS major_abbr2", "n_majors")
+        .selectExpr(
+            *STUDENT_QUARTER,
+            "first.major_abbr",
+            "second.major_abbr AS major_abbr2",
+            "n_majors",
+            f"nvl(first.n_rows, 1) * nvl(second.n_rows, 1) * {n_highest} AS n_copies",
+        )
+    )
+    return (
+        lookup_join(cohort.keep(records_of(term_records, "transcript")), pairings, STUDENT_QUARTER, "left")
+        .withColumn("copy", F.explode(F.expr("sequence(1, nvl(n_copies, 1))")))
+        .drop("n_copies", "copy")
     )
 
 
-def course_transcript(transcript_courses: DataFrame, cohort: DataFrame) -> DataFrame:
+def course_transcript(transcript_courses: DataFrame, cohort: KeySet) -> DataFrame:
     """Every course on the cohort's transcripts, of any term."""
-    return in_cohort(transcript_courses, cohort)
+    return cohort.keep(transcript_courses)
 
 
 def cohort_facts(
     program_facts: DataFrame,
     students: DataFrame,
     calendar_days: DataFrame,
-    cohort: DataFrame,
+    cohort: KeySet,
     census_day_only: bool = False,
 ) -> DataFrame:
     """The cohort's warehouse facts, each with its ``student_key`` and all attributes of its day."""
     days = calendar_days.where("census_day_ind = 'Y'") if census_day_only else calendar_days
-    members = in_cohort(students, cohort).select("warehouse_key", "student_key")
+    members = cohort.keep(students).select("warehouse_key", "student_key")
     return program_facts.join(days, "date_key").join(members, "warehouse_key")
 
 

@@ -70,8 +70,3 @@ def cohort_changes(start: DataFrame, now: DataFrame) -> DataFrame:
     change = "if(previous_user_id IS NULL, 'added', if(previous_user_id = user_id, 'kept', 'moved'))"
     previous = start.selectExpr("student_key", "user_id AS previous_user_id")
     return now.join(previous, "student_key", "left").withColumn("change_type", F.expr(change))
-
-
-def in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows of students in ``cohort``, none of them multiplied."""
-    return rows.join(cohort, "student_key", "left_semi")

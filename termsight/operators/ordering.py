@@ -5,6 +5,8 @@ own, and then adds the sizes of the blocks before it. The blocks are staged beca
 come from a sample, and both steps must see the same ones.
 """
 
+import json
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,5 +53,21 @@ def sorted_with_position(rows: DataFrame, order: list[str], name: str) -> DataFr
     )
     sizes = dict(blocks.groupBy("block").count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.expr(f"array({', '.join(f'{position}L' for position in starts)})"), F.col("block"))
+    start = F.get(long_array(list(starts)), F.col("block"))
     return blocks.withColumn(name, start + F.col("serial").bitwiseAND(_ROW_NUMBER_MASK)).drop("block", "serial")
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """A constant array that reaches the plan as one value, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def range_of(key: Column, bounds: Sequence[int]) -> Column:
+    """How many of the ascending ``bounds`` are at or below ``key``, by binary search; 0 for a null key."""
+    listed = long_array(bounds)
+    steps = F.array(*(F.lit(1 << bit) for bit in range(len(bounds).bit_length(), -1, -1)))
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(listed, found + step - 1) <= key, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -11,8 +11,8 @@ from termsight.functions.terms import term_code
 from termsight.functions.text import course_name, trimmed
 from termsight.keys import ATTEMPT, STUDENT_QUARTER, STUDENT_TERM
 from termsight.operators.extracts import CENSUS_DAY, FIRST_DAY, census_with_programs, program_enrollment, records_of
-from termsight.operators.identity import in_cohort
 from termsight.operators.joins import union_all, with_group_totals
+from termsight.operators.key_set import KeySet
 from termsight.runtime import stage
 
 # The warehouse keeps two decimals, so a correct GPA can be off by half a hundredth.
@@ -65,7 +65,7 @@ def gpa_reconciliation(census_facts: DataFrame, term_records: DataFrame) -> Data
     )
 
 
-def census_changes(term_records: DataFrame, cohort: DataFrame, page_views: DataFrame) -> DataFrame:
+def census_changes(term_records: DataFrame, cohort: KeySet, page_views: DataFrame) -> DataFrame:
     """Students who left, joined, or changed major or credits between the first day and census day."""
     first_day, census_day = F.col("proc_ind") == FIRST_DAY, F.col("proc_ind") == CENSUS_DAY
     both = census_with_programs(term_records, cohort, page_views, FIRST_DAY, CENSUS_DAY).groupBy(STUDENT_QUARTER).agg(
@@ -83,10 +83,10 @@ def census_changes(term_records: DataFrame, cohort: DataFrame, page_views: DataF
     return both.selectExpr("*", change).where("change_type IS NOT NULL").drop("on_first_day", "on_census_day")
 
 
-def major_transitions(term_records: DataFrame, cohort: DataFrame, labels: DataFrame) -> DataFrame:
+def major_transitions(term_records: DataFrame, cohort: KeySet, labels: DataFrame) -> DataFrame:
     """Moves between first majors from one transcript term to the next, and how many follow an adverse outcome."""
     majors = (
-        in_cohort(records_of(term_records, "major").where("index1 = 1"), cohort)
+        cohort.keep(records_of(term_records, "major").where("index1 = 1"))
         .select(*STUDENT_QUARTER, trimmed("major_abbr").alias("major"))
         .where("major <> ''")
         .groupBy(STUDENT_QUARTER)

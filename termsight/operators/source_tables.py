@@ -5,9 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsight.operators.joins import union_all
+from termsight.operators.joins import lookup_join, union_all
 from termsight.sources.schemas import ENTRY_FIELDS, SCHEMAS
 
+# A census program has no student key. It belongs to whoever has a census row that is equal in these columns.
+CENSUS_KEY = ["student_no", "yr", "qtr", "proc_ind"]
+
 
 def combine_students(master: DataFrame, entries: DataFrame, warehouse_keys: DataFrame) -> DataFrame:
     """``students``: one row per row of the master, with its entry record, if any, and its lowest warehouse key."""
@@ -35,3 +38,10 @@ def combine_term_records(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``term_records``: the per-term tables stacked, each under its name as ``record_type``."""
     stacked = union_all(rows.withColumn("record_type", F.lit(name)) for name, rows in tables.items())
     return stacked.select(*SCHEMAS["term_records"])
+
+
+def program_counts(term_records: DataFrame) -> DataFrame:
+    """Each ``student_key``'s ``n_programs``. A repeated program counts again, but a repeated census row does not."""
+    census = term_records.where("record_type = 'census'").select("student_key", *CENSUS_KEY).distinct()
+    programs = term_records.where("record_type = 'census_program'").groupBy(CENSUS_KEY).count()
+    return lookup_join(census, programs, CENSUS_KEY).groupBy("student_key").agg(F.sum("count").alias("n_programs"))

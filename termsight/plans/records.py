@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termsight.operators import extracts, identity, record_reports
 from termsight.operators.extracts import CENSUS_DAY
 from termsight.operators.joins import union_all, with_row_counts
+from termsight.operators.key_set import KeySet
 from termsight.plans.campus import FEED_TABLES, LABEL_TABLES, Campus
 from termsight.plans.registry import job
 from termsight.plans.term_files import TermFiles
@@ -100,7 +101,7 @@ def cohort_extract_run(
         run = f"{inputs}-{uuid4().hex[:8]}"
         store.publish("cohort", campus.identities, tag=run)
 
-    tables = _all_extracts(campus, store.read("cohort"), snapshot)
+    tables = _all_extracts(campus, KeySet(store.read("cohort"), "student_key"), snapshot)
     store.publish_all({name: rows for name, rows in tables.items() if store.tag(name) != run}, tag=run)
     counts = union_all(_extract_counts(name, store.read(name)) for name in tables)
     return store.publish("cohort_extract_run", counts, tag=run)
@@ -128,16 +129,16 @@ def cohort_refresh(
     stored = store.read("cohort") if store.current("cohort") else start
     newcomers = files.lines().where("reason IS NULL").select("user_id")
     linked = link(store.read("accounts_in_scope").union(newcomers).distinct())
-    cohort = store.publish("cohort", linked.union(stored.join(linked, "student_key", "left_anti")))
+    refreshed = store.publish("cohort", linked.union(stored.join(linked, "student_key", "left_anti")))
 
-    records, calendar = campus["term_records"], campus["calendar_days"]
+    records, calendar, cohort = campus["term_records"], campus["calendar_days"], KeySet(refreshed, "student_key")
     written = store.publish_all({
         "current_registration": extracts.current_registration(records, calendar, cohort),
         "current_courses": extracts.current_courses(records, calendar, cohort),
         "course_transcript": extracts.course_transcript(campus["transcript_courses"], cohort),
     })
     counted = dict(zip(["n_registrations", "n_current_courses", "n_transcript_courses"], written.values()))
-    return with_row_counts(identity.cohort_changes(start, cohort), "student_key", **counted)
+    return with_row_counts(identity.cohort_changes(start, refreshed), "student_key", **counted)
 
 
 @job
@@ -177,17 +178,17 @@ def outcomes_by_background(spark: SparkSession, data_dir: str, cohort_dir: str |
     return record_reports.outcomes_by_background(campus.all_labels, _census(campus, campus.cohort), profiles)
 
 
-def _census(campus: Campus, cohort: DataFrame, snapshot: int = CENSUS_DAY) -> DataFrame:
+def _census(campus: Campus, cohort: KeySet, snapshot: int = CENSUS_DAY) -> DataFrame:
     records, codes, page_views = (campus[table] for table in _CENSUS_TABLES)
     return extracts.census_snapshot(records, codes, cohort, page_views, snapshot)
 
 
-def _facts(campus: Campus, cohort: DataFrame, census_day_only: bool = False) -> DataFrame:
+def _facts(campus: Campus, cohort: KeySet, census_day_only: bool = False) -> DataFrame:
     tables = campus["program_facts"], campus["students"], campus["calendar_days"]
     return extracts.cohort_facts(*tables, cohort, census_day_only)
 
 
-def _all_extracts(campus: Campus, cohort: DataFrame, snapshot: int) -> dict[str, DataFrame]:
+def _all_extracts(campus: Campus, cohort: KeySet, snapshot: int) -> dict[str, DataFrame]:
     records, calendar = campus["term_records"], campus["calendar_days"]
     return {
         "term_calendar": extracts.term_calendar(calendar, campus["weekly_page_views"]),

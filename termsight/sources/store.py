@@ -13,7 +13,7 @@ A table has one writer at a time.
 
 import json
 from collections import defaultdict
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -24,9 +24,13 @@ from pyspark.sql.types import StructType
 
 from termsight.runtime import in_parallel, shared_dir
 from termsight.sources.filesystem import FileSystem
+from termsight.sources.schemas import quoted
 
 OUTPUT_SETTING = "spark.termsight.output.dir"
 
+# Looks at a table as it was written, and raises an error if readers must not be switched to it.
+Verify = Callable[[DataFrame], None]
+
 
 class VerificationError(RuntimeError):
     """A written copy does not hold the rows of its source. It is not published."""
@@ -34,13 +38,17 @@ class VerificationError(RuntimeError):
 
 @dataclass
 class Manifest:
-    """One version of a table. ``tag`` is the writer's note of what it holds, such as a run or batch id."""
+    """One version of a table. ``tag`` is the writer's note of what it holds, such as a run or batch id.
+
+    ``layout`` tells how the rows are arranged, if that is by buckets or key ranges.
+    """
 
     number: int
     folder: str
     tag: str | None = None
     parts: list[str] = field(default_factory=list)
     schema: dict | None = None
+    layout: dict = field(default_factory=dict)
 
     def folders(self) -> set[str]:
         return {self.folder, *map(_folder_name, self.parts)}
@@ -104,24 +112,43 @@ class TableStore:
         partition_by: Sequence[str] = (),
         tag: str | None = None,
         expected_rows: int | None = None,
+        layout: dict | None = None,
+        verify: Verify | None = None,
     ) -> DataFrame:
         """Replace the whole table and return it as read back. With ``expected_rows``, count it before switching."""
-        manifest = self._write(table, rows, self._draft(self.current(table), tag), partition_by)
+        manifest = self._write(table, rows, self._draft(self.current(table), tag, layout), partition_by)
         written = self._read(table, manifest)
         if expected_rows is not None and (found := written.count()) != expected_rows:
             raise VerificationError(f"{table}: wrote {found} rows, expected {expected_rows}")
+        if verify:
+            verify(written)
         self._commit(table, manifest)
         return written
 
+    def publish_bucketed(self, table: str, rows: DataFrame, n_buckets: int, key: list[str], tag: str) -> None:
+        """Replace the table with one sorted file per bucket. Its readers can group by ``key`` without a shuffle."""
+        manifest = self._draft(self.current(table), tag, {"n_buckets": n_buckets, "bucket_by": key})
+        writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, key).sortBy(key)
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", path=self.files.qualified(f"{self.root}/{table}/{manifest.folder}"))
+        self._commit(table, replace(manifest, schema=rows.schema.jsonValue()))
+
     def publish_all(self, tables: dict[str, DataFrame], tag: str | None = None) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
         written = in_parallel(self.spark, lambda table: self.publish(table, tables[table], tag=tag), tables)
         return dict(zip(tables, written))
 
-    def append(self, table: str, rows: DataFrame, replacing: Container[str] = (), tag: str | None = None) -> None:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        replacing: Container[str] = (),
+        tag: str | None = None,
+        file_options: Mapping[str, object] | None = None,
+    ) -> None:
         """Add rows to an unpartitioned table as its newest piece, in place of the pieces listed in ``replacing``."""
         previous = self.current(table)
-        manifest = self._write(table, rows, self._draft(previous, tag), ())
+        manifest = self._write(table, rows, self._draft(previous, tag), (), **file_options or {})
         kept = [part for part in previous.parts if part not in replacing] if previous else []
         self._commit(table, replace(manifest, parts=kept + manifest.parts))
 
@@ -129,17 +156,22 @@ class TableStore:
         """The bytes of each piece of a table, oldest first."""
         return {part: self.files.n_bytes(f"{self.root}/{table}/{part}") for part in self.parts(table)}
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str, also: Iterable[int] = ()) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, column: str, also: Iterable[int] = (), verify: Verify | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` fall in, empty those listed in ``also``, and keep the others."""
         previous = self.current(table)
         if previous and previous.parts == [previous.folder]:
             # It was last published whole, so it has no partitions yet to keep.
             self.publish(table, self.read(table), [column])
             previous = self.current(table)
-        manifest = self._write(table, rows, self._draft(previous), [column])
+        manifest = self._write(table, rows, self._draft(previous, layout=previous and previous.layout), [column])
         replaced = {*also, *map(_partition_value, manifest.parts)}
         kept = [part for part in previous.parts if _partition_value(part) not in replaced] if previous else []
-        self._commit(table, replace(manifest, parts=kept + manifest.parts))
+        manifest = replace(manifest, parts=kept + manifest.parts)
+        if verify:
+            verify(self._read(table, manifest))
+        self._commit(table, manifest)
 
     def superseded(self, table: str) -> list[str]:
         """Folders that the current version does not use. Retention rules may remove them while no job is writing."""
@@ -159,9 +191,11 @@ class TableStore:
                 self.files.remove(f"{self.root}/{table}/{manifest.folder}")
                 written.remove(manifest)
 
-    def _write(self, table: str, rows: DataFrame, manifest: Manifest, partition_by: Sequence[str]) -> Manifest:
+    def _write(
+        self, table: str, rows: DataFrame, manifest: Manifest, partition_by: Sequence[str], **file_options: object
+    ) -> Manifest:
         folder = f"{self.root}/{table}/{manifest.folder}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.options(**file_options).parquet(folder, partitionBy=list(partition_by) or None)
         manifest.schema = rows.schema.jsonValue()
         if partition_by:
             names = [name for name in self.files.names(folder) if name.startswith(f"{partition_by[0]}=")]
@@ -170,6 +204,8 @@ class TableStore:
 
     def _read(self, table: str, manifest: Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
+        if "bucket_by" in manifest.layout:
+            return self._read_buckets(f"{self.root}/{table}/{manifest.folder}", schema, **manifest.layout)
         paths = defaultdict(list)
         for part in manifest.parts or [manifest.folder]:
             paths[f"{self.root}/{table}/{_folder_name(part)}"].append(f"{self.root}/{table}/{part}")
@@ -177,7 +213,23 @@ class TableStore:
             return self.spark.read.schema(schema).parquet(*paths)
         pieces = [self.spark.read.schema(schema).option("basePath", base).parquet(*paths[base]) for base in paths]
         rows = reduce(DataFrame.union, pieces)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
+
+    def _read_buckets(self, folder: str, schema: StructType, n_buckets: int, bucket_by: list[str]) -> DataFrame:
+        layout = f"CLUSTERED BY ({', '.join(bucket_by)}) INTO {n_buckets} BUCKETS"
+        with self._catalog_entry() as name:
+            definition = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {{folder}}"
+            self.spark.sql(definition, folder=self.files.qualified(folder))
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A passing name, as Spark knows buckets only through its catalog. The files stay when it is dropped."""
+        name = f"termsight_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _require(self, table: str) -> Manifest:
         manifest = self.current(table)
@@ -186,10 +238,10 @@ class TableStore:
         return manifest
 
     @staticmethod
-    def _draft(previous: Manifest | None, tag: str | None = None) -> Manifest:
+    def _draft(previous: Manifest | None, tag: str | None = None, layout: dict | None = None) -> Manifest:
         number = previous.number + 1 if previous else 1
         folder = f"v{number}-{uuid4().hex[:8]}"
-        return Manifest(number, folder, tag, parts=[folder])
+        return Manifest(number, folder, tag, parts=[folder], layout=layout or {})
 
     def _commit(self, table: str, manifest: Manifest) -> None:
         self.files.create_text(self._manifest_path(table, manifest), json.dumps(asdict(manifest)))

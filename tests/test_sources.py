@@ -1,38 +1,25 @@
 """Input checks, and exact copies through CSV, the object store and the database. Names and dirt are made up."""
 
-import os
 from collections import Counter
 from math import inf
 from pathlib import Path
 from uuid import uuid4
 
-import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from termsight.keys import CASE
 from termsight.operators.extracts import records_of
-from termsight.plans import features, landing, models, new_term, training
+from termsight.plans import features, fetching, landing, models, new_term, training
 from termsight.plans.campus import Campus
 from termsight.sources.csv_files import CsvExport, read_back_csv, write_csv
 from termsight.sources.database import Database
 from termsight.sources.export import export_csv
-from termsight.sources.schemas import ASSIGNMENT_MEASURES, RECORD_TYPES, SchemaError, conform
+from termsight.sources.schemas import ASSIGNMENT_MEASURES, RECORD_TYPES, STUDENT_SOURCES, SchemaError, conform
 from termsight.sources.store import TableStore
 from termsight.sources.tables import read_table
 from tests.compare import assert_same_rows, stated
-from tests.rows import PULLED, by_key
-
-
-def write_bucket(data_dir: str, bucket: Path, change=lambda text: text) -> Path:
-    """Lay the rows of ``feed_files`` out as files."""
-    for file in pq.read_table(f"{data_dir}/feed_files.parquet").to_pylist():
-        path = bucket / file["file_path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(change(file["file_text"]).encode())
-        os.utime(path, (0, file["modified_at"].timestamp()))
-    return bucket
+from tests.rows import PULLED, by_key, write_bucket
 
 
 def test_all_schema_problems_are_reported_at_once(spark):
@@ -73,8 +60,9 @@ def test_a_line_break_in_a_skipped_column_stays_in_its_record(spark, tmp_path):
     assert sorted(rows.collect()) == [(1,), (2,)] and rejects.collect() == []
 
 
-@pytest.mark.parametrize("single_line", [False, True])
-def test_keys_are_read_exactly_and_broken_records_are_quarantined(spark, tmp_path, single_line):
+@pytest.mark.parametrize("block_bytes", ["1m", 20])
+def test_keys_are_read_exactly_and_broken_records_are_quarantined(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     sound = ["1e+05,2.0,5,a", "9.223372036854775807e+18,3,NA,b", "1234567890123456789.0, 4 ,unknown,"]
     broken = {
         "7,1": "wrong_field_count",
@@ -87,7 +75,7 @@ def test_keys_are_read_exactly_and_broken_records_are_quarantined(spark, tmp_pat
     }
     (tmp_path / "part.csv").write_text("\n".join(["id,week,score,note", *sound, *broken]))
     schema = {"id": "bigint", "week": "int", "score": "double"}
-    rows, rejects = CsvExport(spark, str(tmp_path), single_line).read(schema, required=["week"])
+    rows, rejects = CsvExport(spark, str(tmp_path)).read(schema, required=["week"])
     assert by_key(rows, "id", "week score") == {100_000: (2, 5), 2**63 - 1: (3, None), 1234567890123456789: (4, None)}
     assert by_key(rejects, "text", "reason") == broken
 
@@ -95,16 +83,18 @@ def test_keys_are_read_exactly_and_broken_records_are_quarantined(spark, tmp_pat
 def test_a_file_of_single_line_records_is_shared_between_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 10_000})
     (tmp_path / "all.csv").write_text("id,code\n" + "".join(f'{n},"2024,autumn"\n' for n in range(5_000)))
-    rows, _ = CsvExport(spark, str(tmp_path), single_line=True).read({"id": "bigint", "code": "string"})
+    rows, _ = CsvExport(spark, str(tmp_path)).read({"id": "bigint", "code": "string"})
     tasks = by_key(rows.withColumn("task", F.spark_partition_id()), "id", "task")
     assert len(tasks) == 5_000 and len(set(tasks.values())) > 5
 
 
 def test_csv_files_with_different_headers_are_not_misread(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        CsvExport(spark, str(tmp_path)).read({"a": "int", "b": "int"})[0].collect()
+    (tmp_path / "two.csv").write_text("b,c,a\n4,5,3\n")
+    export, schema = CsvExport(spark, str(tmp_path)), dict.fromkeys("abc", "int")
+    assert by_key(export.read(schema, optional=["c"])[0], "a", "b c") == {1: (2, None), 3: (4, 5)}
+    with pytest.raises(SchemaError, match="one.csv: c missing"):
+        export.read(schema)
 
 
 def test_further_url_categories_reach_the_training_and_scoring_sets(spark, small_dir, tmp_path, output_dir):
@@ -112,7 +102,7 @@ def test_further_url_categories_reach_the_training_and_scoring_sets(spark, small
     for name in landing.HISTORY_TABLES:
         rows = read_table(spark, small_dir, name)
         write_csv(rows.withColumns(more) if name == "weekly_url_counts" else rows, str(tmp_path / name))
-    landing.load_csv_history(spark, str(tmp_path), output_dir, pulled_at=PULLED, single_line=("lms_enrollments",))
+    landing.load_csv_history(spark, str(tmp_path), output_dir, pulled_at=PULLED)
     for name in ("students", "transcript_courses"):
         TableStore(spark, output_dir).publish(name, read_table(spark, small_dir, name))
 
@@ -255,6 +245,15 @@ def test_separate_database_tables_land_as_the_combined_inputs(spark, small_dir,
         assert Counter(landed.collect()) == Counter(rows.collect())
 
 
+def test_a_cohort_and_its_changes_are_fetched_from_the_database(spark, tiny_dir, database_url):
+    per_term = read_table(spark, tiny_dir, "term_records")
+    for name in [*STUDENT_SOURCES, "transcript_courses", "program_facts", *RECORD_TYPES]:
+        rows = records_of(per_term, name) if name in RECORD_TYPES else read_table(spark, tiny_dir, name)
+        rows.write.jdbc(database_url, name)
+    for job in fetching.fetch_cohort_records, fetching.resync_students:
+        assert_same_rows(job(spark, tiny_dir, source=database_url, max_connections=1), stated(job.__name__, tiny_dir))
+
+
 def test_a_database_table_without_a_column_is_refused(spark, small_dir, database_url):
     keyless = read_table(spark, small_dir, "transcript_courses").drop("student_key")
     keyless.write.jdbc(database_url, "transcript_courses")
