@@ -23,7 +23,8 @@ from termsight.functions.weeks import (
 )
 from termsight.keys import ACCOUNT_TERM, COURSE_TERM, ENROLLMENT, ENROLLMENT_BY_ACCOUNT, has_key
 from termsight.operators.assignments import ACCOUNT_LOAD, latest_pulls
-from termsight.operators.joins import full_join, lookup_join
+from termsight.operators.joins import broadcast_if_small, full_join, lookup_join, union_all
+from termsight.runtime import stage
 
 
 @dataclass(frozen=True)
@@ -68,12 +69,16 @@ class FeatureBlock:
 
 def assignment_block(pulls: DataFrame, last_week: int = TERM_WEEKS, with_final_score: bool = True) -> FeatureBlock:
     """Assignment features from ``graded_pulls``."""
-    weeks = weeks_through(last_week)
     if not with_final_score:
         # Later weeks only prove that the enrollment exists, so they shrink to one row before the shuffle.
         pulls = pulls.withColumn("week", F.least("week", F.lit(last_week + 1)))
     # Both sets of figures read this one shuffle of narrow rows, in which an enrollment's weeks lie together.
-    panel = latest_pulls(pulls).repartition(*ENROLLMENT_BY_ACCOUNT)
+    return panel_block(latest_pulls(pulls).repartition(*ENROLLMENT_BY_ACCOUNT), last_week, with_final_score)
+
+
+def panel_block(panel: DataFrame, last_week: int, with_final_score: bool) -> FeatureBlock:
+    """Assignment features from the current rows of graded sites."""
+    weeks = weeks_through(last_week)
     load = [
         F.expr(f"{sql.format(rows=f'FILTER (WHERE week = {week})')} AS {feature_column(measure, week)}")
         for (measure, sql), week in product(ACCOUNT_LOAD.items(), weeks)
@@ -146,31 +151,65 @@ def url_block(url_counts: DataFrame, last_week: int = TERM_WEEKS, beside: Sequen
     weeks = weeks_through(last_week)
     taken = {name for block in beside for figures in (block.own, *block.peers) for name in figures.measures}
     taken |= {block.marker for block in beside}
-    measures = {name: f"url_{name}" if name.lower() in taken else name for name in count_categories(url_counts.columns)}
+    categories = count_categories(url_counts.columns, max(last_week, TERM_WEEKS))
+    measures = {name: f"url_{name}" if name.lower() in taken else name for name in categories}
     names = {count_column(name, week): feature_column(measures[name], week) for name, week in product(measures, weeks)}
     rows = merged_counts(url_counts, measures, weeks).withColumnsRenamed(names)
     return FeatureBlock(weeks, Figures(ENROLLMENT, rows, list(measures.values())))
 
 
 def merged_counts(feed: DataFrame, categories: Iterable[str], weeks: range) -> DataFrame:
-    """A wide feed at one row per enrollment. Repeats are partial counts of the same weeks, so the greatest wins."""
-    names = [count_column(category, week) for category in categories for week in weeks]
-    greatest = [F.expr(f"max({finite_sql(name)}) AS {name}") for name in names]
-    return feed.where(has_key(ENROLLMENT)).groupBy(ENROLLMENT_BY_ACCOUNT).agg(*greatest)
+    """Some weeks of a wide feed at one row per enrollment. A week that the feed has no column for is null."""
+    return greatest_counts(feed, [count_column(category, week) for category in categories for week in weeks])
+
+
+def greatest_counts(feed: DataFrame, names: list[str]) -> DataFrame:
+    """Repeats of an enrollment are partial counts of the same weeks, so the greatest wins."""
+    present = set(feed.columns)
+    greatest = [f"max({finite_sql(name) if name in present else 'double(null)'}) AS {name}" for name in names]
+    return feed.where(has_key(ENROLLMENT)).groupBy(ENROLLMENT_BY_ACCOUNT).agg(*map(F.expr, greatest))
 
 
-def feature_table(*blocks: FeatureBlock, fill: float | None = None) -> DataFrame:
-    """The blocks' features side by side, for every enrollment in any of them. Gaps are null unless ``fill`` is set."""
+def feature_table(*blocks: FeatureBlock, fill: float | None = None, bucketed_by: list[str] | None = None) -> DataFrame:
+    """The blocks' features side by side, for every enrollment in any of them. Gaps are null unless ``fill`` is set.
+
+    ``bucketed_by`` says that the feeds lie in matching buckets of that key. It changes the plan, never the result.
+    """
+    rows = _merged_in_buckets(blocks, bucketed_by) if bucketed_by else _joined(blocks)
+    columns = {name: sql for block in blocks for name, sql in block.columns().items()}
+    if fill is not None:
+        columns = {name: f"coalesce({sql}, double({fill}))" for name, sql in columns.items()}
+    return rows.selectExpr(*ENROLLMENT, *[f"{sql} AS {name}" for name, sql in columns.items()])
+
+
+def _joined(blocks: Sequence[FeatureBlock]) -> DataFrame:
     # Whatever is joined early is shuffled again, so the first and widest block goes last.
     rows = None
     for block in reversed(blocks):
         rows = block.own.rows if rows is None else rows.join(block.own.rows, ENROLLMENT_BY_ACCOUNT, "full")
         rows = _with_peer_figures(rows, [block], COURSE_TERM)
-    rows = _with_peer_figures(rows, blocks, ACCOUNT_TERM)
-    columns = {name: sql for block in blocks for name, sql in block.columns().items()}
-    if fill is not None:
-        columns = {name: f"coalesce({sql}, double({fill}))" for name, sql in columns.items()}
-    return rows.selectExpr(*ENROLLMENT, *[f"{sql} AS {name}" for name, sql in columns.items()])
+    return _with_peer_figures(rows, blocks, ACCOUNT_TERM)
+
+
+def _merged_in_buckets(blocks: Sequence[FeatureBlock], key: list[str]) -> DataFrame:
+    """The same rows as ``_joined``, each made in the task that reads its bucket.
+
+    Spark forgets the partitioning of a full join's result, so a second one would shuffle. A union keeps it, and
+    grouping the union is the same full join. Only the small figures per course leave their bucket.
+    """
+    sides = {f"side_{number}": block.own.rows for number, block in enumerate(blocks)}
+    stacked = union_all(
+        own.select(*ENROLLMENT, F.struct(*own.drop(*ENROLLMENT).columns).alias(side)) for side, own in sides.items()
+    )
+    present = [F.first(side, ignorenulls=True).alias(side) for side in sides]
+    rows = stacked.groupBy(ENROLLMENT_BY_ACCOUNT).agg(*present).select(*ENROLLMENT, *(f"{side}.*" for side in sides))
+    for figures in sorted((peers for block in blocks for peers in block.peers), key=lambda peers: peers.keys != key):
+        if figures.keys == key:
+            rows = rows.join(figures.rows.hint("merge"), key, "left")
+        else:
+            shared = stage(figures.rows)
+            rows = rows.join(broadcast_if_small(shared, shared.count() * len(shared.columns)), figures.keys, "left")
+    return rows
 
 
 def _with_peer_figures(rows: DataFrame, blocks: Sequence[FeatureBlock], keys: list[str]) -> DataFrame:

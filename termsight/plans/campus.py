@@ -16,8 +16,10 @@ from termsight.functions.weeks import EARLY_WEEKS, count_categories
 from termsight.keys import CASE
 from termsight.operators import enrollments, extracts, feed_files, identity, outcomes, training
 from termsight.operators.assignments import graded_pulls
-from termsight.operators.features import FeatureBlock, assignment_block, feature_table, page_view_block, url_block
+from termsight.operators.features import assignment_block, feature_table, page_view_block, panel_block, url_block
+from termsight.operators.key_set import KeySet
 from termsight.operators.scope import Feeds
+from termsight.plans.bucketed_feeds import BucketedFeeds
 from termsight.plans.term_files import TermFiles
 from termsight.runtime import in_parallel
 from termsight.sources.schemas import URL_CATEGORIES
@@ -37,6 +39,7 @@ class Campus:
     tables: dict[str, DataFrame]
     policy: GradingPolicy = DEFAULT_POLICY
     enrolled_since: int = identity.EARLIEST_LINKED_YEAR
+    bucketed: BucketedFeeds | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, *tables: str, **settings) -> "Campus":
@@ -62,7 +65,7 @@ class Campus:
 
     def with_feeds(self, feeds: Feeds) -> "Campus":
         """The same records with other activity, which then also sets the scope of linking."""
-        return replace(self, tables=self.tables | dict(zip(FEED_TABLES, feeds.by_name().values())))
+        return replace(self, tables=self.tables | dict(zip(FEED_TABLES, feeds.by_name().values())), bucketed=None)
 
     def new_term(self, files: TermFiles) -> "Campus":
         """The campus as a new term's files show it, with at least the URL categories of its past terms."""
@@ -91,10 +94,10 @@ class Campus:
         return identity.resolve_identities(self.eligible_students, self.eligible_accounts)
 
     @cached_property
-    def cohort(self) -> DataFrame:
+    def cohort(self) -> KeySet:
         if "cohort" in self.tables:
-            return self["cohort"].select("student_key")
-        return identity.linked_students(self.eligible_students, self.eligible_accounts)
+            return KeySet(self["cohort"], "student_key")
+        return KeySet(identity.linked_students(self.eligible_students, self.eligible_accounts), "student_key")
 
     @cached_property
     def enrolled_courses(self) -> DataFrame:
@@ -141,17 +144,24 @@ class Campus:
     def graded_pulls(self) -> DataFrame:
         return graded_pulls(self["weekly_assignments"])
 
-    def feature_blocks(self, last_week: int, with_final_score: bool = False) -> list[FeatureBlock]:
-        blocks = [
-            assignment_block(self.graded_pulls, last_week, with_final_score),
-            page_view_block(self["weekly_page_views"], last_week),
-        ]
-        return [*blocks, url_block(self["weekly_url_counts"], last_week, beside=blocks)]
+    def features(
+        self, *measures: str, last_week: int, with_final_score: bool = False, fill: float | None = None
+    ) -> DataFrame:
+        """The named weekly measures of the three feeds, or all of them. They come from the buckets if there are any."""
+        if self.bucketed:
+            panel, page_views, url_counts = self.bucketed.feeds.by_name().values()
+            work = panel_block(panel, last_week, with_final_score)
+        else:
+            page_views, url_counts = self["weekly_page_views"], self["weekly_url_counts"]
+            work = assignment_block(self.graded_pulls, last_week, with_final_score)
+        blocks = [work, page_view_block(page_views, last_week)]
+        blocks.append(url_block(url_counts, last_week, beside=blocks))
+        chosen = [block.only(*measures) if measures else block for block in blocks]
+        return feature_table(*chosen, fill=fill, bucketed_by=self.bucketed and self.bucketed.key)
 
     def early_features(self, *measures: str, last_week: int = EARLY_WEEKS) -> DataFrame:
         """What is known of each enrollment after the early weeks, with 0 for gaps: the named measures, or all."""
-        blocks = [block.only(*measures) if measures else block for block in self.feature_blocks(last_week)]
-        return feature_table(*blocks, fill=0)
+        return self.features(*measures, last_week=last_week, fill=0)
 
     def training_set(self, *measures: str, last_week: int = EARLY_WEEKS) -> DataFrame:
         return training.with_features(self.early_features(*measures, last_week=last_week), self.linked_outcomes)

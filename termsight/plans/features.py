@@ -1,14 +1,17 @@
 """Jobs that turn the weekly activity feeds into features."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termsight.functions.weeks import TERM_WEEKS, weeks_through
 from termsight.operators import assignments
 from termsight.operators.features import assignment_block, feature_table, long_form, page_view_block, url_block
+from termsight.plans.bucketed_feeds import BucketedFeeds
 from termsight.plans.campus import FEED_TABLES, Campus
 from termsight.plans.registry import job
 from termsight.sources.store import TableStore
-from termsight.sources.tables import read_table
+from termsight.sources.tables import describe_inputs, read_table
 
 
 def _graded_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +87,22 @@ def url_features(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) ->
 @job
 def weekly_features(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> DataFrame:
     """The features of all three feeds side by side, for every enrollment in any of them. Gaps stay null."""
-    return feature_table(*Campus.open(spark, data_dir, *FEED_TABLES).feature_blocks(weeks, with_final_score=True))
+    return Campus.open(spark, data_dir, *FEED_TABLES).features(last_week=weeks, with_final_score=True)
+
+
+@job
+def bucketed_weekly_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    weeks: int = TERM_WEEKS,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """The weekly features, from feeds that are stored in matching buckets and so merge without a shuffle.
+
+    The feeds are landed again only if they have changed. The output folder also serves ``training_set``.
+    """
+    campus = Campus.open(spark, data_dir, *FEED_TABLES)
+    inputs = f"{n_buckets};{describe_inputs(spark, data_dir, FEED_TABLES)}"
+    bucketed = BucketedFeeds.land(TableStore(spark, output_dir), campus.feeds, inputs, n_buckets)
+    return replace(campus, bucketed=bucketed).features(last_week=weeks, with_final_score=True)

@@ -95,7 +95,7 @@ def final_score_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
     """Forecast the end-of-term assignment score from the early weeks, and test it on the latest finished term."""
     campus = Campus.open(spark, data_dir, *FEED_TABLES)
     test_term = F.lit(campus["weekly_page_views"].agg(F.max("yrq")).first()[0])
-    features = feature_table(*campus.feature_blocks(EARLY_WEEKS, with_final_score=True))
+    features = campus.features(last_week=EARLY_WEEKS, with_final_score=True)
     features = stage(features.where("fin_pct BETWEEN 0 AND 1"))
     model = forecast.fit_forecast(features.where(F.col("yrq") < test_term))
     model.save(TableStore(spark, output_dir), "final_score_model")

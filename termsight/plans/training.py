@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termsight.functions.grades import ADVERSE_CODES, GRADE_CUTOFF, GradingPolicy
 from termsight.functions.weeks import EARLY_WEEKS, TERM_WEEKS
 from termsight.operators import training
-from termsight.operators.features import feature_table
+from termsight.plans.bucketed_feeds import BucketedFeeds
 from termsight.plans.campus import TRAINING_TABLES, Campus
 from termsight.plans.registry import job
 from termsight.sources.export import export_csv
@@ -22,9 +22,15 @@ def training_set(
     early_weeks: int = EARLY_WEEKS,
     cutoff: float = GRADE_CUTOFF,
     adverse_codes: tuple[str, ...] = ADVERSE_CODES,
+    buckets_dir: str | None = None,
 ) -> DataFrame:
-    """From the raw tables to each enrollment's early features, labelled with the outcome of its course."""
+    """From the raw tables to each enrollment's early features, labelled with the outcome of its course.
+
+    With ``buckets_dir``, the output folder of ``bucketed_weekly_features``, the features come from the feeds there.
+    """
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES, policy=GradingPolicy(cutoff, adverse_codes))
+    if buckets_dir:
+        campus = replace(campus, bucketed=BucketedFeeds.open(TableStore(spark, buckets_dir)))
     return TableStore(spark, output_dir).publish("training_set", campus.training_set(last_week=early_weeks))
 
 
@@ -53,5 +59,5 @@ def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_week_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-by-week activity of enrollments with and without an adverse outcome, to see when the two part."""
     campus = Campus.open(spark, data_dir, *TRAINING_TABLES)
-    features = feature_table(*[block.only(*training.CURVE_MEASURES) for block in campus.feature_blocks(TERM_WEEKS)])
+    features = campus.features(*training.CURVE_MEASURES, last_week=TERM_WEEKS)
     return training.outcome_week_curves(features, training.enrollment_outcomes(campus.linked_outcomes))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.operators import joins, scope
-from termsight.plans import features, linking, outcomes, records
+from termsight.plans import features, linking, outcomes, records, training
 from termsight.plans.campus import FEED_TABLES, TRAINING_TABLES, Campus
+from termsight.sources.store import TableStore
 from tests.compare import assert_same_rows, stated
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -87,3 +88,22 @@ def test_nothing_is_broadcast_beyond_the_row_limit(spark, final_plan):
     rows = spark.range(10)
     assert "Broadcast" in final_plan(rows.join(joins.broadcast_if_small(rows, 10), "id"))
     assert "Broadcast" not in final_plan(rows.join(joins.broadcast_if_small(rows, joins.MAX_BROADCAST_ROWS + 1), "id"))
+
+
+def test_bucketed_feeds_give_the_same_features_without_a_shuffle(spark, messy_dir, output_dir, final_plan):
+    features.bucketed_weekly_features(spark, messy_dir, output_dir, n_buckets=4)
+    rows = features.bucketed_weekly_features(spark, messy_dir, output_dir, weeks=2, n_buckets=4)
+    plan = final_plan(rows)
+    assert not re.search(r"\bExchange", plan) and plan.count("Bucketed: true") == plan.count("FileScan")
+    assert_same_rows(rows, stated("weekly_features", messy_dir).select(rows.columns))
+    assert TableStore(spark, output_dir).current("bucketed_assignments").number == 1 and not spark.catalog.listTables()
+    assert_same_rows(training.training_set(spark, messy_dir, buckets_dir=output_dir), stated("training_set", messy_dir))
+
+
+def test_a_very_busy_account_is_spread_over_the_buckets(spark, small_dir, tmp_path, output_dir):
+    for name, feed in Campus.open(spark, small_dir, *FEED_TABLES).tables.items():
+        busy = {"user_id": F.expr("if(user_id % 2 = 0, 0, user_id)"), "yrq": F.lit(20241)}
+        feed.withColumns(busy).dropDuplicates(feed.columns[:4]).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = features.bucketed_weekly_features(spark, str(tmp_path), output_dir, weeks=2, n_buckets=16)
+    assert "course_id" in TableStore(spark, output_dir).current("bucketed_assignments").layout["bucket_by"]
+    assert_same_rows(rows, stated("weekly_features", tmp_path).select(rows.columns))
