@@ -57,10 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     before = store.current(name)
     result = job(spark, **arguments)
-    if "every" in arguments:
-        # A stream has stored what changed. Writing its whole table again would undo that saving.
-        name = f"{name}_changes"
-    elif store.current(name) == before:
+    # A stream has stored what changed. Writing its whole table again would undo that saving.
+    is_stream = "every" in arguments
+    if not is_stream and store.current(name) == before:
         result = store.publish(name, result)
     result.show()
-    print(f"{name} is in {store.root}/{name}")
+    print(f"{name} is in {store.root}" if is_stream else f"{name} is in {store.root}/{name}")

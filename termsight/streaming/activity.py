@@ -11,33 +11,34 @@ from termsight.keys import COURSE_TERM, ENROLLMENT, has_key
 from termsight.operators.features import merged_counts
 from termsight.operators.joins import union_all
 from termsight.streaming.running_table import RunningTable
+from termsight.streaming.running_totals import Ledger, RunningTotals
 
 _ALL_WEEKS = weeks_through(TERM_WEEKS)
 _EARLY_WEEKS = weeks_through(EARLY_WEEKS)
+_COURSE_WEEK = ["yrq", "course_id", "week"]
 
 # The flag that marks each stream's rows.
 _SIDES = ["in_page_views", "in_url_counts"]
 
 
-def _course_week_views(enrollments: DataFrame) -> DataFrame:
+def _weekly_views(enrollments: DataFrame) -> DataFrame:
     cells = ", ".join(f"{week}, coalesce({count_column('views', week)}, 0D)" for week in _ALL_WEEKS)
-    return (
-        enrollments.selectExpr(*COURSE_TERM, f"stack({TERM_WEEKS}, {cells}) AS (week, views)")
-        .groupBy("yrq", "course_id", "week")
-        .agg(
-            F.count("*").alias("n_enrollments"),
-            F.expr("count_if(views > 0) AS n_active"),
-            F.sum("views").alias("total_views"),
-            F.avg("views").alias("crs_avg_pgvw"),
-        )
+    return enrollments.selectExpr(*COURSE_TERM, f"stack({TERM_WEEKS}, {cells}) AS (week, views)").selectExpr(
+        *_COURSE_WEEK, "1L AS n_enrollments", "bigint(views > 0) AS n_active", "views AS total_views"
     )
 
 
-COURSE_WEEK_VIEWS = RunningTable(
-    "stream_course_week_views",
+ENROLLMENT_VIEWS = Ledger(
+    "stream_course_week_views_enrollments",
+    ENROLLMENT,
     partial(merged_counts, categories=["views"], weeks=_ALL_WEEKS),
-    _course_week_views,
-    COURSE_TERM,
+    _weekly_views,
+)
+COURSE_WEEK_VIEWS = RunningTotals(
+    "stream_course_week_views",
+    [ENROLLMENT_VIEWS],
+    _COURSE_WEEK,
+    lambda sums: sums.selectExpr("*", "total_views / n_enrollments AS crs_avg_pgvw"),
 )
 
 

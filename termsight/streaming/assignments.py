@@ -11,6 +11,7 @@ from termsight.functions.weeks import EARLY_WEEKS, weeks_through
 from termsight.keys import ENROLLMENT, ENROLLMENT_WEEK, has_key
 from termsight.operators.assignments import latest_pulls, valid_pulls
 from termsight.streaming.running_table import RunningTable
+from termsight.streaming.running_totals import Ledger, RunningTotals
 
 # This many missing assignments in a course's early weeks raise an alert.
 ALERT_THRESHOLD = 3
@@ -74,18 +75,29 @@ def pull_sightings(assignments: DataFrame) -> DataFrame:
     )
 
 
-def _count_copies(sightings: DataFrame) -> DataFrame:
-    identity = ["pull_date", *ENROLLMENT_WEEK, "pulled_at"]
-    return sightings.groupBy(identity).agg(F.sum("n_copies").alias("n_copies"))
-
-
-def _daily_volume(sightings: DataFrame) -> DataFrame:
-    return sightings.withColumn("keyed", has_key(ENROLLMENT_WEEK)).groupBy("pull_date").agg(
-        F.sum("n_copies").alias("n_rows"),
-        F.expr("sum(if(keyed, 0, n_copies)) AS n_keyless"),
-        F.expr("sum(if(keyed, n_copies - 1, 0)) AS n_repeats"),
-        F.count_distinct("course_id").alias("n_courses"),
+def _row_counts(pulls: DataFrame) -> DataFrame:
+    return pulls.withColumn("keyed", has_key(ENROLLMENT_WEEK)).selectExpr(
+        "pull_date",
+        "n_copies AS n_rows",
+        "if(keyed, 0, n_copies) AS n_keyless",
+        "if(keyed, n_copies - 1, 0) AS n_repeats",
     )
 
 
-PULL_VOLUME = RunningTable("stream_pull_volume", _count_copies, _daily_volume, ["pull_date"])
+_PULL = ["pull_date", *ENROLLMENT_WEEK, "pulled_at"]
+_SITE_DAY = ["pull_date", "course_id"]
+
+PULL_COPIES = Ledger(
+    "stream_pull_volume_pulls",
+    _PULL,
+    lambda sightings: sightings.groupBy(_PULL).agg(F.sum("n_copies").alias("n_copies")),
+    _row_counts,
+)
+# A site adds 1 to a day however often it is seen, which turns the distinct count into a sum.
+SITES_REACHED = Ledger(
+    "stream_pull_volume_sites",
+    _SITE_DAY,
+    lambda sightings: sightings.where("course_id IS NOT NULL").select(_SITE_DAY).distinct(),
+    lambda sites: sites.selectExpr("pull_date", "1L AS n_courses"),
+)
+PULL_VOLUME = RunningTotals("stream_pull_volume", [PULL_COPIES, SITES_REACHED], ["pull_date"])

@@ -8,7 +8,8 @@ The state is sorted by a hash of the group, so that a small batch skips nearly a
 others of about their own size, so a row is rewritten a logarithmic number of times.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +29,12 @@ MAX_BUCKETS_LISTED = 1_000
 
 
 def append_piece(
-    store: TableStore, table: str, rows: DataFrame, merge: Transform = lambda rows: rows, batch_id: int | None = None
+    store: TableStore,
+    table: str,
+    rows: DataFrame,
+    merge: Transform = lambda rows: rows,
+    batch_id: int | None = None,
+    file_options: Mapping[str, object] | None = None,
 ) -> None:
     """Add rows to a table. With a ``batch_id`` that happens once, even if Spark delivers the batch again."""
     stored, tag = store.current(table), None if batch_id is None else f"batch-{batch_id}"
@@ -37,8 +43,8 @@ def append_piece(
     if stored and len(stored.parts) >= MAX_PIECES:
         alike = _newest_of_like_size(store.piece_sizes(table))
         if len(alike) > 1:
-            store.append(table, merge(store.read(table, alike)), replacing=alike, tag=stored.tag)
-    store.append(table, rows, tag=tag)
+            store.append(table, merge(store.read(table, alike)), alike, stored.tag, file_options)
+    store.append(table, rows, tag=tag, file_options=file_options)
     store.discard_own_superseded(table, keep=3)
 
 
@@ -53,8 +59,58 @@ def _newest_of_like_size(sizes: dict[str, int]) -> list[str]:
     return alike
 
 
+class StreamedTable(ABC):
+    """A stored summary that absorbs a stream batch by batch."""
+
+    @property
+    @abstractmethod
+    def checkpoint(self) -> str:
+        """The name of the folder in which Spark notes how far the stream has been read."""
+
+    @abstractmethod
+    def read(self, store: TableStore) -> DataFrame:
+        """The summary as of the last complete batch."""
+
+    @abstractmethod
+    def absorb(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch. Applying it again changes nothing."""
+
+    @property
+    @abstractmethod
+    def change_table(self) -> str:
+        """The table to which each batch appends what it changed."""
+
+    def follow(
+        self,
+        store: TableStore,
+        stream: DataFrame,
+        every: str | None = None,
+        prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
+    ) -> DataFrame:
+        """Absorb what has arrived since the last run and return the summary.
+
+        With ``every``, such as ``"5 minutes"``, keep polling until the query is stopped.
+        ``prepare`` is applied to each batch first, for work that a streaming plan cannot hold.
+        """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.absorb(store, prepare(batch, batch_id), batch_id)
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{self.checkpoint}")
+        query = writer.foreachBatch(process).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if store.current(self.change_table) is None:
+            # No file has arrived yet. An empty batch gives readers the table's columns.
+            process(store.spark.createDataFrame([], stream.schema), batch_id=-1)
+        return self.read(store)
+
+
 @dataclass(frozen=True)
-class RunningTable:
+class RunningTable(StreamedTable):
     """How one summary follows its stream.
 
     ``fold`` reduces rows to state rows of the same columns. Folding folded rows again must equal
@@ -67,6 +123,10 @@ class RunningTable:
     summarize: Transform
     group: list[str]
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.name}_checkpoint"
+
     @property
     def state_table(self) -> str:
         return f"{self.name}_state"
@@ -76,7 +136,6 @@ class RunningTable:
         return f"{self.name}_changes"
 
     def read(self, store: TableStore) -> DataFrame:
-        """The summary as of the last complete batch."""
         pieces = store.parts(self.change_table)
         changes = store.read(self.change_table, pieces)
         # A single piece holds each group only once.
@@ -84,7 +143,6 @@ class RunningTable:
         return current.where("NOT withdrawn").drop("version", "withdrawn")
 
     def absorb(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. Applying it again changes nothing."""
         append_piece(store, self.state_table, self._as_state(batch), self._as_state, batch_id)
         state = store.read(self.state_table)
         if store.current(self.change_table) is None:
@@ -110,34 +168,6 @@ class RunningTable:
         if not groups.isEmpty():
             self._log(store, lookup_join(due, groups, self.group, "left_semi").select(due.columns), groups)
 
-    def follow(
-        self,
-        store: TableStore,
-        stream: DataFrame,
-        every: str | None = None,
-        prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
-    ) -> DataFrame:
-        """Absorb what has arrived since the last run and return the summary.
-
-        With ``every``, such as ``"5 minutes"``, keep polling until the query is stopped.
-        ``prepare`` is applied to each batch first, for work that a streaming plan cannot hold.
-        """
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self.absorb(store, prepare(batch, batch_id), batch_id)
-
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{self.name}_checkpoint")
-        query = writer.foreachBatch(process).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        if store.current(self.change_table) is None:
-            # No file has arrived yet. An empty batch gives readers the table's columns.
-            process(store.spark.createDataFrame([], stream.schema), batch_id=-1)
-        return self.read(store)
-
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.group), F.lit(N_BUCKETS))
 

@@ -12,9 +12,11 @@ from termsight.plans import streams
 from termsight.plans.campus import IDENTITY_TABLES
 from termsight.sources.store import TableStore
 from termsight.sources.tables import FILES_PER_BATCH_SETTING
-from termsight.streaming import assignments, running_table
+from termsight.streaming import activity, assignments, running_table
 from termsight.streaming.feed_files import QUARANTINE
+from termsight.streaming.running_totals import ROWS_PER_PAGE
 from tests.compare import assert_same_rows, stated
+from tests.measured import rows_scanned
 from tests.rows import PULLED, by_key, table
 
 STREAMED_TABLES = {
@@ -79,7 +81,7 @@ def test_a_stop_between_state_and_summary_counts_no_row_twice(
         streams.stream_pull_volume(spark, str(tmp_path), output_dir)
     resumed = streams.stream_pull_volume(spark, str(tmp_path), output_dir)
     assert_same_rows(resumed, stated("stream_pull_volume", messy_dir))
-    assert len(TableStore(spark, output_dir).piece_sizes(assignments.PULL_VOLUME.state_table)) <= 2
+    assert len(TableStore(spark, output_dir).piece_sizes(assignments.PULL_COPIES.table)) <= 2
 
 
 def test_alerts_follow_links_that_move_or_appear_between_runs(spark, tmp_path, output_dir):
@@ -137,3 +139,28 @@ def test_alerts_are_raised_changed_and_withdrawn(spark, output_dir, monkeypatch)
         batch = table(spark, "weekly_assignments", "user_id week statusmissing", rows, course_id=10, pulled_at=pulled)
         alerts.absorb(store, assignments.early_missing_pulls(batch), batch_id)
         assert by_key(alerts.read(store), "student_key", "alert_week n_missing") == expected
+
+
+def test_a_one_row_batch_in_a_huge_course_reads_only_its_own_state_and_a_replay_changes_nothing(spark, output_dir):
+    store, views = TableStore(spark, output_dir), activity.COURSE_WEEK_VIEWS
+    row = table(spark, "weekly_page_views", "user_id course_id views_week_1", [(7, 1, 2)])
+    views.absorb(store, row.withColumn("user_id", F.explode(F.expr("sequence(1L, 200000)"))), 0)
+    for _ in range(2):
+        views.absorb(store, row.withColumns({"views_week_1": F.lit(5.0), "views_week_2": F.lit(4.0)}), 1)
+        before, _ = activity.ENROLLMENT_VIEWS.before_and_arrived(store)
+        assert 1 <= rows_scanned(before) <= 2 * ROWS_PER_PAGE and by_key(before, "user_id", "views_week_1") == {7: 2}
+        assert by_key(views.read(store).where("week <= 3"), "week", "n_enrollments n_active total_views") == {
+            1: (200_000, 200_000, 400_003), 2: (200_000, 1, 4), 3: (200_000, 0, 0),
+        }
+    _, deltas = store.parts(views.change_table)
+    assert by_key(store.read(views.change_table, [deltas]), "week", "n_active total_views") == {1: (0, 3), 2: (1, 4)}
+
+
+def test_a_late_pull_on_a_huge_day_reads_only_its_own_state(spark, output_dir):
+    store, volume = TableStore(spark, output_dir), assignments.PULL_VOLUME
+    pulls = table(spark, "weekly_assignments", "user_id course_id week", [(7, 1, 1), (7, 2, None)])
+    many = pulls.where("week = 1").withColumn("user_id", F.explode(F.expr("sequence(1L, 200000)")))
+    for batch_id, batch in enumerate([many, pulls, pulls]):
+        volume.absorb(store, assignments.pull_sightings(batch), batch_id)
+    assert rows_scanned(assignments.PULL_COPIES.before_and_arrived(store)[0]) <= 4 * ROWS_PER_PAGE
+    assert by_key(volume.read(store), "n_rows", "n_keyless n_repeats n_courses") == {200_004: (2, 2, 2)}
