@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termsight.functions.numbers import clamp, finite
 from termsight.operators.assignments import STATUS_RATES
+from termsight.operators.density import N_POINTS, kernel_density
 from termsight.operators.statistics import correlation, exact_quantiles, for_every_name
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -57,3 +58,8 @@ def term_score_histogram(summary: DataFrame, bins: int = 16) -> DataFrame:
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .select(*_TERM_MEASURE, "bin", in_bin.alias("n_values"), (in_bin / F.col("n")).alias("share"))
     )
+
+
+def term_score_density(summary: DataFrame, n_points: int = N_POINTS) -> DataFrame:
+    """The kernel density of each measure per term, with a bandwidth of its own."""
+    return kernel_density(_measure_values(summary), _TERM_MEASURE, "value", n_points)

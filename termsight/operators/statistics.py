@@ -27,21 +27,23 @@ def value_ranks(rows: DataFrame, group: list[str], value: str) -> DataFrame:
     return ranked.withColumnsRenamed({"weight_before": "n_below", "group_weight": "n_values"})
 
 
-def exact_quantiles(rows: DataFrame, group: list[str], value: str, fractions: dict[str, float]) -> DataFrame:
-    """Count, extremes, mean and the named quantiles of each group, interpolated linearly between neighbours."""
+def quantile(value: str, fraction: float) -> Column:
+    """A quantile as an aggregate over ``value_ranks``, interpolated linearly between neighbours."""
 
     def at(position: Column) -> Column:
         return F.max(F.when(F.col("n_below") <= position, F.col(value)))
 
-    def quantile(fraction: float) -> Column:
-        position = (F.col("n_values") - 1) * fraction
-        lower, upper = at(F.floor(position)), at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
+    position = (F.col("n_values") - 1) * fraction
+    lower, upper = at(F.floor(position)), at(F.ceil(position))
+    return lower + (upper - lower) * F.max(position - F.floor(position))
+
 
+def exact_quantiles(rows: DataFrame, group: list[str], value: str, fractions: dict[str, float]) -> DataFrame:
+    """Count, extremes, mean and the named quantiles of each group."""
     return value_ranks(rows, group, value).groupBy(group).agg(
         F.sum("n_equal").alias("n_values"),
         F.min(value).alias("min_value"),
-        *[quantile(fraction).alias(name) for name, fraction in fractions.items()],
+        *[quantile(value, fraction).alias(name) for name, fraction in fractions.items()],
         F.max(value).alias("max_value"),
         (F.sum(F.col(value) * F.col("n_equal")) / F.sum("n_equal")).alias("mean_value"),
     )

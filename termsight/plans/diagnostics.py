@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsight.functions.weeks import EARLY_WEEKS
 from termsight.operators import engagement, feed_checks, score_reports
+from termsight.operators.density import N_POINTS
 from termsight.operators.features import assignment_block, feature_table, page_view_block
 from termsight.plans import features
 from termsight.plans.campus import FEED_TABLES, Campus
@@ -61,6 +62,12 @@ def term_score_histogram(spark: SparkSession, data_dir: str, bins: int = 16) ->
     return score_reports.term_score_histogram(features.course_summary(spark, data_dir), bins)
 
 
+@job
+def term_score_density(spark: SparkSession, data_dir: str, n_points: int = N_POINTS) -> DataFrame:
+    """The smooth outline of a violin plot for the final score and each status rate per term."""
+    return score_reports.term_score_density(features.course_summary(spark, data_dir), n_points)
+
+
 @job
 def course_peer_ranks(spark: SparkSession, data_dir: str, week: int = EARLY_WEEKS) -> DataFrame:
     """Where each enrollment stands among its classmates in early page views and running score."""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termsight.operators import enrollments, identity_audit, scope
+from termsight.operators import enrollments, identity_audit, scope, site_matching
 from termsight.operators.identity import EARLIEST_LINKED_YEAR
-from termsight.plans.campus import FEED_TABLES, IDENTITY_TABLES, Campus
+from termsight.plans.campus import FEED_TABLES, IDENTITY_TABLES, TRAINING_TABLES, Campus
 from termsight.plans.registry import job
 from termsight.runtime import stage
 from termsight.sources.store import TableStore
@@ -80,3 +80,11 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the students and accounts that shared logins or names tangle together, for clean-up."""
     campus = Campus.open(spark, data_dir, *IDENTITY_TABLES)
     return identity_audit.identity_clusters(campus.eligible_students, campus.eligible_accounts)
+
+
+@job
+def site_course_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose each site's transcript course from the students they share, to recover labels that bad codes lose."""
+    campus = Campus.open(spark, data_dir, *TRAINING_TABLES)
+    matches = site_matching.best_courses(campus.feeds.enrollments(), stage(campus.identities), campus.all_labels)
+    return site_matching.with_code_status(matches, campus.enrolled_courses)
