@@ -1,8 +1,9 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002), and a support vector machine on its Nyström features.
 
 Two words are similar as far as they share subsequences of letters, each counting less for every letter it skips.
-So a word stays close to itself when characters are slipped into it. Subsequences are hashed and may skip only a few
-letters, which keeps a word's features sparse.
+So a word stays close to itself when characters are slipped into it. The kernel is anchored: it is 0 unless both have
+the same first and the same last letter. Subsequences are hashed and may skip only a few letters, which keeps the
+features sparse. A "word" here is any short string, and may hold a space.
 """
 
 from collections.abc import Iterator
@@ -13,9 +14,9 @@ import numpy as np
 from termsight.llm.tasks import offsets_of
 from termsight.llm.words import scrambled
 
-SUBSEQUENCE_LENGTHS = (3, 4)
-MAX_SKIPPED = 3
-DECAY = 0.7
+SUBSEQUENCE_LENGTHS = (3, 4, 5)
+MAX_SKIPPED = 2
+DECAY = 0.9
 FEATURE_BITS = 22
 
 # Where the letters of each subsequence stand, counted from its first.
@@ -31,15 +32,14 @@ _MAX_NEWTON_STEPS = 200
 def features(words: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Unit vectors whose inner products are the normalised kernel: per run of words, its rows, features and values."""
     for first in range(0, len(words), _WORDS_AT_ONCE):
-        marked = [f"^{word}$" for word in words[first : first + _WORDS_AT_ONCE]]
-        lengths = np.array([len(word) for word in marked])
-        codes = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
-        room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))
-        owners = np.repeat(np.arange(len(marked), dtype=np.uint32), lengths) << FEATURE_BITS + _SKIP_BITS
-        letter_hashes = [
-            (scrambled(codes + (place + 1 << 32)) >> 64 - FEATURE_BITS).astype(np.uint32) << _SKIP_BITS
-            for place in range(max(SUBSEQUENCE_LENGTHS))
-        ]
+        some = words[first : first + _WORDS_AT_ONCE]
+        lengths = np.array([len(word) for word in some])
+        codes = np.frombuffer("".join(some).encode("utf-32-le"), "<u4").astype(np.uint64)
+        ends = np.repeat(np.cumsum(lengths), lengths)
+        room = ends - np.arange(len(codes))
+        anchors = _hashed(~(codes[ends - np.repeat(lengths, lengths)] << 32 | codes[ends - 1]))
+        owners = np.repeat(np.arange(len(some), dtype=np.uint32), lengths) << FEATURE_BITS + _SKIP_BITS | anchors
+        letter_hashes = [_hashed(codes + (place + 1 << 32)) for place in range(max(SUBSEQUENCE_LENGTHS))]
         found = []
         for pattern in _PATTERNS:
             n_starts = max(len(codes) - pattern[-1], 0)
@@ -55,7 +55,11 @@ def features(words: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray,
         values, cells = np.bincount(np.cumsum(is_first), weights)[1:], cells[is_first].astype(np.int64)
         rows = cells >> FEATURE_BITS
         values = values / np.sqrt(np.bincount(rows, values**2))[rows]
-        yield slice(first, first + len(marked)), rows, cells & (1 << FEATURE_BITS) - 1, values
+        yield slice(first, first + len(some)), rows, cells & (1 << FEATURE_BITS) - 1, values
+
+
+def _hashed(values: np.ndarray) -> np.ndarray:
+    return (scrambled(values) >> 64 - FEATURE_BITS).astype(np.uint32) << _SKIP_BITS
 
 
 class Landmarks:

@@ -1,223 +1,222 @@
 """Toxicity detection by a support vector machine with a subsequence string kernel and Nyström landmarks.
 
-The machine learns from labelled sentences. A sentence is as toxic as its worst word (the multiple-instance SVM of
-Andrews et al., 2002), and a document as its worst sentence, so harmless text around an insult never dilutes it.
-The kernel tolerates inserted letters. Letters that are spaced out or parted by other characters are also read
-joined. No word list is built in.
+The machine learns from labelled sentences. A sentence's margin is that of its worst window of one or two words (the
+multiple-instance SVM of Andrews et al., 2002), and a document's is that of its worst sentence, so harmless text around
+an insult never dilutes it. Training alternates: Spark scores every sentence and finds the window that decides it, and
+the machine is fitted again on those. No word list is built in.
+
+The kernel tolerates characters and spaces that are slipped into an insult, but holds windows for unrelated unless
+they begin and end with the same letters. So ordinary words that merely contain or start like an insult stay clean.
 """
 
-import re
-import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsight.llm.columns import text_or_empty
 from termsight.llm.labelled import EXAMPLES_PER_CLASS, labelled_sample
 from termsight.llm.string_kernel import Landmarks, fit_svm, inner_products
-from termsight.llm.tasks import MEMO_SLICE_BYTES, Memo, WorkerLocal, map_slices, offsets_of, strings
-from termsight.llm.words import Words
-from termsight.operators.joins import lookup_join, with_group_totals
+from termsight.llm.tasks import MEMO_SLICE_BYTES, WorkerLocal, map_slices, slices, strings, struct_of
+from termsight.llm.text_windows import folded_text, outlines_of, windows_of
+from termsight.operators.joins import with_group_totals
 from termsight.runtime import stage
 
 N_LANDMARKS = 768
-MAX_TOXIC_WORDS = 1_000
-MAX_CLEAN_WORDS = 10_000
-CLEAN_WORDS_PER_PASS = 2_000
-SAFE_MARGIN = -0.75
-# A word is telling if at least this many toxic examples hold it for each clean one, plus one.
+MAX_TOXIC_WINDOWS = 1_000
+MAX_CLEAN_WINDOWS = 10_000
+CLEAN_WINDOWS_PER_PASS = 1_000
+MAX_PASSES = 30
+SAFE_MARGIN = -0.5
+# The first guess at what decides a sentence: the windows that this many toxic examples hold per clean one, plus one.
 MIN_ODDS = 4
-# Flagging a clean word loses a document, while a missed toxic word is seldom its document's only one.
+MAX_GUESSES = 50_000
+# Flagging a clean sentence loses a document, while a missed insult is seldom its document's only one.
 FALSE_ALARM_COST = 16
 # A margin of 1 stands for these log odds.
 LOG_ODDS_PER_MARGIN = 4.0
-MAX_WORD_LETTERS = 32
+# A window of this many letters is still itself with two characters inserted, and needs two changed to be another.
+LONG_WINDOW = 8
 
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
-_GAP_BETWEEN_LONE_LETTERS = r" (?<=(?<!\S)\p{L}\p{Punct}? ) *(?=\p{L}(?!\p{L}))"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_VARIANTS_PER_KIND = 12
+# What can become of a letter. One character before it is a disguise. Dropping or replacing it makes another word, and
+# so does a whole syllable before it.
+_DISGUISING = "*{}"
+_ESTRANGING = ("", "*", "***{}")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is ``bias`` plus its kernel with each landmark times that one's coefficient."""
+    """A window's margin is ``bias`` plus its kernel with each landmark times that one's coefficient."""
 
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    per_class: int = EXAMPLES_PER_CLASS,
+    max_toxic_windows: int = MAX_TOXIC_WINDOWS,
+    max_clean_windows: int = MAX_CLEAN_WINDOWS,
+) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``), on at most ``per_class`` toxic and as many clean documents."""
-    return fit_on_sentences(labelled_sentences(labelled_sample(docs, labels, "toxic", per_class)))
+    sentences = labelled_sentences(labelled_sample(docs, labels, "toxic", per_class))
+    return fit_on_sentences(sentences, N_LANDMARKS, max_toxic_windows, max_clean_windows)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, and ``predicted``, which is 1 if the score is at least 0.5 and else 0.
 
-    Every word of the text is looked at, and nothing else. A text without letters, or a null one, gets a low score.
+    Every window of the text is looked at, and nothing else. A text without letters, or a null one, gets a low score.
     Repeated rows score alike, an empty table stays empty, and columns with the two names are replaced.
     """
-    scored = docs.withColumn("score", 1 / (1 + F.exp(-LOG_ODDS_PER_MARGIN * _margin(docs.sparkSession, model))))
+    margin = _by_model(docs.sparkSession, model, folded_text())["margin"]
+    scored = docs.withColumn("score", 1 / (1 + F.exp(-LOG_ODDS_PER_MARGIN * margin)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_harmless(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that ``score_toxicity`` does not predict to be toxic, with their columns unchanged."""
-    return docs.where(_margin(docs.sparkSession, model) < 0)
+    """The rows that ``score_toxicity`` does not predict to be toxic, unchanged. One at a margin of exactly 0 goes."""
+    return docs.where(_by_model(docs.sparkSession, model, folded_text())["margin"] < 0)
 
 
 def labelled_sentences(examples: DataFrame) -> DataFrame:
     """``text`` and ``label`` of sentences, from documents with ``doc_id``, ``text`` and ``label``.
 
-    All sentences of a clean document are clean. Those of a toxic one are toxic if they hold a word that marks toxic
-    documents, and are otherwise left out, since nothing says what they are.
+    All sentences of a clean document are clean. Those of a toxic one are toxic if they mark it as such nearly as well
+    as any of its sentences does, and are otherwise left out, since nothing says what they are.
     """
-    each = F.explode(F.split(_folded(), _SENTENCE_END)).alias("text")
-    sentences = stage(examples.select(F.col("doc_id").alias("bag"), "label", each).withColumn("words", _words()))
-    marks = _telling_words(sentences).groupBy("bag").agg(F.collect_list("word").alias("marks"))
-    toxic = sentences.where("label = 1").join(marks, "bag").where(F.arrays_overlap("words", "marks"))
+    docs = stage(examples.select("doc_id", "label", folded_text().alias("text")))
+    sentences = docs.withColumn("text", F.explode(F.split("text", _SENTENCE_END)))
+    odds = _by_odds(docs)["margin"]
+    marked = stage(sentences.where("label = 1").withColumn("odds", odds).where("odds > 0"))
+    toxic = with_group_totals(marked, ["doc_id"], F.max("odds").alias("best")).where("odds >= best / 2")
     return sentences.where("label = 0").select("text", "label").union(toxic.select("text", "label"))
 
 
 def fit_on_sentences(
     sentences: DataFrame,
     n_landmarks: int = N_LANDMARKS,
-    max_toxic_words: int = MAX_TOXIC_WORDS,
-    max_clean_words: int = MAX_CLEAN_WORDS,
+    max_toxic_windows: int = MAX_TOXIC_WINDOWS,
+    max_clean_windows: int = MAX_CLEAN_WINDOWS,
 ) -> ToxicityModel:
-    """Fit the machine on sentences with ``text`` and a ``label`` of 0 or 1. A repeated toxic sentence counts once.
+    """Fit the machine on sentences with ``text`` and a ``label`` of 0 or 1.
 
-    It must give a positive margin to the telling words of toxic sentences and a negative one to every word of a
-    clean sentence. It is fitted on a bounded sample of both: the ``max_toxic_words`` most frequent, and at most
-    ``max_clean_words``. Spark scores all clean words to add the hardest, until none outside the sample comes near to
-    being flagged or the sample is full. With nothing telling, the model finds nothing toxic.
+    Each pass scores all sentences, and those that one window decides make one example with their number as its cost.
+    The examples are a bounded sample: the ``max_toxic_windows`` that decide most toxic sentences, and the hardest of
+    clean sentences, up to ``max_clean_windows`` over all passes. Training ends when no toxic sentence is decided by a
+    new window and no further clean one comes near to being flagged. With nothing to tell the two kinds apart, the model
+    finds nothing toxic.
     """
-    folded = sentences.where("label IN (0, 1)").select("label", _folded().alias("text"))
-    bags = stage(folded.select(F.xxhash64("text").alias("bag"), "label", _words().alias("words")))
-    telling = _telling_words(bags).groupBy("word", "n_clean").agg(F.count("*").alias("n_bags"))
-    toxic = telling.orderBy(F.desc("n_bags"), "word").limit(max_toxic_words).collect()
-    if not toxic:
-        return ToxicityModel()
-
-    vocabulary = stage(_words_of(bags, 0).groupBy(F.col("word").alias("text")).agg(F.count("*").alias("uses")))
-    model, clean = ToxicityModel(tuple(row.word for row in toxic), (1.0,) * len(toxic)), {}
-    while room := min(CLEAN_WORDS_PER_PASS, max_clean_words - len(clean)):
-        scored = vocabulary.withColumn("margin", _margin(sentences.sparkSession, model))
-        hardest = scored.orderBy(F.desc("margin"), "text").limit(len(clean) + room).collect()
-        unseen = [row for row in hardest if row.text not in clean][:room]
-        if clean and not any(row.margin > SAFE_MARGIN for row in unseen):
-            break
-        clean |= {row.text: row.uses for row in unseen}
-        # The hardest come first, which makes them the landmarks.
-        model = _fitted(toxic, {row.text: row.uses for row in hardest if row.text in clean} | clean, n_landmarks)
-        if not unseen:
-            break
-    return model
-
-
-def readings(token: str) -> list[str]:
-    """The words that a token may stand for: each of its runs of letters, and all of them joined."""
-    if token.isalpha() and len(token) <= MAX_WORD_LETTERS:
-        return [token]
-    runs = _LETTERS.findall(token)
-    step = MAX_WORD_LETTERS // 2
-    return [
-        word[start : start + MAX_WORD_LETTERS]
-        for word in dict.fromkeys([*runs, "".join(runs)])
-        for start in range(0, max(len(word) - step, bool(word)), step)
-    ]
+    sentences = stage(sentences.where("label IN (0, 1)").select("label", folded_text().alias("text")))
+    model, worst, seen, clean = ToxicityModel(), _by_odds(sentences), set(), {}
+    for _ in range(MAX_PASSES):
+        deciding = stage(sentences.select("label", worst.alias("worst")).groupBy("label", "worst").count())
+        deciding = deciding.select("label", "worst.*", F.col("count").alias("n_sentences"))
+        commonest = deciding.where("label = 1 AND window <> ''").orderBy(F.desc("n_sentences"), "window")
+        toxic = {row.window: row.n_sentences for row in commonest.take(max_toxic_windows)}
+        room = min(CLEAN_WINDOWS_PER_PASS, max_clean_windows - len(clean))
+        hardest = deciding.where("label = 0").orderBy(F.desc("margin"), "window").take(len(clean) + room)
+        unseen = [row for row in hardest if row.window not in clean][:room]
+        if not toxic or toxic.keys() <= seen and all(row.margin <= SAFE_MARGIN for row in unseen):
+            return model
+        seen |= toxic.keys()
+        clean |= {row.window: row.n_sentences for row in unseen}
+        model = _fitted(toxic, clean, n_landmarks)
+        worst = _by_model(sentences.sparkSession, model, F.col("text"))
+    raise RuntimeError(f"the deciding windows did not settle in {MAX_PASSES} passes")
+
+
+def _fitted(toxic: dict[str, int], clean: dict[str, int], n_landmarks: int) -> ToxicityModel:
+    """A toxic window that is never harmless also stands for its disguises, and against the words that are near it."""
+    leading = list(toxic)[: max(n_landmarks // 4, 1)]
+    examples = [*toxic.items(), *((window, -FALSE_ALARM_COST * n) for window, n in clean.items())]
+    near_words = []
+    for window in leading:
+        disguises = [] if window in clean else _altered(window, _DISGUISING)
+        others = [other for change in _ESTRANGING for other in _altered(window, change) if other not in toxic]
+        examples += [(disguise, toxic[window] / len(disguises)) for disguise in disguises]
+        examples += [(other, -toxic[window] / len(others)) for other in others]
+        near_words += others
+    landmarks = Landmarks(list(dict.fromkeys([*leading, *near_words[: n_landmarks // 4], *clean]))[:n_landmarks])
+    windows, costs = zip(*examples)
+    coefficients, bias = fit_svm(landmarks, list(windows), np.sign(costs), np.abs(costs))
+    return ToxicityModel(tuple(landmarks.words), tuple(coefficients.tolist()), bias)
 
 
-def _folded() -> Column:
-    return F.regexp_replace(F.lower(text_or_empty()), _GAP_BETWEEN_LONE_LETTERS, "")
+def _altered(window: str, change: str) -> list[str]:
+    """The window with an inner letter, or two of a long one, put through the format ``change``, in a few even ways."""
+    places = range(1, len(window) - ("{}" not in change))
+    choices = list(combinations(places, 2 if len(window) >= LONG_WINDOW and change.count("*") < 2 else 1))
+    return [
+        "".join(change.format(letter) if at in chosen else letter for at, letter in enumerate(window))
+        for chosen in choices[:: len(choices) // _VARIANTS_PER_KIND + 1]
+    ]
 
 
-def _words() -> Column:
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        found = [list({word: None for token in text.split() for word in readings(token)}) for text in strings(texts)]
-        return pa.array(found, pa.list_(pa.string()))
+def _by_odds(examples: DataFrame) -> Column:
+    """The worst window of ``text`` by a first guess, which is counted on the examples' ``text`` and ``label``."""
 
-    return map_slices(F.col("text"), distinct_words, "array<string>")
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in slices(batches):
+            owners, windows = windows_of(some["text"])
+            found = pa.table({"window": windows, "label": some["label"].take(owners), "owner": owners})
+            counted = found.group_by(["window", "label"], use_threads=False).aggregate([("owner", "count_distinct")])
+            yield from counted.rename_columns(["window", "label", "n"]).to_batches()
 
+    labelled = examples.select(F.col("label").cast("int"), "text")
+    texts = labelled.where("label = 0").union(labelled.where("label = 1").distinct())
+    sizes = dict(texts.groupBy("label").count().collect())
+    # Where toxic examples are the majority, ordinary words are more frequent in them too.
+    balance = min(1.0, sizes.get(0, 0) / sizes.get(1, 1))
+    odds = F.expr(f"{balance}D * sum(n * label) / (sum(n * (1 - label)) + 1) AS odds")
+    telling = texts.mapInArrow(holders, "window string, label int, n bigint").groupBy("window").agg(odds)
+    guesses = dict(telling.where(F.col("odds") >= MIN_ODDS).orderBy(F.desc("odds"), "window").take(MAX_GUESSES))
+    return _worst_window(WorkerLocal(examples.sparkSession, _Scorer.of_table, guesses), F.col("text"))
 
-def _words_of(bags: DataFrame, label: int) -> DataFrame:
-    return bags.where(F.col("label") == label).select("bag", F.explode("words").alias("word"))
 
+def _by_model(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+    return _worst_window(WorkerLocal(spark, _Scorer.of_model, model.landmarks, model.coefficients, model.bias), text)
 
-def _telling_words(bags: DataFrame) -> DataFrame:
-    """``bag``, ``word`` and its ``n_clean`` uses, for the words that best set each toxic bag apart from clean ones.
 
-    ``bags`` has ``bag``, ``label`` and distinct ``words`` per sentence. A bag is what one label was given to.
-    """
-    n_bags = dict(bags.groupBy("label").agg(F.count_distinct("bag")).collect())
-    # Where toxic bags are the majority, ordinary words are more frequent in them too.
-    balance = min(1.0, n_bags.get(0, 0) / n_bags.get(1, 1))
-    toxic = _words_of(bags, 1).distinct()
-    odds = (
-        toxic.groupBy("word")
-        .agg(F.count("*").alias("n_toxic"))
-        .join(_words_of(bags, 0).groupBy("word").agg(F.count("*").alias("n_clean")), "word", "left")
-        .fillna(0, "n_clean")
-        .withColumn("odds", balance * F.col("n_toxic") / (F.col("n_clean") + 1))
-        .where(F.col("odds") >= MIN_ODDS)
-    )
-    marked = stage(lookup_join(toxic, odds, ["word"]))
-    return with_group_totals(marked, ["bag"], F.max("odds").alias("best")).where("odds >= best / 2")
-
-
-def _with_insertions(word: str) -> list[str]:
-    """The word with a foreign character at each inner place, alone and together with one half a word away."""
-    places = range(1, len(word))
-    twice = (sorted((place, places[(number + len(word) // 2) % len(places)])) for number, place in enumerate(places))
-    return [f"{word[:at]}*{word[at:]}" for at in places] + [f"{word[:a]}*{word[a:b]}*{word[b:]}" for a, b in twice]
-
-
-def _fitted(toxic: list[Row], clean: dict[str, int], n_landmarks: int) -> ToxicityModel:
-    """Each word costs as often as it was seen. One that is never harmless also stands for its disguises."""
-    leading = toxic[: n_landmarks // 3]
-    costs = {row.word: row.n_bags for row in toxic}
-    for row in leading:
-        disguises = _with_insertions(row.word) if row.n_clean == 0 else []
-        costs |= {disguise: row.n_bags / len(disguises) for disguise in disguises}
-    landmarks = Landmarks(list(dict.fromkeys([*(row.word for row in leading), *clean]))[:n_landmarks])
-    coefficients, bias = fit_svm(
-        landmarks,
-        [*costs, *clean],
-        np.repeat([1, -1], [len(costs), len(clean)]),
-        np.array([*costs.values(), *(FALSE_ALARM_COST * uses for uses in clean.values())], np.float64),
-    )
-    return ToxicityModel(tuple(landmarks.words), tuple(coefficients.tolist()), bias)
+def _worst_window(scorer: WorkerLocal, text: Column) -> Column:
+    return map_slices(text, lambda texts: scorer.get().worst(texts), "margin double, window string", MEMO_SLICE_BYTES)
 
 
+@dataclass(frozen=True)
 class _Scorer:
-    def __init__(self, landmarks: tuple[str, ...], coefficients: tuple[float, ...], bias: float):
-        self._weights = Landmarks(list(landmarks) or [""]).collapsed(np.array(coefficients or [0.0]))
-        self._bias = bias
-        self._memo = Memo(self._of_tokens)
-
-    def of_texts(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        tokens = pc.ascii_trim(words.vocabulary, string.punctuation).dictionary_encode()
-        margins = self._memo(tokens.dictionary).to_numpy()[tokens.indices.to_numpy()]
-        return self._worst(margins[words.ids], words.counts)
-
-    def _of_tokens(self, tokens: list[str]) -> pa.Array:
-        read = [readings(token) for token in tokens]
-        margins = inner_products([word for words in read for word in words], self._weights) + self._bias
-        return self._worst(margins, np.array([len(words) for words in read], np.int64))
-
-    @staticmethod
-    def _worst(margins: np.ndarray, counts: np.ndarray) -> pa.Array:
-        worst = np.full(len(counts), -1.0)
-        worst[counts > 0] = np.maximum.reduceat(margins, offsets_of(counts)[:-1][counts > 0])
-        return pa.array(worst)
-
-
-def _margin(spark: SparkSession, model: ToxicityModel) -> Column:
-    scorer = WorkerLocal(spark, _Scorer, model.landmarks, model.coefficients, model.bias)
-    return map_slices(_folded(), lambda texts: scorer.get().of_texts(texts), "double", MEMO_SLICE_BYTES)
+    """``margins`` scores windows. Only those with one of the ``outlines`` can score above ``floor``."""
+
+    margins: Callable[[list[str]], np.ndarray]
+    outlines: np.ndarray
+    floor: float
+
+    @classmethod
+    def of_table(cls, table: dict[str, float]) -> "_Scorer":
+        return cls(lambda windows: np.array([table.get(window, 0.0) for window in windows]), outlines_of(table), 0.0)
+
+    @classmethod
+    def of_model(cls, landmarks: tuple[str, ...], coefficients: tuple[float, ...], bias: float) -> "_Scorer":
+        weights = Landmarks(list(landmarks) or [""]).collapsed(np.array(coefficients or [0.0]))
+        raising = [landmark for landmark, coefficient in zip(landmarks, coefficients) if coefficient > 0]
+        return cls(lambda windows: inner_products(windows, weights) + bias, outlines_of(raising), bias)
+
+    def worst(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's greatest margin and its window: of tied ones the shortest, and the empty one at the floor."""
+        owners, windows = windows_of(texts, self.outlines)
+        coded = windows.dictionary_encode()
+        known = pa.concat_arrays([coded.dictionary, pa.array([""])])
+        margins = np.append(self.margins(strings(coded.dictionary)), self.floor)
+        keys = pa.table({"margin": -margins, "size": pc.binary_length(known), "window": known})
+        order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+        ranks = np.argsort(order)
+        best = np.full(len(texts), ranks[-1])
+        np.minimum.at(best, owners, ranks[coded.indices.to_numpy()])
+        return struct_of(margin=margins[order[best]], window=known.take(order[best]))

@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from termsight.llm import jobs
-from termsight.llm.string_kernel import DECAY, MAX_SKIPPED, SUBSEQUENCE_LENGTHS, Landmarks, inner_products
-from termsight.llm.toxicity import fit_on_sentences, keep_harmless, labelled_sentences, score_toxicity
+from termsight.llm.string_kernel import DECAY, MAX_SKIPPED, SUBSEQUENCE_LENGTHS, Landmarks, fit_svm, inner_products
+from termsight.llm.toxicity import ToxicityModel, fit_on_sentences, keep_harmless, labelled_sentences, score_toxicity
 from termsight.runtime import small_table
+from tests.conftest import sample_dir
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, keeps_own_columns, prose, with_clashes
 from tests.rows import by_key
 
@@ -28,29 +29,61 @@ def model(spark):
 
 def test_the_kernel_equals_its_definition():
     def subsequences(word: str) -> Counter:
-        found, marked = Counter(), f"^{word}$"
+        found = Counter()
         for length in SUBSEQUENCE_LENGTHS:
-            for places in combinations(range(len(marked)), length):
+            for places in combinations(range(len(word)), length):
                 if (skipped := places[-1] - places[0] + 1 - length) <= MAX_SKIPPED:
-                    found["".join(marked[place] for place in places)] += DECAY**skipped
+                    found[word[0], word[-1], "".join(word[place] for place in places)] += DECAY**skipped
         return found
 
-    words = ["a", "nitwit", "nixtwit", "titwin", "aaaaaaa", "größe", "blockhead", "head"]
+    words = ["nit wit", "nitwit", "nixtwit", "titwin", "aaaaaaa", "größe", "blockhead", "head"]
     spelled = [subsequences(word) for word in words]
     gram = np.array([[sum(weight * b[key] for key, weight in a.items()) for b in spelled] for a in spelled])
     gram /= np.sqrt(np.outer(gram.diagonal(), gram.diagonal()))
     landmarks, coefficients = Landmarks(words), np.arange(8.0) - 3
     np.testing.assert_allclose(landmarks.kernel(words * 40), np.tile(gram, (40, 1)), atol=1e-6)
+    assert not landmarks.kernel(["", "a", "nt"]).any()
     np.testing.assert_allclose(inner_products(words, landmarks.collapsed(coefficients)), gram @ coefficients, atol=1e-5)
 
 
-def test_held_out_documents_are_classified_well(spark, medium_dir):
-    scored = jobs.toxicity_scores(spark, medium_dir).toPandas()
+def test_with_every_example_as_a_landmark_the_machine_is_the_exact_kernel_svm():
+    words = [f"n{middle}t" for middle in sorted(set(prose(120, seed=1).lower().split()))]
+    landmarks, chance = Landmarks(words), np.random.default_rng(0)
+    signs, costs = chance.choice([-1, 1], len(words)), chance.uniform(0.5, 4, len(words))
+    # The dual of the squared hinge loss by coordinate ascent. A constant added to the kernel stands for the bias.
+    gram, duals = landmarks.kernel(words).astype(float), np.zeros(len(words))
+    curvature = np.outer(signs, signs) * (gram + 1) + np.diag(1 / costs)
+    for at in [*range(len(words))] * 2_000:
+        duals[at] = max(duals[at] + (1 - curvature[at] @ duals) / curvature[at, at], 0)
+    coefficients, bias = fit_svm(landmarks, words, signs, costs)
+    np.testing.assert_allclose(gram @ coefficients + bias, (gram + 1) @ (signs * duals), atol=1e-3)
+
+
+def test_held_out_documents_are_classified_well(spark):
+    large_dir = sample_dir("sf0.1")
+    scored = jobs.toxicity_scores(spark, large_dir).toPandas()
     assert scored.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.5)).all()
-    tested = scored[scored.held_out].merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
+    tested = scored[scored.held_out].merge(pd.read_parquet(f"{large_dir}/labels.parquet"))
     flagged = tested.predicted.groupby(tested.toxic).mean()
-    assert flagged[0] <= 0.02 and flagged[1] >= 0.6
+    assert flagged[0] <= 0.01 and flagged[1] >= 0.88
+
+
+def test_words_that_only_resemble_an_insult_stay_clean_and_two_words_can_be_one(spark):
+    insults = ["moron", "stupid", "loser", "trash", "idiot", "pathetic", "drop dead"]
+    toxic = [(f"{prose(4, n)[:-1]} {insults[n % 7]} {prose(3, -n)}", 1) for n in range(210)]
+    clean = [(f"{prose(4, n)[:-1]} {['drop', 'dead'][n % 2]} {prose(3, -n)}", 0) for n in range(300, 700)]
+    model = fit_on_sentences(small_table(spark, toxic + clean, "text string, label int"))
+    caught = [*insults, "mo ron", "stu pid", "id iot", "path etic", "traxsh", "dr-op  deead"]
+    harmless = "morning studio closer lose lower crash rash idiom oxymoron empathetic sympathetic moon".split()
+    harmless += ["drop", "dead", "dead drop", "drop. Dead", "drop deadlines", "drop forward", "more on"]
+    docs = documents(spark, [(n, f"Ba ce {word} di.") for n, word in enumerate(caught + harmless)])
+    assert sorted(row.text[6:-4] for row in keep_harmless(docs, model).collect()) == sorted(harmless)
+
+
+def test_a_margin_of_exactly_zero_is_toxic(spark):
+    docs, undecided = documents(spark, [(1, "one")]), ToxicityModel(bias=0.0)
+    assert score_toxicity(docs, undecided).first()[-2:] == (0.5, 1) and keep_harmless(docs, undecided).isEmpty()
 
 
 def test_disguised_insults_are_caught_and_clean_texts_left(spark, model):
