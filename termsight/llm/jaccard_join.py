@@ -8,7 +8,7 @@
 5. Tiles compute exact overlaps and emit a row per linked set, never a row per pair. Those rows span the components.
 
 A large group of near copies thus becomes many tiles of bounded size. Where only components are wanted, the sets that
-link to the group's most central one need no tiles among themselves. Shingles are compared by 64-bit hashes, so
+link to a few central ones of the group need no tiles among themselves. Shingles are compared by 64-bit hashes, so
 two sets of ten thousand shingles have a miscounted overlap with a chance below 1e-11.
 """
 
@@ -146,7 +146,7 @@ def _joined(docs: DataFrame, shingle_words: int, threshold: float, block_shingle
     twins = find_twins(sets, scheme.threshold)
     leads = twins.where("set_id = lead_id").selectExpr("set_id", "n_own", "leeway", "n_together AS n_copies")
     neighbors = _neighborhoods(stage(leads.join(sets.drop("n_copies", "shingles"), "set_id")))
-    spokes = None if every_link else find_spokes(_crowded(neighbors), sets, scheme.threshold)
+    spokes = None if every_link else find_spokes(neighbors, sets, scheme.threshold, _SMALL_BLOCK_SETS)
     routes = _routes(neighbors, spokes, block_shingles)
     tiles = routes.join(leads, "set_id").join(sets.select("set_id", "shingles"), "set_id")
     tiles = tiles.select("set_id", "n_copies", "shingles", "block", F.explode("other_blocks").alias("other"))
@@ -210,6 +210,7 @@ def _neighborhoods(sets: DataFrame) -> DataFrame:
     commonest. That keeps boilerplate from making candidates, and ``leeway`` does so for short texts from one
     template, which share signatures even where the words filled in keep them all apart. Of the sets met through the
     remaining signatures, the one with the fewest own shingles, most likely the original, names the neighbourhood.
+    ``oddness`` orders sets by their own shingles, and then by how rare their rarest signature is.
     """
     rank = F.expr("shiftleft(n_own, 32) | shiftrightunsigned(xxhash64(set_id), 32) AS rank")
     entries = sets.select("set_id", "n_own", "leeway", rank, F.explode("signatures").alias("signature"))
@@ -223,11 +224,12 @@ def _neighborhoods(sets: DataFrame) -> DataFrame:
         .where("fewest_own <= leeway")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("n_sets", "signature", "central"))).alias("buckets"))
-        .join(sets.select("set_id", "n_shingles", "n_shared"), "set_id")
+        .join(sets.select("set_id", "n_shingles", "n_shared", "n_own"), "set_id")
         .where("size(buckets) >= n_shared")
         .withColumn("buckets", F.expr("slice(buckets, 1, int(size(buckets) - n_shared + 1))"))
         .select(
             "set_id",
+            F.expr("struct(n_own, -buckets[0].n_sets AS rarity) AS oddness"),
             F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load"),
             F.col("buckets.signature").alias("signatures"),
             F.array_min("buckets.central")["set_id"].alias("neighborhood"),
@@ -235,12 +237,6 @@ def _neighborhoods(sets: DataFrame) -> DataFrame:
     )
 
 
-def _crowded(neighbors: DataFrame) -> DataFrame:
-    """The sets whose neighbourhood takes more than one small block."""
-    counted = with_group_totals(neighbors, ["neighborhood"], F.count("*").alias("n_sets"))
-    return counted.where(F.col("n_sets") > _SMALL_BLOCK_SETS)
-
-
 def _routes(neighbors: DataFrame, spokes: DataFrame | None, block_shingles: int) -> DataFrame:
     """``set_id``, its ``block``, and the ``other_blocks`` (its own among them) with which it shares a signature.
 

@@ -4,6 +4,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 documents, ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from termsight.llm import bpe, warc
 from termsight.llm.alignment import align_tokens, with_link_support
 from termsight.llm.collocations import best_collocations, collocations
 from termsight.llm.itemsets import frequent_phrases
-from termsight.llm.jaccard_join import similarity_classes
+from termsight.llm.jaccard_join import similarity_components
 from termsight.llm.labelled import in_fold
 from termsight.llm.mixing import plan_mix
 from termsight.llm.neighbors import nearest_neighbors
@@ -51,8 +52,8 @@ def embedding_neighbors(spark: SparkSession, data_dir: str, k: int = 20, every:
 def near_duplicate_components(
     spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
 ) -> DataFrame:
-    """Each document's number of shingles, its group of near duplicates and its number of links."""
-    return similarity_classes(read(spark, data_dir, "documents"), shingle_words, threshold)
+    """Each document's number of shingles, its group of near duplicates, and whether it has any."""
+    return similarity_components(read(spark, data_dir, "documents"), shingle_words, threshold)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +114,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return encoded_with_digests(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens``, SHA-256 digests of the comma-separated ids and of the text they spell, and ``ids``."""
+def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``n_tokens``, SHA-256 of the comma-separated ids and of the text they spell, ``ids`` and ``keep``."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
@@ -122,6 +123,7 @@ def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
+        *keep,
     )
 
 

@@ -5,9 +5,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsight.operators.joins import lookup_join, with_group_totals
+from termsight.operators.components import connected_components
+from termsight.operators.joins import lookup_join, union_all, with_group_totals
+from termsight.operators.key_set import KeySet
 from termsight.runtime import stage
 
+# Sets that no hub has gathered by then are still compared exactly, in tiles.
+MAX_HUBS = 8
+
 # The two halves of a set's 128-bit digest, each the exclusive or of one hash per shingle.
 _DIGEST_HASHES = {"low": "shingle", "high": "xxhash64(shingle)"}
 
@@ -46,17 +51,52 @@ def find_twins(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return stage(twins.select("set_id", "lead_id", "n_own", "leeway", "n_together", n_twin_links))
 
 
-def find_spokes(neighbors: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``set_id`` and ``hub_id`` of the ``neighbors`` that link to the set which names their ``neighborhood``.
+def find_spokes(neighbors: DataFrame, sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame | None:
+    """``set_id`` and ``hub_id`` of the ``neighbors`` that are known to be connected to that hub; None without crowds.
 
-    The spokes of one hub are connected through it, so comparing them with each other cannot change any component.
-    Finding them takes one comparison per set. A hub that lies in its own neighbourhood is one of its spokes.
+    Comparing the spokes of one hub with each other cannot change any component. In a neighbourhood of more than
+    ``crowd`` sets, each is compared with the one of least ``oddness``. While a crowd is left over, its least odd set is
+    tried as a further hub, until two in a row have gathered no crowd. Hubs that share a spoke or link count as one.
     """
-    shingles, pairs = sets.select("set_id", "shingles"), neighbors.selectExpr("set_id", "neighborhood AS hub_id")
-    hubs = shingles.toDF("hub_id", "of_hub").join(pairs.select("hub_id").distinct(), "hub_id", "left_semi")
+    members, links = neighbors.select("set_id", "neighborhood", "oddness"), []
+    hubs = stage(_crowds(members, crowd).withColumn("n_failures", F.lit(0)))
+    while len(links) < MAX_HUBS and not hubs.isEmpty():
+        pairs = stage(lookup_join(members, hubs, ["neighborhood"]).select("set_id", "hub_id"))
+        links.append(stage(_linked(pairs, sets, threshold)))
+        hubs = stage(
+            _crowds(members.join(union_all(links), "set_id", "left_anti"), crowd)
+            .join(hubs.selectExpr("neighborhood", "n_sets AS n_before", "n_failures"), "neighborhood")
+            .withColumn("n_failures", F.expr(f"if(n_before - n_sets > {crowd}, 0, n_failures + 1)"))
+            .where("n_failures < 2")
+        )
+    if not links:
+        return None
+    spokes = union_all(links)
+    bridges = stage(_linked(_meeting_hubs(neighbors, spokes), sets, threshold))
+    if len(links) == 1 and bridges.isEmpty():
+        return spokes
+    joined = connected_components(spokes.union(bridges).toDF("a", "b"))
+    return joined.selectExpr("node AS set_id", "component AS hub_id")
+
+
+def _crowds(members: DataFrame, crowd: int) -> DataFrame:
+    central = F.min(F.struct("oddness", "set_id"))["set_id"].alias("hub_id")
+    return members.groupBy("neighborhood").agg(F.count("*").alias("n_sets"), central).where(F.col("n_sets") > crowd)
+
+
+def _meeting_hubs(neighbors: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Each hub as a ``set_id``, with the least other hub whose spokes have a signature in common with its own."""
+    reached = spokes.join(neighbors, "set_id").select("hub_id", F.explode("signatures").alias("signature")).distinct()
+    met = with_group_totals(reached, ["signature"], F.min("hub_id").alias("least")).where("hub_id <> least")
+    return stage(met.selectExpr("hub_id AS set_id", "least AS hub_id").distinct())
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    shingles = sets.select("set_id", "shingles")
+    of_hubs = KeySet(pairs.select("hub_id").distinct(), "hub_id").keep(shingles.toDF("hub_id", "of_hub"))
     overlap, both_sizes = F.size(F.array_intersect("shingles", "of_hub")), F.size("shingles") + F.size("of_hub")
-    compared = lookup_join(pairs.join(shingles, "set_id"), hubs, ["hub_id"])
-    return stage(compared.where(_is_similar(overlap, both_sizes, threshold)).select("set_id", "hub_id"))
+    compared = lookup_join(pairs.join(KeySet(pairs, "set_id").keep(shingles), "set_id"), of_hubs, ["hub_id"])
+    return compared.where(_is_similar(overlap, both_sizes, threshold)).select("set_id", "hub_id")
 
 
 def spoke_links(spokes: DataFrame) -> DataFrame:

@@ -22,5 +22,5 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id, len(shingles) AS n_shingles,
        (SELECT min(other_id) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+       doc_id IN (SELECT doc_id FROM links) AS is_linked
 FROM sets

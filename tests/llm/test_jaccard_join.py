@@ -109,6 +109,17 @@ def test_differently_altered_copies_are_dropped_without_being_compared_in_pairs(
     assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
 
 
+def test_copies_far_from_the_first_hub_gather_at_further_ones(spark, monkeypatch):
+    routed, route = [], jaccard_join._routes
+    monkeypatch.setattr(jaccard_join, "_routes", lambda *arguments: routed.append(route(*arguments)) or routed[-1])
+    # Three editions of a text, each just linked to the next. A copy links to its own edition only.
+    chance, words = random.Random(0), prose(460, seed=11).split()
+    editions = [" ".join(words[start : start + 400]) for start in (0, 20, 40)]
+    rows = list(enumerate([*editions, *(altered(editions[n % 3], 3, chance) for n in range(1_500))]))
+    assert similarity_components(documents(spark, rows), 3, 0.9).where("component_id = 0").count() == len(rows)
+    assert sum(len(row.other_blocks) for row in routed[0].collect()) <= len(rows)
+
+
 def test_twins_link_among_themselves_through_others_or_not_at_all(spark):
     # With one word added, twins of 20 words just link. Those of 19 and 11 link only to their original, of 10 to none.
     texts = [prose(size, seed=size) for size in (10, 11, 19, 20)]
