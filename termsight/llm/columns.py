@@ -1,8 +1,5 @@
 """Column expressions that several operators share."""
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +16,6 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{WHITESPACE}]+")).cast("bigint")
 
 
-def long_array(values: Sequence[int]) -> Column:
-    """A constant array that reaches the plan as one value, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

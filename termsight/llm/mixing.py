@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsight.llm.columns import text_or_empty, unused_name, word_count
-from termsight.llm.salting import salt_heavy_keys
+from termsight.llm.salting import number_repeats
 from termsight.llm.splitting_tree import split_quotas
 from termsight.operators.joins import broadcast_if_small, lookup_join
 from termsight.operators.ordering import with_weight_before
@@ -27,8 +27,6 @@ MIN_SHARDS = 128
 WORDS_PER_SHARD = 32_000_000
 BLOCKS_PER_SHARD = 256
 MIN_BLOCK_WORDS = 2_048
-# Repeats of one row move as one unless they hold more than this share of all words.
-HEAVY_SHARE = 2**-16
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _STRIDE = 11_400_714_819_323_198_549
 
@@ -49,20 +47,25 @@ def plan_mix(
     whole, within a source equally often give or take one, and miss its target by at most half a document.
 
     The null source is a source like any other. One without a positive weight has the target 0, and repeated weights
-    add up. Documents without words, null texts among them, are never taken. Repeated rows each count, and are taken
-    alike unless they are very many. Ties are settled by hashes, so reruns agree. An empty table gives no rows, and
+    add up. Documents without words, null texts among them, are never taken. Repeated rows are each a document of
+    their own. Ties are settled by hashes, so reruns agree. An empty table gives no rows, and
     columns with the four names are replaced. By default there is a shard per 32 million words, and at least 128.
     """
+    return _plan(docs, weights, share, max_repeats, n_shards, seed)[0]
+
+
+def _plan(
+    docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, n_shards: int | None, seed: int
+) -> tuple[DataFrame, int]:
     if share < 0 or max_repeats < 1 or (n_shards is not None and n_shards < 1):
         raise ValueError("share must not be negative, and max_repeats and n_shards must be positive")
     key, plan, cell, drawn = (unused_name(docs, name) for name in ("_key", "_plan", "_cell", "_drawn"))
     records = docs.withColumns(
         {"size": word_count(text_or_empty()), key: F.xxhash64(F.lit(seed), "source", "doc_id", "text")}
     )
-    measured = stage(records.select("doc_id", "source", "size", key))
-    n_rows, total, largest = measured.selectExpr("count(*)", "nvl(sum(size), 0)", "nvl(max(size), 0)").first()
-    limit = int(max(largest + 1, (total + n_rows) * HEAVY_SHARE))
-    records, measured = salt_heavy_keys(records, measured, key, F.col("size") + 1, limit)
+    measured = stage(records.select("source", "size", key))
+    total = measured.selectExpr("nvl(sum(size), 0)").first()[0]
+    records, measured = number_repeats(records, measured, key)
 
     n_shards = n_shards or max(MIN_SHARDS, math.ceil(total * share / WORDS_PER_SHARD))
     block_words = max(MIN_BLOCK_WORDS, total * share / (n_shards * BLOCKS_PER_SHARD))
@@ -79,7 +82,7 @@ def plan_mix(
     n_copies = F.when(F.col("size") > 0, of_source["passes"] + F.when(in_last_pass, 1).otherwise(0)).otherwise(0)
     plans = broadcast_if_small(sources.select(F.struct("*").alias(plan)), n_sources)
     placed = records.join(plans, F.col("source").eqNullSafe(of_source["source"]))
-    return (
+    planned = (
         lookup_join(placed.withColumn(cell, of_source["first_cell"] + block), blocks, [cell], "left")
         .withColumns({
             "source_size": of_source["source_size"],
@@ -88,6 +91,7 @@ def plan_mix(
         })
         .drop(key, plan, cell, drawn)
     )
+    return planned, n_shards
 
 
 def mix_sources(
@@ -101,15 +105,15 @@ def mix_sources(
 ) -> DataFrame:
     """The mix that ``plan_mix`` describes: one row per copy, with the columns of ``docs`` unchanged.
 
-    Each shard lies in one partition, in random order, and is written so. ``shard_column`` adds its number.
+    Each shard is the partition of its number, in random order, and so is written as one file, from which
+    ``with_shard_places`` can tell it again. ``shard_column`` adds its number at once.
     """
     others = docs.drop("doc_id", "source", "text").columns
     packed = docs.select("doc_id", "source", "text", F.struct(*map(quoted, others)).alias("others"))
-    planned = plan_mix(packed, weights, share, max_repeats, n_shards, seed)
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    planned, n_shards = _plan(packed, weights, share, max_repeats, n_shards, seed)
     shuffled = (
         planned.select(*packed.columns, F.posexplode("shards").alias("copy", "shard"))
-        .repartitionById(n_partitions, "shard")
+        .repartitionById(n_shards, "shard")
         .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "doc_id", "text"))
     )
     columns = {name: F.col("others")[name] if name in others else F.col(name) for name in docs.columns}
@@ -118,6 +122,16 @@ def mix_sources(
     return shuffled.select([column.alias(name) for name, column in columns.items()])
 
 
+def with_shard_places(mix: DataFrame) -> DataFrame:
+    """Add, or replace, ``shard`` and the ``position`` in it, from 0, to a mix or to the Parquet files made of one."""
+    if mix.inputFiles():
+        origin = mix.metadataColumn("_metadata")
+        shard, position = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("int"), origin["row_index"]
+    else:
+        shard, position = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+    return mix.withColumns({"shard": shard, "position": position})
+
+
 def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     """Add ``target`` to one row of ``source`` and ``source_size`` per source.
 

@@ -3,34 +3,58 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsight.operators.joins import broadcast_if_small
+from termsight.operators.ordering import with_weight_before
 from termsight.runtime import stage
 
 
 def salt_heavy_keys(
-    rows: DataFrame, measured: DataFrame, key: str, weight: Column, limit: int
+    rows: DataFrame, measured: DataFrame, key: str, weight: Column, limit: int, heavy: list[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Change the low half of each 64-bit ``key`` whose rows weigh more than ``limit``, alike in both tables.
+    """Change the low half of the ``heavy`` 64-bit keys, whose rows weigh more than ``limit``, alike in both tables.
 
     ``measured`` is a staged copy of some columns of ``rows``, among them ``key`` and ``doc_id``. Rows of a heavy key
     are told apart by ``doc_id``. Where that is not enough they are repeats of one row; those are numbered, and
-    staged so that the numbers hold. At most total weight / ``limit`` keys are heavy, and only they are collected.
+    staged so that the numbers hold.
     """
-    is_heavy = _is_heavy(measured, key, weight, limit)
-    if is_heavy is None:
+    if not heavy:
         return rows, measured
-    by_id = F.when(is_heavy, _salted(key, F.col("doc_id"))).otherwise(F.col(key))
+    by_id = F.when(_is_among(key, heavy), _salted(key, F.col("doc_id"))).otherwise(F.col(key))
     rows, measured = rows.withColumn(key, by_id), measured.withColumn(key, by_id)
 
-    is_heavy = _is_heavy(measured, key, weight, limit)
-    if is_heavy is None:
+    if not (still_heavy := heavy_keys(measured, key, weight, limit)):
         return rows, measured
+    is_heavy = _is_among(key, still_heavy)
     repeats = stage(rows.where(is_heavy).withColumn(key, _salted(key, F.monotonically_increasing_id())))
     return rows.where(~is_heavy).union(repeats), measured.where(~is_heavy).union(repeats.select(measured.columns))
 
 
-def _is_heavy(measured: DataFrame, key: str, weight: Column, limit: int) -> Column | None:
-    heavy = measured.groupBy(key).agg((F.sum(weight) > limit).alias("is_heavy")).where("is_heavy").collect()
-    return F.expr(f"{key} IN ({', '.join(f'{row[key]}L' for row in heavy)})") if heavy else None
+def number_repeats(rows: DataFrame, measured: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Give each of the rows that share a ``key`` one of its own, alike in both tables, however few or many they are.
+
+    The new keys follow from the numbers 0, 1, 2 and so on, so they do not depend on how the rows are partitioned.
+    """
+    shared = stage(measured.groupBy(key).agg((F.count("*") > 1).alias("repeats")).where("repeats").select(key))
+    if not (n_shared := shared.count()):
+        return rows, measured
+    shared = broadcast_if_small(shared, n_shared)
+    packed = rows.join(shared, key, "left_semi").select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    packed = stage(packed.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_weight_before(packed, ["key"], ["serial"], F.lit(1))
+    renamed = numbered.withColumn("row", F.col("row").withField(key, F.xxhash64("key", "weight_before")))
+    repeats = stage(renamed.select("row.*"))
+    unique_rows, unique_measured = (table.join(shared, key, "left_anti") for table in (rows, measured))
+    return unique_rows.union(repeats), unique_measured.unionByName(repeats.select(measured.columns))
+
+
+def heavy_keys(measured: DataFrame, key: str, weight: Column, limit: int) -> list[int]:
+    """The keys whose rows weigh more than ``limit``. There are at most total weight / ``limit`` of them."""
+    weighed = measured.groupBy(key).agg((F.sum(weight) > limit).alias("is_heavy"))
+    return [row[key] for row in weighed.where("is_heavy").collect()]
+
+
+def _is_among(key: str, values: list[int]) -> Column:
+    return F.expr(f"{key} IN ({', '.join(f'{value}L' for value in values)})")
 
 
 def _salted(key: str, salt: Column) -> Column:

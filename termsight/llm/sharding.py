@@ -2,17 +2,21 @@
 
 Records are ordered by a hash of their text. A sample of those keys, drawn with chances in proportion to size, gives
 quantile boundaries that cut the order into many small ranges. The ranges are then weighed exactly, and any that
-is overfull is sampled and subdivided again. A shard is a run of ranges, so no task ever holds a whole shard.
+is overfull is sampled and subdivided again. A shard is made of ranges, so no task ever holds a whole shard.
 """
 
-from itertools import count
+import heapq
+from bisect import bisect_right
+from collections import Counter
+from fractions import Fraction
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from termsight.llm.columns import long_array, unused_name
-from termsight.llm.salting import salt_heavy_keys
-from termsight.operators.ordering import sorted_with_position
+from termsight.llm.columns import unused_name
+from termsight.llm.salting import heavy_keys, salt_heavy_keys
+from termsight.operators.ordering import long_array, range_of, sorted_with_position
 from termsight.runtime import stage
 
 RECORD_OVERHEAD_BYTES = 8
@@ -22,38 +26,51 @@ RANGE_BYTES = 256 << 20
 FINEST_SHARE = 2**-18
 
 
-def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.02, seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, n_shards: int, tolerance: float = 0.02, seed: int = 0, max_group_share: float = 1.0
+) -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text plus 8), ``shard`` (from 0) and ``slot`` (in the shard, gapless from 0).
 
     A shard's bytes differ from the mean by at most ``tolerance`` times the mean, or by the largest record if that is
-    more. Equal texts share a shard unless together they weigh more than that.
+    more. Equal texts share a shard, unless together they weigh more than ``max_group_share`` of the mean or no shard
+    has room left for them. ``is_split``, which is added too, marks the rows of a group that lies in several shards.
 
     Every row gets a slot of its own, also a repeated one or one with null ``doc_id`` or text; a null text has no
     bytes. Ties are ordered by ``doc_id``, so the result does not depend on how the input is partitioned. With few
-    or very large records some shards stay empty. Columns with the three names are replaced.
+    or very large records some shards stay empty. Columns with the four names are replaced.
     """
     if n_shards < 1 or tolerance / n_shards < FINEST_SHARE:
         raise ValueError(f"n_shards must be from 1 to {int(tolerance / FINEST_SHARE)} at a tolerance of {tolerance}")
     key, range_ = unused_name(docs, "_key"), unused_name(docs, "_range")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES
-    records = docs.withColumns({"size": size, key: F.xxhash64(F.lit(seed), "text")})
+    # This merges nothing. It keeps Spark from working through an in-memory table on the driver.
+    records = docs.coalesce(2**31 - 1).withColumns({"size": size, key: F.xxhash64(F.lit(seed), "text")})
 
     measured = stage(records.select("doc_id", "size", key))
     total, largest = measured.selectExpr("coalesce(sum(size), 1)", "coalesce(max(size), 1)").first()
     range_bytes = max(total * FINEST_SHARE, min(total * tolerance / n_shards, RANGE_BYTES))
     limit = int(max(largest, range_bytes))
-    records, measured = salt_heavy_keys(records, measured, key, F.col("size"), limit)
+    heavy = heavy_keys(measured, key, F.col("size"), limit)
+    records, measured = salt_heavy_keys(records, measured, key, F.col("size"), limit, heavy)
+    # Salting keeps a key's upper half, so each heavy group is one stretch of keys, and is given ranges of its own.
+    groups = {heavy_key >> 32 for heavy_key in heavy}
+    borders = {edge << 32 for group in groups for edge in (group, group + 1) if edge < 2**31}
 
     keys = stage(measured.groupBy(key).agg(F.count("*"), F.sum("size")).toDF("key", "rows", "size"))
-    splitters, ranges = _fitting_ranges(keys, range_bytes, limit)
-    shards, first_slots = _runs_of_ranges(ranges, len(splitters) + 1, n_shards, total)
+    splitters, ranges = _fitting_ranges(keys, range_bytes, limit, borders)
+    group_of = {number: start >> 32 for number, start in enumerate(splitters, 1) if start >> 32 in groups}
+    shards = _shards_of_ranges(ranges, group_of, len(splitters) + 1, n_shards, max_group_share)
+    first_slots = _first_slots(ranges, shards)
+    n_shards_of = Counter(group for group, _ in {(group_of.get(row.range), shards[row.range]) for row in ranges})
+    is_split = [int(number in group_of and n_shards_of[group_of[number]] > 1) for number in range(len(shards))]
     place_in_range = F.row_number().over(Window.partitionBy(range_).orderBy(key, "doc_id")) - 1
     return (
-        records.withColumn(range_, _range_of(F.col(key), splitters))
+        records.withColumn(range_, range_of(F.col(key), splitters))
         .withColumn("slot", place_in_range)
         .withColumns({
             "shard": F.get(long_array(shards), range_).cast("int"),
             "slot": F.get(long_array(first_slots), range_) + F.col("slot"),
+            "is_split": F.get(long_array(is_split), range_) == 1,
         })
         .drop(key, range_)
     )
@@ -65,18 +82,19 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _fitting_ranges(keys: DataFrame, range_bytes: float, limit: int) -> tuple[list[int], list[Row]]:
-    """Splitters, and the exact rows and bytes between them.
+def _fitting_ranges(keys: DataFrame, range_bytes: float, limit: int, borders: set[int]) -> tuple[list[int], list[Row]]:
+    """Splitters, among them the ``borders``, and the exact rows and bytes between them.
 
     No range has more than ``limit`` bytes in all, or more than ``range_bytes`` beside its heaviest key.
     """
     is_overfull = F.expr(f"count(*) > 1 AND sum(size) > least({limit}, max(size) + {int(range_bytes)}) AS overfull")
     splitters, overfull = [], [0]
     for attempt in count():
-        crowded = keys.withColumn("range", _range_of(F.col("key"), splitters)).where(F.col("range").isin(overfull))
-        splitters = sorted({*splitters, *_sampled_splitters(crowded, range_bytes / 2 ** (attempt + 1), attempt)})
+        crowded = keys.withColumn("range", range_of(F.col("key"), splitters)).where(F.col("range").isin(overfull))
+        sampled = _sampled_splitters(crowded, range_bytes / 2 ** (attempt + 1), attempt)
+        splitters = sorted({*splitters, *sampled, *borders})
         ranges = (
-            keys.groupBy(_range_of(F.col("key"), splitters).alias("range"))
+            keys.groupBy(range_of(F.col("key"), splitters).alias("range"))
             .agg(F.sum("rows").alias("rows"), F.sum("size").alias("bytes"), is_overfull)
             .collect()
         )
@@ -94,23 +112,38 @@ def _sampled_splitters(keys: DataFrame, range_bytes: float, attempt: int) -> lis
     return [row.key for row in numbered.where((F.col("place") - 1) % stride == 0).collect()]
 
 
-def _range_of(key: Column, splitters: list[int]) -> Column:
-    """How many splitters are at or below ``key``, by binary search."""
-    bounds = long_array(splitters)
-    steps = F.array(*(F.lit(1 << bit) for bit in range(len(splitters).bit_length(), -1, -1)))
+def _shards_of_ranges(
+    ranges: list[Row], group_of: dict[int, int], n_ranges: int, n_shards: int, max_group_share: float
+) -> list[int]:
+    """Each range's shard. Heavy groups go first, the heaviest to the emptiest shard, if they fit there whole.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, found + step - 1) <= key, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    The other ranges fill the room that is left in their order, each going where its middle falls.
+    """
+    mean, weights = Fraction(sum(row.bytes for row in ranges), n_shards), Counter()
+    for row in ranges:
+        if row.range in group_of:
+            weights[group_of[row.range]] += row.bytes
+    loads, homes = [(0, shard) for shard in range(n_shards)], {}
+    for group, weight in weights.most_common():
+        load, shard = loads[0]
+        if weight <= max_group_share * mean and load + weight <= mean:
+            homes[group] = shard
+            heapq.heapreplace(loads, (load + weight, shard))
+
+    ends = list(accumulate(mean - load for load, _ in sorted(loads, key=lambda entry: entry[1])))
+    shards, before = [0] * n_ranges, 0
+    for row in ranges:
+        if group_of.get(row.range) in homes:
+            shards[row.range] = homes[group_of[row.range]]
+        else:
+            shards[row.range] = bisect_right(ends, before + Fraction(row.bytes, 2))
+            before += row.bytes
+    return shards
 
 
-def _runs_of_ranges(ranges: list[Row], n_ranges: int, n_shards: int, total: int) -> tuple[list[int], list[int]]:
-    """For each range, the shard in whose share of the bytes its middle lies, and the slot of its first record."""
-    shards, first_slots, filled, before = [0] * n_ranges, [0] * n_ranges, [0] * n_shards, 0
+def _first_slots(ranges: list[Row], shards: list[int]) -> list[int]:
+    first_slots, filled = [0] * len(shards), Counter()
     for row in ranges:
-        shard = (2 * before + row.bytes) * n_shards // (2 * total)
-        shards[row.range], first_slots[row.range] = shard, filled[shard]
-        filled[shard] += row.rows
-        before += row.bytes
-    return shards, first_slots
+        first_slots[row.range] = filled[shards[row.range]]
+        filled[shards[row.range]] += row.rows
+    return first_slots

@@ -22,9 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termsight.llm import dac
-from termsight.llm.columns import long_array, text_or_empty
+from termsight.llm.columns import text_or_empty
 from termsight.llm.pieces import PieceEncoder, read_tokenizer
 from termsight.llm.tasks import MEMO_SLICE_BYTES, WorkerLocal, offsets_of, slices
+from termsight.operators.ordering import long_array
 from termsight.runtime import stage
 from termsight.sources.filesystem import FileSystem
 

@@ -52,7 +52,7 @@ def brute_force(found: Counter, min_count: int, per_language: int) -> list[tuple
 def test_counts_and_ranks_are_exact_whatever_the_shards_and_the_table(spark, max_words, n_shards, table_bits):
     rows = [(["en", "de", None, "und", ""][n % 5], prose(n % 90, n)) for n in range(700)]
     rows += [(None, text) for text in ODD_TEXTS] * 4 + [("en", "ha ha ha ha\tHA; É x, é x\x0bｚ 😀 ｚ")] * 4
-    rows += [("tied", f"{first} {second}") for first, second in ["ab", "cd", "ｅf", "😀g"]] * 4 + [("rare", "a b")] * 3
+    rows += [("tied", text) for text in ["a b", "c d", "ｅ f", "😀 g"]] * 4 + [("rare", "a b")] * 3
     counts = frequent_phrases(corpus(spark, rows), 4, max_words, n_shards, table_bits)
     found = all_phrases(rows, max_words)
     expected = {(lang, " ".join(words)): n for (lang, *words), n in found.items() if n >= 4}

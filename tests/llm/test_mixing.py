@@ -76,6 +76,24 @@ def test_the_mix_meets_its_targets_in_every_shard_and_on_every_run(spark, weight
     assert (rows.source == "code").groupby(rows.shard).mean().between(0.15, 0.45).all()
 
 
+def test_the_whole_mix_follows_a_plain_resharing_loop(spark):
+    wanted = {"web": 1.0, "books": 5.0, "code": 20.0, None: 1.0}
+    given = VARIED[:1_500] + VARIED[:300]
+    sizes = {source: sum(len(text.split()) for _, text, own in given if own == source) for source in wanted}
+    targets, over = {}, [None]
+    while over:
+        per_weight = (sum(sizes.values()) - sum(targets.values())) / sum(wanted[s] for s in wanted.keys() - targets)
+        over = [source for source in wanted.keys() - targets if wanted[source] * per_weight > 3 * sizes[source]]
+        targets |= {source: 3 * sizes[source] for source in over}
+    assert list(targets) == ["code"]
+    targets = {source: weight * per_weight for source, weight in wanted.items()} | targets
+
+    weights = small_table(spark, list(wanted.items()), WEIGHTS)
+    one, other = (mix_sources(documents(spark, given, n), weights, n_shards=3).collect() for n in (1, 5))
+    taken = {source: sum(len(row.text.split()) for row in one if row.source == source) for source in wanted}
+    assert taken == pytest.approx(targets, abs=1) and one == other
+
+
 def test_a_row_that_is_a_third_of_the_table_is_taken_in_part(spark, weights):
     docs = documents(spark, [*VARIED[:2_000], *[(None, prose(50, 1), "web")] * 1_000])
     web = plan_mix(docs, weights).where("source = 'web'").toPandas()

@@ -1,18 +1,22 @@
 """The pipeline from end to end, and every job on empty tables. The planted documents are made up."""
 
 from hashlib import sha256
-from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from termsight.llm import jobs
+from termsight.llm.labelled import in_fold
+from termsight.llm.mixing import mix_sources
+from termsight.sources.store import TableStore
+from tests.rows import by_key
 
+LABELS = ["quality", "toxic"]
 JOBS = [
-    jobs.embedding_neighbors,
     jobs.near_duplicate_components,
     jobs.quality_scores,
     jobs.shard_layout,
@@ -21,24 +25,26 @@ JOBS = [
     jobs.token_file_checksums,
     jobs.bpe_round_trip,
     jobs.rule_verdicts,
+    jobs.tokenizer_alignment,
     corpus_pipeline.run,
 ]
+OTHER_JOBS = [jobs.embedding_neighbors, jobs.phrase_collocations, jobs.archived_pages]
 
 
 @pytest.fixture(scope="module")
 def empty_dir(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for table in ("documents", "labels", "embeddings"):
+    for table in ("documents", "labels", "embeddings", "pages"):
         pq.write_table(pq.read_table(f"{small_dir}/{table}.parquet").slice(0, 0), folder / f"{table}.parquet")
     return str(folder)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS + OTHER_JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("job", JOBS[1:], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_documents_of_nothing_but_nulls_each_get_a_row(spark, small_dir, tmp_path, job):
     schema = pq.read_schema(f"{small_dir}/documents.parquet")
     nulls = pa.Table.from_pylist([{"doc_id": doc_id} for doc_id in [None, *range(99)]], schema)
@@ -48,18 +54,45 @@ def test_documents_of_nothing_but_nulls_each_get_a_row(spark, small_dir, tmp_pat
     assert len(job(spark, str(tmp_path)).collect()) == (0 if job is corpus_pipeline.run else 100)
 
 
+@pytest.mark.parametrize(("job", "n_folds", "fold"), [(jobs.quality_scores, 4, 2), (jobs.toxicity_scores, 5, 0)])
+def test_flipping_the_held_out_labels_changes_no_score(spark, medium_dir, tmp_path, job, n_folds, fold):
+    flipped = {name: F.when(in_fold(n_folds, fold), 1 - F.col(name)).otherwise(F.col(name)) for name in LABELS}
+    jobs.read(spark, medium_dir, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
+    assert by_key(job(spark, str(tmp_path)), "doc_id", "score") == by_key(job(spark, medium_dir), "doc_id", "score")
+
+
+def test_a_stopped_run_resumes_and_new_input_starts_it_afresh(spark, tmp_path, output_dir, monkeypatch):
+    applied = []
+
+    def add_one(_spark, docs, _folder):
+        applied.append(docs.first().doc_id)
+        if len(applied) == 2:
+            raise OSError("stopped for the test")
+        return docs.selectExpr("doc_id + 1 AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, add_one) for name in "abc"])
+    pq.write_table(pa.table({"doc_id": [0]}), tmp_path / "documents.parquet")
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), output_dir)
+    assert corpus_pipeline.run(spark, str(tmp_path), output_dir).collect() == [(3,)] and applied == [0, 1, 1, 2]
+    pq.write_table(pa.table({"doc_id": [10]}), tmp_path / "documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path), output_dir).collect() == [(13,)]
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path, output_dir, byte_path, library_ids):
     given, labels = (pq.read_table(f"{medium_dir}/{table}.parquet") for table in ("documents", "labels"))
     known = given.to_pandas().merge(labels.to_pandas())
     clean = known.query("quality == 1 and toxic == 0")
     source = clean.query("lang == 'en' and n_chars > 3000").iloc[0]
-    junk, toxic, near_copy, long = range(10**6, 10**6 + 4)
+    junk, toxic, near_copy, long, tied = range(10**6, 10**6 + 5)
     planted = [
         {"doc_id": junk, "text": source.text.upper().replace(" ", "!! ")},
         {"doc_id": toxic, "text": f"{clean.text.iloc[0]} idiot stupid moron"},
         {"doc_id": near_copy, "text": f"{source.text} and more"},
         {"doc_id": long, "text": "\n".join(clean.text.iloc[:100])},
         {"doc_id": source.doc_id, "text": source.text},
+        {"doc_id": tied, "text": source.text},
         {"doc_id": None, "text": source.text},
         *({"doc_id": doc_id, "text": text} for doc_id, text in [(-1, None), (-2, ""), (None, None)]),
     ]
@@ -70,7 +103,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path
     pq.write_table(labels, tmp_path / "labels.parquet")
 
     encoded = corpus_pipeline.run(spark, str(tmp_path), output_dir).toArrow().to_pandas()
-    good, harmless, unique, mixed = (pd.read_parquet(Path(output_dir, name)) for name, _ in corpus_pipeline.STAGES[:4])
+    store = TableStore(spark, output_dir)
+    good, harmless, unique, mixed = (pd.read_parquet(store.folder(name)) for name, _ in corpus_pipeline.STAGES[:4])
     assert all(list(kept.columns) == docs.column_names for kept in (good, harmless, unique, mixed))
     assert junk not in set(good.doc_id) and {toxic, near_copy, long} <= set(good.doc_id)
     assert toxic not in set(harmless.doc_id) and clean.doc_id.isin(harmless.doc_id).mean() >= 0.99
@@ -78,3 +112,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_path
     assert set(mixed.doc_id.dropna()) < set(unique.doc_id) and 1 < mixed.doc_id.value_counts().max() <= 3
     assert sorted(encoded.decoded_sha256) == sorted(sha256(text.encode()).hexdigest() for text in mixed.text)
     assert encoded.n_tokens.sum() == sum(len(library_ids(byte_path, text)) for text in mixed.text)
+    assert {tied, source.doc_id} <= set(harmless.doc_id) and tied not in set(unique.doc_id)
+
+    kept = store.read("jaccard_join")
+    dealt = mix_sources(kept, jobs.rotating_weights(kept), shard_column="shard").toArrow().to_pandas()
+    dealt["position"] = dealt.groupby("shard").cumcount()
+    places = ["shard", "position", "doc_id", "source"]
+    pd.testing.assert_frame_equal(encoded[places].sort_values(places[:2], ignore_index=True), dealt[places])

@@ -9,7 +9,7 @@ import pytest
 
 from termsight.llm import jobs
 from termsight.llm.labelled import labelled_sample
-from termsight.llm.quality_ranker import fit_quality_model, fit_weights, keep_good, score_quality
+from termsight.llm.quality_ranker import RIDGE, fit_quality_model, fit_weights, keep_good, score_quality
 from termsight.llm.text_features import text_features
 from termsight.runtime import small_table
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, keeps_own_columns, prose, with_clashes
@@ -61,6 +61,23 @@ def test_preferences_alone_recover_a_graded_order(spark):
     assert np.corrcoef(np.argsort(-strengths), np.arange(40))[0, 1] > 0.99
 
 
+def test_the_weights_and_the_quantile_equal_an_independent_fit(spark, corpus):
+    features = text_features(pa.array([text_of(doc_id) for doc_id in range(300)]))
+    preferred = sorted(set(map(tuple, np.random.default_rng(0).integers(300, size=(400, 2)).tolist())))
+    differences = np.array([features[winner] - features[loser] for winner, loser in preferred], float)
+    scaled = differences / (np.sqrt(np.mean(differences**2, axis=0)) + 0.01)
+    # Gradient descent with momentum, where the library takes Newton steps.
+    weights, velocity = np.zeros((2, scaled.shape[1]))
+    for _ in range(20_000):
+        gradient = RIDGE * weights - scaled.T @ (1 / (1 + np.exp(scaled @ weights))) / len(scaled)
+        weights = weights + (velocity := 0.98 * velocity - 0.3 * gradient)
+    fitted = fit_weights(corpus[0], small_table(spark, preferred, "winner_id bigint, loser_id bigint"))
+    np.testing.assert_allclose(differences @ fitted, scaled @ weights, atol=1e-3)
+
+    model = fit_quality_model(*corpus, reject_share=0.2)
+    assert np.quantile(features @ model.weights, 0.19) <= model.threshold <= np.quantile(features @ model.weights, 0.21)
+
+
 def test_odd_long_and_repeated_rows_get_scores(spark, model):
     rows = [*enumerate(ODD_TEXTS), (20, LONG_TEXT), (21, prose(500, 1) + " ##" * 50_000), (None, "one"), (3, "one")]
     scored = score_quality(with_clashes(documents(spark, rows), "score", "predicted"), model).cache()

@@ -68,8 +68,11 @@ def test_long_and_repeated_rows_pass_when_nothing_is_trusted(spark):
     assert sorted(judged.collect()) == [(60, 0, True)] * 3 + [(900_000, 0, True)]
 
 
-def test_the_job_matches_its_statement_and_the_labels(spark, medium_dir):
-    verdicts = jobs.rule_verdicts(spark, medium_dir).toArrow()
+def test_the_job_matches_its_statement_and_labels_that_it_has_not_seen(spark, medium_dir, tmp_path):
+    labels = pd.read_parquet(f"{medium_dir}/labels.parquet")
+    labels[::2].to_parquet(tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
+    verdicts = jobs.rule_verdicts(spark, str(tmp_path)).toArrow()
     assert_same_rows(verdicts.drop_columns(["kept", "log_ratio"]), stated("base_rule_measures", medium_dir))
-    judged = verdicts.to_pandas().query("not base_failed").merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
+    judged = verdicts.to_pandas().query("not base_failed").merge(labels[1::2])
     assert (judged.kept == judged.quality).groupby(judged.quality).mean().min() >= 0.9

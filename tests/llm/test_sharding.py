@@ -11,6 +11,7 @@ import pytest
 
 from termsight.llm import jobs, sharding
 from termsight.llm.sharding import assign_shards, write_shards
+from termsight.runtime import small_table
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, keeps_own_columns, plan_of, prose, with_clashes
 from tests.rows import by_key
 
@@ -37,6 +38,22 @@ def test_bytes_are_balanced_whatever_group_is_hot(spark, hot):
     assert_balanced(found.to_pandas(), 7)
 
 
+def test_the_layout_is_a_plain_sort_and_cut_to_within_the_tolerance(spark):
+    docs = small_table(spark, [(n, f"{n} {'x' * (n % 40)}") for n in range(20_000)], "doc_id bigint, text string")
+    rows = assign_shards(docs, 10).selectExpr("*", "xxhash64(0, text) AS key").toPandas().sort_values("key")
+    assert rows.equals(rows.sort_values(["shard", "slot"]))
+    middles = (rows["size"].cumsum() - rows["size"] / 2) * 10 / rows["size"].sum()
+    assert (middles - rows.shard).between(-0.01, 1.01).all()
+
+
+def test_groups_of_equal_texts_stay_whole_wherever_a_shard_has_room(spark):
+    groups = {prose(30, -seed): n_copies for seed, n_copies in enumerate([40, 60, 90, 150, 300, 500, 1_500], 5_000)}
+    copies = list(enumerate((text for text, n_copies in groups.items() for _ in range(n_copies)), 10_000))
+    rows = assign_shards(documents(spark, VARIED + copies), 7).toPandas()
+    assert_balanced(rows, 7)
+    assert rows.is_split.equals(rows.groupby("text").shard.transform("nunique") > 1) and rows.is_split.sum() == 1_500
+
+
 def test_overfull_ranges_of_a_poor_sample_are_subdivided(spark, monkeypatch):
     monkeypatch.setattr(sharding, "SAMPLES_PER_RANGE", 1)
     assert_balanced(assign_shards(documents(spark, VARIED), 20, tolerance=0.05).toPandas(), 20, tolerance=0.05)
