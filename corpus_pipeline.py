@@ -1,7 +1,9 @@
 """From raw documents to a tokenized training mix: filter for quality and toxicity, deduplicate, mix, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which holds the
-labels. Its result is written as Parquet and read again, so a lost executor never costs more than one stage.
+labels. Its result is written as Parquet and read again, so a lost executor or a stopped run never costs more than one
+stage. Every stage reads whole texts of any length, takes a null text for an empty one, and turns an empty table into
+an empty one. All but the last keep the columns that they are given, whatever their names.
 """
 
 import sys
@@ -11,36 +13,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsight.llm.jaccard_join import drop_near_duplicates
 from termsight.llm.jobs import encoded_with_digests, read, rotating_weights
-from termsight.llm.mixing import mix_sources
+from termsight.llm.mixing import mix_sources, with_shard_places
 from termsight.llm.quality_ranker import fit_quality_model, keep_good
 from termsight.llm.toxicity import fit_toxicity_model, keep_harmless
 from termsight.runtime import shared_dir
 from termsight.session import build_session
+from termsight.sources.store import TableStore
+from termsight.sources.tables import describe_inputs
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the quality classifier rejects."""
+    """Remove the documents that the quality classifier rejects.
+
+    Only the text decides, so nulls elsewhere do not matter, and repeated or tied rows stay or go together. A row right
+    at the threshold stays. Without both good and bad labelled documents, all stay.
+    """
     return keep_good(docs, fit_quality_model(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the toxicity classifier rejects."""
+    """Remove the documents that the toxicity classifier rejects.
+
+    Only the text decides, so nulls elsewhere do not matter, and repeated or tied rows stay or go together. A row right
+    at the threshold goes, and one without words stays. Without both toxic and clean labelled documents, all stay.
+    """
     return keep_harmless(docs, fit_toxicity_model(docs, read(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    """Keep the least id of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    Of a repeated row one stays. Rows without words or without an id belong to no group, and all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights, in shuffled shards. A document comes up to three times, or not at all."""
+    """Bring the sources to their weights, in shuffled shards of one file each. A row comes up to three times, or never.
+
+    Rows without words are never taken. The null source is a source, and rows that are repeated or lack an id count like
+    any others. Ties are settled by hashes, so reruns agree.
+    """
     return mix_sources(docs, rotating_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row of the mix, with digests of them and of the text that they decode to."""
-    return encoded_with_digests(docs)
+    """The token ids of each row of the mix, with digests of them and of the text that they decode to.
+
+    A trainer reads each ``shard`` in the order of ``position``. Of the given columns only ``doc_id`` and ``source``
+    stay, null or not. Every row gives one row, a repeated one too, and an empty text has no ids.
+    """
+    return encoded_with_digests(with_shard_places(docs), keep=["source", "shard", "position"])
 
 
 STAGES = [
@@ -55,14 +78,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the last one's result.
 
-    Each stage is written to ``<output_dir>/<its name>``, which must not exist yet. Without ``output_dir`` they go to
-    a new folder in the session's shared folder.
+    Each stage is published as the table of its name in ``output_dir``, by default a new folder in the session's shared
+    one. A table notes what it was made from, so a later run there redoes only the stages that are missing or outdated.
     """
-    output_dir = output_dir or f"{shared_dir(spark)}/corpus-{uuid4().hex}"
-    docs = read(spark, sf_dir, "documents")
+    store = TableStore(spark, output_dir or f"{shared_dir(spark)}/corpus-{uuid4().hex}")
+    docs, origin = read(spark, sf_dir, "documents"), describe_inputs(spark, sf_dir, ["documents", "labels"])
     for name, apply_stage in STAGES:
-        apply_stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        if store.tag(name) != origin:
+            store.publish(name, apply_stage(spark, docs, sf_dir), tag=origin)
+        docs, origin = store.read(name), store.folder(name)
     return docs
 
 
