@@ -15,6 +15,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,7 @@ from pyspark.sql import functions as F
 from termsight.llm.columns import text_or_empty
 from termsight.llm.tasks import slices
 from termsight.llm.words import Words
-from termsight.operators.joins import union_all
-from termsight.runtime import small_table, stage, stage_as_parquet
+from termsight.runtime import shared_dir, stage, stage_as_parquet
 from termsight.session import runtime_defaults
 
 UNKNOWN_LANGUAGE = "und"
@@ -78,28 +78,44 @@ def frequent_phrases(
         (F.monotonically_increasing_id() % n_shards).alias("shard"),
     )
     with runtime_defaults(spark, _COMPACT_STEPS):
-        shards, tallies = stage_as_parquet(texts, "shard"), []
+        shards, tallies = stage_as_parquet(texts, "shard"), _Tallies(spark)
         for step in count():
             if not (lengths := table.lengths_in_cycle(step, n_shards)):
                 break
-            tallies.append(_scan(shards.where(F.col("shard") == step % n_shards), table, step, n_shards, lengths))
+            cycle = range(max(step - n_shards + 1, 0), step + 1)
+            _scan(shards.where(F.col("shard") == step % n_shards), table, cycle, lengths, tallies)
             if lengths[0] < max_words:
-                in_cycle = union_all(tallies[-n_shards:]).where(F.col("since") > step - n_shards)
+                in_cycle = tallies.read(cycle).where(F.col("since") >= cycle.start)
                 so_far = in_cycle.groupBy("key").agg(F.sum("count").alias("count"))
                 table.mark(so_far.where(F.col("count") >= min_count), step + 1)
 
         # Most phrases end their cycle below the threshold, and are dropped here before any spelling is shuffled.
         phrases = (
-            union_all(tallies)
+            tallies.read(range(step))
             .where(F.isnull("key") | table.is_marked(spark))
             .groupBy("lang", "phrase", "n_words")
             .agg(F.sum("count").alias("count"))
         )
-        words = union_all(tallies[:n_shards]).where("n_words = 1")
+        words = tallies.read(range(n_shards)).where("n_words = 1")
         totals = words.groupBy("lang").agg(F.sum("count").alias("n_words"))
         return PhraseCounts(stage(phrases.where(F.col("count") >= min_count)), stage(totals))
 
 
+class _Tallies:
+    """The partial counts of all steps, as one table in the shared folder, so that any range of steps is one scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, f"{shared_dir(spark)}/tallies-{uuid4().hex}"
+
+    def write(self, step: int, counts: DataFrame) -> DataFrame:
+        counts.write.parquet(f"{self._folder}/step={step}")
+        return self.read(range(step, step + 1))
+
+    def read(self, steps: range) -> DataFrame:
+        stored = self._spark.read.schema(f"{_TALLY_FIELDS}, step int").parquet(self._folder)
+        return stored.where(F.col("step").between(steps[0], steps[-1]))
+
+
 class _StepTable:
     """For each length but the longest, the step from which the phrases of each cell count as frequent.
 
@@ -119,32 +135,31 @@ class _StepTable:
         """Enter ``step`` in the empty cells of these keys. They arrive as a bitmap, so the table bounds their size."""
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (self._cell % 64).cast("int"))
         found = frequent.groupBy(F.shiftright(self._cell, 6)).agg(F.bit_or(bit)).toArrow()
-        bitmap = np.zeros(self.steps.size // 64, "<i8")
-        bitmap[found[0].to_numpy()] = found[1].to_numpy()
-        is_frequent = np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool).reshape(self.steps.shape)
-        is_new = is_frequent & (self.steps == _NEVER)
-        self.steps[is_new] = step
-        if is_new.any():
-            shortest = int(is_new.any(axis=1).argmax()) + 1
-            self._latest_starts |= dict.fromkeys(range(shortest + 1, len(self.steps) + 2), step)
+        first_cells, bits, steps = 64 * found[0].to_numpy(), found[1].to_numpy(), self.steps.reshape(-1)
+        for place in range(64):
+            cells = first_cells[bits >> place & 1 == 1] + place
+            if len(new := cells[steps[cells] == _NEVER]):
+                steps[new] = step
+                shortest = int(new.min()) // self.steps.shape[1] + 1
+                self._latest_starts |= dict.fromkeys(range(shortest + 1, len(self.steps) + 2), step)
 
     def is_marked(self, spark: SparkSession) -> Column:
-        words = np.packbits(self.steps.reshape(-1) < _NEVER, bitorder="little").view("<i8").tolist()
-        bitmap = small_table(spark, [(words,)], "words array<bigint>").scalar()
+        words = np.packbits(self.steps.reshape(-1) < _NEVER, bitorder="little").view("<i8")
+        bitmap = spark.createDataFrame(pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})).scalar()
         return F.getbit(F.get(bitmap, F.shiftright(self._cell, 6).cast("int")), (self._cell % 64).cast("int")) == 1
 
 
-def _scan(shard: DataFrame, table: _StepTable, step: int, n_shards: int, lengths: list[int]) -> DataFrame:
-    """Partial counts of the phrases that are active in this step, written to the shared folder."""
+def _scan(shard: DataFrame, table: _StepTable, cycle: range, lengths: list[int], tallies: _Tallies) -> DataFrame:
+    """Write and return the partial counts of the phrases that are active in the last step of ``cycle``."""
     steps = shard.sparkSession.sparkContext.broadcast(table.steps[: lengths[-1]])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches, _SLICE_BYTES):
-            yield from _active_phrases(texts, steps.value, range(max(step - n_shards + 1, 0), step + 1), lengths)
+            yield from _active_phrases(texts, steps.value, cycle, lengths)
 
     salted = shard.selectExpr("lang", "text", "xxhash64(lang) AS salt")
     try:
-        return stage_as_parquet(salted.mapInArrow(tally, _TALLY_FIELDS))
+        return tallies.write(cycle[-1], salted.mapInArrow(tally, _TALLY_FIELDS))
     finally:
         steps.destroy()
 
