@@ -36,6 +36,8 @@ TABLE_BITS = 23
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 _NEVER = 255
+# Phrases that share a cell are told apart by this many more bits of their hash, so their counts seldom add up.
+_SPARE_BITS = 8
 _SLICE_BYTES = 4 << 20
 _TALLY_FIELDS = "lang string, phrase string, n_words int, count bigint, key bigint, since int"
 _FOLDING = bytes.maketrans(
@@ -173,9 +175,10 @@ def _active_phrases(
     owners = pc.list_parent_indices(pieces).to_numpy()[words.owners]
     salts, language_ids = texts["salt"].to_numpy()[owners], languages.indices.to_numpy()[owners]
     n_cells, since = steps.shape[1], np.zeros(len(words.ids), np.uint8)
+    hash_mask = ((256 * n_cells << _SPARE_BITS) - 1) & ~(255 * n_cells)
     for length in range(1, lengths[-1] + 1):
         if length <= len(steps):
-            keys = (words.window_hashes(length).view(np.int64) ^ salts) & ~(255 * n_cells) | (length - 1) * n_cells
+            keys = (words.window_hashes(length).view(np.int64) ^ salts) & hash_mask | (length - 1) * n_cells
             frequent_from = np.maximum(since, steps[length - 1][keys & n_cells - 1])
         else:
             keys, frequent_from = salts, since
