@@ -8,6 +8,7 @@ import re
 import sys
 from collections.abc import Iterator
 from itertools import batched
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,6 +16,8 @@ from pyarrow import fs
 from termsight.runtime import ship_with_tasks
 
 ENTRY_FIELDS = "address string, is_folder boolean, n_bytes bigint, modified_ms bigint"
+# The endings of the compressed files that a task can unpack, and Arrow's names for their formats.
+CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
 
 _ADDRESS = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -22,6 +25,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHECKSUM_FILE = re.compile(r"file:.*/\.[^/]*\.crc", re.DOTALL)
 _ENTRIES_PER_BATCH = 10_000
 _LOOK_AHEAD_BYTES = 64 << 10
+_COPY_BYTES = 8 << 20
 
 _stores: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -83,4 +87,25 @@ def lines_starting_in(address: str, start: int, end: int, n_bytes: int) -> bytes
     return b"".join(parts)
 
 
+def unpack(address: str, folder: str) -> tuple[str, int]:
+    """Stream a compressed file into a new, plain one in ``folder``, and give that one's address and size.
+
+    Every attempt writes under a name of its own, so one that is lost or repeated does no harm. A file that is damaged
+    or cut off fails under its name.
+    """
+    copy = f"{folder}/{uuid4().hex}"
+    (source, path), (target, copy_path) = locate(address), locate(copy)
+    target.create_dir(copy_path.rpartition("/")[0])
+    try:
+        with (
+            source.open_input_stream(path, compression=CODECS[path.rpartition(".")[2]]) as packed,
+            target.open_output_stream(copy_path, compression=None) as plain,
+        ):
+            while chunk := packed.read(_COPY_BYTES):
+                plain.write(chunk)
+            return copy, plain.tell()
+    except OSError as error:
+        raise OSError(f"{address} cannot be unpacked: {error}") from error
+
+
 ship_with_tasks(sys.modules[__name__])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termsight.operators.joins import broadcast_if_small
@@ -28,6 +28,7 @@ LINES_PER_SCANNED_BLOCK = 5_000
 
 BLOCK_KEY = ["address", "block"]
 
+_TASK_BYTES = "spark.sql.files.maxPartitionBytes"
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _HIDDEN_FROM_SPARK = r"/[_.][^/]*$|\._COPYING_$"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
@@ -65,31 +66,76 @@ def earlier_blocks() -> WindowSpec:
 def text_blocks(files: DataFrame, decompress: bool = False) -> TextBlocks:
     """Cut files with an ``address`` and ``n_bytes`` into blocks. An empty file has none, and bad UTF-8 is replaced.
 
-    Tasks read their own byte ranges, so neither the list of files nor their content passes through the driver. That
-    is impossible for files to ``decompress`` and in stores that only Hadoop can open. Those are read by Spark's text
-    source, which also drops a byte order mark and ends every line, and their blocks are staged.
+    Tasks read their own byte ranges, so neither the list of files nor their content passes through the driver. A file
+    to ``decompress`` has no such ranges, and one task first streams it into the shared folder. Stores and formats that
+    only Hadoop can open are read by Spark's text source instead, which also drops a byte order mark and ends every
+    line, and their blocks are staged.
     """
     spark, files = files.sparkSession, files.where("n_bytes > 0")
-    task_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    block_bytes = min(BLOCK_BYTES, task_bytes)
-    example, n_blocks, cost, any_compressed = files.agg(
+    is_packed = F.lit(decompress) & F.col("address").rlike(_COMPRESSED)
+    example, n_packed, needs_hadoop, *sizes = files.agg(
         F.min("address"),
-        F.zeroifnull(F.sum(F.ceil(F.col("n_bytes") / block_bytes))),
-        F.zeroifnull(F.sum(F.col("n_bytes") + OPEN_COST_BYTES)),
-        F.bool_or(F.col("address").rlike(_COMPRESSED)),
+        F.count_if(is_packed),
+        F.bool_or(is_packed & ~F.substring_index("address", ".", -1).isin(*task_files.CODECS)),
+        *_sizes("n_bytes"),
     ).first()
-    if example and (decompress and any_compressed or not task_files.can_open(example)):
+    if needs_hadoop or example and not task_files.can_open(example) or n_packed and not _tasks_can_stage(spark):
         return TextBlocks(_scanned_by_spark(files, decompress), lambda blocks: blocks)
 
-    n_tasks = max(min(n_blocks, spark.sparkContext.defaultParallelism), cost / max(task_bytes, BLOCK_BYTES), 1)
-    text = _read_range(F.col("address"), F.col("block"), F.col("block") + block_bytes, F.col("n_bytes"))
-    ranges = files.withColumn("block", F.explode(F.expr(f"sequence(0L, n_bytes - 1, {block_bytes}L)")))
+    located = files.where(~is_packed).withColumn("content", F.struct("address", "n_bytes"))
+    if n_packed:
+        located = located.unionByName(_unpacked(files.where(is_packed), min(n_packed, _n_tasks(spark, *sizes))))
+        sizes = located.agg(*_sizes("content.n_bytes")).first()
+    return _byte_ranges(located.where("content.n_bytes > 0"), _n_tasks(spark, *sizes))
+
+
+def _sizes(n_bytes: str) -> tuple[Column, Column]:
+    return F.count("*"), F.zeroifnull(F.sum(n_bytes))
+
+
+def _block_bytes(spark: SparkSession) -> int:
+    return min(BLOCK_BYTES, byte_setting(spark, _TASK_BYTES))
+
+
+def _n_tasks(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    """Enough tasks to use every core that there is a block for, and to keep each one's share within its limit."""
+    n_blocks = n_files + n_bytes // _block_bytes(spark)
+    n_shares = (n_bytes + n_files * OPEN_COST_BYTES) / max(byte_setting(spark, _TASK_BYTES), BLOCK_BYTES)
+    return max(min(n_blocks, spark.sparkContext.defaultParallelism), math.ceil(n_shares), 1)
+
+
+def _byte_ranges(located: DataFrame, n_tasks: int) -> TextBlocks:
+    """The blocks of files whose ``content`` has the address and size of their plain text."""
+    step, content = _block_bytes(located.sparkSession), F.col("content")
+    text = _read_range(content["address"], F.col("block"), F.col("block") + step, content["n_bytes"])
+    ranges = located.withColumn("block", F.explode(F.expr(f"sequence(0L, content.n_bytes - 1, {step}L)")))
     return TextBlocks(
-        ranges.selectExpr("*", "block = 0 AS is_first", f"block + {block_bytes} >= n_bytes AS is_last"),
-        lambda blocks: blocks.repartition(math.ceil(n_tasks)).withColumn("text", text),
+        ranges.selectExpr("*", "block = 0 AS is_first", f"block + {step} >= content.n_bytes AS is_last"),
+        lambda blocks: blocks.repartition(n_tasks).withColumn("text", text),
     )
 
 
+def _shared_address(spark: SparkSession) -> str:
+    return FileSystem(spark, shared_dir(spark)).qualified(shared_dir(spark))
+
+
+def _tasks_can_stage(spark: SparkSession) -> bool:
+    return task_files.can_open(_shared_address(spark))
+
+
+def _unpacked(files: DataFrame, n_tasks: int) -> DataFrame:
+    """Compressed files, each with the address and size of a plain copy in the shared folder as its ``content``."""
+    folder = f"{_shared_address(files.sparkSession)}/unpacked-{uuid4().hex}"
+
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for address in (address for batch in batches for address in batch.to_pylist()):
+            copy, n_bytes = task_files.unpack(address, folder)
+            yield pa.array([{"address": copy, "n_bytes": n_bytes}])
+
+    content = F.arrow_udf(unpack, "address string, n_bytes bigint").asNondeterministic()("address")
+    return stage(files.repartition(n_tasks).withColumn("content", content))
+
+
 def _read_range(*bounds: Column) -> Column:
     def read(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:

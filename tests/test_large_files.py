@@ -1,5 +1,6 @@
 """Files that many tasks share are read as one task would read them. The files and their damage are made up."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -7,16 +8,17 @@ import random
 from collections import Counter
 from uuid import uuid4
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.plans import new_term
 from termsight.plans.term_files import TermFiles
-from termsight.sources import csv_records, task_files
+from termsight.sources import csv_records, task_files, text_blocks
 from termsight.sources.csv_files import CsvExport
 from termsight.sources.csv_records import CsvRecords
 from termsight.sources.filesystem import FileSystem
@@ -130,6 +132,38 @@ def test_compressed_exports_and_stores_of_hadoop_are_read_too(spark, tmp_path, h
         assert Counter(map(tuple, rows.collect())) == {(n, "a\nb"): 2 for n in range(200)}
 
 
+def test_compressed_exports_are_unpacked_by_tasks_and_parsed_by_many(spark, tmp_path, in_blocks_of, monkeypatch):
+    monkeypatch.delattr(text_blocks, "_scanned_by_spark")
+    in_blocks_of(3_000)
+    text = ("id,note\n" + "".join(f'{n},"a\nb"\n' for n in range(3_000))).encode()
+    contents = {
+        "two members.csv.gz": gzip.compress(text[:1_001]) + gzip.compress(text[1_001:]),
+        "all.csv.bz2": bz2.compress(text),
+        "all.csv.zst": pa.compress(text, "zstd", asbytes=True),
+        "all.csv": text,
+        "nothing.csv.gz": gzip.compress(b""),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    records = CsvRecords(list_files(spark, str(tmp_path))).records().withColumn("task", F.spark_partition_id())
+    found = records.selectExpr("substring_index(address, '/', -1) AS name", "fields", "task").collect()
+    expected = [(name, str(n), "a\nb") for name in list(contents)[:4] for n in range(3_000)]
+    assert Counter((row.name, *row.fields) for row in found) == Counter(expected)
+    assert len({row.task for row in found if row.name == "all.csv.zst"}) > 1
+
+
+def test_a_compressed_export_that_is_cut_off_fails_under_its_name(spark, tmp_path):
+    (tmp_path / "all.csv.gz").write_bytes(gzip.compress("\n".join(map(str, range(5_000))).encode())[:-100])
+    with pytest.raises(PythonException, match="all.csv.gz cannot be unpacked"):
+        CsvExport(spark, str(tmp_path))
+
+
+def test_a_format_that_only_hadoop_can_unpack_is_read_through_spark(spark, tmp_path):
+    spark.range(100, numPartitions=2).write.csv(f"{tmp_path}/export", header=True, compression="deflate")
+    rows, _ = CsvExport(spark, f"{tmp_path}/export").read({"id": "bigint"})
+    assert sorted(row.id for row in rows.collect()) == list(range(100))
+
+
 def test_a_quote_that_never_closes_is_quarantined_unless_it_takes_too_much(spark, tmp_path, in_blocks_of, monkeypatch):
     in_blocks_of(16)
     rest = '2,"cut off\n' + "3,x\n" * 50
