@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.operators import joins, scope
+from termsight.operators.features import feature_table, page_view_block
 from termsight.plans import features, linking, outcomes, records, training
 from termsight.plans.campus import FEED_TABLES, TRAINING_TABLES, Campus
 from termsight.sources.store import TableStore
@@ -74,14 +75,26 @@ def test_top_courses_are_cut_before_the_shuffle(spark, small_dir, final_plan):
     assert re.search("WindowGroupLimit.*Partial", final_plan(outcomes.high_risk_courses(spark, small_dir)))
 
 
-def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark, configure, final_plan):
+@pytest.fixture
+def one_hot_course(spark, configure) -> DataFrame:
+    """Rows of which one course has a third, in a session that takes even so few for a skewed partition."""
     configure({
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": 32,
     })
-    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS course_id")
-    assert "skew=true" in final_plan(joins.with_group_totals(rows, ["course_id"], F.count("*").alias("n")))
+    return spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS course_id")
+
+
+def test_a_hot_group_is_split_when_its_totals_are_joined_back(one_hot_course, final_plan):
+    assert "skew=true" in final_plan(joins.with_group_totals(one_hot_course, ["course_id"], F.count("*").alias("n")))
+
+
+def test_page_view_features_split_a_hot_course_under_sparks_own_defaults(one_hot_course, configure, final_plan):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": False, "spark.sql.sources.fileCompressionFactor": 1})
+    weeks = [f"double(id % 50) AS views_week_{week}" for week in range(1, 13)]
+    views = one_hot_course.selectExpr("20241 AS yrq", "id AS user_id", "course_id", *weeks)
+    assert "skew=true" in final_plan(feature_table(page_view_block(views, last_week=1)))
 
 
 def test_nothing_is_broadcast_beyond_the_row_limit(spark, final_plan):

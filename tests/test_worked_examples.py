@@ -436,6 +436,33 @@ STREAMS = [
     ),
 ]
 
+LOADING_AND_MATCHING = [
+    example(
+        "infer_feed_tables",
+        "feed column_name column_type n_files n_rows n_null n_distinct max_value",
+        ("assignments", "score", "bigint", 1, 3, 1, 2, 9),
+        ("assignments", "user_id", "bigint", 1, 3, 0, 2, 40),
+        ("page_views", "user_id", "bigint", 1, 2, 0, 2, 40),
+        ("page_views", "views_week_1", "bigint", 1, 2, 0, 2, 6),
+        where="column_name IN ('score', 'user_id', 'views_week_1')",
+    ),
+    example(
+        "resync_students",
+        "student_key change_type changed_columns login warehouse_key",
+        (2, "updated", "last_yr_enrolled,s1_high_act,student_name,student_no", "bo", 202),
+        (3, "updated", "last_yr_enrolled,student_name,student_no", None, None),
+        (4, "deleted", None, None, None),
+        where="student_key > 1",
+    ),
+    example(
+        "site_course_matches",
+        "yrq course_id course n_site n_class n_shared overlap code_status",
+        (WINTER, 7, "ART_100", 3, 2, 2, 2 / 3, "differs"),
+        (WINTER, 9, "ART_100", 1, 2, 1, 0.5, "agrees"),
+        (SPRING, 8, "MATH_101", 2, 1, 1, 0.5, "agrees"),
+    ),
+]
+
 
 def rounded(rows) -> Counter:
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
@@ -443,7 +470,8 @@ def rounded(rows) -> Counter:
 
 @pytest.mark.parametrize(
     ("job", "options", "where", "columns", "expected"),
-    EXTRACTS + RECORD_REPORTS + LINKING + FEATURES + OUTCOMES + TRAINING + NEW_TERM + DIAGNOSTICS + STREAMS,
+    EXTRACTS + RECORD_REPORTS + LINKING + FEATURES + OUTCOMES + TRAINING + NEW_TERM + DIAGNOSTICS + STREAMS
+    + LOADING_AND_MATCHING,
 )
 def test_job_gives_the_worked_result(spark, tiny_dir, job, options, where, columns, expected):
     found = jobs()[job](spark, tiny_dir, **options).where(where).toArrow().select(columns)
