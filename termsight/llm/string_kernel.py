@@ -29,25 +29,43 @@ _WORDS_AT_ONCE = 1 << 32 - FEATURE_BITS - _SKIP_BITS
 _MAX_NEWTON_STEPS = 200
 
 
-def features(words: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """Unit vectors whose inner products are the normalised kernel: per run of words, its rows, features and values."""
-    for first in range(0, len(words), _WORDS_AT_ONCE):
-        some = words[first : first + _WORDS_AT_ONCE]
-        lengths = np.array([len(word) for word in some])
-        codes = np.frombuffer("".join(some).encode("utf-32-le"), "<u4").astype(np.uint64)
+class _Letters:
+    """The letters of a run of words in one array. Each has its word's ``row``, and the ``room`` to that one's end."""
+
+    def __init__(self, words: list[str]):
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
         ends = np.repeat(np.cumsum(lengths), lengths)
-        room = ends - np.arange(len(codes))
-        anchors = _hashed(~(codes[ends - np.repeat(lengths, lengths)] << 32 | codes[ends - 1]))
-        owners = np.repeat(np.arange(len(some), dtype=np.uint32), lengths) << FEATURE_BITS + _SKIP_BITS | anchors
-        letter_hashes = [_hashed(codes + (place + 1 << 32)) for place in range(max(SUBSEQUENCE_LENGTHS))]
-        found = []
-        for pattern in _PATTERNS:
-            n_starts = max(len(codes) - pattern[-1], 0)
-            keys = owners[:n_starts] | pattern[-1] + 1 - len(pattern)
-            for hashes, offset in zip(letter_hashes, pattern):
-                keys ^= hashes[offset : offset + n_starts]
-            found.append(keys[room[:n_starts] > pattern[-1]])
+        self.rows, self.room = np.repeat(np.arange(len(words)), lengths), ends - np.arange(len(codes))
+        self._anchors = _hashed(~(codes[ends - np.repeat(lengths, lengths)] << 32 | codes[ends - 1]))
+        self._hashes = [_hashed(codes + (place + 1 << 32)) for place in range(max(SUBSEQUENCE_LENGTHS))]
+
+    def features(self, pattern: tuple[int, ...]) -> np.ndarray:
+        """The feature of the subsequence that starts at each letter. It means nothing where the room is too small."""
+        found = self._anchors.copy()
+        for hashes, offset in zip(self._hashes, pattern):
+            found[: -offset or None] ^= hashes[offset:]
+        return found
+
+
+def _runs(words: list[str]) -> Iterator[tuple[slice, _Letters]]:
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        run = slice(first, min(first + _WORDS_AT_ONCE, len(words)))
+        yield run, _Letters(words[run])
 
+
+def _n_skipped(pattern: tuple[int, ...]) -> int:
+    return pattern[-1] + 1 - len(pattern)
+
+
+def features(words: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Unit vectors whose inner products are the normalised kernel: per run of words, its rows, features and values."""
+    for run, letters in _runs(words):
+        owners = letters.rows.astype(np.uint32) << FEATURE_BITS + _SKIP_BITS
+        found = [
+            (owners | letters.features(pattern) << _SKIP_BITS | _n_skipped(pattern))[letters.room > pattern[-1]]
+            for pattern in _PATTERNS
+        ]
         keys = np.sort(np.concatenate(found))
         cells = keys >> _SKIP_BITS
         is_first = np.diff(cells, prepend=~cells[:1]) != 0
@@ -55,11 +73,11 @@ def features(words: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray,
         values, cells = np.bincount(np.cumsum(is_first), weights)[1:], cells[is_first].astype(np.int64)
         rows = cells >> FEATURE_BITS
         values = values / np.sqrt(np.bincount(rows, values**2))[rows]
-        yield slice(first, first + len(some)), rows, cells & (1 << FEATURE_BITS) - 1, values
+        yield run, rows, cells & (1 << FEATURE_BITS) - 1, values
 
 
 def _hashed(values: np.ndarray) -> np.ndarray:
-    return (scrambled(values) >> 64 - FEATURE_BITS).astype(np.uint32) << _SKIP_BITS
+    return (scrambled(values) >> 64 - FEATURE_BITS).astype(np.uint32)
 
 
 class Landmarks:
@@ -99,6 +117,24 @@ def inner_products(words: list[str], weights: np.ndarray) -> np.ndarray:
     return products
 
 
+def upper_bounds(words: list[str], weights: np.ndarray) -> np.ndarray:
+    """No less than ``inner_products``, and cheaper, since equal subsequences are not sorted together.
+
+    Leaving them apart does not change the weighted sum, and can only understate the norm by which it is divided.
+    """
+    bounds, decays = np.zeros(len(words)), {pattern: DECAY ** _n_skipped(pattern) for pattern in _PATTERNS}
+    squares_by_room = np.bincount([pattern[-1] + 1 for pattern in decays], np.square(list(decays.values()))).cumsum()
+    for run, letters in _runs(words):
+        by_reach = np.zeros((len(squares_by_room) - 1, len(letters.rows)), np.float32)
+        for pattern, decay in decays.items():
+            by_reach[pattern[-1]] += decay * weights.take(letters.features(pattern))
+        per_letter = sum(sums * (letters.room > reach) for reach, sums in enumerate(by_reach))
+        squares = squares_by_room.take(letters.room, mode="clip")
+        sums, squares = (np.bincount(letters.rows, part, run.stop - run.start) for part in (per_letter, squares))
+        bounds[run] = np.maximum(sums, 0) / np.sqrt(np.maximum(squares, 1))
+    return bounds
+
+
 def fit_svm(landmarks: Landmarks, words: list[str], signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """The landmarks' coefficients and the bias that minimise the squared hinge loss, by Newton's method in the primal.
 

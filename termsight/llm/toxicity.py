@@ -11,7 +11,7 @@ they begin and end with the same letters. So ordinary words that merely contain
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.llm.labelled import EXAMPLES_PER_CLASS, labelled_sample
-from termsight.llm.string_kernel import Landmarks, fit_svm, inner_products
+from termsight.llm.string_kernel import Landmarks, fit_svm, inner_products, upper_bounds
 from termsight.llm.tasks import MEMO_SLICE_BYTES, WorkerLocal, map_slices, slices, strings, struct_of
 from termsight.llm.text_windows import folded_text, outlines_of, windows_of
 from termsight.operators.joins import with_group_totals
@@ -41,6 +41,8 @@ FALSE_ALARM_COST = 16
 LOG_ODDS_PER_MARGIN = 4.0
 # A window of this many letters is still itself with two characters inserted, and needs two changed to be another.
 LONG_WINDOW = 8
+# Margins within this share of the way from the bias to the threshold are not told apart.
+PLAINLY_CLEAN_SHARE = 1 / 8
 
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _VARIANTS_PER_KIND = 12
@@ -58,6 +60,11 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
 
+    @property
+    def floor(self) -> float:
+        """The least margin that is reported. It lies on the bias's side of the threshold, so it decides nothing."""
+        return max(self.bias, self.bias * (1 - PLAINLY_CLEAN_SHARE))
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -74,17 +81,18 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, and ``predicted``, which is 1 if the score is at least 0.5 and else 0.
 
-    Every window of the text is looked at, and nothing else. A text without letters, or a null one, gets a low score.
-    Repeated rows score alike, an empty table stays empty, and columns with the two names are replaced.
+    Every window of the text counts, and nothing else. Plainly clean texts share the score of the model's ``floor``, as
+    do null ones and those without letters. Repeated rows score alike, an empty table stays empty, and columns with the
+    two names are replaced.
     """
-    margin = _by_model(docs.sparkSession, model, folded_text())["margin"]
+    margin = _by_model(docs.sparkSession, model, folded_text(), model.floor)["margin"]
     scored = docs.withColumn("score", 1 / (1 + F.exp(-LOG_ODDS_PER_MARGIN * margin)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_harmless(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that ``score_toxicity`` does not predict to be toxic, unchanged. One at a margin of exactly 0 goes."""
-    return docs.where(_by_model(docs.sparkSession, model, folded_text())["margin"] < 0)
+    return docs.where(_by_model(docs.sparkSession, model, folded_text(), model.floor)["margin"] < 0)
 
 
 def labelled_sentences(examples: DataFrame) -> DataFrame:
@@ -130,7 +138,7 @@ def fit_on_sentences(
         seen |= toxic.keys()
         clean |= {row.window: row.n_sentences for row in unseen}
         model = _fitted(toxic, clean, n_landmarks)
-        worst = _by_model(sentences.sparkSession, model, F.col("text"))
+        worst = _by_model(sentences.sparkSession, model, F.col("text"), model.bias)
     raise RuntimeError(f"the deciding windows did not settle in {MAX_PASSES} passes")
 
 
@@ -182,8 +190,9 @@ def _by_odds(examples: DataFrame) -> Column:
     return _worst_window(WorkerLocal(examples.sparkSession, _Scorer.of_table, guesses), F.col("text"))
 
 
-def _by_model(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
-    return _worst_window(WorkerLocal(spark, _Scorer.of_model, model.landmarks, model.coefficients, model.bias), text)
+def _by_model(spark: SparkSession, model: ToxicityModel, text: Column, floor: float) -> Column:
+    scorer = WorkerLocal(spark, _Scorer.of_model, model.landmarks, model.coefficients, model.bias, floor)
+    return _worst_window(scorer, text)
 
 
 def _worst_window(scorer: WorkerLocal, text: Column) -> Column:
@@ -203,10 +212,18 @@ class _Scorer:
         return cls(lambda windows: np.array([table.get(window, 0.0) for window in windows]), outlines_of(table), 0.0)
 
     @classmethod
-    def of_model(cls, landmarks: tuple[str, ...], coefficients: tuple[float, ...], bias: float) -> "_Scorer":
-        weights = Landmarks(list(landmarks) or [""]).collapsed(np.array(coefficients or [0.0]))
-        raising = [landmark for landmark, coefficient in zip(landmarks, coefficients) if coefficient > 0]
-        return cls(lambda windows: inner_products(windows, weights) + bias, outlines_of(raising), bias)
+    def of_model(cls, words: tuple[str, ...], coefficients: tuple[float, ...], bias: float, floor: float) -> "_Scorer":
+        """The exact kernel is worked out only for the windows whose upper bound is above ``floor``."""
+        weights = Landmarks(list(words) or [""]).collapsed(np.array(coefficients or [0.0]))
+
+        def margins(windows: list[str]) -> np.ndarray:
+            if floor == bias:
+                return inner_products(windows, weights) + bias
+            found, may_count = np.full(len(windows), floor), upper_bounds(windows, weights) + bias > floor
+            found[may_count] = inner_products(list(compress(windows, may_count)), weights) + bias
+            return found
+
+        return cls(margins, outlines_of(word for word, factor in zip(words, coefficients) if factor > 0), floor)
 
     def worst(self, texts: pa.Array) -> pa.StructArray:
         """Each text's greatest margin and its window: of tied ones the shortest, and the empty one at the floor."""

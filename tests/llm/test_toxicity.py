@@ -9,7 +9,15 @@ import pandas as pd
 import pytest
 
 from termsight.llm import jobs
-from termsight.llm.string_kernel import DECAY, MAX_SKIPPED, SUBSEQUENCE_LENGTHS, Landmarks, fit_svm, inner_products
+from termsight.llm.string_kernel import (
+    DECAY,
+    MAX_SKIPPED,
+    SUBSEQUENCE_LENGTHS,
+    Landmarks,
+    fit_svm,
+    inner_products,
+    upper_bounds,
+)
 from termsight.llm.toxicity import ToxicityModel, fit_on_sentences, keep_harmless, labelled_sentences, score_toxicity
 from termsight.runtime import small_table
 from tests.conftest import sample_dir
@@ -46,6 +54,15 @@ def test_the_kernel_equals_its_definition():
     np.testing.assert_allclose(inner_products(words, landmarks.collapsed(coefficients)), gram @ coefficients, atol=1e-5)
 
 
+def test_the_upper_bound_is_safe_and_is_exact_without_repeated_letters():
+    chance = np.random.default_rng(0)
+    words = ["".join(chance.choice(list("abcdé"), chance.integers(0, 12))) for _ in range(2_000)]
+    weights = Landmarks(words[:200]).collapsed(chance.normal(size=200))
+    excess = upper_bounds(words, weights) - np.maximum(inner_products(words, weights), 0)
+    assert excess.min() > -1e-5 and excess[[len(set(word)) == len(word) for word in words]].max() < 1e-5
+    assert upper_bounds([""], weights).tolist() == upper_bounds(["ab"], weights).tolist() == [0]
+
+
 def test_with_every_example_as_a_landmark_the_machine_is_the_exact_kernel_svm():
     words = [f"n{middle}t" for middle in sorted(set(prose(120, seed=1).lower().split()))]
     landmarks, chance = Landmarks(words), np.random.default_rng(0)
