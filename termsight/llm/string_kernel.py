@@ -7,6 +7,8 @@ features sparse. A "word" here is any short string, and may hold a space.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -23,9 +25,14 @@ FEATURE_BITS = 22
 _PATTERNS = [
     (0, *later) for length in SUBSEQUENCE_LENGTHS for later in combinations(range(1, length + MAX_SKIPPED), length - 1)
 ]
+_OPENINGS = [pattern for pattern in _PATTERNS if len(pattern) == min(SUBSEQUENCE_LENGTHS)]
 # A word's number, a feature and the letters skipped share 32 bits, which sort fastest.
 _SKIP_BITS = MAX_SKIPPED.bit_length()
 _WORDS_AT_ONCE = 1 << 32 - FEATURE_BITS - _SKIP_BITS
+_DECAYS = DECAY ** np.arange(1 << _SKIP_BITS)
+_WORDS_PER_WALK = 4_096
+# The table of openings ignores these low bits of a feature, so that it fits in the processor's cache.
+_IGNORED_BITS = 3
 _MAX_NEWTON_STEPS = 200
 
 
@@ -34,23 +41,38 @@ class _Letters:
 
     def __init__(self, words: list[str]):
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
-        ends = np.repeat(np.cumsum(lengths), lengths)
-        self.rows, self.room = np.repeat(np.arange(len(words)), lengths), ends - np.arange(len(codes))
-        self._anchors = _hashed(~(codes[ends - np.repeat(lengths, lengths)] << 32 | codes[ends - 1]))
-        self._hashes = [_hashed(codes + (place + 1 << 32)) for place in range(max(SUBSEQUENCE_LENGTHS))]
-
-    def features(self, pattern: tuple[int, ...]) -> np.ndarray:
-        """The feature of the subsequence that starts at each letter. It means nothing where the room is too small."""
-        found = self._anchors.copy()
-        for hashes, offset in zip(self._hashes, pattern):
-            found[: -offset or None] ^= hashes[offset:]
-        return found
-
-
-def _runs(words: list[str]) -> Iterator[tuple[slice, _Letters]]:
-    for first in range(0, len(words), _WORDS_AT_ONCE):
-        run = slice(first, min(first + _WORDS_AT_ONCE, len(words)))
+        self.codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        ends, sizes = np.cumsum(lengths)[lengths > 0], lengths[lengths > 0]
+        self.rows = np.repeat(np.arange(len(words)), lengths)
+        self.room = np.repeat(ends, sizes) - np.arange(len(self.codes))
+        self.hashes = _letter_hashes(int(self.codes.max(initial=0)).bit_length())
+        outlines = (self.codes[ends - sizes] << 32 | self.codes[ends - 1]).astype(np.uint64)
+        self._anchors = np.repeat(_hashed(~outlines), sizes)
+
+    def features(self, patterns: list[tuple[int, ...]]) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray]]:
+        """Each pattern, the feature of its subsequence that starts at each letter, and whether there is room for it."""
+        by_place = self.hashes[: max(map(len, patterns))].take(self.codes, axis=1)
+        for pattern in patterns:
+            found = self._anchors.copy()
+            for hashes, offset in zip(by_place, pattern):
+                found[: -offset or None] ^= hashes[offset:]
+            yield pattern, found, self.room > pattern[-1]
+
+
+def _hashed(values: np.ndarray) -> np.ndarray:
+    return (scrambled(values) >> 64 - FEATURE_BITS).astype(np.uint32)
+
+
+@cache
+def _letter_hashes(code_bits: int) -> np.ndarray:
+    """For each place in a subsequence, the hash of every code point of so many bits."""
+    codes = np.arange(1 << code_bits, dtype=np.uint64)
+    return np.stack([_hashed(codes + (place + 1 << 32)) for place in range(max(SUBSEQUENCE_LENGTHS))])
+
+
+def _runs(words: list[str], size: int = _WORDS_AT_ONCE) -> Iterator[tuple[slice, _Letters]]:
+    for first in range(0, len(words), size):
+        run = slice(first, min(first + size, len(words)))
         yield run, _Letters(words[run])
 
 
@@ -58,26 +80,26 @@ def _n_skipped(pattern: tuple[int, ...]) -> int:
     return pattern[-1] + 1 - len(pattern)
 
 
+def _subsequence_counts(letters: _Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the feature and the gap-weighted number of occurrences of each word's distinct subsequences."""
+    owners = letters.rows.astype(np.uint32) << FEATURE_BITS + _SKIP_BITS
+    occurrences = [
+        (owners | found << _SKIP_BITS | _n_skipped(pattern))[fits]
+        for pattern, found, fits in letters.features(_PATTERNS)
+    ]
+    keys = np.sort(np.concatenate(occurrences))
+    cells = keys >> _SKIP_BITS
+    is_first = np.diff(cells, prepend=~cells[:1]) != 0
+    counts = np.bincount(np.cumsum(is_first), _DECAYS[keys & (1 << _SKIP_BITS) - 1])[1:]
+    cells = cells[is_first].astype(np.int64)
+    return cells >> FEATURE_BITS, cells & (1 << FEATURE_BITS) - 1, counts
+
+
 def features(words: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Unit vectors whose inner products are the normalised kernel: per run of words, its rows, features and values."""
     for run, letters in _runs(words):
-        owners = letters.rows.astype(np.uint32) << FEATURE_BITS + _SKIP_BITS
-        found = [
-            (owners | letters.features(pattern) << _SKIP_BITS | _n_skipped(pattern))[letters.room > pattern[-1]]
-            for pattern in _PATTERNS
-        ]
-        keys = np.sort(np.concatenate(found))
-        cells = keys >> _SKIP_BITS
-        is_first = np.diff(cells, prepend=~cells[:1]) != 0
-        weights = (DECAY ** np.arange(1 << _SKIP_BITS))[keys & (1 << _SKIP_BITS) - 1]
-        values, cells = np.bincount(np.cumsum(is_first), weights)[1:], cells[is_first].astype(np.int64)
-        rows = cells >> FEATURE_BITS
-        values = values / np.sqrt(np.bincount(rows, values**2))[rows]
-        yield run, rows, cells & (1 << FEATURE_BITS) - 1, values
-
-
-def _hashed(values: np.ndarray) -> np.ndarray:
-    return (scrambled(values) >> 64 - FEATURE_BITS).astype(np.uint32)
+        rows, columns, counts = _subsequence_counts(letters)
+        yield run, rows, columns, counts / np.sqrt(np.bincount(rows, counts**2))[rows]
 
 
 class Landmarks:
@@ -102,37 +124,79 @@ class Landmarks:
             gram[run] = np.bincount(cells, products, gram[run].size).reshape(-1, len(self.words))
         return gram
 
-    def collapsed(self, coefficients: np.ndarray) -> np.ndarray:
+    def collapsed(self, coefficients: np.ndarray) -> "FeatureWeights":
         """A weighted sum of the landmarks as one weight per feature, for ``inner_products``."""
-        weights = np.zeros(1 << FEATURE_BITS, np.float32)
+        weights = np.full(1 << FEATURE_BITS, np.nan, np.float32)
+        weights[self._columns] = 0
         np.add.at(weights, self._columns, self._values * coefficients[self._rows])
-        return weights
-
-
-def inner_products(words: list[str], weights: np.ndarray) -> np.ndarray:
+        openings = np.zeros(len(weights) >> _IGNORED_BITS, bool)
+        for _, found, fits in _Letters(self.words).features(_OPENINGS):
+            openings[found[fits] >> _IGNORED_BITS] = True
+        return FeatureWeights(weights, openings)
+
+
+@dataclass(frozen=True)
+class FeatureWeights:
+    """The weight of each feature, NaN where no landmark has it, and a filter for the shortest of their subsequences."""
+
+    weights: np.ndarray
+    openings: np.ndarray
+
+    def sums(self, words: list[str]) -> np.ndarray:
+        """Each word's gap-weighted sum over the subsequences that it shares with a landmark.
+
+        A landmark that has a subsequence also has its beginning. So only shared subsequences are extended by a further
+        letter, and an ordinary word is done with after the shortest ones.
+        """
+        sums = np.zeros(len(words))
+        for run, letters in _runs(words, _WORDS_PER_WALK):
+            candidates = self._opened(letters)
+            for length in SUBSEQUENCE_LENGTHS:
+                lasts, found, skipped = map(np.concatenate, zip(*candidates))
+                weights = self.weights.take(found)
+                shared = np.flatnonzero(~np.isnan(weights))
+                lasts, found, skipped, weights = (values.take(shared) for values in (lasts, found, skipped, weights))
+                sums[run] += np.bincount(letters.rows[lasts], weights * _DECAYS.take(skipped), run.stop - run.start)
+                candidates = _extended(letters, length, lasts, found, skipped)
+        return sums
+
+    def _opened(self, letters: _Letters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The last letter's place, the feature and the letters skipped of shortest subsequences that may be shared."""
+        for pattern, found, fits in letters.features(_OPENINGS):
+            starts = np.flatnonzero(self.openings.take(found >> _IGNORED_BITS) & fits)
+            yield starts + pattern[-1], found[starts], np.full(len(starts), _n_skipped(pattern), np.int8)
+
+
+def _extended(
+    letters: _Letters, length: int, lasts: np.ndarray, found: np.ndarray, skipped: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Subsequences of ``length`` letters, each with every letter that may follow it."""
+    widest_gaps = np.minimum(MAX_SKIPPED - skipped, letters.room[lasts] - 2)
+    for gap in range(MAX_SKIPPED + 1):
+        going_on = np.flatnonzero(widest_gaps >= gap)
+        places = lasts[going_on] + (gap + 1)
+        yield places, found[going_on] ^ letters.hashes[length][letters.codes[places]], skipped[going_on] + gap
+
+
+def inner_products(words: list[str], weights: FeatureWeights) -> np.ndarray:
     """Each word's kernel with collapsed landmarks. The cost does not depend on how many they were."""
-    products = np.zeros(len(words))
-    for run, rows, columns, values in features(words):
-        products[run] = np.bincount(rows, values * weights[columns], run.stop - run.start)
-    return products
+    squares = np.zeros(len(words))
+    for run, letters in _runs(words):
+        rows, _, counts = _subsequence_counts(letters)
+        squares[run] = np.bincount(rows, counts**2, run.stop - run.start)
+    return weights.sums(words) / np.sqrt(np.maximum(squares, 1))
 
 
-def upper_bounds(words: list[str], weights: np.ndarray) -> np.ndarray:
+def upper_bounds(words: list[str], weights: FeatureWeights) -> np.ndarray:
     """No less than ``inner_products``, and cheaper, since equal subsequences are not sorted together.
 
-    Leaving them apart does not change the weighted sum, and can only understate the norm by which it is divided.
+    Leaving them apart does not change the weighted sum, and can only understate the norm by which it is divided. That
+    norm then depends on nothing but the word's length.
     """
-    bounds, decays = np.zeros(len(words)), {pattern: DECAY ** _n_skipped(pattern) for pattern in _PATTERNS}
-    squares_by_room = np.bincount([pattern[-1] + 1 for pattern in decays], np.square(list(decays.values()))).cumsum()
-    for run, letters in _runs(words):
-        by_reach = np.zeros((len(squares_by_room) - 1, len(letters.rows)), np.float32)
-        for pattern, decay in decays.items():
-            by_reach[pattern[-1]] += decay * weights.take(letters.features(pattern))
-        per_letter = sum(sums * (letters.room > reach) for reach, sums in enumerate(by_reach))
-        squares = squares_by_room.take(letters.room, mode="clip")
-        sums, squares = (np.bincount(letters.rows, part, run.stop - run.start) for part in (per_letter, squares))
-        bounds[run] = np.maximum(sums, 0) / np.sqrt(np.maximum(squares, 1))
-    return bounds
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    sizes = np.arange(lengths.max(initial=0) + 1)
+    squares = sum(np.maximum(sizes - pattern[-1], 0) * _DECAYS[_n_skipped(pattern)] ** 2 for pattern in _PATTERNS)
+    return np.maximum(weights.sums(words), 0) / np.sqrt(np.maximum(squares, 1))[lengths]
 
 
 def fit_svm(landmarks: Landmarks, words: list[str], signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:

@@ -11,7 +11,7 @@ they begin and end with the same letters. So ordinary words that merely contain
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, compress
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,8 @@ PLAINLY_CLEAN_SHARE = 1 / 8
 
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _VARIANTS_PER_KIND = 12
+# A bound is raised by this share, so that rounding never puts it below the margin.
+_ROUNDING = 1e-9
 # What can become of a letter. One character before it is a disguise. Dropping or replacing it makes another word, and
 # so does a whole syllable before it.
 _DISGUISING = "*{}"
@@ -201,39 +203,66 @@ def _worst_window(scorer: WorkerLocal, text: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """``margins`` scores windows. Only those with one of the ``outlines`` can score above ``floor``."""
+    """``margins`` scores windows, and the cheaper ``bounds`` never scores them lower.
+
+    Only windows with one of the ``outlines`` can score above ``floor``.
+    """
 
     margins: Callable[[list[str]], np.ndarray]
+    bounds: Callable[[list[str]], np.ndarray]
     outlines: np.ndarray
     floor: float
 
     @classmethod
     def of_table(cls, table: dict[str, float]) -> "_Scorer":
-        return cls(lambda windows: np.array([table.get(window, 0.0) for window in windows]), outlines_of(table), 0.0)
+        def looked_up(windows: list[str]) -> np.ndarray:
+            return np.array([table.get(window, 0.0) for window in windows])
+
+        return cls(looked_up, looked_up, outlines_of(table), 0.0)
 
     @classmethod
     def of_model(cls, words: tuple[str, ...], coefficients: tuple[float, ...], bias: float, floor: float) -> "_Scorer":
-        """The exact kernel is worked out only for the windows whose upper bound is above ``floor``."""
         weights = Landmarks(list(words) or [""]).collapsed(np.array(coefficients or [0.0]))
-
-        def margins(windows: list[str]) -> np.ndarray:
-            if floor == bias:
-                return inner_products(windows, weights) + bias
-            found, may_count = np.full(len(windows), floor), upper_bounds(windows, weights) + bias > floor
-            found[may_count] = inner_products(list(compress(windows, may_count)), weights) + bias
-            return found
-
-        return cls(margins, outlines_of(word for word, factor in zip(words, coefficients) if factor > 0), floor)
+        return cls(
+            lambda windows: inner_products(windows, weights) + bias,
+            lambda windows: upper_bounds(windows, weights) * (1 + _ROUNDING) + bias,
+            outlines_of(word for word, factor in zip(words, coefficients) if factor > 0),
+            floor,
+        )
 
     def worst(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's greatest margin and its window: of tied ones the shortest, and the empty one at the floor."""
+        """Each text's greatest margin and its window: of tied ones the shortest, and the empty one at the floor.
+
+        A text's window with the greatest bound is scored first. Of its others, only those whose bound reaches that
+        margin can matter.
+        """
         owners, windows = windows_of(texts, self.outlines)
         coded = windows.dictionary_encode()
-        known = pa.concat_arrays([coded.dictionary, pa.array([""])])
-        margins = np.append(self.margins(strings(coded.dictionary)), self.floor)
+        ids = coded.indices.to_numpy()
+        bounds = self.bounds(strings(coded.dictionary))[ids]
+        owners, ids, bounds = (values[bounds > self.floor] for values in (owners, ids, bounds))
+
+        def greatest(values: np.ndarray) -> np.ndarray:
+            per_text = np.full(len(texts), self.floor)
+            np.maximum.at(per_text, owners, values)
+            return per_text[owners]
+
+        margins, leading = np.full(len(coded.dictionary), self.floor), np.unique(ids[bounds == greatest(bounds)])
+        margins[leading] = self.margins(strings(coded.dictionary.take(leading)))
+        contends = bounds >= greatest(margins[ids])
+        rivals = np.setdiff1d(ids[contends], leading)
+        margins[rivals] = self.margins(strings(coded.dictionary.take(rivals)))
+        scored, places = np.unique(ids[contends], return_inverse=True)
+        return self._best(len(texts), owners[contends], places, coded.dictionary.take(scored), margins[scored])
+
+    def _best(
+        self, n_texts: int, owners: np.ndarray, places: np.ndarray, windows: pa.Array, margins: np.ndarray
+    ) -> pa.StructArray:
+        """Text ``owners[i]`` holds ``windows[places[i]]``."""
+        known, margins = pa.concat_arrays([windows, pa.array([""])]), np.append(margins, self.floor)
         keys = pa.table({"margin": -margins, "size": pc.binary_length(known), "window": known})
         order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
         ranks = np.argsort(order)
-        best = np.full(len(texts), ranks[-1])
-        np.minimum.at(best, owners, ranks[coded.indices.to_numpy()])
+        best = np.full(n_texts, ranks[-1])
+        np.minimum.at(best, owners, ranks[places])
         return struct_of(margin=margins[order[best]], window=known.take(order[best]))

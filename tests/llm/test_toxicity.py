@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,14 @@ from termsight.llm.string_kernel import (
     inner_products,
     upper_bounds,
 )
-from termsight.llm.toxicity import ToxicityModel, fit_on_sentences, keep_harmless, labelled_sentences, score_toxicity
+from termsight.llm.toxicity import (
+    LOG_ODDS_PER_MARGIN,
+    ToxicityModel,
+    fit_on_sentences,
+    keep_harmless,
+    labelled_sentences,
+    score_toxicity,
+)
 from termsight.runtime import small_table
 from tests.conftest import sample_dir
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, keeps_own_columns, prose, with_clashes
@@ -98,6 +105,17 @@ def test_words_that_only_resemble_an_insult_stay_clean_and_two_words_can_be_one(
     assert sorted(row.text[6:-4] for row in keep_harmless(docs, model).collect()) == sorted(harmless)
 
 
+def test_a_score_is_that_of_the_worst_of_all_windows(spark, model):
+    chance = np.random.default_rng(0)
+    garbled = ["".join(letter * chance.choice([0, 1, 1, 1, 2]) for letter in insult) or "a" for insult in INSULTS * 100]
+    texts = [[str(word) for word in chance.choice(garbled, 1 + n % 5)] + ["ba", "ce"] for n in range(200)]
+    weights = Landmarks(list(model.landmarks)).collapsed(np.array(model.coefficients))
+    margins = [inner_products([*words, *map(" ".join, pairwise(words))], weights).max() + model.bias for words in texts]
+    expected = 1 / (1 + np.exp(-LOG_ODDS_PER_MARGIN * np.maximum(margins, model.floor)))
+    scored = score_toxicity(documents(spark, enumerate(map(" ".join, texts))), model)
+    assert by_key(scored, "doc_id", "score") == pytest.approx(dict(enumerate(expected)))
+
+
 def test_a_margin_of_exactly_zero_is_toxic(spark):
     docs, undecided = documents(spark, [(1, "one")]), ToxicityModel(bias=0.0)
     assert score_toxicity(docs, undecided).first()[-2:] == (0.5, 1) and keep_harmless(docs, undecided).isEmpty()
