@@ -10,6 +10,7 @@ from termsight.models.explanations import explain_risks
 from termsight.models.quality import risk_quality
 from termsight.operators import advising, assignments, extracts, feed_files
 from termsight.operators.features import feature_table, page_view_block
+from termsight.operators.key_set import KeySet
 from termsight.plans.campus import TRAINING_TABLES, Campus
 from termsight.plans.models import saved_risk_model, tested_risks
 from termsight.plans.new_term import silent_registrations
@@ -82,7 +83,7 @@ def risk_group_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     """Check on the held-out term whether one risk model is equally accurate for all groups of students."""
     campus, store = Campus.open(spark, data_dir, *TRAINING_TABLES, "term_records"), TableStore(spark, output_dir)
     scored = tested_risks(campus, store).where("y IS NOT NULL")
-    students, page_views = scored.select("student_key"), campus["weekly_page_views"]
+    students, page_views = KeySet(scored, "student_key"), campus["weekly_page_views"]
     census = extracts.census_of(campus["term_records"], students, page_views, extracts.CENSUS_DAY)
     profiles = extracts.student_profile(campus["students"], students, page_views)
     cases = store.publish("audited_cases", advising.with_groups(scored, census, profiles))
