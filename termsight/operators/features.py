@@ -198,9 +198,11 @@ def _merged_in_buckets(blocks: Sequence[FeatureBlock], key: list[str]) -> DataFr
     grouping the union is the same full join. Only the small figures per course leave their bucket.
     """
     sides = {f"side_{number}": block.own.rows for number, block in enumerate(blocks)}
+    # Under their own names, keys that a filter has made non-null no longer match the buckets' columns in a union.
+    keys = [F.col(name).alias(f"key_{name}") for name in ENROLLMENT]
     stacked = union_all(
-        own.select(*ENROLLMENT, F.struct(*own.drop(*ENROLLMENT).columns).alias(side)) for side, own in sides.items()
-    )
+        own.select(*keys, F.struct(*own.drop(*ENROLLMENT).columns).alias(side)) for side, own in sides.items()
+    ).withColumnsRenamed({f"key_{name}": name for name in ENROLLMENT})
     present = [F.first(side, ignorenulls=True).alias(side) for side in sides]
     rows = stacked.groupBy(ENROLLMENT_BY_ACCOUNT).agg(*present).select(*ENROLLMENT, *(f"{side}.*" for side in sides))
     for figures in sorted((peers for block in blocks for peers in block.peers), key=lambda peers: peers.keys != key):
