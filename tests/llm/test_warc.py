@@ -105,7 +105,12 @@ def test_revisits_of_other_crawlers_follow_their_payload_to_the_earliest_capture
     assert (tmp_path / "twice/old/b.warc").read_bytes().startswith(b"WARC/1.1\r\n")
 
 
-@pytest.mark.parametrize("content", [foreign(1, "response", b"block")[:-6], gzip.compress(b"WARC/1.0")[:-4], b"<p>"])
+# These damaged files are made up for the test.
+@pytest.mark.parametrize(
+    "content",
+    [foreign(1, "response", b"block")[:-6], gzip.compress(b"WARC/1.0")[:-4], b"<p>"],
+    ids=["cut_record", "cut_gzip", "no_archive"],
+)
 def test_a_damaged_archive_is_named(spark, tmp_path, content):
     (tmp_path / "bad.warc").write_bytes(content)
     with pytest.raises((PythonException, Py4JJavaError), match=re.escape("bad.warc: ")):
