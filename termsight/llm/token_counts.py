@@ -49,21 +49,26 @@ def apply_edits(indexed: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
     * An edit that overlaps an earlier one starts where that one ends. Places outside the text move to its edge.
     * A null ``end`` inserts and a null ``replacement`` deletes. Edits without ``start`` or a document are ignored.
 
-    Documents without edits stay as they are, except that a null text becomes the empty one. A row with a null
-    tree is indexed first. A document's distinct edits are held in one row with its text.
+    Documents without edits stay as they are, except that a null text becomes the empty one, and neither their texts
+    nor their trees are sent to Python. A row with a null tree is indexed first. A document's distinct edits are held
+    in one row with its text.
     """
     encoder = WorkerLocal(indexed.sparkSession, PieceEncoder.of_library, read_tokenizer(tokenizer_path))
-    patch = unused_name(indexed, "_patch")
+    patch, revision = unused_name(indexed, "_patch"), unused_name(indexed, "_revision")
     edit = F.struct(
         F.col("start").cast("bigint").alias("start"),
         F.coalesce("end", "start").cast("bigint").alias("end"),
         text_or_empty("replacement").alias("replacement"),
     )
     patches = edits.where(F.isnotnull("start")).groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias(patch))
-    rows = F.struct(text_or_empty().alias("text"), "token_tree", F.col(patch).alias("edits"))
+    text, nothing = text_or_empty().alias("text"), F.lit(0).cast("bigint")
+    is_outdated = F.isnotnull(patch) | F.isnull("token_tree") | F.isnull("n_tokens")
+    rows = F.when(is_outdated, F.struct(text, "token_tree", F.col(patch).alias("edits")))
     fields = f"text string, {_INDEX_FIELDS}, n_edits bigint, n_chars_encoded bigint"
-    edited = map_slices(rows, lambda some: _edited(some, encoder.get()), fields, MEMO_SLICE_BYTES)
-    return with_fields(lookup_join(indexed, patches, ["doc_id"], "left"), edited).drop(patch)
+    edited = map_slices(rows, lambda some: _edited_unless_null(some, encoder.get()), fields, MEMO_SLICE_BYTES)
+    unchanged = F.struct(text, "n_tokens", "token_tree", nothing.alias("n_edits"), nothing.alias("n_chars_encoded"))
+    revised = lookup_join(indexed, patches, ["doc_id"], "left").withColumn(revision, edited)
+    return with_fields(revised, F.coalesce(revision, unchanged)).drop(patch, revision)
 
 
 @dataclass
@@ -97,6 +102,11 @@ def _touched_regions(text: str, tree: SegmentTree, edits: Iterable[dict]) -> lis
     return regions
 
 
+def _edited_unless_null(rows: pa.StructArray, encoder: PieceEncoder) -> pa.StructArray:
+    is_given = rows.is_valid().to_numpy(zero_copy_only=False)
+    return _edited(rows.drop_null(), encoder).take(pa.array(np.cumsum(is_given) - 1, mask=~is_given))
+
+
 def _edited(rows: pa.StructArray, encoder: PieceEncoder) -> pa.StructArray:
     texts = strings(rows.field("text"))
     unindexed = iter(_segments(rows.field("text").filter(rows.field("token_tree").is_null()), encoder))
@@ -143,7 +153,8 @@ def _segments(texts: pa.Array, encoder: PieceEncoder) -> list[np.ndarray]:
 
 def _stored(trees: list[SegmentTree]) -> dict[str, pa.Array]:
     bounds = offsets_of([tree.sums.size for tree in trees]).astype(np.int32)
+    sums = np.concatenate([np.zeros(0, np.int32), *(tree.sums.ravel() for tree in trees)])
     return {
         "n_tokens": pa.array([tree.n_tokens for tree in trees], pa.int64()),
-        "token_tree": pa.ListArray.from_arrays(bounds, np.concatenate([tree.sums.ravel() for tree in trees])),
+        "token_tree": pa.ListArray.from_arrays(bounds, sums),
     }

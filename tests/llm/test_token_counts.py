@@ -79,6 +79,16 @@ def test_a_row_without_a_tree_is_indexed_first(spark, byte_path):
     assert by_key(edited, "doc_id", "n_tokens") == {1: 2, 2: 3, 3: 0}
 
 
+def test_the_trees_of_unedited_documents_are_not_opened(spark, byte_path):
+    # This damaged tree is made up for the test: a worker that opened it would fail.
+    stored = [(1, "kept", 7, [1, 2, 3]), (2, "two words", None, None), (3, None, 0, [1, 2, 3])]
+    indexed = small_table(spark, stored, "doc_id bigint, text string, n_tokens bigint, token_tree array<int>")
+    edited = apply_edits(indexed.coalesce(1), small_table(spark, [(2, 3, 3, " more")], EDITS), byte_path)
+    assert by_key(edited, "doc_id", "text n_tokens n_edits") == {
+        1: ("kept", 7, 0), 2: ("two more words", 3, 1), 3: ("", 0, 0),
+    }
+
+
 def test_empty_tables_change_nothing(spark, byte_path):
     no_edits = small_table(spark, [], EDITS)
     assert apply_edits(index_tokens(documents(spark, []), byte_path), no_edits, byte_path).collect() == []
