@@ -22,7 +22,8 @@ from termsight.runtime import stage
 RECORD_OVERHEAD_BYTES = 8
 SAMPLES_PER_RANGE = 8
 RANGE_BYTES = 256 << 20
-# No range has to be lighter than this share of the data. That bounds the splitters that the plan carries.
+# A range is lighter than this share of the data only where the tolerance needs it to be. So the splitters that the plan
+# carries grow with the shards that are asked for, and not with the data.
 FINEST_SHARE = 2**-18
 
 
@@ -38,9 +39,11 @@ def assign_shards(
     Every row gets a slot of its own, also a repeated one or one with null ``doc_id`` or text; a null text has no
     bytes. Ties are ordered by ``doc_id``, so the result does not depend on how the input is partitioned. With few
     or very large records some shards stay empty. Columns with the four names are replaced.
+
+    Spark's driver holds about ``2 * n_shards / tolerance`` splitters, so widen the tolerance for very many shards.
     """
-    if n_shards < 1 or tolerance / n_shards < FINEST_SHARE:
-        raise ValueError(f"n_shards must be from 1 to {int(tolerance / FINEST_SHARE)} at a tolerance of {tolerance}")
+    if n_shards < 1 or tolerance <= 0:
+        raise ValueError("n_shards and tolerance must be positive")
     key, range_ = unused_name(docs, "_key"), unused_name(docs, "_range")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES
     # This merges nothing. It keeps Spark from working through an in-memory table on the driver.
@@ -48,7 +51,7 @@ def assign_shards(
 
     measured = stage(records.select("doc_id", "size", key))
     total, largest = measured.selectExpr("coalesce(sum(size), 1)", "coalesce(max(size), 1)").first()
-    range_bytes = max(total * FINEST_SHARE, min(total * tolerance / n_shards, RANGE_BYTES))
+    range_bytes = min(total * tolerance / n_shards, max(total * FINEST_SHARE, RANGE_BYTES))
     limit = int(max(largest, range_bytes))
     heavy = heavy_keys(measured, key, F.col("size"), limit)
     records, measured = salt_heavy_keys(records, measured, key, F.col("size"), limit, heavy)
@@ -88,9 +91,10 @@ def _fitting_ranges(keys: DataFrame, range_bytes: float, limit: int, borders: se
     No range has more than ``limit`` bytes in all, or more than ``range_bytes`` beside its heaviest key.
     """
     is_overfull = F.expr(f"count(*) > 1 AND sum(size) > least({limit}, max(size) + {int(range_bytes)}) AS overfull")
-    splitters, overfull = [], [0]
+    splitters, overfull = [], {0}
     for attempt in count():
-        crowded = keys.withColumn("range", range_of(F.col("key"), splitters)).where(F.col("range").isin(overfull))
+        is_crowded = long_array([int(number in overfull) for number in range(len(splitters) + 1)])
+        crowded = keys.where(F.get(is_crowded, range_of(F.col("key"), splitters)) == 1)
         sampled = _sampled_splitters(crowded, range_bytes / 2 ** (attempt + 1), attempt)
         splitters = sorted({*splitters, *sampled, *borders})
         ranges = (
@@ -98,7 +102,7 @@ def _fitting_ranges(keys: DataFrame, range_bytes: float, limit: int, borders: se
             .agg(F.sum("rows").alias("rows"), F.sum("size").alias("bytes"), is_overfull)
             .collect()
         )
-        overfull = [row.range for row in ranges if row.overfull]
+        overfull = {row.range for row in ranges if row.overfull}
         if not overfull:
             return splitters, sorted(ranges)
 

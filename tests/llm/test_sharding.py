@@ -54,6 +54,13 @@ def test_groups_of_equal_texts_stay_whole_wherever_a_shard_has_room(spark):
     assert rows.is_split.equals(rows.groupby("text").shard.transform("nunique") > 1) and rows.is_split.sum() == 1_500
 
 
+def test_many_thousand_shards_are_balanced(spark):
+    docs = spark.range(18_000).selectExpr("id AS doc_id", "lpad(id, 5 + id % 3, 'x') AS text")
+    rows = assign_shards(docs, 6_000).toPandas()
+    assert_balanced(rows, 6_000)
+    assert len(rows) == 18_000 and rows.shard.nunique() == 6_000
+
+
 def test_overfull_ranges_of_a_poor_sample_are_subdivided(spark, monkeypatch):
     monkeypatch.setattr(sharding, "SAMPLES_PER_RANGE", 1)
     assert_balanced(assign_shards(documents(spark, VARIED), 20, tolerance=0.05).toPandas(), 20, tolerance=0.05)
