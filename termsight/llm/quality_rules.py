@@ -3,6 +3,9 @@
 The ratio compares two multinomials over hashed words and word pairs, one counted on trusted documents and one on
 the whole raw corpus (as in Xie et al., 2023). Text that the corpus has much more of than the trusted sample has
 scores far below zero. Tasks send only their counts per bucket, and the model's size is fixed by ``n_buckets``.
+
+Each word is also counted by its shape, in which runs of letters and digits are collapsed. Markup and garbled words
+are each too rare to be evidence, but they share a few shapes, in any language.
 """
 
 from collections.abc import Iterator
@@ -60,7 +63,7 @@ def apply_rules(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float =
     def measure(texts: pa.Array) -> pa.StructArray:
         words, ratios = Words(texts), shared.value
         total = sum(words.per_text(ratios[buckets] * is_whole) for buckets, is_whole in _ngrams(words, len(ratios)))
-        n_ngrams = sum(np.maximum(words.counts - width + 1, 0) for width in NGRAM_WIDTHS)
+        n_ngrams = words.counts + sum(np.maximum(words.counts - width + 1, 0) for width in NGRAM_WIDTHS)
         return struct_of(
             n_words=words.counts,
             word_chars=words.per_text(words.lengths()).astype(np.int64),
@@ -95,7 +98,8 @@ def _bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:
 
 
 def _ngrams(words: Words, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per width, the bucket of the n-gram that starts at each word, and whether the text is long enough for it."""
+    """Per kind of n-gram, the bucket of the one that starts at each word, and whether the text has room for it."""
+    yield (words.shape_hashes() % np.uint64(n_buckets)).view(np.int64), words.remaining > 0
     for width in NGRAM_WIDTHS:
         yield (words.window_hashes(width) % np.uint64(n_buckets)).view(np.int64), words.remaining >= width
 

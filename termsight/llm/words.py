@@ -10,6 +10,8 @@ import xxhash
 from termsight.llm.tasks import offsets_of
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# What stands in a word's shape for a run of capitals, of other letters, and of digits.
+_SHAPE_MARKS = {r"\p{Lu}+": "A", r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}]+": "a", r"\p{N}+": "0"}
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -53,7 +55,19 @@ class Words:
             combined[:-step] += self._hashes[step:] * (self.remaining[:-step] > step)
         return scrambled(combined)
 
+    def shape_hashes(self) -> np.ndarray:
+        """For each word, a 64-bit hash of its shape. That of ``Room-101!`` is ``Aa-0!``."""
+        shapes = self.vocabulary
+        for run, mark in _SHAPE_MARKS.items():
+            shapes = pc.replace_substring_regex(shapes, run, mark)
+        coded = shapes.dictionary_encode()
+        return _hashed(coded.dictionary)[coded.indices.to_numpy()][self.ids]
+
     @cached_property
     def _hashes(self) -> np.ndarray:
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+        return _hashed(self.vocabulary)[self.ids]
+
+
+def _hashed(values: pa.Array) -> np.ndarray:
+    spellings = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))

@@ -1,6 +1,7 @@
 """The rule measures and the likelihood ratio. The spam is made up for the tests."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -44,7 +45,8 @@ def test_measures_worked_by_hand(spark):
 def test_the_ratio_equals_that_of_unhashed_counts_and_rejects_spam(spark):
     def ngrams(text: str) -> list:
         words = text.split()
-        return [*words, *zip(words, words[1:])]
+        marks = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in text)
+        return [*words, *zip(words, words[1:]), *zip(re.sub(r"([Aa0])\1+", r"\1", marks).split())]
 
     clean = [prose(100, seed) for seed in range(60)]
     raw = [*clean, *(prose(50, seed).replace(" ", " BUY ") for seed in range(100, 110)), ""]
@@ -62,6 +64,13 @@ def test_the_ratio_equals_that_of_unhashed_counts_and_rejects_spam(spark):
     }
 
 
+def test_words_that_each_occur_once_are_judged_by_their_shape(spark):
+    markup = " ".join(f"<td>{n}</td>" for n in range(200))
+    docs = documents(spark, enumerate([*(prose(100, seed) for seed in range(20)), markup]))
+    judged = apply_rules(docs, fit_log_ratios(docs.where("doc_id < 10"), docs))
+    assert by_key(judged, "doc_id", "kept") == {n: n < 20 for n in range(21)}
+
+
 def test_long_and_repeated_rows_pass_when_nothing_is_trusted(spark):
     docs = documents(spark, [(1, LONG_TEXT), (2, prose(60, 1)), (2, prose(60, 1)), (None, prose(60, 2))])
     judged = apply_rules(docs, fit_log_ratios(docs.limit(0), docs)).select("n_words", "log_ratio", "kept")
