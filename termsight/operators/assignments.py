@@ -1,8 +1,8 @@
 """The assignment feed in long form: one row per enrollment and week.
 
-The raw feed holds every pull of a week, and exact repeats. All operators first reduce it with a
-partial aggregate, so a row repeated a billion times leaves each task once. Windows come after
-that and span only the distinct weeks of one enrollment.
+The raw feed holds every pull of a week, and exact repeats. All operators first reduce it to its
+current rows, in tasks of bounded size; a row repeated a billion times is merged where it is read.
+Windows come after that and span only the distinct weeks of one enrollment.
 """
 
 from collections.abc import Iterable
@@ -14,6 +14,7 @@ from termsight.functions.numbers import final_score, finite_sql, ratio, score_ra
 from termsight.functions.weeks import TERM_WEEKS, weeks_through
 from termsight.keys import ENROLLMENT, ENROLLMENT_BY_ACCOUNT, ENROLLMENT_WEEK, has_key
 from termsight.operators.joins import broadcast_if_small
+from termsight.operators.partitioning import merge_by_enrollment
 from termsight.runtime import stage
 from termsight.sources.schemas import ASSIGNMENT_MEASURES
 
@@ -58,9 +59,14 @@ def latest_pulls(pulls: DataFrame) -> DataFrame:
     return pulls.groupBy(ENROLLMENT_WEEK).agg(*newest, F.max("pulled_at").alias("pulled_at"))
 
 
+def current_pulls(pulls: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """``latest_pulls`` of a stored feed of any size, with the weeks of an enrollment in one partition."""
+    return merge_by_enrollment(pulls, latest_pulls, n_tasks)
+
+
 def assignment_panel(assignments: DataFrame) -> DataFrame:
     """The current version of each enrollment's week."""
-    return latest_pulls(valid_pulls(assignments))
+    return current_pulls(valid_pulls(assignments))
 
 
 def _zero_point_course_ids(pulls: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def zero_point_courses(assignments: DataFrame) -> DataFrame:
     """The sites that ``graded_pulls`` leaves out, and how much data goes with each."""
     pulls = valid_pulls(assignments)
     return (
-        latest_pulls(pulls.join(_zero_point_course_ids(pulls), "course_id", "left_semi"))
+        current_pulls(pulls.join(_zero_point_course_ids(pulls), "course_id", "left_semi"))
         .groupBy("course_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -162,7 +168,7 @@ def week_grid(assignments: DataFrame, weeks: Iterable[int] = weeks_through(TERM_
     entry = F.when(F.isnotnull("week"), F.struct("week", F.struct(*ASSIGNMENT_MEASURES)))
     found = F.try_element_at("by_week", F.col("week"))
     return (
-        latest_pulls(on_grid)
+        current_pulls(on_grid)
         .groupBy(ENROLLMENT_BY_ACCOUNT)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("by_week"))
         .withColumn("week", F.explode(F.lit(grid)))

@@ -22,7 +22,7 @@ from termsight.functions.weeks import (
     weeks_through,
 )
 from termsight.keys import ACCOUNT_TERM, COURSE_TERM, ENROLLMENT, ENROLLMENT_BY_ACCOUNT, has_key
-from termsight.operators.assignments import ACCOUNT_LOAD, latest_pulls
+from termsight.operators.assignments import ACCOUNT_LOAD, current_pulls
 from termsight.operators.joins import broadcast_if_small, full_join, lookup_join, union_all
 from termsight.runtime import stage
 
@@ -70,10 +70,15 @@ class FeatureBlock:
 def assignment_block(pulls: DataFrame, last_week: int = TERM_WEEKS, with_final_score: bool = True) -> FeatureBlock:
     """Assignment features from ``graded_pulls``."""
     if not with_final_score:
-        # Later weeks only prove that the enrollment exists, so they shrink to one row before the shuffle.
-        pulls = pulls.withColumn("week", F.least("week", F.lit(last_week + 1)))
+        # Later weeks only prove that the enrollment exists, so they travel without values and shrink to one row.
+        values = {name: F.when(F.col("week") <= last_week, F.col(name)) for name in pulls.drop(*ENROLLMENT).columns}
+        pulls = pulls.withColumns(values | {"week": F.least("week", F.lit(last_week + 1))})
     # Both sets of figures read this one shuffle of narrow rows, in which an enrollment's weeks lie together.
-    return panel_block(latest_pulls(pulls).repartition(*ENROLLMENT_BY_ACCOUNT), last_week, with_final_score)
+    panel = current_pulls(pulls)
+    if not with_final_score:
+        # Few rows are left, so they are passed on, and the feed is not reduced again for each set of figures.
+        panel = panel.repartition(*ENROLLMENT_BY_ACCOUNT)
+    return panel_block(panel, last_week, with_final_score)
 
 
 def panel_block(panel: DataFrame, last_week: int, with_final_score: bool) -> FeatureBlock:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.keys import ACCOUNT_TERM, ENROLLMENT, ENROLLMENT_BY_ACCOUNT
-from termsight.operators.assignments import graded_pulls, latest_pulls
+from termsight.operators.assignments import current_pulls, graded_pulls
 from termsight.operators.features import greatest_counts
 from termsight.operators.joins import union_all
 from termsight.operators.scope import Feeds
@@ -41,7 +41,7 @@ class BucketedFeeds:
             return cls.open(store)
         spark, wide = store.spark, (feeds.page_views, feeds.url_counts)
         counts = [greatest_counts(feed, feed.drop(*ENROLLMENT).columns) for feed in wide]
-        current = in_parallel(spark, stage, [latest_pulls(graded_pulls(feeds.assignments)), *counts])
+        current = in_parallel(spark, stage, [current_pulls(graded_pulls(feeds.assignments)), *counts])
         n_rows, busiest = _account_sizes(current)
         n_buckets = n_buckets or max(math.ceil(n_rows / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
         key = ACCOUNT_TERM if busiest * n_buckets <= n_rows else ENROLLMENT_BY_ACCOUNT

@@ -15,7 +15,7 @@ from termsight.sources.tables import describe_inputs, read_table
 
 
 def _graded_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assignments.latest_pulls(assignments.graded_pulls(read_table(spark, data_dir, "weekly_assignments")))
+    return assignments.current_pulls(assignments.graded_pulls(read_table(spark, data_dir, "weekly_assignments")))
 
 
 @job
