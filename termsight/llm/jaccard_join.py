@@ -28,6 +28,7 @@ from termsight.llm.partenum import PartEnum, shingle_sets
 from termsight.llm.tasks import map_slices, offsets_of, struct_of
 from termsight.operators.components import connected_components
 from termsight.operators.joins import broadcast_if_small, lookup_join, with_group_totals
+from termsight.operators.partitioning import n_tasks_for
 from termsight.runtime import stage
 from termsight.session import runtime_defaults
 
@@ -126,34 +127,40 @@ def _joined(docs: DataFrame, shingle_words: int, threshold: float, block_shingle
     takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     profiles = described(texts, "n_shingles", "fingerprint", "n_signatures", "n_shared")
     profiles = stage(profiles.withColumn("fingerprint", F.when(takes_part, F.col("fingerprint"))))
+    n_class_tasks = n_tasks_for(docs.sparkSession, profiles.count())
     classes = stage(
         profiles.where(F.isnotnull("fingerprint"))
         .groupBy("fingerprint", "n_shingles", "n_signatures", "n_shared")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-        .withColumn("set_id", F.monotonically_increasing_id())
+        .withColumn("set_id", F.monotonically_increasing_id()),
+        n_class_tasks,
     )
 
     # Signatures are computed again rather than staged, since they would take as much disk as the texts.
     with runtime_defaults(docs.sparkSession, _SMALL_BATCHES):
-        suspects = stage(_possibly_linked(classes, described(texts.where(F.isnotnull("doc_id")), "signatures")))
-    wanted = broadcast_if_small(suspects.withColumnRenamed("fingerprint", "wanted"), suspects.count())
+        signed = described(texts.where(F.isnotnull("doc_id")), "signatures")
+        suspects = stage(_possibly_linked(classes, signed), n_class_tasks)
+    # The many steps that follow see only the suspects, and take as many tasks as those need.
+    n_suspects, n_shingles = suspects.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").first()
+    n_tasks = n_tasks_for(docs.sparkSession, n_shingles)
+    wanted = broadcast_if_small(suspects.withColumnRenamed("fingerprint", "wanted"), n_suspects)
     sets = described(texts.join(wanted, "doc_id"), "fingerprint", "shingles", "signatures")
-    sets = stage(sets.where("fingerprint = wanted").drop("fingerprint", "wanted").dropDuplicates(["set_id"]))
+    sets = stage(sets.where("fingerprint = wanted").drop("fingerprint", "wanted").dropDuplicates(["set_id"]), n_tasks)
 
     def verify(tile: pa.Table) -> pa.Table:
         return links_in_tile(tile, scheme.threshold)
 
-    twins = find_twins(sets, scheme.threshold)
+    twins = find_twins(sets, scheme.threshold, n_tasks)
     leads = twins.where("set_id = lead_id").selectExpr("set_id", "n_own", "leeway", "n_together AS n_copies")
-    neighbors = _neighborhoods(stage(leads.join(sets.drop("n_copies", "shingles"), "set_id")))
-    spokes = None if every_link else find_spokes(neighbors, sets, scheme.threshold, _SMALL_BLOCK_SETS)
+    neighbors = _neighborhoods(stage(leads.join(sets.drop("n_copies", "shingles"), "set_id"), n_tasks), n_tasks)
+    spokes = None if every_link else find_spokes(neighbors, sets, scheme.threshold, _SMALL_BLOCK_SETS, n_tasks)
     routes = _routes(neighbors, spokes, block_shingles)
     tiles = routes.join(leads, "set_id").join(sets.select("set_id", "shingles"), "set_id")
     tiles = tiles.select("set_id", "n_copies", "shingles", "block", F.explode("other_blocks").alias("other"))
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     links = tiles.groupBy("low", "high").applyInArrow(verify, LINK_FIELDS)
-    links = stage(links if spokes is None else links.union(spoke_links(spokes)))
-    return lookup_join(profiles, _connected(classes, twins, links), ["fingerprint"], "left").selectExpr(
+    links = stage(links if spokes is None else links.union(spoke_links(spokes).coalesce(n_tasks))).coalesce(n_tasks)
+    return lookup_join(profiles, _connected(classes, twins, links, n_class_tasks), ["fingerprint"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
 
@@ -203,7 +210,7 @@ def _possibly_linked(classes: DataFrame, signed: DataFrame) -> DataFrame:
     )
 
 
-def _neighborhoods(sets: DataFrame) -> DataFrame:
+def _neighborhoods(sets: DataFrame, n_tasks: int) -> DataFrame:
     """Per set that can still have a partner: ``set_id``, ``load``, its rarest ``signatures`` and a ``neighborhood``.
 
     Partners share ``n_shared`` signatures, so the rarest of those survives when each drops its ``n_shared - 1``
@@ -233,7 +240,8 @@ def _neighborhoods(sets: DataFrame) -> DataFrame:
             F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load"),
             F.col("buckets.signature").alias("signatures"),
             F.array_min("buckets.central")["set_id"].alias("neighborhood"),
-        )
+        ),
+        n_tasks,
     )
 
 
@@ -269,7 +277,7 @@ def _routes(neighbors: DataFrame, spokes: DataFrame | None, block_shingles: int)
     return lookup_join(placed, reached, ["signature", "hub_id"]).groupBy("set_id", "block").agg(others)
 
 
-def _connected(classes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
+def _connected(classes: DataFrame, twins: DataFrame, links: DataFrame, n_tasks: int) -> DataFrame:
     """``fingerprint``, ``component_id`` and ``n_links`` of the classes that have a link or a copy."""
     forest = links.where("set_id <> root_id").selectExpr("set_id AS a", "root_id AS b")
     of_leads = (
@@ -284,7 +292,8 @@ def _connected(classes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFr
         classes.join(of_sets.where("n_links > 0"), "set_id", "left")
         .withColumn("n_links", F.expr("coalesce(n_links, 0) + n_copies - 1"))
         .where("n_links > 0")
-        .select("fingerprint", "doc_id", "n_links", F.coalesce("component", "set_id").alias("component"))
+        .select("fingerprint", "doc_id", "n_links", F.coalesce("component", "set_id").alias("component")),
+        n_tasks,
     )
     least = F.min("doc_id").alias("component_id")
     return with_group_totals(members, ["component"], least).select("fingerprint", "component_id", "n_links")

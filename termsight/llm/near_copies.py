@@ -17,7 +17,7 @@ MAX_HUBS = 8
 _DIGEST_HASHES = {"low": "shingle", "high": "xxhash64(shingle)"}
 
 
-def find_twins(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def find_twins(sets: DataFrame, threshold: Fraction, n_tasks: int) -> DataFrame:
     """Group the sets of equal size that differ only in their own shingles, those that no other set has.
 
     Such twins, like copies of a page with a serial number each, overlap every other set alike. So one of them, the
@@ -42,16 +42,19 @@ def find_twins(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .join(own, "set_id", "left")
         .fillna(0)
         .withColumns({"leeway": leeway} | {half: F.expr(f"{half} ^ own_{half}") for half in _DIGEST_HASHES})
-        .where("leeway >= 0")
+        .where("leeway >= 0"),
+        n_tasks,
     )
     totals = F.min("set_id").alias("lead_id"), F.sum("n_copies").alias("n_together")
     are_linked = _is_similar(F.expr("n_shingles - n_own"), 2 * F.col("n_shingles"), threshold)
     n_twin_links = F.when(are_linked, F.expr("n_together - n_copies")).otherwise(0).alias("n_twin_links")
     twins = with_group_totals(stripped, ["n_shingles", "n_own", *_DIGEST_HASHES], *totals)
-    return stage(twins.select("set_id", "lead_id", "n_own", "leeway", "n_together", n_twin_links))
+    return stage(twins.select("set_id", "lead_id", "n_own", "leeway", "n_together", n_twin_links), n_tasks)
 
 
-def find_spokes(neighbors: DataFrame, sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame | None:
+def find_spokes(
+    neighbors: DataFrame, sets: DataFrame, threshold: Fraction, crowd: int, n_tasks: int
+) -> DataFrame | None:
     """``set_id`` and ``hub_id`` of the ``neighbors`` that are known to be connected to that hub; None without crowds.
 
     Comparing the spokes of one hub with each other cannot change any component. In a neighbourhood of more than
@@ -59,20 +62,21 @@ def find_spokes(neighbors: DataFrame, sets: DataFrame, threshold: Fraction, crow
     tried as a further hub, until two in a row have gathered no crowd. Hubs that share a spoke or link count as one.
     """
     members, links = neighbors.select("set_id", "neighborhood", "oddness"), []
-    hubs = stage(_crowds(members, crowd).withColumn("n_failures", F.lit(0)))
+    hubs = stage(_crowds(members, crowd).withColumn("n_failures", F.lit(0)), n_tasks)
     while len(links) < MAX_HUBS and not hubs.isEmpty():
-        pairs = stage(lookup_join(members, hubs, ["neighborhood"]).select("set_id", "hub_id"))
-        links.append(stage(_linked(pairs, sets, threshold)))
+        pairs = stage(lookup_join(members, hubs, ["neighborhood"]).select("set_id", "hub_id"), n_tasks)
+        links.append(_linked(pairs, sets, threshold, n_tasks))
         hubs = stage(
             _crowds(members.join(union_all(links), "set_id", "left_anti"), crowd)
             .join(hubs.selectExpr("neighborhood", "n_sets AS n_before", "n_failures"), "neighborhood")
             .withColumn("n_failures", F.expr(f"if(n_before - n_sets > {crowd}, 0, n_failures + 1)"))
-            .where("n_failures < 2")
+            .where("n_failures < 2"),
+            n_tasks,
         )
     if not links:
         return None
     spokes = union_all(links)
-    bridges = stage(_linked(_meeting_hubs(neighbors, spokes), sets, threshold))
+    bridges = _linked(_meeting_hubs(neighbors, spokes, n_tasks), sets, threshold, n_tasks)
     if len(links) == 1 and bridges.isEmpty():
         return spokes
     joined = connected_components(spokes.union(bridges).toDF("a", "b"))
@@ -84,19 +88,20 @@ def _crowds(members: DataFrame, crowd: int) -> DataFrame:
     return members.groupBy("neighborhood").agg(F.count("*").alias("n_sets"), central).where(F.col("n_sets") > crowd)
 
 
-def _meeting_hubs(neighbors: DataFrame, spokes: DataFrame) -> DataFrame:
+def _meeting_hubs(neighbors: DataFrame, spokes: DataFrame, n_tasks: int) -> DataFrame:
     """Each hub as a ``set_id``, with the least other hub whose spokes have a signature in common with its own."""
     reached = spokes.join(neighbors, "set_id").select("hub_id", F.explode("signatures").alias("signature")).distinct()
     met = with_group_totals(reached, ["signature"], F.min("hub_id").alias("least")).where("hub_id <> least")
-    return stage(met.selectExpr("hub_id AS set_id", "least AS hub_id").distinct())
+    return stage(met.selectExpr("hub_id AS set_id", "least AS hub_id").distinct(), n_tasks)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: Fraction, n_tasks: int) -> DataFrame:
     shingles = sets.select("set_id", "shingles")
-    of_hubs = KeySet(pairs.select("hub_id").distinct(), "hub_id").keep(shingles.toDF("hub_id", "of_hub"))
+    hubs = KeySet(pairs.select("hub_id").distinct().coalesce(n_tasks), "hub_id")
+    of_hubs = hubs.keep(shingles.toDF("hub_id", "of_hub"))
     overlap, both_sizes = F.size(F.array_intersect("shingles", "of_hub")), F.size("shingles") + F.size("of_hub")
     compared = lookup_join(pairs.join(KeySet(pairs, "set_id").keep(shingles), "set_id"), of_hubs, ["hub_id"])
-    return compared.where(_is_similar(overlap, both_sizes, threshold)).select("set_id", "hub_id")
+    return stage(compared.where(_is_similar(overlap, both_sizes, threshold)).select("set_id", "hub_id"), n_tasks)
 
 
 def spoke_links(spokes: DataFrame) -> DataFrame:

@@ -8,29 +8,36 @@ their own edges connect, which usually finishes small components at once.
 
 from functools import partial
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsight.operators import union_find
 from termsight.operators.joins import lookup_join
+from termsight.operators.partitioning import n_tasks_for
 from termsight.runtime import ship_with_tasks, stage
 
 NODES_PER_TASK = 1_000_000
+# The more edges a task sees together, the more it merges, so the tasks become fewer as the graph shrinks.
+EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for each end of the bigint edges ``a`` to ``b``. A component's label is any member."""
     ship_with_tasks(union_find)
-    labels = None
+    labels, edges = None, stage(edges)
+    n_edges = edges.count()
+    n_label_tasks = n_tasks_for(edges.sparkSession, 2 * n_edges)
     for seed in count():
+        n_tasks = max(ceil(n_edges / EDGES_PER_TASK), 1)
         merge_locally = partial(union_find.link_to_roots, seed=seed, max_nodes=nodes_per_task)
-        links = stage(edges.mapInArrow(merge_locally, union_find.LINK_SCHEMA))
-        renames = links.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
-        labels = renames if labels is None else stage(_renamed(labels, "component", renames))
+        links = stage(edges.coalesce(n_tasks).mapInArrow(merge_locally, union_find.LINK_SCHEMA))
+        renames = stage(links.groupBy("node").agg(F.min_by("root", "rank").alias("component")), n_tasks)
+        labels = renames if labels is None else stage(_renamed(labels, "component", renames), n_label_tasks)
         forest = links.where("node <> root").selectExpr("node AS a", "root AS b")
-        edges = stage(_renamed(_renamed(forest, "a", renames), "b", renames).where("a <> b").distinct())
-        if edges.isEmpty():
+        edges = stage(_renamed(_renamed(forest, "a", renames), "b", renames).where("a <> b").distinct(), n_tasks)
+        if not (n_edges := edges.count()):
             return labels
 
 

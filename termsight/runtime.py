@@ -36,12 +36,15 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="termsight-", ignore_cleanup_errors=True)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that reuse is cheap and survives the loss of executors."""
+def stage(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, so that reuse is cheap and survives the loss of executors.
+
+    Every partition costs a file, and a task in each later step. ``max_tasks`` limits them where the rows are few.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir(rows.sparkSession))
-    return rows.checkpoint()
+    return (rows.coalesce(max_tasks) if max_tasks else rows).checkpoint()
 
 
 def stage_as_parquet(rows: DataFrame, *partition_by: str) -> DataFrame:

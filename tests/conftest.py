@@ -76,6 +76,22 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def staged_partitions(spark, configure, monkeypatch) -> list[int]:
+    """The number of partitions of each staged result, in a session that shuffles even a few rows into 211."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 211})
+    found, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def counted(rows):
+        staged = checkpoint(rows)
+        found.append(staged.rdd.getNumPartitions())
+        return staged
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    return found
+
+
 @pytest.fixture
 def like_a_cluster(configure):
     """Keep even tiny inputs spread over many partitions and shuffled for every join."""

@@ -120,6 +120,14 @@ def test_copies_far_from_the_first_hub_gather_at_further_ones(spark, monkeypatch
     assert sum(len(row.other_blocks) for row in routed[0].collect()) <= len(rows)
 
 
+def test_a_small_crowd_is_not_staged_in_every_shuffle_partition(spark, staged_partitions):
+    chance, text = random.Random(0), prose(400, seed=10)
+    docs = documents(spark, [(0, text), *((n, altered(text, 3, chance)) for n in range(1, 200))])
+    assert similarity_components(docs, 3, 0.9).where("component_id = 0").count() == 200
+    # Only the tiles, whose work is not in proportion to their rows, are spread that far.
+    assert sum(n > 200 for n in staged_partitions) <= 1
+
+
 def test_twins_link_among_themselves_through_others_or_not_at_all(spark):
     # With one word added, twins of 20 words just link. Those of 19 and 11 link only to their original, of 10 to none.
     texts = [prose(size, seed=size) for size in (10, 11, 19, 20)]
