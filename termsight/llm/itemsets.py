@@ -12,21 +12,21 @@ under their own spelling, and the counts stay exact however full the table is.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsight.llm.columns import text_or_empty
+from termsight.llm.tallies import SETTLED, TALLY_FIELDS, Tallies, pack
 from termsight.llm.tasks import slices
 from termsight.llm.words import Words
-from termsight.runtime import shared_dir, stage, stage_as_parquet
+from termsight.runtime import stage, stage_as_parquet
 from termsight.session import runtime_defaults
 
 UNKNOWN_LANGUAGE = "und"
@@ -39,7 +39,6 @@ _NEVER = 255
 # Phrases that share a cell are told apart by this many more bits of their hash, so their counts seldom add up.
 _SPARE_BITS = 8
 _SLICE_BYTES = 4 << 20
-_TALLY_FIELDS = "lang string, phrase string, n_words int, count bigint, key bigint, since int"
 _FOLDING = bytes.maketrans(
     PIECE_ENDS + string.ascii_uppercase.encode(), b"\n" * len(PIECE_ENDS) + string.ascii_lowercase.encode()
 )
@@ -73,53 +72,39 @@ def frequent_phrases(
     """
     if min(min_count, max_words, n_shards) < 1 or max_words * n_shards >= _NEVER // 2 or not 6 <= table_bits <= 28:
         raise ValueError("min_count, max_words and n_shards must be positive and few, and table_bits from 6 to 28")
-    spark, table = docs.sparkSession, _StepTable(max_words - 1, table_bits)
+    spark, table = docs.sparkSession, _StepTable(max_words, table_bits)
     texts = docs.select(
         F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         text_or_empty().alias("text"),
         (F.monotonically_increasing_id() % n_shards).alias("shard"),
     )
     with runtime_defaults(spark, _COMPACT_STEPS):
-        shards, tallies = stage_as_parquet(texts, "shard"), _Tallies(spark)
+        shards = stage_as_parquet(texts.withColumn("n_bytes", F.octet_length("text")), "shard")
+        tallies = Tallies(spark, shards.agg(F.sum("n_bytes")).first()[0] or 0)
         for step in count():
             if not (lengths := table.lengths_in_cycle(step, n_shards)):
                 break
             cycle = range(max(step - n_shards + 1, 0), step + 1)
             _scan(shards.where(F.col("shard") == step % n_shards), table, cycle, lengths, tallies)
             if lengths[0] < max_words:
-                in_cycle = tallies.read(cycle).where(F.col("since") >= cycle.start)
-                so_far = in_cycle.groupBy("key").agg(F.sum("count").alias("count"))
-                table.mark(so_far.where(F.col("count") >= min_count), step + 1)
+                in_cycle = (F.col("since") >= cycle.start) & (F.col("n_words") < max_words)
+                table.mark(tallies.frequent_keys(cycle, in_cycle, min_count), step + 1)
+        # The longest phrases start no others, so their keys are summed only once.
+        table.mark(tallies.frequent_keys(range(step), F.col("n_words") == max_words, min_count), step)
 
         # Most phrases end their cycle below the threshold, and are dropped here before any spelling is shuffled.
         phrases = (
-            tallies.read(range(step))
-            .where(F.isnull("key") | table.is_marked(spark))
+            tallies.phrases(range(step), table.is_marked(spark))
             .groupBy("lang", "phrase", "n_words")
             .agg(F.sum("count").alias("count"))
         )
         words = tallies.read(range(n_shards)).where("n_words = 1")
-        totals = words.groupBy("lang").agg(F.sum("count").alias("n_words"))
+        totals = words.groupBy("lang").agg(F.sum("total").alias("n_words"))
         return PhraseCounts(stage(phrases.where(F.col("count") >= min_count)), stage(totals))
 
 
-class _Tallies:
-    """The partial counts of all steps, as one table in the shared folder, so that any range of steps is one scan."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark, self._folder = spark, f"{shared_dir(spark)}/tallies-{uuid4().hex}"
-
-    def write(self, step: int, counts: DataFrame) -> DataFrame:
-        counts.write.parquet(f"{self._folder}/step={step}")
-        return self.read(range(step, step + 1))
-
-    def read(self, steps: range) -> DataFrame:
-        stored = self._spark.read.schema(f"{_TALLY_FIELDS}, step int").parquet(self._folder)
-        return stored.where(F.col("step").between(steps[0], steps[-1]))
-
-
 class _StepTable:
-    """For each length but the longest, the step from which the phrases of each cell count as frequent.
+    """For each length, the step from which the phrases of each cell count as frequent.
 
     The lowest bits of a phrase's ``key`` give its cell, and the byte above them its length, counted from 0.
     """
@@ -143,33 +128,35 @@ class _StepTable:
             if len(new := cells[steps[cells] == _NEVER]):
                 steps[new] = step
                 shortest = int(new.min()) // self.steps.shape[1] + 1
-                self._latest_starts |= dict.fromkeys(range(shortest + 1, len(self.steps) + 2), step)
+                self._latest_starts |= dict.fromkeys(range(shortest + 1, len(self.steps) + 1), step)
 
-    def is_marked(self, spark: SparkSession) -> Column:
-        words = np.packbits(self.steps.reshape(-1) < _NEVER, bitorder="little").view("<i8")
-        bitmap = spark.createDataFrame(pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})).scalar()
-        return F.getbit(F.get(bitmap, F.shiftright(self._cell, 6).cast("int")), (self._cell % 64).cast("int")) == 1
+    def is_marked(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for tasks, which tells of each key whether its cell has been written."""
+        bitmap = spark.sparkContext.broadcast(np.packbits(self.steps.reshape(-1) < _NEVER, bitorder="little"))
+        cell_mask = 256 * self.steps.shape[1] - 1
+        return lambda keys: bitmap.value[(keys & cell_mask) >> 3] >> (keys & 7) & 1 == 1
 
 
-def _scan(shard: DataFrame, table: _StepTable, cycle: range, lengths: list[int], tallies: _Tallies) -> DataFrame:
+def _scan(shard: DataFrame, table: _StepTable, cycle: range, lengths: list[int], tallies: Tallies) -> DataFrame:
     """Write and return the partial counts of the phrases that are active in the last step of ``cycle``."""
-    steps = shard.sparkSession.sparkContext.broadcast(table.steps[: lengths[-1]])
+    steps, n_buckets = shard.sparkSession.sparkContext.broadcast(table.steps[: lengths[-1]]), tallies.n_buckets
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches, _SLICE_BYTES):
-            yield from _active_phrases(texts, steps.value, cycle, lengths)
+            for length, found in _active_phrases(texts, steps.value, cycle, lengths):
+                yield pack(found, length, n_buckets)
 
     salted = shard.selectExpr("lang", "text", "xxhash64(lang) AS salt")
     try:
-        return tallies.write(cycle[-1], salted.mapInArrow(tally, _TALLY_FIELDS))
+        return tallies.write(cycle[-1], salted.mapInArrow(tally, TALLY_FIELDS))
     finally:
         steps.destroy()
 
 
 def _active_phrases(
     texts: pa.RecordBatch, steps: np.ndarray, cycle: range, lengths: list[int]
-) -> Iterator[pa.RecordBatch]:
-    """The phrases whose first step lies in ``cycle``. Those not yet frequent carry it as ``since``, with their key."""
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """By length, the phrases whose first step lies in ``cycle``. Those not yet frequent carry it and their key."""
     pieces = pc.split_pattern(_folded(texts["text"]), "\n")
     words, languages = Words(pieces.values), texts["lang"].dictionary_encode()
     owners = pc.list_parent_indices(pieces).to_numpy()[words.owners]
@@ -177,23 +164,18 @@ def _active_phrases(
     n_cells, since = steps.shape[1], np.zeros(len(words.ids), np.uint8)
     hash_mask = ((256 * n_cells << _SPARE_BITS) - 1) & ~(255 * n_cells)
     for length in range(1, lengths[-1] + 1):
-        if length <= len(steps):
-            keys = (words.window_hashes(length).view(np.int64) ^ salts) & hash_mask | (length - 1) * n_cells
-            frequent_from = np.maximum(since, steps[length - 1][keys & n_cells - 1])
-        else:
-            keys, frequent_from = salts, since
-        if length in lengths:
-            starts = np.flatnonzero((since >= cycle.start) & (since < cycle.stop))
+        keys = (words.window_hashes(length).view(np.int64) ^ salts) & hash_mask | (length - 1) * n_cells
+        frequent_from = np.maximum(since, steps[length - 1][keys & n_cells - 1])
+        if length in lengths and len(starts := np.flatnonzero((since >= cycle.start) & (since < cycle.stop))):
             firsts, counts = _distinct(starts, [language_ids[starts], *(words.ids[starts + n] for n in range(length))])
             spelled = [words.vocabulary.take(words.ids[firsts + n]) for n in range(length)]
             is_settled = frequent_from[firsts] < cycle.stop
-            yield pa.record_batch({
-                "lang": languages.dictionary.take(language_ids[firsts]),
+            yield length, pa.record_batch({
+                "lang": pa.DictionaryArray.from_arrays(language_ids[firsts], languages.dictionary),
                 "phrase": pc.binary_join_element_wise(*spelled, " "),
-                "n_words": np.full(len(firsts), length, np.int32),
                 "count": counts,
-                "key": pa.array(keys[firsts], mask=is_settled),
-                "since": pa.array(since[firsts].astype(np.int32), mask=is_settled),
+                "key": np.where(is_settled, 0, keys[firsts]),
+                "since": np.where(is_settled, SETTLED, since[firsts].astype(np.int32)),
             })
         since = np.where(words.remaining > length, np.maximum(frequent_from, np.roll(frequent_from, -1)), _NEVER)
 

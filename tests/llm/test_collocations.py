@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from termsight.llm import itemsets, jobs
 from termsight.llm.collocations import best_collocations, collocations
 from termsight.llm.itemsets import PhraseCounts, frequent_phrases
-from termsight.runtime import small_table
+from termsight.runtime import shared_dir, small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, prose, stated, with_clashes
 from tests.rows import by_key
@@ -72,6 +73,22 @@ def test_lengths_are_interleaved_and_rare_words_start_no_phrase(spark, monkeypat
     }
 
 
+def test_rare_phrases_get_no_stored_rows_of_their_own(spark):
+    rows = [("en", " ".join(f"w{n}x{at}" for at in range(500)) + " the end") for n in range(100)]
+    before = set(Path(shared_dir(spark)).glob("tallies-*"))
+    counts = frequent_phrases(corpus(spark, rows), 10, 2, n_shards=2)
+    (folder,) = set(Path(shared_dir(spark)).glob("tallies-*")) - before
+    assert spark.read.parquet(str(folder)).count() < 100 * 500 / 20
+    assert by_key(counts.phrases, "phrase", "count") == {"the": 100, "end": 100, "the end": 100}
+    assert by_key(counts.totals, "lang", "n_words") == {"en": 100 * 502}
+
+
+@pytest.mark.parametrize("rows", [[], [("en", None), (None, " . ")], [("en", "a b a"), ("de", "a")]])
+def test_single_words_of_next_to_no_text_are_counted(spark, rows):
+    counts = frequent_phrases(corpus(spark, rows), 1, 1, n_shards=1)
+    assert by_key(counts.phrases, "lang phrase", "count") == all_phrases(rows, 1)
+
+
 def test_a_very_long_text_is_counted_to_its_last_word(spark):
     rows = [("en", f"{LONG_TEXT} the end"), *[("en", "the end")] * 999]
     counts = frequent_phrases(corpus(spark, rows), 1_000, 2, n_shards=2)
