@@ -18,6 +18,7 @@ from termsight.operators import enrollments, extracts, feed_files, identity, out
 from termsight.operators.assignments import graded_pulls
 from termsight.operators.features import assignment_block, feature_table, page_view_block, panel_block, url_block
 from termsight.operators.key_set import KeySet
+from termsight.operators.partitioning import n_tasks_for
 from termsight.operators.scope import Feeds
 from termsight.plans.bucketed_feeds import BucketedFeeds
 from termsight.plans.term_files import TermFiles
@@ -148,16 +149,20 @@ class Campus:
         self, *measures: str, last_week: int, with_final_score: bool = False, fill: float | None = None
     ) -> DataFrame:
         """The named weekly measures of the three feeds, or all of them. They come from the buckets if there are any."""
+        n_tasks = None
         if self.bucketed:
             panel, page_views, url_counts = self.bucketed.feeds.by_name().values()
             work = panel_block(panel, last_week, with_final_score)
         else:
             page_views, url_counts = self["weekly_page_views"], self["weekly_url_counts"]
-            work = assignment_block(self.graded_pulls, last_week, with_final_score)
-        blocks = [work, page_view_block(page_views, last_week)]
-        blocks.append(url_block(url_counts, last_week, beside=blocks))
+            if not measures and last_week > EARLY_WEEKS:
+                # Rows this wide cost more to shuffle than a second pass over the feeds' keys does.
+                n_tasks = n_tasks_for(page_views.sparkSession, sum(self[table].count() for table in FEED_TABLES))
+            work = assignment_block(self.graded_pulls, last_week, with_final_score, n_tasks)
+        blocks = [work, page_view_block(page_views, last_week, n_tasks)]
+        blocks.append(url_block(url_counts, last_week, beside=blocks, n_tasks=n_tasks))
         chosen = [block.only(*measures) if measures else block for block in blocks]
-        return feature_table(*chosen, fill=fill, bucketed_by=self.bucketed and self.bucketed.key)
+        return feature_table(*chosen, fill=fill, bucketed_by=self.bucketed and self.bucketed.key, n_tasks=n_tasks)
 
     def early_features(self, *measures: str, last_week: int = EARLY_WEEKS) -> DataFrame:
         """What is known of each enrollment after the early weeks, with 0 for gaps: the named measures, or all."""

@@ -13,6 +13,13 @@ def rows_shuffled(rows: DataFrame) -> int:
     return _total(rows, "Exchange", "shuffleRecordsWritten")
 
 
+def widest_shuffle(rows: DataFrame) -> int:
+    """The most columns that any shuffle carried."""
+    rows.collect()
+    nodes = _nodes(rows._jdf.queryExecution().executedPlan())
+    return max(node.output().size() for node in nodes if node.nodeName() == "Exchange")
+
+
 def _total(rows: DataFrame, node_name: str, metric: str) -> int:
     rows.collect()
     nodes = _nodes(rows._jdf.queryExecution().executedPlan())

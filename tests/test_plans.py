@@ -13,6 +13,7 @@ from termsight.plans import features, linking, outcomes, records, training
 from termsight.plans.campus import FEED_TABLES, TRAINING_TABLES, Campus
 from termsight.sources.store import TableStore
 from tests.compare import assert_same_rows, stated
+from tests.measured import widest_shuffle
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -113,6 +114,12 @@ def test_bucketed_feeds_give_the_same_features_without_a_shuffle(spark, messy_di
     assert_same_rows(training.training_set(spark, messy_dir, buckets_dir=output_dir), stated("training_set", messy_dir))
 
 
+def test_weekly_features_never_shuffle_the_wide_rows(spark, messy_dir):
+    rows = features.weekly_features(spark, messy_dir)
+    assert widest_shuffle(rows) < len(rows.columns) / 3
+    assert_same_rows(rows, stated("weekly_features", messy_dir))
+
+
 def test_a_very_busy_account_is_spread_over_the_buckets(spark, small_dir, tmp_path, output_dir):
     for name, feed in Campus.open(spark, small_dir, *FEED_TABLES).tables.items():
         busy = {"user_id": F.expr("if(user_id % 2 = 0, 0, user_id)"), "yrq": F.lit(20241)}
