@@ -1,12 +1,16 @@
 """The parts of ``nearest_neighbors`` that run inside a task, on the points of one Arrow batch or one cell."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 _POINTS_PER_LEAF = 256
+# A query takes some 10 kB of working arrays while it is compared with a leaf, and a tenth of that on its way there.
+_QUERIES_PER_LEAF = 512
+_QUERIES_AT_ONCE = 4_096
 
 
 class Split(NamedTuple):
@@ -52,28 +56,37 @@ def to_bordering_cells(batches: Iterable[pa.RecordBatch], tree: Split | int) ->
     """Each row once for every other ``cell`` that lies closer to its point than its ``radius``."""
     for batch in batches:
         points = coordinates(batch)
-        visits = list(_other_leaves(tree, points, batch["radius"].to_numpy() ** 2, _home_leaves(tree, points)))
-        if visits:
-            cells = np.concatenate([np.full(len(rows), leaf) for leaf, rows in visits])
-            yield batch.take(np.concatenate([rows for _, rows in visits])).append_column("cell", pa.array(cells))
+        for leaf, rows in _other_leaves(tree, points, batch["radius"].to_numpy() ** 2, _home_leaves(tree, points)):
+            yield batch.take(rows).append_column("cell", pa.array(np.full(len(rows), leaf)))
 
 
 def search_cell(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Each query with its ``matches``: up to ``k`` nearest items closer than its ``radius``."""
     targets, points = coordinates(queries), coordinates(items)
-    nearest = _nearest_rows(points, targets, queries["radius"].to_numpy() ** 2, k)
-    query_rows, slots = np.nonzero(nearest >= 0)
-    item_rows = nearest[query_rows, slots]
-    distances = np.linalg.norm(targets[query_rows] - points[item_rows], axis=1)
-    matched = items["item"].take(item_rows).combine_chunks()
-    found = pa.StructArray.from_arrays([distances, matched], ["distance", "item"])
-    offsets = np.searchsorted(query_rows, np.arange(len(targets) + 1)).astype(np.int32)
+    tree, leaves = build(points, _POINTS_PER_LEAF)
+    reach = queries["radius"].to_numpy() ** 2
+    nearest, distances = np.empty((len(targets), k), np.int32), np.empty((len(targets), k))
+    # Queries from the same leaves visit the same others, so they are searched together.
+    by_leaf = np.argsort(_home_leaves(tree, targets), kind="stable")
+    for rows in _pieces(by_leaf, _QUERIES_AT_ONCE):
+        nearest[rows] = _nearest_rows(tree, leaves, points, targets[rows], reach[rows], k)
+        distances[rows] = np.linalg.norm(targets[rows, None] - points[nearest[rows]], axis=2)
+    is_match = nearest >= 0
+    matched = items["item"].combine_chunks().take(nearest[is_match])
+    found = pa.StructArray.from_arrays([distances[is_match], matched], ["distance", "item"])
+    offsets = np.append(0, is_match.sum(axis=1).cumsum()).astype(np.int32)
+    pa.default_memory_pool().release_unused()
     return queries.select(["query", "point"]).append_column("matches", pa.ListArray.from_arrays(offsets, found))
 
 
-def _nearest_rows(points: np.ndarray, targets: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
+def _pieces(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _nearest_rows(
+    tree: Split | int, leaves: list[np.ndarray], points: np.ndarray, targets: np.ndarray, reach: np.ndarray, k: int
+) -> np.ndarray:
     """Per target, the row numbers of its nearest points within the squared distance ``reach``, padded with -1."""
-    tree, leaves = build(points, _POINTS_PER_LEAF)
     squared = np.repeat(reach[:, None], k, axis=1)
     nearest = np.full(squared.shape, -1)
 
@@ -87,10 +100,10 @@ def _nearest_rows(points: np.ndarray, targets: np.ndarray, reach: np.ndarray, k:
         reach[rows] = squared[rows].max(axis=1)
 
     homes = _home_leaves(tree, targets)
-    for leaf in np.unique(homes):
-        improve(leaf, np.flatnonzero(homes == leaf))
-    for leaf, rows in _other_leaves(tree, targets, reach, homes):
-        improve(leaf, rows)
+    at_home = ((leaf, np.flatnonzero(homes == leaf)) for leaf in np.unique(homes))
+    for leaf, visitors in chain(at_home, _other_leaves(tree, targets, reach, homes)):
+        for rows in _pieces(visitors, _QUERIES_PER_LEAF):
+            improve(leaf, rows)
     return nearest
 
 
