@@ -70,7 +70,9 @@ def search_cell(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     by_leaf = np.argsort(_home_leaves(tree, targets), kind="stable")
     for rows in _pieces(by_leaf, _QUERIES_AT_ONCE):
         nearest[rows] = _nearest_rows(tree, leaves, points, targets[rows], reach[rows], k)
-        distances[rows] = np.linalg.norm(targets[rows, None] - points[nearest[rows]], axis=2)
+        places, slots = np.nonzero(nearest[rows] >= 0)
+        asking = rows[places]
+        distances[asking, slots] = np.linalg.norm(targets[asking] - points[nearest[asking, slots]], axis=1)
     is_match = nearest >= 0
     matched = items["item"].combine_chunks().take(nearest[is_match])
     found = pa.StructArray.from_arrays([distances[is_match], matched], ["distance", "item"])

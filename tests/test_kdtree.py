@@ -34,3 +34,8 @@ def test_queries_that_border_on_every_cell_leave_in_batches_no_larger_than_they_
     tree, leaves = kdtree.build(generator.random((640, 3)), 10)
     batches = list(kdtree.to_bordering_cells(table("query", generator.random((100, 3))).to_batches(), tree))
     assert max(map(len, batches)) <= 100 and sum(map(len, batches)) == 100 * (len(leaves) - 1)
+
+
+def test_a_cell_without_items_gives_no_matches():
+    found = kdtree.search_cell(table("query", np.ones((2, 3))), table("item", np.ones((0, 3))), 10)
+    assert found["matches"].to_pylist() == [[], []]
