@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termsight.functions.weeks import TERM_WEEKS, weeks_through
 from termsight.operators import assignments
 from termsight.operators.features import assignment_block, feature_table, long_form, page_view_block, url_block
+from termsight.operators.partitioning import n_tasks_for
 from termsight.plans.bucketed_feeds import BucketedFeeds
 from termsight.plans.campus import FEED_TABLES, Campus
 from termsight.plans.registry import job
@@ -62,8 +63,10 @@ def week_grid(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> Da
 @job
 def assignment_features(spark: SparkSession, data_dir: str, weeks: int = TERM_WEEKS) -> DataFrame:
     """Ten assignment measures per week and the final score, in one row per enrollment."""
-    pulls = assignments.graded_pulls(read_table(spark, data_dir, "weekly_assignments"))
-    return feature_table(assignment_block(pulls, weeks))
+    feed = read_table(spark, data_dir, "weekly_assignments")
+    # The wide rows are finished in the bounded tasks that reduce the feed, so no join has to shuffle and sort them.
+    n_tasks = n_tasks_for(spark, feed.count())
+    return feature_table(assignment_block(assignments.graded_pulls(feed), weeks, n_tasks=n_tasks), n_tasks=n_tasks)
 
 
 @job

@@ -29,6 +29,14 @@ def test_one_large_file_is_shuffled_once_into_bounded_tasks(spark, tmp_path, job
     assert 12 * rows.toPandas().groupby("task")["user_id"].nunique().max() <= 2 * partitioning.ROWS_PER_TASK
 
 
+def test_assignment_features_are_finished_in_bounded_tasks(spark, tmp_path, like_a_cluster):
+    feed(spark, 24_000).write.parquet(f"{tmp_path}/weekly_assignments.parquet")
+    rows = features.assignment_features(spark, str(tmp_path))
+    per_task = rows.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
+    assert per_task.sum() == 2_000
+    assert 12 * per_task.max() <= 2 * partitioning.ROWS_PER_TASK
+
+
 def test_very_many_pulls_of_one_enrollment_are_merged_before_the_shuffle(spark):
     panel = assignments.assignment_panel(feed(spark, 120).union(feed(spark, 24_000, user_id="-1L")))
     assert rows_shuffled(panel) <= 120 + 2 * 12
